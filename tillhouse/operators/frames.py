@@ -1,0 +1,26 @@
+"""Small builders of DataFrames."""
+
+from collections.abc import Iterable, Mapping
+from functools import reduce
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of one or more frames, matched by column name; absent columns are null."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def single_row(
+    spark: SparkSession, columns: Mapping[str, str], values: Mapping[str, Any]
+) -> DataFrame:
+    """One row of typed literals, null where no value is given; it starts no Python worker."""
+    literals = (F.lit(values.get(name)).cast(kind).alias(name) for name, kind in columns.items())
+    return spark.range(0, 1, numPartitions=1).select(*literals)
+
+
+def no_rows(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
+    """An empty frame that Catalyst knows to be empty, so that joins with it fold away."""
+    return single_row(spark, columns, {}).limit(0)

@@ -1,0 +1,116 @@
+"""The daily run: land, standardise, update the history, merge, refresh, check and publish.
+
+Every step commits its tables together with its progress and does only what is still to do. A run
+that stopped anywhere is therefore resumed by starting it again.
+"""
+
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from datetime import datetime, timedelta
+from functools import partial
+
+from pyspark import inheritable_thread_target
+
+from tillhouse import tables
+from tillhouse.functions.utc import as_utc
+from tillhouse.plans.customers import refresh_profiles, update_history
+from tillhouse.plans.facts import LOOKBACK, merge_facts
+from tillhouse.plans.lease import exclusive_run
+from tillhouse.plans.monitoring import Monitor, Step
+from tillhouse.plans.silver import load_sales, load_stock
+from tillhouse.quality.fact_audits import RECONCILIATIONS, store_reconciliation
+from tillhouse.quality.gate import CHECK_REPORTS, publish
+from tillhouse.quality.raw_audits import RAW_REJECTS, quarantine_rejects
+from tillhouse.storage.segments import file_tuning
+from tillhouse.storage.warehouse import Warehouse
+from tillhouse.streaming.feeds import LandingFolder
+from tillhouse.streaming.landing import customer_landing, order_landing, stock_landing
+
+
+@dataclass(frozen=True)
+class Deliveries:
+    """The landing folders of the file feeds. The tills' stream is a long-running job of its own."""
+
+    orders: LandingFolder
+    customers: LandingFolder
+    stock: LandingFolder
+
+
+def create_tables(warehouse: Warehouse) -> None:
+    """Add whichever tables of the three layers are missing."""
+    with warehouse.transaction() as transaction:
+        for table in tables.ALL_LAYERS:
+            transaction.create(table)
+
+
+def _stages(
+    warehouse: Warehouse, deliveries: Deliveries, as_of: datetime, lookback: timedelta, run: str
+) -> list[list[Step]]:
+    """The steps in order; those of one stage do not depend on each other."""
+    landing = [
+        Step(
+            "land_orders",
+            lambda: order_landing(warehouse, deliveries.orders).drain(),
+            [tables.ECOM_RAW],
+        ),
+        Step(
+            "land_customers",
+            lambda: customer_landing(warehouse, deliveries.customers).drain(),
+            [tables.CRM_RAW],
+            [tables.CRM_QUARANTINE],
+        ),
+        Step(
+            "land_stock",
+            lambda: stock_landing(warehouse, deliveries.stock).drain(),
+            [tables.INVENTORY_RAW],
+            [tables.INVENTORY_QUARANTINE],
+        ),
+    ]
+    silver = [
+        Step("load_sales", partial(load_sales, warehouse), [tables.SILVER_TRANSACTIONS]),
+        Step("update_history", partial(update_history, warehouse), [tables.CUSTOMER_HISTORY]),
+        Step("load_stock", partial(load_stock, warehouse), [tables.SILVER_INVENTORY]),
+        Step("quarantine_rejects", partial(quarantine_rejects, warehouse), [], [RAW_REJECTS]),
+    ]
+    merge = Step(
+        "merge_facts", partial(merge_facts, warehouse, as_of, lookback), [tables.GOLD_TRANSACTIONS]
+    )
+    day = as_of.date()
+    after_merge = [
+        Step("refresh_profiles", partial(refresh_profiles, warehouse, day), [tables.GOLD_PROFILES]),
+        Step("reconcile", partial(store_reconciliation, warehouse, day), [RECONCILIATIONS]),
+    ]
+    gate = Step("check_and_publish", partial(publish, warehouse, run), [CHECK_REPORTS])
+    return [landing, silver, [merge], after_merge, [gate]]
+
+
+def _run_together(warehouse: Warehouse, monitor: Monitor, run: str, steps: Sequence[Step]) -> None:
+    """Let every step finish, then raise the first failure. Threads keep the caller's job group."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        outcomes = [
+            pool.submit(inheritable_thread_target(warehouse.spark)(monitor.run), run, step)
+            for step in steps
+        ]
+    for outcome in outcomes:
+        outcome.result()
+
+
+def run_daily(
+    warehouse: Warehouse,
+    deliveries: Deliveries,
+    as_of: datetime,
+    lookback: timedelta = LOOKBACK,
+    monitor: Monitor | None = None,
+) -> None:
+    """Bring the warehouse up to date as of an instant, and publish it if all checks pass.
+
+    A failed step, logged and alerted by the monitor, ends the run with its error. When that is
+    ``PublicationRefused`` the new gold tables are stored, but readers keep the old ones.
+    """
+    as_of, monitor = as_utc(as_of), monitor or Monitor(warehouse)
+    run = f"daily {as_of.isoformat()}"
+    with exclusive_run(warehouse), file_tuning(warehouse.spark):
+        create_tables(warehouse)
+        for steps in _stages(warehouse, deliveries, as_of, lookback, run):
+            _run_together(warehouse, monitor, run, steps)

@@ -1,0 +1,54 @@
+"""Keeping a second run from starting while one is active."""
+
+import threading
+import time
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import timedelta
+
+from tillhouse.plans.monitoring import operations
+from tillhouse.storage.warehouse import ConcurrentChange, Warehouse
+
+_LEASE = "lease"
+
+
+class RunInProgress(RuntimeError):
+    """Another run holds the warehouse."""
+
+
+def _hold(store: Warehouse, owner: str, term: timedelta) -> None:
+    """Take or renew the lease for a term from now, unless someone else's is still running."""
+    try:
+        with store.transaction() as transaction:
+            holder, until = transaction.before.marks.get(_LEASE, (owner, 0))
+            if holder != owner and until > time.time():
+                raise RunInProgress(f"another run holds the lease at {store.root}")
+            transaction.set_mark(_LEASE, [owner, time.time() + term.total_seconds()])
+    except ConcurrentChange as race:
+        raise RunInProgress(f"another run has just taken the lease at {store.root}") from race
+
+
+@contextmanager
+def exclusive_run(warehouse: Warehouse, term: timedelta = timedelta(minutes=5)) -> Iterator[None]:
+    """Hold the warehouse for the block, or raise ``RunInProgress``.
+
+    The lease is renewed in the background. That of a killed process simply runs out, so there is
+    no lock to clear by hand. Should a stalled run wake up after that, its commits still cannot
+    overwrite or repeat those of its successor: they fail with ``ConcurrentChange``.
+    """
+    store, owner, done = operations(warehouse), uuid.uuid4().hex, threading.Event()
+
+    def renew() -> None:
+        while not done.wait(term.total_seconds() / 3):
+            _hold(store, owner, term)
+
+    _hold(store, owner, term)
+    renewer = threading.Thread(target=renew, daemon=True)
+    renewer.start()
+    try:
+        yield
+    finally:
+        done.set()
+        renewer.join()
+        _hold(store, owner, -term)

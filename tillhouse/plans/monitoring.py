@@ -1,0 +1,157 @@
+"""Running steps under watch: retried on failure, logged, and reported when something is off."""
+
+import logging
+import time
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, replace
+from datetime import UTC, datetime, timedelta
+
+from pyspark.sql import DataFrame
+
+from tillhouse.operators.frames import single_row
+from tillhouse.quality.gate import PublicationRefused
+from tillhouse.storage.table import Table
+from tillhouse.storage.warehouse import Snapshot, Warehouse
+from tillhouse.streaming.job import StreamJob
+
+STEP_LOG = Table(
+    "step_log",
+    {
+        "run": "string",
+        "step": "string",
+        "status": "string",
+        "attempts": "int",
+        "started_at": "timestamp",
+        "seconds": "double",
+        "rows_written": "bigint",
+        "rows_quarantined": "bigint",
+        "severity": "string",
+        "alert": "string",
+    },
+)
+
+_logger = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class Step:
+    """Work that is safe to repeat, and the tables in which its good and its bad rows end up."""
+
+    name: str
+    action: Callable[[], None]
+    writes: Sequence[Table] = ()
+    quarantines: Sequence[Table] = ()
+
+
+@dataclass(frozen=True)
+class StepRecord:
+    """A row of ``STEP_LOG``. ``severity`` is ``critical``, ``warning``, or None if all is well."""
+
+    run: str
+    step: str
+    status: str
+    attempts: int
+    started_at: datetime
+    seconds: float
+    rows_written: int
+    rows_quarantined: int
+    severity: str | None
+    alert: str | None
+
+
+def log_alert(record: StepRecord) -> None:
+    level = logging.ERROR if record.severity == "critical" else logging.WARNING
+    _logger.log(level, "%s, %s: %s", record.run, record.step, record.alert)
+
+
+def operations(warehouse: Warehouse) -> Warehouse:
+    """Where runs keep their log and lease, so that these make no versions of the data."""
+    return Warehouse(warehouse.spark, f"{warehouse.root}/operations")
+
+
+def _rows_written(before: Snapshot, after: Snapshot, tables: Sequence[Table]) -> int:
+    known = {segment.folder for table in tables for segment in before.segments(table)}
+    return sum(s.rows for table in tables for s in after.segments(table) if s.folder not in known)
+
+
+def _summary(error: Exception) -> str:
+    return f"{type(error).__name__}: {error}".splitlines()[0]
+
+
+def _alert(failed: bool, errors: list[Exception], quarantined: int) -> tuple[str | None, str | None]:
+    if failed:
+        return "critical", _summary(errors[-1])
+    if errors:
+        return "warning", f"succeeded on a retry after {_summary(errors[-1])}"
+    if quarantined:
+        return "warning", f"{quarantined} rows went to quarantine"
+    return None, None
+
+
+class Monitor:
+    """Runs steps, retrying with a pause that doubles, and hands each alert to ``notify``."""
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        retries: int = 2,
+        first_pause: timedelta = timedelta(minutes=5),
+        notify: Callable[[StepRecord], None] = log_alert,
+    ):
+        self._warehouse = warehouse
+        self._operations = operations(warehouse)
+        self._retries = retries
+        self._first_pause = first_pause
+        self._notify = notify
+
+    def log(self) -> DataFrame:
+        """The record of every step that was ever run on this warehouse."""
+        return self._operations.read(STEP_LOG)
+
+    def _attempt(self, step: Step) -> tuple[bool, list[Exception]]:
+        """Whether the step failed for good, and its errors. A refusal would only be repeated."""
+        errors: list[Exception] = []
+        while True:
+            try:
+                step.action()
+                return False, errors
+            except Exception as error:
+                errors.append(error)
+                if isinstance(error, PublicationRefused) or len(errors) > self._retries:
+                    return True, errors
+                time.sleep(self._first_pause.total_seconds() * 2 ** (len(errors) - 1))
+
+    def run(self, run: str, step: Step) -> None:
+        """Run and record one step of the named run; if it fails for good, raise its last error."""
+        before, started_at = self._warehouse.snapshot(), datetime.now(UTC)
+        failed, errors = self._attempt(step)
+        after = self._warehouse.snapshot()
+        quarantined = _rows_written(before, after, step.quarantines)
+        severity, alert = _alert(failed, errors, quarantined)
+        record = StepRecord(
+            run=run,
+            step=step.name,
+            status="failed" if failed else "succeeded",
+            attempts=len(errors) if failed else len(errors) + 1,
+            started_at=started_at,
+            seconds=(datetime.now(UTC) - started_at).total_seconds(),
+            rows_written=_rows_written(before, after, step.writes),
+            rows_quarantined=quarantined,
+            severity=severity,
+            alert=alert,
+        )
+        with self._operations.transaction() as transaction:
+            row = single_row(transaction.spark, STEP_LOG.columns, asdict(record))
+            transaction.append(STEP_LOG, row)
+        if severity:
+            self._notify(record)
+        if failed:
+            raise errors[-1]
+
+    def watch(self, job: StreamJob, writes: Sequence[Table]) -> StreamJob:
+        """The same stream job, with each of its batches run as a step."""
+
+        def supervise(batch: str, action: Callable[[], None]) -> None:
+            self.run(job.name, Step(batch, action, writes))
+
+        return replace(job, supervise=supervise)

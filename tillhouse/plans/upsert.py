@@ -1,0 +1,38 @@
+"""Merges into stored tables that rewrite only the partitions they change."""
+
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame
+
+from tillhouse.operators.latest import VERSION
+from tillhouse.operators.merge import apply_changes, matching_rows, merge_changes
+from tillhouse.storage.scratch import scratch_tables
+from tillhouse.storage.table import Table
+from tillhouse.storage.warehouse import Transaction
+
+
+@contextmanager
+def planned_changes(
+    target: DataFrame,
+    source: DataFrame,
+    key: str,
+    precedence: Sequence[str] = (VERSION,),
+    step: str | None = None,
+) -> Iterator[DataFrame]:
+    """Yield the ``merge_changes``, stored for as long as the block lasts.
+
+    A correction may amend a row of any age, so the whole target is searched, but only once and
+    only in the columns that the caller has selected.
+    """
+    with scratch_tables(target.sparkSession) as save:
+        source = save(source)
+        matched = save(matching_rows(target, source, key))
+        yield save(merge_changes(matched, source, key, precedence, step))
+
+
+def write_changes(transaction: Transaction, table: Table, changes: DataFrame, key: str) -> None:
+    """Rewrite the partitions that rows leave or enter; the files of all others stay as they are."""
+    touched = table.partitions_of(changes)
+    stored = transaction.before.read(table, touched)
+    transaction.replace(table, apply_changes(stored, changes, key), touched)
