@@ -7,16 +7,19 @@ right and not to be fast, and one may use another by writing ``${its_name}``.
 import re
 from pathlib import Path
 
-_PACKAGE = Path(__file__).parent
 
+def sql_definitions(*other_roots: Path) -> dict[str, str]:
+    """The self-contained SQL of every definition by name, over tables under their own names.
 
-def expand(sql: str) -> str:
-    """Replace every ``${name}`` by the definition of that name."""
-    return re.sub(r"\$\{(\w+)\}", lambda use: definition(use[1]), sql)
+    ``other_roots`` are further folders of packages whose definitions build on the library's.
+    """
+    texts = {
+        path.stem: path.read_text(encoding="utf-8")
+        for root in (Path(__file__).parent, *other_roots)
+        for path in root.glob("*/sql/*.sql")
+    }
 
+    def expanded(name: str) -> str:
+        return re.sub(r"\$\{(\w+)\}", lambda use: expanded(use[1]), texts[name])
 
-def definition(name: str) -> str:
-    """The self-contained SQL of a query or a shared part, over tables under their own names."""
-    for path in _PACKAGE.glob(f"*/sql/{name}.sql"):
-        return expand(path.read_text(encoding="utf-8"))
-    raise KeyError(f"no SQL definition named {name}")
+    return {name: expanded(name) for name in texts}
