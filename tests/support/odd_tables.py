@@ -51,7 +51,7 @@ _AMOUNTS = ["0", "100", "100.000000001", "-100", "0.000000005", "19.99", "123456
 _CUSTOMERS = [None, 1, 1, 1, 2, 3, 4, 5, 6, 7, -8, 2**63 - 1]
 _STORES = [None, 0, 0, 1, 2, 2**40]
 _PRODUCTS = [None, -1, 1, 2, 3, 9, 10, 11, 2**40]
-_COUNTRIES = [None, "", "DE", "de", " DE", "Österreich", "￮", "😀", "a|b"]
+_COUNTRIES = [None, "", "DE", "de", " DE", "Österreich", "\uffee", "\U0001f600", "a|b"]
 _TIERS = [None, "", "Gold", "Gold", "gold", "Silver", "Bronze", "Platinum"]
 _BROKEN = [None, "", " ", "null", "42", "[]", '[{"transaction_id":"x"}]', '{"order_id":"x"', "{}"]
 _UNREADABLE = [None, "", "N/A", "12,50", "2.0", " 7", {"amount": 1}, [3], "9" * 41, True]
@@ -90,8 +90,8 @@ class _Maker:
 
     def gold(self):
         row = self.silver()
-        unknown = {name: self.maybe([row[name]]) for name in ("transaction_id", "quantity", "is_return")}
-        return row | unknown
+        unsure = ("transaction_id", "quantity", "is_return")
+        return row | {name: self.maybe([row[name]]) for name in unsure}
 
     def history(self):
         row = {
@@ -190,7 +190,7 @@ class _Maker:
     def files(self, suffix, lines):
         names = ["2024-12-30", "a b+c%20[1]", "2024-12-32_2024-12-01", "é_2024-11-26_2024-12-31"]
         return [
-            {"file_name": name + suffix, "line_no": n, "line": line, "arrived_at": self.pick(_STAMPS)}
+            dict(file_name=name + suffix, line_no=n, line=line, arrived_at=self.pick(_STAMPS))
             for name, length in zip(names, (40, 20, 5, 0), strict=True)
             for n, line in enumerate(lines(length), start=1)
         ][::-1]
@@ -201,7 +201,7 @@ class _Maker:
     def csv_lines(self, cells):
         def lines(length):
             names = self.random.sample(list(cells), len(cells) - self.pick([0, 1]))
-            header = self.pick(["", "﻿"]) + ",".join(names)
+            header = self.pick(["", "\ufeff"]) + ",".join(names)
             endings = [""] * 12 + [",", ',"']
             body = [
                 ",".join(self.pick([*cells[name], '"a,""b"" \\"', ""]) for name in names)

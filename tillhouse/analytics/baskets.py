@@ -5,26 +5,28 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.sales import is_purchase
 from tillhouse.functions.values import filled
-from tillhouse.operators.itemsets import Baskets
+from tillhouse.operators.itemsets import frequent_sets, item_counts
 from tillhouse.operators.lookup import lookup_join
-from tillhouse.plans.facts import latest_versions
+from tillhouse.sources.sales import latest_versions
+from tillhouse.storage.scratch import checkpoint
 
 _CHECKOUT = ("store_id", "customer_id", "sale_ts")
 
 
-def checkouts(silver: DataFrame) -> Baskets:
-    """The products of each checkout, after corrections and without returns."""
+def _checkouts(silver: DataFrame) -> tuple[DataFrame, int]:
+    """The products of each checkout, after corrections and without returns, and the checkouts."""
     lines = latest_versions(silver).where(is_purchase() & filled(*_CHECKOUT, "product_id"))
-    basket = F.concat_ws(" ", "store_id", "customer_id", F.unix_micros("sale_ts"))
-    return Baskets.of(lines.select(basket.alias("basket"), F.col("product_id").alias("item")))
+    basket = F.concat_ws(" ", "customer_id", "store_id", F.unix_micros("sale_ts"))
+    members = checkpoint(lines.select(basket, "product_id").toDF("basket", "item").distinct())
+    return members, members.select("basket").distinct().count()
 
 
 def bought_together(silver: DataFrame, min_baskets: int = 3) -> DataFrame:
     """The pairs of products that share enough checkouts, with both confidences and the lift."""
-    baskets = checkouts(silver)
-    counts = baskets.item_counts()
+    members, checkouts = _checkouts(silver)
+    counts = item_counts(members)
     pairs = (
-        baskets.frequent_pairs(min_baskets)
+        frequent_sets(members, min_baskets, pairs_only=True)
         .selectExpr("items[0] AS product_a", "items[1] AS product_b", "baskets")
         .transform(lookup_join, counts.toDF("product_a", "with_a"), ["product_a"])
         .transform(lookup_join, counts.toDF("product_b", "with_b"), ["product_b"])
@@ -36,15 +38,15 @@ def bought_together(silver: DataFrame, min_baskets: int = 3) -> DataFrame:
         both,
         (both / with_a).alias("confidence_a_to_b"),
         (both / with_b).alias("confidence_b_to_a"),
-        (both * float(baskets.count) / (with_a.cast("double") * with_b)).alias("lift"),
+        (both * float(checkouts) / (with_a.cast("double") * with_b)).alias("lift"),
     )
 
 
 def bundle_candidates(silver: DataFrame, min_baskets: int = 3, one_in: int = 10_000) -> DataFrame:
     """Every set of products in at least ``min_baskets`` checkouts and ``one_in`` so many of all."""
-    baskets = checkouts(silver)
-    needed = max(min_baskets, (baskets.count + one_in - 1) // one_in)
-    return baskets.frequent_sets(needed).select(
+    members, checkouts = _checkouts(silver)
+    needed = max(min_baskets, (checkouts + one_in - 1) // one_in)
+    return frequent_sets(members, needed).select(
         F.array_join(F.col("items").cast("array<string>"), ",").alias("product_ids"),
         F.size("items").alias("set_size"),
         "baskets",

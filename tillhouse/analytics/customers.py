@@ -10,14 +10,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.profiles import current_profile
+from tillhouse.frames import constants, union_all
 from tillhouse.functions.money import MONEY, total
-from tillhouse.functions.sales import ONLINE_STORE, is_purchase, net_amount, signed
+from tillhouse.functions.sales import is_purchase, is_recent, net_amount, signed
 from tillhouse.functions.utc import floor_div, month_index, month_of
 from tillhouse.functions.values import filled
-from tillhouse.operators.frames import union_all
 from tillhouse.operators.lookup import lookup_join
 from tillhouse.operators.ranking import with_descending_rank, with_running_totals
-from tillhouse.plans.customers import ACTIVE_MONTHS, is_recent
+from tillhouse.policies import ACTIVE_MONTHS, ONLINE_STORE
 from tillhouse.storage.scratch import checkpoint
 
 _RFM_GRADES = 5
@@ -52,7 +52,8 @@ def count_active_big_spenders(
 def lifetime_values(facts: DataFrame, profiles: DataFrame) -> DataFrame:
     """Sales minus returns beside every profile row of a customer who has any, highest first."""
     values = facts.groupBy("customer_id").agg(F.sum(signed("sale_amount")).alias("clv_amount"))
-    valued = lookup_join(profiles.select("customer_id", "country"), values, ["customer_id"], "inner")
+    countries = profiles.select("customer_id", "country")
+    valued = lookup_join(countries, values, ["customer_id"], "inner")
     return valued.orderBy(F.desc_nulls_last("clv_amount"), "customer_id")
 
 
@@ -90,7 +91,7 @@ def active_base_by_month(facts: DataFrame, year: int) -> DataFrame:
     was_active = since_month_before.bitwiseAND(span) != 0
     is_active = since_month_before.bitwiseAND(span << 1) != 0
     return (
-        union_all([patterns, facts.sparkSession.range(1).select(turns)])
+        union_all([patterns, constants(facts.sparkSession, turns)])
         .groupBy(F.add_months(F.lit(new_year), F.col("turn")).alias("as_of_date"))
         .agg(
             total(F.when(is_active, F.col("count"))).alias("active"),

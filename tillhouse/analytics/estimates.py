@@ -6,13 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.customers import dated_purchases
+from tillhouse.frames import constants, union_all
 from tillhouse.functions.money import MONEY, or_zero
 from tillhouse.functions.sales import channel, is_purchase
 from tillhouse.functions.utc import month_of
 from tillhouse.functions.values import filled
-from tillhouse.operators.frames import union_all
-from tillhouse.plans.customers import ACTIVE_MONTHS
-from tillhouse.storage.scratch import checkpoint
+from tillhouse.policies import ACTIVE_MONTHS
 
 # 2^14 registers: at most 8 kB a sketch, with a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -59,11 +58,8 @@ def daily_active_customers(facts: DataFrame, year: int) -> DataFrame:
     first, last = F.lit(date(year, 1, 1)), F.lit(date(year, 12, 31))
     earliest = F.add_months(first, -ACTIVE_MONTHS)
     day = F.col("sale_date")
-    calendar = (
-        facts.sparkSession.range(1)
-        .select(F.explode(F.sequence(earliest, last)).alias("sale_date"))
-        .withColumn("channel", F.explode(F.lit(["online", "store", "all"])))
-    )
+    days = constants(facts.sparkSession, F.explode(F.sequence(earliest, last)).alias("sale_date"))
+    calendar = days.withColumn("channel", F.explode(F.lit(["online", "store", "all"])))
     sketches = (
         dated_purchases(facts)
         .where(day.between(earliest, last))
@@ -112,7 +108,10 @@ def sale_quantiles(facts: DataFrame) -> DataFrame:
     """
     amount = F.col("sale_amount")
     sales = facts.where(is_purchase() & filled("sale_date", "sale_amount")).select(
-        month_of("sale_date").alias("month"), "store_id", amount, amount.cast("double").alias("near")
+        month_of("sale_date").alias("month"),
+        "store_id",
+        amount,
+        amount.cast("double").alias("near"),
     )
     sketched = F.percentile_approx("near", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
     found = (
@@ -127,11 +126,12 @@ def sale_quantiles(facts: DataFrame) -> DataFrame:
         .agg(F.min(amount).alias("exact"))
     )
     exact = F.coalesce("exact", F.col("near").try_cast(MONEY))
+    columns = [F.max(F.when(F.col("which") == n, exact)).alias(q) for n, q in enumerate(_QUANTILES)]
     return (
         found.withColumn("place", place)
         .join(long_amounts, "place", "left")
         .groupBy("month", "store_id", "purchases")
-        .agg(*(F.max(F.when(F.col("which") == n, exact)).alias(q) for n, q in enumerate(_QUANTILES)))
+        .agg(*columns)
     )
 
 
@@ -143,7 +143,9 @@ def heavy_hitters(facts: DataFrame, one_in: int = 100) -> DataFrame:
     """
     candidates = facts.freqItems(_ID_COLUMNS, support=1 / (one_in + 1)).first()
     sightings = [
-        F.when(F.col(name).isin(ids), F.struct(F.lit(name).alias("dimension"), F.col(name).alias("id")))
+        F.struct(
+            F.lit(name).alias("dimension"), F.when(F.col(name).isin(ids), F.col(name)).alias("id")
+        )
         for name, ids in zip(_ID_COLUMNS, candidates, strict=True)
     ]
     return (

@@ -1,4 +1,4 @@
-"""The reports, each run on a folder of Parquet tables."""
+"""The reports, each run on a folder of Parquet tables or on a snapshot of a warehouse."""
 
 from datetime import date, datetime
 
@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.analytics import baskets, customers, estimates, products, profiles, sales, stock
 from tillhouse.operators.history import current_rows
 from tillhouse.periods import AS_OF_DATE, MID_YEAR_INSTANT, STOCK_DATE, YEAR
-from tillhouse.plans.facts import latest_versions
-from tillhouse.sources.folder import read_table
+from tillhouse.sources.folder import Tables, read_table
+from tillhouse.sources.sales import latest_versions
 from tillhouse.tables import (
     CUSTOMER_HISTORY,
     GOLD_TRANSACTIONS,
@@ -17,196 +17,202 @@ from tillhouse.tables import (
 )
 
 
-def _facts(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, GOLD_TRANSACTIONS)
+def _facts(spark: SparkSession, tables: Tables) -> DataFrame:
+    return read_table(spark, tables, GOLD_TRANSACTIONS)
 
 
-def _history(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, CUSTOMER_HISTORY)
+def _history(spark: SparkSession, tables: Tables) -> DataFrame:
+    return read_table(spark, tables, CUSTOMER_HISTORY)
 
 
-def _inventory(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, SILVER_INVENTORY)
+def _inventory(spark: SparkSession, tables: Tables) -> DataFrame:
+    return read_table(spark, tables, SILVER_INVENTORY)
 
 
-def latest_transactions(spark: SparkSession, folder: str) -> DataFrame:
+def latest_transactions(spark: SparkSession, tables: Tables) -> DataFrame:
     """The latest version of every transaction in the fact table."""
-    return latest_versions(_facts(spark, folder))
+    return latest_versions(_facts(spark, tables))
 
 
-def monthly_sales(spark: SparkSession, folder: str, year: int = YEAR) -> DataFrame:
+def monthly_sales(spark: SparkSession, tables: Tables, year: int = YEAR) -> DataFrame:
     """A year's sales by month."""
-    return sales.monthly_totals(_facts(spark, folder), year)
+    return sales.monthly_totals(_facts(spark, tables), year)
 
 
-def mom_growth(spark: SparkSession, folder: str, year: int = YEAR) -> DataFrame:
+def mom_growth(spark: SparkSession, tables: Tables, year: int = YEAR) -> DataFrame:
     """A year's sales growth from month to month."""
-    return sales.monthly_growth(_facts(spark, folder), year)
+    return sales.monthly_growth(_facts(spark, tables), year)
 
 
-def store_monthly_growth(spark: SparkSession, folder: str, year: int = YEAR) -> DataFrame:
+def store_monthly_growth(spark: SparkSession, tables: Tables, year: int = YEAR) -> DataFrame:
     """Each store's growth over the month and the year before."""
-    return sales.store_growth(_facts(spark, folder), year)
+    return sales.store_growth(_facts(spark, tables), year)
 
 
-def rolling_store_sales(spark: SparkSession, folder: str, year: int = YEAR) -> DataFrame:
+def rolling_store_sales(spark: SparkSession, tables: Tables, year: int = YEAR) -> DataFrame:
     """Each store's daily net sales with 7-day, 28-day and year-to-date totals."""
-    return sales.rolling_sales(_facts(spark, folder), year)
+    return sales.rolling_sales(_facts(spark, tables), year)
 
 
-def net_sales_rollup(spark: SparkSession, folder: str) -> DataFrame:
+def net_sales_rollup(spark: SparkSession, tables: Tables) -> DataFrame:
     """The dashboard table by month, country and channel, with subtotals."""
-    return sales.sales_rollup(_facts(spark, folder), _history(spark, folder))
+    return sales.sales_rollup(_facts(spark, tables), _history(spark, tables))
 
 
-def sales_by_tier_at_sale(spark: SparkSession, folder: str) -> DataFrame:
+def sales_by_tier_at_sale(spark: SparkSession, tables: Tables) -> DataFrame:
     """Monthly net sales by the tier held on the day of the sale."""
-    return sales.sales_by_tier_held(_facts(spark, folder), _history(spark, folder))
+    return sales.sales_by_tier_held(_facts(spark, tables), _history(spark, tables))
 
 
-def top_products(spark: SparkSession, folder: str, year: int = YEAR) -> DataFrame:
+def top_products(spark: SparkSession, tables: Tables, year: int = YEAR) -> DataFrame:
     """The five best-selling products of a year."""
-    return products.best_sellers(_facts(spark, folder), year)
+    return products.best_sellers(_facts(spark, tables), year)
 
 
-def top_products_per_country(spark: SparkSession, folder: str, year: int = YEAR) -> DataFrame:
+def top_products_per_country(spark: SparkSession, tables: Tables, year: int = YEAR) -> DataFrame:
     """The five best-selling products of a year in each customer country."""
-    return products.best_sellers_by_country(_facts(spark, folder), _history(spark, folder), year)
+    return products.best_sellers_by_country(_facts(spark, tables), _history(spark, tables), year)
 
 
-def product_abc_classes(spark: SparkSession, folder: str, year: int = YEAR) -> DataFrame:
+def product_abc_classes(spark: SparkSession, tables: Tables, year: int = YEAR) -> DataFrame:
     """The whole range ranked by a year's sales and classed A, B or C."""
-    return products.abc_classes(_facts(spark, folder), year)
+    return products.abc_classes(_facts(spark, tables), year)
 
 
-def product_return_rates(spark: SparkSession, folder: str) -> DataFrame:
+def product_return_rates(spark: SparkSession, tables: Tables) -> DataFrame:
     """Returns against sales per product and channel."""
-    return products.return_rates(_facts(spark, folder))
+    return products.return_rates(_facts(spark, tables))
 
 
-def return_matching(spark: SparkSession, folder: str) -> DataFrame:
+def return_matching(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every return with the purchase it most likely undoes."""
-    return products.match_returns(_facts(spark, folder))
+    return products.match_returns(_facts(spark, tables))
 
 
-def product_pairs(spark: SparkSession, folder: str) -> DataFrame:
+def product_pairs(spark: SparkSession, tables: Tables) -> DataFrame:
     """The pairs of products bought together, for cross-selling."""
-    return baskets.bought_together(read_table(spark, folder, SILVER_TRANSACTIONS))
+    return baskets.bought_together(read_table(spark, tables, SILVER_TRANSACTIONS))
 
 
-def frequent_product_sets(spark: SparkSession, folder: str) -> DataFrame:
+def frequent_product_sets(spark: SparkSession, tables: Tables) -> DataFrame:
     """The product combinations of any size that recur across checkouts."""
-    return baskets.bundle_candidates(read_table(spark, folder, SILVER_TRANSACTIONS))
+    return baskets.bundle_candidates(read_table(spark, tables, SILVER_TRANSACTIONS))
 
 
-def last_purchase(spark: SparkSession, folder: str) -> DataFrame:
+def last_purchase(spark: SparkSession, tables: Tables) -> DataFrame:
     """When each customer last bought."""
-    return customers.last_purchases(_facts(spark, folder))
+    return customers.last_purchases(_facts(spark, tables))
 
 
-def active_gold_customers(spark: SparkSession, folder: str, as_of: date = AS_OF_DATE) -> DataFrame:
+def active_gold_customers(
+    spark: SparkSession, tables: Tables, as_of: date = AS_OF_DATE
+) -> DataFrame:
     """The number of active Gold customers who have made a purchase above 100."""
-    current = current_rows(_history(spark, folder))
-    count = customers.count_active_big_spenders(_facts(spark, folder), current, as_of)
+    current = current_rows(_history(spark, tables))
+    count = customers.count_active_big_spenders(_facts(spark, tables), current, as_of)
     return count.toDF("distinct_active_gold_customers")
 
 
-def clv(spark: SparkSession, folder: str) -> DataFrame:
+def clv(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each current customer's lifetime value, highest first."""
-    return customers.lifetime_values(_facts(spark, folder), current_rows(_history(spark, folder)))
+    return customers.lifetime_values(_facts(spark, tables), current_rows(_history(spark, tables)))
 
 
-def clv_since_registration(spark: SparkSession, folder: str) -> DataFrame:
+def clv_since_registration(spark: SparkSession, tables: Tables) -> DataFrame:
     """All customers ranked by net sales since they registered."""
-    return customers.values_since_registration(_facts(spark, folder), _history(spark, folder))
+    return customers.values_since_registration(_facts(spark, tables), _history(spark, tables))
 
 
-def active_customers_by_month(spark: SparkSession, folder: str, year: int = YEAR) -> DataFrame:
+def active_customers_by_month(spark: SparkSession, tables: Tables, year: int = YEAR) -> DataFrame:
     """The active customer base through a year, with those gained and lapsed."""
-    return customers.active_base_by_month(_facts(spark, folder), year)
+    return customers.active_base_by_month(_facts(spark, tables), year)
 
 
-def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+def cohort_retention(spark: SparkSession, tables: Tables) -> DataFrame:
     """Retention by the month of the first purchase."""
-    return customers.retention_by_cohort(_facts(spark, folder))
+    return customers.retention_by_cohort(_facts(spark, tables))
 
 
-def rfm_scores(spark: SparkSession, folder: str, as_of: date = AS_OF_DATE) -> DataFrame:
+def rfm_scores(spark: SparkSession, tables: Tables, as_of: date = AS_OF_DATE) -> DataFrame:
     """Each customer's recency, frequency and spend, graded 1 to 5."""
-    return customers.rfm(_facts(spark, folder), as_of)
+    return customers.rfm(_facts(spark, tables), as_of)
 
 
-def customer_channel_mix(spark: SparkSession, folder: str) -> DataFrame:
+def customer_channel_mix(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each customer's spend per channel and favourite store."""
-    return customers.channel_mix(_facts(spark, folder))
+    return customers.channel_mix(_facts(spark, tables))
 
 
-def scd2_current(spark: SparkSession, folder: str) -> DataFrame:
+def scd2_current(spark: SparkSession, tables: Tables) -> DataFrame:
     """One current profile per customer, even where the history flags several."""
     attributes = ("country", "registration_date", "loyalty_tier")
-    return profiles.current_profile(_history(spark, folder), *attributes)
+    return profiles.current_profile(_history(spark, tables), *attributes)
 
 
-def scd2_as_of(spark: SparkSession, folder: str, as_of: datetime = MID_YEAR_INSTANT) -> DataFrame:
+def scd2_as_of(
+    spark: SparkSession, tables: Tables, as_of: datetime = MID_YEAR_INSTANT
+) -> DataFrame:
     """The customer base as it stood at a past instant."""
-    return profiles.profiles_as_of(_history(spark, folder), as_of)
+    return profiles.profiles_as_of(_history(spark, tables), as_of)
 
 
-def tier_migration(spark: SparkSession, folder: str) -> DataFrame:
+def tier_migration(spark: SparkSession, tables: Tables) -> DataFrame:
     """The monthly flows of customers between loyalty tiers."""
-    return profiles.tier_moves(_history(spark, folder))
+    return profiles.tier_moves(_history(spark, tables))
 
 
-def stock_valuation(spark: SparkSession, folder: str) -> DataFrame:
+def stock_valuation(spark: SparkSession, tables: Tables) -> DataFrame:
     """The daily value of each store's stock."""
-    return stock.stock_values(_inventory(spark, folder))
+    return stock.stock_values(_inventory(spark, tables))
 
 
-def stockout_spells(spark: SparkSession, folder: str) -> DataFrame:
+def stockout_spells(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each run of days on which a product was sold out in a store."""
-    return stock.sold_out_spells(_inventory(spark, folder))
+    return stock.sold_out_spells(_inventory(spark, tables))
 
 
-def stock_daily_fill(spark: SparkSession, folder: str) -> DataFrame:
+def stock_daily_fill(spark: SparkSession, tables: Tables) -> DataFrame:
     """The daily stock series with missing exports filled in."""
-    return stock.fill_missing_days(_inventory(spark, folder))
+    return stock.fill_missing_days(_inventory(spark, tables))
 
 
-def price_history(spark: SparkSession, folder: str) -> DataFrame:
+def price_history(spark: SparkSession, tables: Tables) -> DataFrame:
     """The history of list prices per store and product."""
-    return stock.price_periods(_inventory(spark, folder))
+    return stock.price_periods(_inventory(spark, tables))
 
 
-def stock_days_of_cover(spark: SparkSession, folder: str, as_of: date = STOCK_DATE) -> DataFrame:
+def stock_days_of_cover(spark: SparkSession, tables: Tables, as_of: date = STOCK_DATE) -> DataFrame:
     """How many days each store's stock of a product will last."""
-    return stock.days_of_cover(_inventory(spark, folder), _facts(spark, folder), as_of)
+    return stock.days_of_cover(_inventory(spark, tables), _facts(spark, tables), as_of)
 
 
-def stock_sales_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+def stock_sales_reconciliation(spark: SparkSession, tables: Tables) -> DataFrame:
     """The stock movements that sales do not explain."""
-    return stock.unexplained_movements(_inventory(spark, folder), _facts(spark, folder))
+    return stock.unexplained_movements(_inventory(spark, tables), _facts(spark, tables))
 
 
-def sales_at_list_price(spark: SparkSession, folder: str) -> DataFrame:
+def sales_at_list_price(spark: SparkSession, tables: Tables) -> DataFrame:
     """What customers paid against the list price, per store and month."""
-    return stock.discounts(_facts(spark, folder), _inventory(spark, folder))
+    return stock.discounts(_facts(spark, tables), _inventory(spark, tables))
 
 
-def approx_customer_reach(spark: SparkSession, folder: str) -> DataFrame:
+def approx_customer_reach(spark: SparkSession, tables: Tables) -> DataFrame:
     """Estimated distinct buyers per month, by store and across stores."""
-    return estimates.customer_reach(_facts(spark, folder))
+    return estimates.customer_reach(_facts(spark, tables))
 
 
-def approx_daily_active_customers(spark: SparkSession, folder: str, year: int = YEAR) -> DataFrame:
+def approx_daily_active_customers(
+    spark: SparkSession, tables: Tables, year: int = YEAR
+) -> DataFrame:
     """Estimated active customers on every day of a year."""
-    return estimates.daily_active_customers(_facts(spark, folder), year)
+    return estimates.daily_active_customers(_facts(spark, tables), year)
 
 
-def approx_sale_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_sale_quantiles(spark: SparkSession, tables: Tables) -> DataFrame:
     """Estimated percentiles of purchase amounts per store and month."""
-    return estimates.sale_quantiles(_facts(spark, folder))
+    return estimates.sale_quantiles(_facts(spark, tables))
 
 
-def approx_heavy_hitters(spark: SparkSession, folder: str) -> DataFrame:
+def approx_heavy_hitters(spark: SparkSession, tables: Tables) -> DataFrame:
     """The customers, stores and products behind at least 1% of all transactions."""
-    return estimates.heavy_hitters(_facts(spark, folder))
+    return estimates.heavy_hitters(_facts(spark, tables))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.profiles import current_profile
+from tillhouse.frames import single_row, union_all
 from tillhouse.functions.money import (
     minus,
     or_zero,
@@ -17,7 +18,6 @@ from tillhouse.functions.sales import channel, is_purchase, net_amount
 from tillhouse.functions.utc import first_date_from, in_year, month_index, month_of
 from tillhouse.functions.values import filled
 from tillhouse.operators.daily import daily_totals
-from tillhouse.operators.frames import single_row, union_all
 from tillhouse.operators.history import END, START
 
 
@@ -36,11 +36,12 @@ def monthly_growth(facts: DataFrame, year: int) -> DataFrame:
     The window holds twelve rows at most.
     """
     amount, base = F.col("total_sale_amount"), F.col("base")
+    months = Window.partitionBy(F.year("month")).orderBy("month")
     growth = F.when(base != 0, percent_change_to_two_places(amount, base)).otherwise(0.0)
     return (
         monthly_totals(facts, year)
         .coalesce(1)
-        .withColumn("base", F.lag(amount).over(Window.partitionBy(F.year("month")).orderBy("month")))
+        .withColumn("base", F.lag(amount).over(months))
         .select("month", amount, growth.alias("mom_growth_percent"))
         .orderBy("month")
     )

@@ -3,7 +3,9 @@ WITH purchases AS (
         *, date_trunc('month', min(sale_date) OVER (PARTITION BY customer_id))::DATE AS cohort_month
     FROM (${customer_purchases})
 ),
-sizes AS (SELECT cohort_month, count(DISTINCT customer_id) AS cohort_size FROM purchases GROUP BY ALL)
+sizes AS (
+    SELECT cohort_month, count(DISTINCT customer_id) AS cohort_size FROM purchases GROUP BY ALL
+)
 SELECT
     cohort_month,
     date_diff('month', cohort_month, sale_date)::INTEGER AS months_since,

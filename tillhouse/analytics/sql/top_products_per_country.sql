@@ -11,7 +11,8 @@ WITH totals AS (
 )
 SELECT
     country,
-    (row_number() OVER (PARTITION BY country ORDER BY amount DESC, product_id))::INTEGER AS position,
+    (row_number() OVER (PARTITION BY country ORDER BY amount DESC, product_id))::INTEGER
+        AS position,
     product_id,
     units AS total_quantity,
     amount AS total_sale_amount,

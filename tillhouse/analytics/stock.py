@@ -9,12 +9,12 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillhouse.frames import union_all
 from tillhouse.functions.money import minus, or_zero, times, total
 from tillhouse.functions.sales import is_purchase, signed
 from tillhouse.functions.utc import month_of
 from tillhouse.functions.values import filled
 from tillhouse.operators.daily import as_of_join
-from tillhouse.operators.frames import union_all
 from tillhouse.operators.latest import VERSION, latest_by
 from tillhouse.sources.stock import SNAPSHOT_KEY
 

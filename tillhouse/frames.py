@@ -4,7 +4,7 @@ from collections.abc import Iterable, Mapping
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -13,14 +13,30 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def constants(spark: SparkSession, *columns: Column) -> DataFrame:
+    """The rows of expressions that need no input, such as an exploded calendar."""
+    return spark.range(0, 1, numPartitions=1).select(*columns)
+
+
 def single_row(
     spark: SparkSession, columns: Mapping[str, str], values: Mapping[str, Any]
 ) -> DataFrame:
     """One row of typed literals, null where no value is given; it starts no Python worker."""
     literals = (F.lit(values.get(name)).cast(kind).alias(name) for name, kind in columns.items())
-    return spark.range(0, 1, numPartitions=1).select(*literals)
+    return constants(spark, *literals)
 
 
 def no_rows(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
     """An empty frame that Catalyst knows to be empty, so that joins with it fold away."""
     return single_row(spark, columns, {}).limit(0)
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Share a small scan among the cores before work that is costly per row.
+
+    A scan that already keeps half of them busy is left alone, so large inputs are not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if scan.isStreaming or scan.rdd.getNumPartitions() * 2 >= cores:
+        return scan
+    return scan.repartition(cores)

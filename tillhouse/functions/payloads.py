@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.frames import spread
+
 _MARK = "="
 _STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
@@ -32,7 +34,7 @@ def _with_object(raw: DataFrame, text: Column, object_type: str) -> DataFrame:
         _STRICT,
     )
     # Catalyst pushes no filter through a generator, so it cannot repeat the parse in one.
-    parsed = raw.select("*", F.explode(F.array(envelope)).alias("_object"))
+    parsed = spread(raw).select("*", F.explode(F.array(envelope)).alias("_object"))
     body = F.col("_object.body")
     sound = F.col("_object.whole") & F.col("_object.broken").isNull() & (F.size(body) == 1)
     return parsed.withColumn("_object", F.when(sound, F.get(body, 0)))

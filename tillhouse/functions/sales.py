@@ -1,11 +1,14 @@
 """The business terms that every job reads off a transaction row in the same way."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import or_zero
+from tillhouse.policies import ACTIVE_MONTHS, ONLINE_STORE
 
-ONLINE_STORE = 0
+SALE_ID = "transaction_id"
 
 
 def is_purchase() -> Column:
@@ -13,6 +16,11 @@ def is_purchase() -> Column:
     return F.col("is_return") == F.lit(False)
 
 
+def is_recent(as_of: date) -> Column:
+    """Whether a sale is recent enough to keep its customer active; a future date counts."""
+    return F.col("sale_date") >= F.add_months(F.lit(as_of), -ACTIVE_MONTHS)
+
+
 def signed(column: str) -> Column:
     """A quantity or an amount, negated on a return."""
     return F.when(F.col("is_return"), -F.col(column)).otherwise(F.col(column))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.analytics.customers import dated_purchases
 from tillhouse.functions.money import total
-from tillhouse.plans.customers import ACTIVE_MONTHS
+from tillhouse.policies import ACTIVE_MONTHS
 from tillhouse.storage.scratch import checkpoint
 
 # Beyond a year, a longer absence or tenure says nothing more.
@@ -69,7 +69,9 @@ def _habits() -> list[Column]:
     return [F.log(rate), F.log1p("recent_visits"), F.log1p(overdue)]
 
 
-def _fit(estimator: Estimator, examples: DataFrame, features: list[Column], label: Column) -> Column:
+def _fit(
+    estimator: Estimator, examples: DataFrame, features: list[Column], label: Column
+) -> Column:
     """Fit a linear model and return its predictor as an expression; 0 if there are no examples."""
     if examples.isEmpty():
         return F.lit(0.0)

@@ -1,4 +1,4 @@
-"""The models, each trained and applied on the fact table in a folder of Parquet tables."""
+"""The models, each trained and applied on the fact table of a folder or of a snapshot."""
 
 from datetime import date
 
@@ -9,34 +9,36 @@ from tillhouse.models.recommendations import recommend
 from tillhouse.models.segments import segment_customers
 from tillhouse.models.store_forecast import forecast_store_sales
 from tillhouse.periods import AS_OF_DATE, LAST_QUARTER, MID_YEAR
-from tillhouse.sources.folder import read_table
+from tillhouse.sources.folder import Tables, read_table
 from tillhouse.tables import GOLD_TRANSACTIONS
 
 
-def customer_segments(spark: SparkSession, folder: str, as_of: date = AS_OF_DATE) -> DataFrame:
+def customer_segments(spark: SparkSession, tables: Tables, as_of: date = AS_OF_DATE) -> DataFrame:
     """Five marketing segments of customers with similar buying habits."""
-    return segment_customers(read_table(spark, folder, GOLD_TRANSACTIONS), as_of)
+    return segment_customers(read_table(spark, tables, GOLD_TRANSACTIONS), as_of)
 
 
-def lapse_prediction(spark: SparkSession, folder: str, cutoff: date = MID_YEAR) -> DataFrame:
+def lapse_prediction(spark: SparkSession, tables: Tables, cutoff: date = MID_YEAR) -> DataFrame:
     """Who will stop buying after the cut-off, beside what happened."""
-    return predict_lapses(read_table(spark, folder, GOLD_TRANSACTIONS), cutoff)
+    return predict_lapses(read_table(spark, tables, GOLD_TRANSACTIONS), cutoff)
 
 
-def customer_spend_forecast(spark: SparkSession, folder: str, cutoff: date = MID_YEAR) -> DataFrame:
+def customer_spend_forecast(
+    spark: SparkSession, tables: Tables, cutoff: date = MID_YEAR
+) -> DataFrame:
     """Each customer's spend in the six months after the cut-off, beside what happened."""
-    return forecast_spend(read_table(spark, folder, GOLD_TRANSACTIONS), cutoff)
+    return forecast_spend(read_table(spark, tables, GOLD_TRANSACTIONS), cutoff)
 
 
 def store_sales_forecast(
-    spark: SparkSession, folder: str, cutoff: date = LAST_QUARTER
+    spark: SparkSession, tables: Tables, cutoff: date = LAST_QUARTER
 ) -> DataFrame:
     """Each store's daily sales in the four weeks from the cut-off, beside what happened."""
-    return forecast_store_sales(read_table(spark, folder, GOLD_TRANSACTIONS), cutoff)
+    return forecast_store_sales(read_table(spark, tables, GOLD_TRANSACTIONS), cutoff)
 
 
 def product_recommendations(
-    spark: SparkSession, folder: str, cutoff: date = LAST_QUARTER
+    spark: SparkSession, tables: Tables, cutoff: date = LAST_QUARTER
 ) -> DataFrame:
     """Five products for each customer that they had not bought before the cut-off."""
-    return recommend(read_table(spark, folder, GOLD_TRANSACTIONS), cutoff)
+    return recommend(read_table(spark, tables, GOLD_TRANSACTIONS), cutoff)

@@ -1,8 +1,11 @@
-"""Products to recommend, from what buyers with the same favourites have bought.
+"""Products to recommend, from what customers with the same favourite have bought.
 
-A product's score for a customer is its share of all buyers, raised where it is unusually common
-among the fans of one of the customer's favourites. A customer's taste is thus a few products and
-the work grows in line with the purchases; no customer is ever paired with the whole range.
+Customers are grouped by the product they buy most. A product's score for a customer is its share
+of all buyers, raised where it is clearly more common in the customer's group. Each purchase
+counts for one group, so the work grows in line with the purchases: products are never paired with
+each other, and no customer is paired with the whole range.
+
+Inside the module a product goes by its ``rank`` in popularity.
 """
 
 from datetime import date
@@ -11,63 +14,48 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.customers import dated_purchases
-from tillhouse.functions.money import total
+from tillhouse.frames import union_all
+from tillhouse.functions.money import or_zero
 from tillhouse.functions.values import filled
-from tillhouse.operators.frames import union_all
 from tillhouse.operators.latest import top_per_group
 from tillhouse.operators.lookup import lookup_join
 from tillhouse.operators.ranking import with_running_totals
-from tillhouse.storage.scratch import checkpoint
+from tillhouse.storage.scratch import checkpoint, scratch_tables
 
-# The size of the model: favourites per customer, and raised products per favourite.
-_FAVOURITES = 5
-_COMPANIONS = 20
-# A favourite with this many fans is trusted by half.
+# A group of this many customers is trusted by half.
 _PRIOR_FANS = 30
-# How much taste counts against plain popularity.
-_TASTE_WEIGHT = 3.0
+# A group differs clearly if by this many standard errors and by this much of a share.
+_CLEAR_ERRORS = 2
+_CLEAR_SHARE = 0.02
+
+
+def _by_popularity(purchases: DataFrame) -> DataFrame:
+    """Each product's ``rank`` and its ``share`` of all buyers."""
+    everyone = purchases.select("customer_id").distinct().count()
+    buyers = purchases.groupBy("product_id").count()
+    ranked = with_running_totals(buyers, [F.desc("count"), F.asc("product_id")], {"rank": F.lit(1)})
+    return ranked.select("product_id", "rank", (F.col("count") / everyone).alias("share"))
 
 
 def _tastes(bought: DataFrame) -> DataFrame:
-    """Per customer, the number of products ``owned`` and the ``favourites`` among them."""
-    most_bought = [F.desc("times"), F.asc("rank")]
-    favourites = (
-        top_per_group(bought, ["customer_id"], most_bought, _FAVOURITES)
-        .groupBy("customer_id")
-        .agg(
-            F.collect_list(F.struct(F.col("rank").alias("favourite"), "times")).alias("favourites"),
-            F.sum("times").alias("favourite_times"),
-        )
-    )
-    owned = bought.groupBy("customer_id").agg(F.count("*").alias("owned"))
-    return favourites.join(owned, "customer_id")
-
-
-def _taste_boosts(bought: DataFrame, tastes: DataFrame) -> DataFrame:
-    """What each of a customer's favourites adds to the score of its companions."""
-    fans = tastes.select("customer_id", "favourite_times", F.inline("favourites"))
-    together = (
-        lookup_join(bought, tastes, ["customer_id"], "inner")
-        .select(F.explode("favourites.favourite").alias("favourite"), "rank", "share")
-        .where(F.col("favourite") != F.col("rank"))
-        .groupBy("favourite", "rank")
-        .agg(F.count("*").alias("both"), F.max("share").alias("share"))
-    )
-    fan_counts = fans.groupBy("favourite").agg(F.count("*").alias("fans"))
-    excess = (F.col("both") - F.col("fans") * F.col("share")) / (F.col("fans") + _PRIOR_FANS)
-    raised = lookup_join(together, fan_counts, ["favourite"], "inner").withColumn("excess", excess)
-    strongest = [F.desc("excess"), F.asc("rank")]
-    companions = (
-        top_per_group(raised.where(F.col("excess") > 0), ["favourite"], strongest, _COMPANIONS)
-        .groupBy("favourite")
-        .agg(F.collect_list(F.struct("rank", "excess")).alias("companions"))
+    """Per customer, the number of products ``owned`` and the ``favourite`` among them."""
+    most_bought = F.min(F.struct(-F.col("times"), "rank"))["rank"]
+    return bought.groupBy("customer_id").agg(
+        F.count("*").alias("owned"), most_bought.alias("favourite")
     )
-    boost = _TASTE_WEIGHT * F.col("excess") * F.col("times") / F.col("favourite_times")
-    # Decimals add up to the same score in any order, so ties fall the same way on every run.
+
+
+def _boosts(bought: DataFrame, tastes: DataFrame) -> DataFrame:
+    """The products that a favourite's fans clearly prefer, and the ``boost`` to their share."""
+    groups = tastes.groupBy("favourite").agg(F.count("*").alias("fans"))
+    buyers = bought.groupBy("favourite", "rank", "share").count()
+    expected = F.col("fans") * F.col("share")
+    excess = F.col("count") - expected
     return (
-        lookup_join(fans, companions, ["favourite"], "inner")
-        .select("*", F.inline("companions"))
-        .select("customer_id", "rank", boost.cast("decimal(8,7)").alias("boost"))
+        lookup_join(buyers.where(F.col("count") > _CLEAR_ERRORS), groups, ["favourite"], "inner")
+        .where(excess > _CLEAR_ERRORS * F.sqrt(expected * (1 - F.col("share")) + 1))
+        .select("favourite", "rank", (excess / (F.col("fans") + _PRIOR_FANS)).alias("boost"))
+        .where(F.col("boost") > _CLEAR_SHARE)
     )
 
 
@@ -77,38 +65,37 @@ def _most_popular_gaps(bought: DataFrame, tastes: DataFrame, count: int) -> Data
     Each of these lies at most ``count`` places after the top of the list or after an owned
     product, and no further down than the number owned plus ``count``.
     """
-    reach = tastes.select("customer_id", (F.col("owned") + count).alias("reach"))
-    owned = lookup_join(bought, reach, ["customer_id"]).where(F.col("rank") < F.col("reach"))
-    starts = union_all([owned, reach.withColumn("rank", F.lit(0))])
-    following = F.sequence(F.col("rank") + 1, F.least(F.col("rank") + count, "reach"))
+    rank, reach = F.col("rank"), F.col("owned") + count
+    starts = union_all([bought.where(rank < reach), tastes.withColumn("rank", F.lit(0))])
+    following = F.sequence(rank + 1, F.least(rank + count, reach))
     return starts.select("customer_id", F.explode(following).alias("rank"))
 
 
 def recommend(facts: DataFrame, cutoff: date, count: int = 5) -> DataFrame:
     """Each customer's best-scoring products not yet bought, learned from sales before the cut-off.
 
-    The list is the exact top of the whole range: a product that no favourite raises can only get
-    there on popularity, and the most popular ones not yet bought are always scored.
+    The list is the exact top of the whole range: a product without a boost can only get there on
+    popularity, and the most popular ones not yet bought are always scored.
     """
-    purchases = checkpoint(
-        dated_purchases(facts)
-        .where(filled("product_id") & (F.col("sale_date") < cutoff))
-        .groupBy("customer_id", "product_id")
-        .agg(F.count("*").alias("times"))
-    )
-    customers = purchases.agg(F.count_distinct("customer_id")).scalar()
-    shares = purchases.groupBy("product_id").count().withColumn("share", F.col("count") / customers)
-    by_popularity = [F.desc("count"), F.asc("product_id")]
-    products = checkpoint(with_running_totals(shares, by_popularity, {"rank": F.lit(1)}).drop("count"))
-    bought = checkpoint(lookup_join(purchases, products, ["product_id"]).drop("product_id"))
-    tastes = checkpoint(_tastes(bought))
-    scored = (
-        union_all([_taste_boosts(bought, tastes), _most_popular_gaps(bought, tastes, count), bought])
-        .groupBy("customer_id", "rank")
-        .agg(total("boost").alias("boost"), F.count("times").alias("owned"))
-        .where(F.col("owned") == 0)
-        .transform(lookup_join, products, ["rank"], "inner")
-        .withColumn("score", F.col("share") + F.col("boost").cast("double"))
-    )
-    best = top_per_group(scored, ["customer_id"], [F.desc("score"), F.asc("rank")], count)
-    return best.select("customer_id", "position", "product_id", "score")
+    with scratch_tables(facts.sparkSession) as save:
+        purchases = save(
+            dated_purchases(facts)
+            .where(filled("product_id") & (F.col("sale_date") < cutoff))
+            .groupBy("customer_id", "product_id")
+            .agg(F.count("*").alias("times"))
+        )
+        products = save(_by_popularity(purchases))
+        ranked = lookup_join(purchases, products, ["product_id"], "inner").drop("product_id")
+        tastes = save(_tastes(ranked))
+        bought = lookup_join(ranked, tastes, ["customer_id"], "inner")
+        boosted = lookup_join(tastes, save(_boosts(bought, tastes)), ["favourite"], "inner")
+        scored = (
+            union_all([boosted, _most_popular_gaps(bought, tastes, count), ranked])
+            .groupBy("customer_id", "rank")
+            .agg(F.max("boost").alias("boost"), F.max("times").alias("times"))
+            .where(F.col("times").isNull())
+            .transform(lookup_join, products, ["rank"], "inner")
+            .withColumn("score", F.col("share") + or_zero("boost"))
+        )
+        best = top_per_group(scored, ["customer_id"], [F.desc("score"), F.asc("rank")], count)
+        return checkpoint(best.select("customer_id", "position", "product_id", "score"))

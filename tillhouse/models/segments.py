@@ -2,9 +2,9 @@
 
 from datetime import date
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.customers import dated_purchases
@@ -12,9 +12,38 @@ from tillhouse.functions.money import total
 from tillhouse.storage.scratch import checkpoint
 
 _MEASURES = ("recency_days", "purchases", "spend")
+_CELLS_PER_DEVIATION = 10
 
 
-def segment_customers(facts: DataFrame, as_of: date, segments: int = 5, starts: int = 3) -> DataFrame:
+def _standardised_logs(customers: DataFrame) -> list[Column]:
+    """The logarithm of each measure that varies, scaled to mean 0 and variance 1."""
+    logs = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in _MEASURES]
+    moments = customers.agg(F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs)))
+    return [
+        (log - mean) / deviation
+        for log, mean, deviation in zip(logs, *moments.first(), strict=True)
+        if deviation
+    ]
+
+
+def _fit(customers: DataFrame, axes: list[Column], segments: int, starts: int) -> KMeansModel:
+    """K-means on a fine grid of the customers, each cell weighted by how many it holds.
+
+    The grid hardly grows with the customers, so they are read once and not in every iteration.
+    """
+    cells = checkpoint(
+        customers.groupBy(F.array(*(F.floor(x * _CELLS_PER_DEVIATION) for x in axes)).alias("cell"))
+        .agg(array_to_vector(F.array(*map(F.avg, axes))).alias("features"), F.count("*").alias("n"))
+        .sortWithinPartitions("cell")
+    )
+    k_means = KMeans(k=segments, weightCol="n", predictionCol="segment", maxIter=40, tol=0.02)
+    models = (k_means.fit(cells, {k_means.seed: seed}) for seed in range(starts))
+    return min(models, key=lambda model: model.summary.trainingCost)
+
+
+def segment_customers(
+    facts: DataFrame, as_of: date, segments: int = 5, starts: int = 3
+) -> DataFrame:
     """Each buyer's k-means ``segment`` by the standardised logarithms of the three measures.
 
     The best of several starts is kept, because a single one may spend a whole segment on an
@@ -29,21 +58,9 @@ def segment_customers(facts: DataFrame, as_of: date, segments: int = 5, starts:
             F.count("*").alias("purchases"),
             total("sale_amount").alias("spend"),
         )
-        .sortWithinPartitions("customer_id")
     )
-    logs = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in _MEASURES]
-    means, spreads = customers.agg(
-        F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))
-    ).first()
-    axes = [
-        (log - mean) / spread
-        for log, mean, spread in zip(logs, means, spreads, strict=True)
-        if spread
-    ]
+    axes = _standardised_logs(customers)
     if not axes:
         return customers.withColumn("segment", F.lit(0))
     points = customers.withColumn("features", array_to_vector(F.array(*axes)))
-    k_means = KMeans(k=segments, predictionCol="segment", maxIter=40, tol=0.02)
-    models = (k_means.fit(points, {k_means.seed: seed}) for seed in range(starts))
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(points).drop("features")
+    return _fit(customers, axes, segments, starts).transform(points).drop("features")

@@ -10,8 +10,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.frames import union_all
 from tillhouse.functions.money import total
-from tillhouse.operators.frames import union_all
 
 
 def as_of_join(rows: DataFrame, states: DataFrame, keys: Sequence[str], day: str) -> DataFrame:

@@ -87,7 +87,10 @@ def close_versions(history: DataFrame, plan: DataFrame, key: str) -> DataFrame:
     """Every history row, ended where the plan supersedes it, with a flag ``closed_now``."""
     first, second = F.get("chain", 0), F.get("chain", 1)
     successors = plan.select(
-        key, first[HASH].alias("_hash"), first[START].alias("_first"), second[START].alias("_second")
+        key,
+        first[HASH].alias("_hash"),
+        first[START].alias("_first"),
+        second[START].alias("_second"),
     )
     ends_at = F.when(
         F.col("is_current"),
@@ -123,6 +126,7 @@ def build_history(updates: DataFrame, key: str) -> DataFrame:
     Of a key's updates for one instant the last delivered counts. An update starts a version if
     its hash differs from that of the update before.
     """
-    timeline = with_previous(latest_by(updates, [key, START], [VERSION, HASH]), [key], START, [HASH])
+    instants = latest_by(updates, [key, START], [VERSION, HASH])
+    timeline = with_previous(instants, [key], START, [HASH])
     starts = timeline.where(~F.col("previous")[HASH].eqNullSafe(F.col(HASH))).drop("previous")
     return _with_validity(with_next(starts, [key], START), F.col("next")[START]).drop("next")

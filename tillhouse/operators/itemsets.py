@@ -1,165 +1,157 @@
 """Exact counts of the pairs and larger sets of items that recur in baskets.
 
+``members`` has one row per ``basket`` and ``item``. Only a frequent set can grow into one, so
+rare items are dropped first, and each pass extends just the frequent sets of the pass before.
+
 An ordinary basket is small enough to be handled as one array. A large one, such as a stuck till
 clock makes, is never gathered in one row, and its pairs are not simply spelled out:
 
-* Two items that share ``n`` baskets still meet if each sits out its ``n - 1`` largest ones. Items
-  sit out large baskets in this way, and those are looked up afterwards for the pairs that did
-  meet. This is the prefix filter of Chaudhuri, Ganti and Kaushik (ICDE 2006).
+* Two items that share ``n`` baskets still meet if each sits out up to ``n - 1`` of its largest.
+  Items sit out large baskets in this way, and those are looked up afterwards for the pairs that
+  did meet. This is the prefix filter of Chaudhuri, Ganti and Kaushik (ICDE 2006).
 * What remains of a large basket is cut into tiles, which meet in separate tasks.
-"""
 
-from dataclasses import dataclass
+Where the line between ordinary and large is drawn never changes a result.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.frames import union_all
 from tillhouse.functions.money import or_zero
-from tillhouse.operators.frames import union_all
 from tillhouse.operators.latest import top_per_group
 from tillhouse.operators.lookup import lookup_join
-from tillhouse.storage.scratch import checkpoint
+from tillhouse.storage.scratch import Save, checkpoint, scratch_tables
 
-ORDINARY_SIZE = 100
+ORDINARY_SIZE = 64
+
+# The most rows per item that Spark can still pick before the shuffle.
+_MOST_SAT_OUT = 999
 
 
 def _sorted_items() -> Column:
     return F.sort_array(F.collect_list("item")).alias("items")
 
 
-def _extend(sets: DataFrame) -> DataFrame:
+def _counted(places: DataFrame) -> DataFrame:
+    return places.groupBy("items").agg(F.count("*").alias("baskets"))
+
+
+def item_counts(members: DataFrame) -> DataFrame:
+    """The number of ``baskets`` that hold each ``item``."""
+    return members.groupBy("item").agg(F.count("*").alias("baskets"))
+
+
+def _extend(places: DataFrame) -> DataFrame:
     """Grow each set of ``items`` by each of the later items in the ``rest`` of its basket."""
-    return sets.select("*", F.posexplode("rest").alias("at", "item")).select(
+    return places.select("*", F.posexplode("rest").alias("at", "item")).select(
         F.array_append("items", F.col("item")).alias("items"),
         F.slice("rest", F.col("at") + 2, F.size("rest")).alias("rest"),
-        "baskets",
     )
 
 
-@dataclass(frozen=True)
-class Baskets:
-    """Distinct ``basket`` and ``item`` rows with their basket's ``size``, and how many there are."""
-
-    members: DataFrame
-    count: int
-    has_large: bool
-    ordinary_size: int
-
-    @classmethod
-    def of(cls, rows: DataFrame, ordinary_size: int = ORDINARY_SIZE) -> "Baskets":
-        """Prepare ``basket`` and ``item`` rows. ``ordinary_size`` never changes a result."""
-        distinct = checkpoint(rows.select("basket", "item").distinct())
-        sizes = checkpoint(distinct.groupBy("basket").agg(F.count("*").alias("size")))
-        count, large = sizes.agg(F.count("*"), F.count_if(F.col("size") > ordinary_size)).first()
-        members = checkpoint(lookup_join(distinct, sizes, ["basket"], "inner"))
-        return cls(members, count, large > 0, ordinary_size)
-
-    def item_counts(self) -> DataFrame:
-        """The number of ``baskets`` that hold each ``item``."""
-        return self.members.groupBy("item").agg(F.count("*").alias("baskets"))
-
-    def _large_members(self) -> DataFrame:
-        return self.members.where(F.col("size") > self.ordinary_size)
-
-    def _ordinary_pairs(self) -> DataFrame:
-        """The pairs in ordinary baskets, each with the ``rest`` of its basket."""
-        contents = (
-            self.members.where(F.col("size").between(2, self.ordinary_size))
-            .groupBy("basket")
-            .agg(_sorted_items())
-        )
-        empty_sets = contents.select(
-            F.slice("items", 1, 0).alias("items"),
-            F.col("items").alias("rest"),
-            F.lit(1).alias("baskets"),
-        )
-        return _extend(_extend(empty_sets))
-
-    def _tiled_pairs(self, members: DataFrame) -> DataFrame:
-        """The pairs among these members of large baskets, two tiles to a task."""
-        tiling = members.groupBy("basket").agg(
-            F.ceil(F.count("*") / self.ordinary_size).alias("tiles")
-        )
-        tiles = (
-            lookup_join(members, tiling, ["basket"], "inner")
-            .groupBy("basket", "tiles", F.pmod(F.xxhash64("item"), F.col("tiles")).alias("tile"))
-            .agg(_sorted_items())
-        )
-        visitors = tiles.select(
-            "basket",
-            F.col("items").alias("visitors"),
-            F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"),
-        )
-        greater = F.filter("visitors", lambda item: item > F.col("first"))
-        return (
-            visitors.hint("merge")
-            .join(tiles, ["basket", "tile"])
-            .select(F.explode("items").alias("first"), "visitors")
-            .select("first", F.explode(greater).alias("second"))
-            .select(F.array("first", "second").alias("items"), F.lit(1).alias("baskets"))
-        )
-
-    def _count_with_large(self, min_baskets: int) -> DataFrame:
-        large = self._large_members()
-        largest_first = [F.desc("size"), F.desc("basket")]
-        sat_out = checkpoint(top_per_group(large, ["item"], largest_first, min_baskets - 1))
-        present = large.join(sat_out, ["basket", "item"], "left_anti")
-        met = checkpoint(
-            union_all([self._ordinary_pairs().drop("rest"), self._tiled_pairs(present)])
-            .groupBy("items")
-            .agg(F.sum("baskets").alias("baskets"))
-        )
-        absences = sat_out.groupBy("item").agg(F.collect_list("basket").alias("absences"))
-        sides = met.select("items", F.posexplode("items").alias("at", "item"))
-        partner = F.get("items", 1 - F.col("at")).alias("item")
-        missed = (
-            lookup_join(sides, absences, ["item"], "inner")
-            .select("items", partner, F.explode("absences").alias("basket"))
-            .transform(lookup_join, large, ["basket", "item"], "left_semi")
-            .groupBy("items")
-            .agg(F.count_distinct("basket").alias("missed"))
-        )
-        return met.join(missed, "items", "left").select(
-            "items", (F.col("baskets") + or_zero("missed")).alias("baskets")
-        )
-
-    def frequent_pairs(self, min_baskets: int) -> DataFrame:
-        """The pairs, as sorted ``items``, found in at least ``min_baskets`` ``baskets``."""
-        if self.has_large:
-            counts = self._count_with_large(min_baskets)
+def _split_by_size(
+    members: DataFrame, min_baskets: int, ordinary_size: int, save: Save
+) -> tuple[DataFrame, DataFrame | None]:
+    """Of the frequent items: the pairs in ordinary baskets, and the members of any large ones."""
+    frequent = save(item_counts(members).where(F.col("baskets") >= min_baskets))
+    members = lookup_join(members, frequent, ["item"], "left_semi")
+    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
+    large_sizes = save(sizes.where(F.col("size") > ordinary_size))
+    large = None
+    if not large_sizes.isEmpty():
+        large = save(lookup_join(members, large_sizes, ["basket"], "inner"))
+        members = lookup_join(members, large_sizes, ["basket"], "left_anti")
+    contents = members.groupBy("basket").agg(_sorted_items()).where(F.size("items") > 1)
+    empty_sets = save(contents.select("items")).select(
+        F.slice("items", 1, 0).alias("items"), F.col("items").alias("rest")
+    )
+    return _extend(_extend(empty_sets)), large
+
+
+def _tiled_pairs(members: DataFrame, tile_size: int) -> DataFrame:
+    """The pairs among these members of large baskets, two tiles to a task."""
+    tiling = members.groupBy("basket").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
+    tiles = (
+        lookup_join(members, tiling, ["basket"], "inner")
+        .groupBy("basket", "tiles", F.pmod(F.xxhash64("item"), F.col("tiles")).alias("tile"))
+        .agg(_sorted_items())
+    )
+    visitors = tiles.select(
+        "basket",
+        F.col("items").alias("visitors"),
+        F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"),
+    )
+    greater = F.filter("visitors", lambda item: item > F.col("first"))
+    return (
+        visitors.hint("merge")
+        .join(tiles, ["basket", "tile"])
+        .select(F.explode("items").alias("first"), "visitors")
+        .select("first", F.explode(greater).alias("second"))
+        .select(F.array("first", "second").alias("items"))
+    )
+
+
+def _count_pairs(
+    ordinary_pairs: DataFrame, large: DataFrame, min_baskets: int, tile_size: int, save: Save
+) -> DataFrame:
+    """The exact number of baskets of both kinds, for every pair that may be frequent."""
+    largest_first = [F.desc("size"), F.desc("basket")]
+    turns = min(min_baskets - 1, _MOST_SAT_OUT)
+    sat_out = save(top_per_group(large, ["item"], largest_first, turns))
+    present = large.join(sat_out, ["basket", "item"], "left_anti")
+    met = save(_counted(ordinary_pairs.select("items").union(_tiled_pairs(present, tile_size))))
+    sides = met.select("items", F.posexplode("items").alias("at", "item"))
+    partner = F.get("items", 1 - F.col("at")).alias("item")
+    missed = (
+        lookup_join(sides, sat_out, ["item"], "inner")
+        .select("items", "basket", partner)
+        .transform(lookup_join, large, ["basket", "item"], "left_semi")
+        .groupBy("items")
+        .agg(F.count_distinct("basket").alias("missed"))
+    )
+    return met.join(missed, "items", "left").select(
+        "items", (F.col("baskets") + or_zero("missed")).alias("baskets")
+    )
+
+
+def _extend_in_large(places: DataFrame, pairs: DataFrame, large: DataFrame) -> DataFrame:
+    """Grow each set in a large basket by the items there that often go with its last one."""
+    partners = pairs.select(F.get("items", 0).alias("last"), F.get("items", 1).alias("item"))
+    return (
+        places.withColumn("last", F.element_at("items", -1))
+        .transform(lookup_join, partners, ["last"], "inner")
+        .transform(lookup_join, large, ["basket", "item"], "left_semi")
+        .select("basket", F.array_append("items", F.col("item")).alias("items"))
+    )
+
+
+def frequent_sets(
+    members: DataFrame,
+    min_baskets: int,
+    pairs_only: bool = False,
+    ordinary_size: int = ORDINARY_SIZE,
+) -> DataFrame:
+    """The sets of two or more sorted ``items`` that at least ``min_baskets`` ``baskets`` hold.
+
+    ``members`` is read several times; checkpoint it if it is costly.
+    """
+    is_frequent = F.col("baskets") >= min_baskets
+    with scratch_tables(members.sparkSession) as save:
+        places, large = _split_by_size(members, min_baskets, ordinary_size, save)
+        if large is None:
+            pairs = save(_counted(places).where(is_frequent))
         else:
-            counts = self._ordinary_pairs().groupBy("items").agg(F.sum("baskets").alias("baskets"))
-        return counts.where(F.col("baskets") >= min_baskets)
-
-    def _extend_in_large(self, sets: DataFrame, pairs: DataFrame) -> DataFrame:
-        """Grow each set in a large basket by the items that often go with its last one."""
-        partners = pairs.select(F.get("items", 0).alias("last"), F.get("items", 1).alias("item"))
-        return (
-            sets.join(partners, F.element_at("items", -1) == F.col("last"))
-            .transform(lookup_join, self._large_members(), ["basket", "item"], "left_semi")
-            .select("basket", F.array_append("items", F.col("item")).alias("items"), "baskets")
-        )
-
-    def frequent_sets(self, min_baskets: int) -> DataFrame:
-        """Like ``frequent_pairs``, for sets of two items and of every larger size.
-
-        Only a frequent set can grow into one, so each pass adds one item to the places where the
-        frequent sets of the pass before occur, until none is left.
-        """
-        pairs = checkpoint(self.frequent_pairs(min_baskets))
-        places = self._ordinary_pairs()
-        if self.has_large:
-            singles = self._large_members().select(
-                "basket", F.array("item").alias("items"), F.lit(1).alias("baskets")
-            )
-            places = union_all([places, self._extend_in_large(singles, pairs)])
+            counts = _count_pairs(places, large, min_baskets, ordinary_size, save)
+            pairs = save(counts.where(is_frequent))
+            singles = large.select("basket", F.array("item").alias("items"))
+            places = union_all([places, _extend_in_large(singles, pairs, large)])
         found = [pairs]
-        while not found[-1].isEmpty():
-            kept = lookup_join(places, found[-1].select("items"), ["items"], "left_semi")
+        while not (pairs_only or found[-1].isEmpty()):
+            kept = lookup_join(places, found[-1], ["items"], "left_semi")
             grown = [_extend(kept)]
-            if self.has_large:
-                grown.append(self._extend_in_large(kept.where(F.col("rest").isNull()), pairs))
-            places = checkpoint(union_all(grown))
-            counts = places.groupBy("items").agg(F.sum("baskets").alias("baskets"))
-            found.append(checkpoint(counts.where(F.col("baskets") >= min_baskets)))
-        return union_all(found)
+            if large is not None:
+                grown.append(_extend_in_large(kept.where(F.col("rest").isNull()), pairs, large))
+            places = save(union_all(grown))
+            found.append(save(_counted(places).where(is_frequent)))
+        return checkpoint(union_all(found))

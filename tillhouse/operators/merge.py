@@ -75,11 +75,14 @@ def merge_changes(
 
 
 def apply_changes(target: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """The target after one merge step. Rows of one key and stamp are always replaced together."""
+    """The target after the changes of one step, or of several steps in a row.
+
+    Rows of one key and stamp are always replaced together, and a replaced stamp never returns.
+    """
     is_removal = F.col("action") == REMOVED
     removed = changes.where(is_removal).select(key, VERSION).distinct()
-    kept = lookup_join(target, removed, [key, VERSION], "left_anti")
-    return kept.unionByName(changes.where(~is_removal).select(*target.columns))
+    added = changes.where(~is_removal).select(*target.columns)
+    return lookup_join(target.unionByName(added), removed, [key, VERSION], "left_anti")
 
 
 def effect(value: Column) -> Column:

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import union_all
+from tillhouse.frames import union_all
 from tillhouse.operators.lookup import lookup_join
 from tillhouse.storage.scratch import checkpoint
 

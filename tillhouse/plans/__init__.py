@@ -1 +1 @@
-"""The batch jobs that maintain the warehouse, and the daily run that chains them."""
+"""The batch jobs that maintain the silver and gold tables."""

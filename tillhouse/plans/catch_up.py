@@ -1,18 +1,20 @@
-"""Catching up on missed daily merges, one committed and logged day at a time."""
+"""Catching up on missed daily merges, with a log of what each day's merge did."""
 
 from datetime import date, timedelta
+from itertools import batched
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.frames import constants, union_all
 from tillhouse.functions.money import MONEY, total
-from tillhouse.functions.sales import net_amount
+from tillhouse.functions.sales import SALE_ID, net_amount
 from tillhouse.functions.utc import DAY, midnight, shifted, utc_date
-from tillhouse.operators.frames import union_all
 from tillhouse.operators.latest import VERSION, latest_by
 from tillhouse.operators.merge import INSERTED, UPDATED, effect, matching_rows, merge_changes
-from tillhouse.plans.facts import KEY, LOOKBACK, VALUING_COLUMNS
+from tillhouse.plans.facts import VALUING_COLUMNS
 from tillhouse.plans.upsert import write_changes
+from tillhouse.policies import LOOKBACK
 from tillhouse.storage.scratch import scratch_tables
 from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import Warehouse
@@ -44,24 +46,24 @@ def _daily_sources(silver: DataFrame, first: date, last: date, lookback: timedel
         .where(first_run <= last_run)
         .withColumn(_RUN, F.explode(F.sequence(first_run, last_run)))
     )
-    return latest_by(seen, [KEY, _RUN]).select(_RUN, *GOLD_TRANSACTIONS.columns)
+    return latest_by(seen, [SALE_ID, _RUN]).select(_RUN, *GOLD_TRANSACTIONS.columns)
 
 
 def _log(
     facts: DataFrame, sources: DataFrame, changes: DataFrame, first: date, last: date
 ) -> DataFrame:
     """One row per run. The table's totals are carried forward instead of recounted each day."""
-    runs = F.explode(F.sequence(F.lit(first), F.lit(last))).alias(_RUN)
+    runs = F.explode(F.sequence(F.lit(first), F.lit(last)))
+    one, net = F.lit(1), net_amount()
     entries = union_all(
         [
-            facts.sparkSession.range(1).select(runs),
-            facts.select(F.lit(first).alias(_RUN), F.lit(1).alias("rows"), net_amount().alias("net")),
-            sources.select(_RUN, F.lit(True).alias("seen")),
-            changes.select(
-                _RUN, "action", effect(F.lit(1)).alias("rows"), effect(net_amount()).alias("net")
-            ),
+            constants(facts.sparkSession, runs.alias(_RUN)),
+            facts.select(F.lit(first).alias(_RUN), one.alias("rows"), net.alias("net")),
+            sources.select(_RUN, one.alias("seen")),
+            changes.select(_RUN, "action", effect(one).alias("rows"), effect(net).alias("net")),
         ]
     )
+    # One group, but of only one row per missed day.
     so_far = Window.partitionBy(F.col(_RUN) >= first).orderBy(_RUN)
     return entries.groupBy(_RUN).agg(
         F.count("seen").alias("source_ids"),
@@ -72,29 +74,36 @@ def _log(
     )
 
 
-def catch_up(warehouse: Warehouse, first: date, last: date, lookback: timedelta = LOOKBACK) -> None:
+def catch_up(
+    warehouse: Warehouse,
+    first: date,
+    last: date,
+    lookback: timedelta = LOOKBACK,
+    days_per_commit: int = 4,
+) -> None:
     """Run the merges due at midnight UTC on each day from ``first`` to ``last``, in order.
 
-    The fact table is searched once for the whole backlog. Each day's changes are then committed
-    with their row in ``MERGE_LOG``, and a later call goes on after the last finished day.
+    The fact table is searched once for the whole backlog. A day is finished when its changes are
+    committed with its row in ``MERGE_LOG``, and a later call goes on after the last finished day.
+    Days committed together share one rewrite of the sale dates they touch; the table and the log
+    come out the same for any ``days_per_commit``.
     """
-    start = warehouse.snapshot()
-    if finished := start.marks.get(_LAST_FINISHED):
+    state = warehouse.snapshot()
+    if finished := state.marks.get(_LAST_FINISHED):
         first = max(first, date.fromisoformat(finished) + DAY)
     if first > last:
         return
     with scratch_tables(warehouse.spark) as save:
-        facts = start.read(GOLD_TRANSACTIONS)
-        sources = save(_daily_sources(start.read(SILVER_TRANSACTIONS), first, last, lookback))
-        matched = save(matching_rows(facts.select(*VALUING_COLUMNS), sources, KEY))
-        changes = save(merge_changes(matched, sources, KEY, step=_RUN))
+        facts = state.read(GOLD_TRANSACTIONS)
+        sources = save(_daily_sources(state.read(SILVER_TRANSACTIONS), first, last, lookback))
+        matched = save(matching_rows(facts.select(*VALUING_COLUMNS), sources, SALE_ID))
+        changes = save(merge_changes(matched, sources, SALE_ID, step=_RUN))
         log = save(_log(facts, sources, changes, first, last))
-        planned_on = start
-        for day in (first + n * DAY for n in range((last - first).days + 1)):
-            with warehouse.transaction() as transaction:
-                transaction.require_unchanged(GOLD_TRANSACTIONS, planned_on)
-                is_today = F.col(_RUN) == day
-                write_changes(transaction, GOLD_TRANSACTIONS, changes.where(is_today), KEY)
-                transaction.append(MERGE_LOG, log.where(is_today))
-                transaction.set_mark(_LAST_FINISHED, day.isoformat())
-            planned_on = transaction.after
+        backlog = (first + n * DAY for n in range((last - first).days + 1))
+        for days in batched(backlog, days_per_commit):
+            is_due = F.col(_RUN).between(days[0], days[-1])
+            with warehouse.draft(state) as draft:
+                write_changes(draft, GOLD_TRANSACTIONS, changes.where(is_due), SALE_ID)
+                draft.append(MERGE_LOG, log.where(is_due))
+                draft.set_mark(_LAST_FINISHED, days[-1].isoformat())
+            state = draft.after

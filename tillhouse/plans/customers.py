@@ -3,10 +3,10 @@
 from datetime import date
 from itertools import batched
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.sales import is_purchase
+from tillhouse.functions.sales import is_purchase, is_recent
 from tillhouse.functions.utc import utc_date
 from tillhouse.operators.history import (
     HASH,
@@ -24,11 +24,10 @@ from tillhouse.operators.lookup import lookup_join
 from tillhouse.plans.progress import mark_loaded, unloaded_rows
 from tillhouse.sources.customers import profile_updates, stage_customers
 from tillhouse.storage.scratch import checkpoint, scratch_tables
-from tillhouse.storage.warehouse import Transaction, Warehouse
+from tillhouse.storage.warehouse import Draft, Warehouse
 from tillhouse.tables import CRM_RAW, CUSTOMER_HISTORY, GOLD_PROFILES, GOLD_TRANSACTIONS
 
 KEY = "customer_id"
-ACTIVE_MONTHS = 6
 
 # Which of a customer's exported rows is the newest.
 _NEWEST = (START, VERSION, HASH)
@@ -70,14 +69,14 @@ def pending_versions(staged: DataFrame, history: DataFrame) -> DataFrame:
     return _version_changes(history, checkpoint(_plan_newest(staged, history)))
 
 
-def _write_plan(transaction: Transaction, plan: DataFrame) -> None:
+def _write_plan(draft: Draft, plan: DataFrame) -> None:
     """Rewrite the start dates on which a version is closed or opened."""
-    with scratch_tables(transaction.spark) as save:
+    with scratch_tables(draft.spark) as save:
         plan = save(plan)
-        read = transaction.before.read
+        read = draft.before.read
         touched = CUSTOMER_HISTORY.partitions_of(_version_changes(read(CUSTOMER_HISTORY), plan))
         rewritten = apply_plan(read(CUSTOMER_HISTORY, touched), plan, KEY)
-        transaction.replace(CUSTOMER_HISTORY, rewritten, touched)
+        draft.replace_partitions(CUSTOMER_HISTORY, rewritten, touched)
 
 
 def update_history(warehouse: Warehouse, strict: bool = False) -> None:
@@ -86,12 +85,12 @@ def update_history(warehouse: Warehouse, strict: bool = False) -> None:
     An export older than the customer's current version is ignored, since it would end that
     version before its start.
     """
-    with warehouse.transaction() as transaction:
-        raw = unloaded_rows(transaction.before, CRM_RAW)
+    with warehouse.draft() as draft:
+        raw = unloaded_rows(draft.before, CRM_RAW)
         if raw is not None:
-            history = transaction.before.read(CUSTOMER_HISTORY)
-            _write_plan(transaction, _plan_newest(stage_customers(raw, strict), history))
-            mark_loaded(transaction, CRM_RAW)
+            history = draft.before.read(CUSTOMER_HISTORY)
+            _write_plan(draft, _plan_newest(stage_customers(raw, strict), history))
+            mark_loaded(draft, CRM_RAW)
 
 
 def replay_history_backlog(warehouse: Warehouse, days_per_commit: int = 14) -> None:
@@ -109,27 +108,22 @@ def replay_history_backlog(warehouse: Warehouse, days_per_commit: int = 14) -> N
     day = utc_date(VERSION).cast("string")
     days = sorted(name for (name,) in backlog.select(day).distinct().collect() if name > finished)
     for chunk in batched(days, days_per_commit):
-        with warehouse.transaction() as transaction:
+        with warehouse.draft() as draft:
             staged = stage_customers(backlog.where(day.between(chunk[0], chunk[-1])))
-            history = transaction.before.read(CUSTOMER_HISTORY)
-            _write_plan(transaction, _plan_by_day(staged, history))
-            transaction.set_mark(_BACKLOG, [version, chunk[-1]])
-    with warehouse.transaction() as transaction:
-        transaction.set_mark(_BACKLOG, None)
-        mark_loaded(transaction, CRM_RAW, version=version)
+            history = draft.before.read(CUSTOMER_HISTORY)
+            _write_plan(draft, _plan_by_day(staged, history))
+            draft.set_mark(_BACKLOG, [version, chunk[-1]])
+    with warehouse.draft() as draft:
+        draft.set_mark(_BACKLOG, None)
+        mark_loaded(draft, CRM_RAW, version=version)
 
 
 def rebuild_history(warehouse: Warehouse) -> None:
     """Replace the history by one built from all retained exports, late ones in their place."""
-    with warehouse.transaction() as transaction:
-        updates = profile_updates(stage_customers(transaction.before.read(CRM_RAW)))
-        transaction.replace(CUSTOMER_HISTORY, build_history(updates, KEY))
-        mark_loaded(transaction, CRM_RAW)
-
-
-def is_recent(as_of: date) -> Column:
-    """Whether a sale is recent enough to keep its customer active; a future date counts."""
-    return F.col("sale_date") >= F.add_months(F.lit(as_of), -ACTIVE_MONTHS)
+    with warehouse.draft() as draft:
+        updates = profile_updates(stage_customers(draft.before.read(CRM_RAW)))
+        draft.replace(CUSTOMER_HISTORY, build_history(updates, KEY))
+        mark_loaded(draft, CRM_RAW)
 
 
 def customer_profiles(history: DataFrame, facts: DataFrame, as_of: date) -> DataFrame:
@@ -141,7 +135,7 @@ def customer_profiles(history: DataFrame, facts: DataFrame, as_of: date) -> Data
 
 def refresh_profiles(warehouse: Warehouse, as_of: date) -> None:
     """Replace the profile table in full; readers see the old rows until the new ones are there."""
-    with warehouse.transaction() as transaction:
-        read = transaction.before.read
+    with warehouse.draft() as draft:
+        read = draft.before.read
         profiles = customer_profiles(read(CUSTOMER_HISTORY), read(GOLD_TRANSACTIONS), as_of)
-        transaction.replace(GOLD_PROFILES, profiles)
+        draft.replace(GOLD_PROFILES, profiles)

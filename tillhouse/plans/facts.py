@@ -1,34 +1,26 @@
-"""The fact table: the daily merge, catching up on missed ones, and the rebuild from raw."""
+"""The fact table: the daily merge, what it will restate, and the repair and rebuild."""
 
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.frames import union_all
 from tillhouse.functions.money import total
-from tillhouse.functions.sales import net_amount
+from tillhouse.functions.sales import SALE_ID, net_amount
 from tillhouse.functions.utc import as_utc
-from tillhouse.operators.frames import union_all
-from tillhouse.operators.latest import VERSION, latest_by
+from tillhouse.operators.latest import VERSION
 from tillhouse.operators.merge import REMOVED, effect, matching_rows, merge_changes
 from tillhouse.plans.progress import mark_loaded
-from tillhouse.plans.upsert import planned_changes, write_changes
-from tillhouse.sources.sales import SALES_FEEDS
+from tillhouse.plans.upsert import merge_newer
+from tillhouse.policies import LOOKBACK
+from tillhouse.sources.sales import SALES_FEEDS, latest_versions
 from tillhouse.storage.scratch import checkpoint, scratch_tables
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.tables import GOLD_TRANSACTIONS, SILVER_TRANSACTIONS
 
-KEY = "transaction_id"
-LOOKBACK = timedelta(days=3)
-
-# What a merge must know of a stored row to find it, and also to put a value on replacing it.
-LOCATING_COLUMNS = (KEY, "sale_date", VERSION)
-VALUING_COLUMNS = (*LOCATING_COLUMNS, "sale_amount", "is_return")
-
-
-def latest_versions(transactions: DataFrame) -> DataFrame:
-    """The latest version of every transaction; both channels share one space of ids."""
-    return latest_by(transactions, [KEY])
+# What must be known of a stored row to find it, and to put a value on replacing it.
+VALUING_COLUMNS = (SALE_ID, VERSION, "sale_date", "sale_amount", "is_return")
 
 
 def merge_source(silver: DataFrame, as_of: datetime, lookback: timedelta = LOOKBACK) -> DataFrame:
@@ -43,11 +35,19 @@ def merge_source(silver: DataFrame, as_of: datetime, lookback: timedelta = LOOKB
 
 def merge_facts(warehouse: Warehouse, as_of: datetime, lookback: timedelta = LOOKBACK) -> None:
     """Merge recent silver rows into the fact table; a strictly newer stamp wins."""
-    with warehouse.transaction() as transaction:
-        source = merge_source(transaction.before.read(SILVER_TRANSACTIONS), as_of, lookback)
-        target = transaction.before.read(GOLD_TRANSACTIONS).select(*LOCATING_COLUMNS)
-        with planned_changes(target, source, KEY) as changes:
-            write_changes(transaction, GOLD_TRANSACTIONS, changes, KEY)
+    with warehouse.draft() as draft:
+        source = merge_source(draft.before.read(SILVER_TRANSACTIONS), as_of, lookback)
+        merge_newer(draft, GOLD_TRANSACTIONS, source, SALE_ID)
+
+
+def repair_facts(warehouse: Warehouse) -> None:
+    """Merge all of silver, whatever its age, to bring in what the daily lookback has missed.
+
+    Unlike a replay from the raw tables, this keeps older facts and those fixed by hand.
+    """
+    with warehouse.draft() as draft:
+        source = latest_versions(draft.before.read(SILVER_TRANSACTIONS))
+        merge_newer(draft, GOLD_TRANSACTIONS, GOLD_TRANSACTIONS.conform(source), SALE_ID)
 
 
 def restatements(
@@ -55,10 +55,10 @@ def restatements(
 ) -> DataFrame:
     """Per sale date, the rows and the money that the next merge would add and remove."""
     source = checkpoint(merge_source(silver, as_of, lookback).select(*VALUING_COLUMNS))
-    matched = checkpoint(matching_rows(facts.select(*VALUING_COLUMNS), source, KEY))
+    matched = checkpoint(matching_rows(facts.select(*VALUING_COLUMNS), source, SALE_ID))
     is_removal = F.col("action") == REMOVED
     return (
-        merge_changes(matched, source, KEY)
+        merge_changes(matched, source, SALE_ID)
         .groupBy("sale_date")
         .agg(
             F.count_if(~is_removal).alias("rows_added"),
@@ -70,23 +70,23 @@ def restatements(
 
 def replay_sales(warehouse: Warehouse) -> None:
     """Rebuild silver and the fact table from all retained raw sales, and swap both in together."""
-    with warehouse.transaction() as transaction, scratch_tables(warehouse.spark) as save:
-        read = transaction.before.read
+    with warehouse.draft() as draft, scratch_tables(warehouse.spark) as save:
+        read = draft.before.read
         versions = save(union_all(feed.standardise(read(feed.raw_table)) for feed in SALES_FEEDS))
-        transaction.replace(SILVER_TRANSACTIONS, versions)
-        transaction.replace(GOLD_TRANSACTIONS, latest_versions(versions))
+        draft.replace(SILVER_TRANSACTIONS, versions)
+        draft.replace(GOLD_TRANSACTIONS, latest_versions(versions))
         for feed in SALES_FEEDS:
-            mark_loaded(transaction, feed.raw_table)
+            mark_loaded(draft, feed.raw_table)
 
 
 def layout_report(facts: DataFrame) -> DataFrame:
     """Rows, ids, money and files per sale date of a fact table read straight from its files."""
     return (
-        facts.withColumn("file", F.input_file_name())
+        facts.withColumn("file", F.xxhash64(F.input_file_name()))
         .groupBy("sale_date")
         .agg(
             F.count("*").alias("row_count"),
-            F.count_distinct(KEY).alias("distinct_ids"),
+            F.count_distinct(SALE_ID).alias("distinct_ids"),
             total("sale_amount").alias("total_amount"),
             F.min("product_id").alias("min_product_id"),
             F.max("product_id").alias("max_product_id"),

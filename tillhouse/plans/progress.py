@@ -10,10 +10,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.frames import union_all
 from tillhouse.functions.utc import as_utc
-from tillhouse.operators.frames import union_all
 from tillhouse.storage.table import Table
-from tillhouse.storage.warehouse import Snapshot, Transaction
+from tillhouse.storage.warehouse import Snapshot, Draft
 
 _EARLIEST = datetime.min.replace(tzinfo=UTC)
 _LATEST = datetime.max.replace(tzinfo=UTC)
@@ -73,18 +73,18 @@ def unloaded_rows(
 
 
 def mark_loaded(
-    transaction: Transaction,
+    draft: Draft,
     raw: Table,
     start: datetime | None = None,
     end: datetime | None = None,
     version: int | None = None,
 ) -> None:
-    """Record that a range is loaded as far as a commit, by default the transaction's base."""
+    """Record that a range is loaded as far as a commit, by default the one the draft builds on."""
     start, end = _bounds(start, end)
     spans = [
-        *_spans(transaction.before, raw, _EARLIEST, start),
-        _Span(start, end, transaction.before.version if version is None else version),
-        *_spans(transaction.before, raw, end, _LATEST),
+        *_spans(draft.before, raw, _EARLIEST, start),
+        _Span(start, end, draft.before.version if version is None else version),
+        *_spans(draft.before, raw, end, _LATEST),
     ]
     record = [[span.start.isoformat(), span.end.isoformat(), span.version] for span in spans]
-    transaction.set_mark(_mark(raw), record)
+    draft.set_mark(_mark(raw), record)

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.periods import AS_OF, AS_OF_DATE
 from tillhouse.plans import customers, facts, silver, views
 from tillhouse.plans.catch_up import MERGE_LOG, catch_up
-from tillhouse.plans.facts import LOOKBACK
+from tillhouse.policies import LOOKBACK
 from tillhouse.sources.customers import stage_customers
-from tillhouse.sources.folder import import_table, new_warehouse, read_table
+from tillhouse.sources.folder import Tables, new_warehouse, read_table
+from tillhouse.storage.upkeep import lay_out
 from tillhouse.tables import (
     CRM_RAW,
     CUSTOMER_HISTORY,
@@ -36,14 +37,14 @@ def bronze_to_silver_transactions(
     return warehouse.read(SILVER_TRANSACTIONS)
 
 
-def transactions_latest(spark: SparkSession, folder: str) -> DataFrame:
+def transactions_latest(spark: SparkSession, tables: Tables) -> DataFrame:
     """The view of silver with only the latest version of every transaction."""
-    return views.latest_transactions_view(read_table(spark, folder, SILVER_TRANSACTIONS))
+    return views.latest_transactions_view(read_table(spark, tables, SILVER_TRANSACTIONS))
 
 
-def crm_staging(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+def crm_staging(spark: SparkSession, tables: Tables, strict: bool = False) -> DataFrame:
     """The view of the raw customer exports as typed profile rows."""
-    return views.customer_staging_view(read_table(spark, folder, CRM_RAW), strict)
+    return views.customer_staging_view(read_table(spark, tables, CRM_RAW), strict)
 
 
 def inventory_snapshot_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,16 +54,16 @@ def inventory_snapshot_load(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(SILVER_INVENTORY)
 
 
-def profile_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+def profile_change_feed(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each exported customer as new, stale, unchanged or changed against the history."""
-    staged = stage_customers(read_table(spark, folder, CRM_RAW))
-    return customers.change_feed(staged, read_table(spark, folder, CUSTOMER_HISTORY))
+    staged = stage_customers(read_table(spark, tables, CRM_RAW))
+    return customers.change_feed(staged, read_table(spark, tables, CUSTOMER_HISTORY))
 
 
-def scd2_pending_versions(spark: SparkSession, folder: str) -> DataFrame:
+def scd2_pending_versions(spark: SparkSession, tables: Tables) -> DataFrame:
     """A dry run of the history update: the versions it would close and those it would open."""
-    staged = stage_customers(read_table(spark, folder, CRM_RAW))
-    return customers.pending_versions(staged, read_table(spark, folder, CUSTOMER_HISTORY))
+    staged = stage_customers(read_table(spark, tables, CRM_RAW))
+    return customers.pending_versions(staged, read_table(spark, tables, CUSTOMER_HISTORY))
 
 
 def scd2_apply(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,28 +95,35 @@ def gold_customer_profiles(spark: SparkSession, folder: str, as_of: date = AS_OF
 
 
 def gold_merge_source(
-    spark: SparkSession, folder: str, as_of: datetime = AS_OF, lookback: timedelta = LOOKBACK
+    spark: SparkSession, tables: Tables, as_of: datetime = AS_OF, lookback: timedelta = LOOKBACK
 ) -> DataFrame:
     """The rows that the next merge will offer to the fact table."""
-    return facts.merge_source(read_table(spark, folder, SILVER_TRANSACTIONS), as_of, lookback)
+    return facts.merge_source(read_table(spark, tables, SILVER_TRANSACTIONS), as_of, lookback)
 
 
 def gold_merge(
     spark: SparkSession, folder: str, as_of: datetime = AS_OF, lookback: timedelta = LOOKBACK
 ) -> DataFrame:
     """The stored fact table after merging the silver rows of the lookback into it."""
-    warehouse = new_warehouse(spark, folder, SILVER_TRANSACTIONS)
-    import_table(warehouse, folder, GOLD_TRANSACTIONS)
+    warehouse = new_warehouse(spark, folder, SILVER_TRANSACTIONS, GOLD_TRANSACTIONS)
+    lay_out(warehouse, GOLD_TRANSACTIONS)
     facts.merge_facts(warehouse, as_of, lookback)
     return warehouse.read(GOLD_TRANSACTIONS)
 
 
+def gold_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact table after merging all of silver, to bring in what the lookback has missed."""
+    warehouse = new_warehouse(spark, folder, SILVER_TRANSACTIONS, GOLD_TRANSACTIONS)
+    facts.repair_facts(warehouse)
+    return warehouse.read(GOLD_TRANSACTIONS)
+
+
 def merge_restatements(
-    spark: SparkSession, folder: str, as_of: datetime = AS_OF, lookback: timedelta = LOOKBACK
+    spark: SparkSession, tables: Tables, as_of: datetime = AS_OF, lookback: timedelta = LOOKBACK
 ) -> DataFrame:
     """The sale dates that the next merge will restate, and by how much."""
-    sales = read_table(spark, folder, SILVER_TRANSACTIONS)
-    return facts.restatements(sales, read_table(spark, folder, GOLD_TRANSACTIONS), as_of, lookback)
+    sales = read_table(spark, tables, SILVER_TRANSACTIONS)
+    return facts.restatements(sales, read_table(spark, tables, GOLD_TRANSACTIONS), as_of, lookback)
 
 
 def gold_catch_up(
@@ -129,8 +137,8 @@ def gold_catch_up(
 
 def gold_layout_rewrite(spark: SparkSession, folder: str) -> DataFrame:
     """An account, per sale date, of the fact table after writing it in its query layout."""
-    warehouse = new_warehouse(spark, folder)
-    import_table(warehouse, folder, GOLD_TRANSACTIONS)
+    warehouse = new_warehouse(spark, folder, GOLD_TRANSACTIONS)
+    lay_out(warehouse, GOLD_TRANSACTIONS)
     return facts.layout_report(warehouse.read(GOLD_TRANSACTIONS))
 
 

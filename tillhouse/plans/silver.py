@@ -3,12 +3,12 @@
 from collections.abc import Iterable, Sequence
 from datetime import date, datetime
 
-from tillhouse.operators.frames import union_all
+from tillhouse.frames import union_all
 from tillhouse.plans.progress import mark_loaded, unloaded_rows
 from tillhouse.sources.sales import SALES_FEEDS, SalesFeed
 from tillhouse.sources.stock import clean_stock
 from tillhouse.storage.table import NULL_PARTITION
-from tillhouse.storage.warehouse import Transaction, Warehouse
+from tillhouse.storage.warehouse import Draft, Warehouse
 from tillhouse.tables import INVENTORY_RAW, SILVER_INVENTORY, SILVER_TRANSACTIONS
 
 
@@ -24,32 +24,32 @@ def load_sales(
     Rows that an earlier load took are left out, so repeated and overlapping ranges add nothing.
     With ``strict``, an unreadable time of sale fails the load and nothing is appended.
     """
-    with warehouse.transaction() as transaction:
+    with warehouse.draft() as draft:
         standardised = []
         for feed in feeds:
-            raw = unloaded_rows(transaction.before, feed.raw_table, start, end)
+            raw = unloaded_rows(draft.before, feed.raw_table, start, end)
             if raw is not None:
                 standardised.append(feed.standardise(raw, strict))
-                mark_loaded(transaction, feed.raw_table, start, end)
+                mark_loaded(draft, feed.raw_table, start, end)
         if standardised:
-            transaction.append(SILVER_TRANSACTIONS, union_all(standardised))
+            draft.append(SILVER_TRANSACTIONS, union_all(standardised))
 
 
-def _rebuild_stock_days(transaction: Transaction, days: set[str]) -> None:
-    counts = clean_stock(transaction.before.read(INVENTORY_RAW, days))
-    transaction.replace(SILVER_INVENTORY, counts, days)
+def _rebuild_stock_days(draft: Draft, days: set[str]) -> None:
+    counts = clean_stock(draft.before.read(INVENTORY_RAW, days))
+    draft.replace_partitions(SILVER_INVENTORY, counts, days)
 
 
 def load_stock(warehouse: Warehouse) -> None:
     """Rebuild the snapshot of every day for which new raw rows have landed."""
-    with warehouse.transaction() as transaction:
-        raw = unloaded_rows(transaction.before, INVENTORY_RAW)
+    with warehouse.draft() as draft:
+        raw = unloaded_rows(draft.before, INVENTORY_RAW)
         if raw is not None:
-            _rebuild_stock_days(transaction, INVENTORY_RAW.partitions_of(raw) - {NULL_PARTITION})
-            mark_loaded(transaction, INVENTORY_RAW)
+            _rebuild_stock_days(draft, INVENTORY_RAW.partitions_of(raw) - {NULL_PARTITION})
+            mark_loaded(draft, INVENTORY_RAW)
 
 
 def reload_stock(warehouse: Warehouse, days: Iterable[date]) -> None:
     """Replace these days' snapshots by what the raw table holds, leaving other days alone."""
-    with warehouse.transaction() as transaction:
-        _rebuild_stock_days(transaction, {day.isoformat() for day in days})
+    with warehouse.draft() as draft:
+        _rebuild_stock_days(draft, {day.isoformat() for day in days})

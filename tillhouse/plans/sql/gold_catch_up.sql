@@ -23,11 +23,11 @@ states AS (
 )
 SELECT
     run AS as_of_date,
-    (SELECT count(*) FROM seen WHERE seen.run = states.run) AS source_ids,
+    (SELECT count(*) FROM seen WHERE seen.run = runs.run) AS source_ids,
     count(*) FILTER (action = 'inserted') AS inserted_rows,
     count(*) FILTER (action = 'updated') AS updated_rows,
-    count(*) AS total_rows,
+    count(action) AS total_rows,
     sum(${net_amount}) AS net_amount
-FROM states
-SEMI JOIN runs USING (run)
-GROUP BY run
+FROM runs
+LEFT JOIN states USING (run)
+GROUP BY runs.run

@@ -1,38 +1,49 @@
-"""Merges into stored tables that rewrite only the partitions they change."""
+"""Merges into stored tables that rewrite only the partitions they change.
 
-from collections.abc import Iterator, Sequence
+A correction may amend a row of any age, so the whole table has to be searched for its key. That
+search reads the key and little else; whole rows are read only where something is found.
+"""
+
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.operators.latest import VERSION
-from tillhouse.operators.merge import apply_changes, matching_rows, merge_changes
+from tillhouse.operators.latest import VERSION, latest_by, newest_first
+from tillhouse.operators.merge import INSERTED, apply_changes, matching_rows, merge_changes
 from tillhouse.storage.scratch import scratch_tables
 from tillhouse.storage.table import Table
-from tillhouse.storage.warehouse import Transaction
+from tillhouse.storage.warehouse import Draft
 
 
-@contextmanager
-def planned_changes(
-    target: DataFrame,
-    source: DataFrame,
-    key: str,
-    precedence: Sequence[str] = (VERSION,),
-    step: str | None = None,
-) -> Iterator[DataFrame]:
-    """Yield the ``merge_changes``, stored for as long as the block lasts.
-
-    A correction may amend a row of any age, so the whole target is searched, but only once and
-    only in the columns that the caller has selected.
-    """
-    with scratch_tables(target.sparkSession) as save:
+def write_changes(draft: Draft, table: Table, changes: DataFrame, key: str) -> None:
+    """Rewrite the partitions that rows leave or enter; the files of all others stay as they are."""
+    touched = table.partitions_of(changes)
+    stored = draft.before.read(table, touched)
+    draft.replace_partitions(table, apply_changes(stored, changes, key), touched)
+
+
+def merge_newer(draft: Draft, table: Table, source: DataFrame, key: str) -> None:
+    """Merge one row per key into a table: it replaces rows with a strictly earlier stamp."""
+    with scratch_tables(draft.spark) as save:
         source = save(source)
-        matched = save(matching_rows(target, source, key))
-        yield save(merge_changes(matched, source, key, precedence, step))
+        stamps = draft.before.read(table).select(key, VERSION, table.partition)
+        changes = save(merge_changes(save(matching_rows(stamps, source, key)), source, key))
+        write_changes(draft, table, changes, key)
 
 
-def write_changes(transaction: Transaction, table: Table, changes: DataFrame, key: str) -> None:
-    """Rewrite the partitions that rows leave or enter; the files of all others stay as they are."""
-    touched = table.partitions_of(changes)
-    stored = transaction.before.read(table, touched)
-    transaction.replace(table, apply_changes(stored, changes, key), touched)
+@contextmanager
+def version_changes(draft: Draft, table: Table, rows: DataFrame, key: str) -> Iterator[DataFrame]:
+    """Yield the ``merge_changes`` that rows make to a table of the latest row per key.
+
+    Equal stamps are settled by the other columns, so the order of arrival never shows.
+    """
+    with scratch_tables(draft.spark) as save:
+        source = save(latest_by(rows, [key]))
+        found_in = table.partitions_of(matching_rows(draft.before.read(table), source, key))
+        if found_in:
+            matched = save(matching_rows(draft.before.read(table, found_in), source, key))
+            yield save(merge_changes(matched, source, key, newest_first(rows.columns, [key])))
+        else:
+            yield source.withColumn("action", F.lit(INSERTED))

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from tillhouse.plans.facts import latest_versions
 from tillhouse.sources.customers import stage_customers
+from tillhouse.sources.sales import latest_versions
+from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import Snapshot
 from tillhouse.tables import ALL_LAYERS, CRM_RAW, SILVER_TRANSACTIONS
 
@@ -23,8 +24,8 @@ def customer_staging_view(crm_raw: DataFrame, strict: bool = False) -> DataFrame
     return _as_view(stage_customers(crm_raw, strict), "crm_staging")
 
 
-def register_views(snapshot: Snapshot) -> None:
-    """Make the tables of the three layers and the two views available, all from one version."""
-    frames = {table: _as_view(snapshot.read(table), table.name) for table in ALL_LAYERS}
+def register_views(snapshot: Snapshot, *others: Table) -> None:
+    """Offer the tables of the three layers, any others and the two views, all from one version."""
+    frames = {table: _as_view(snapshot.read(table), table.name) for table in (*ALL_LAYERS, *others)}
     latest_transactions_view(frames[SILVER_TRANSACTIONS])
     customer_staging_view(frames[CRM_RAW])

@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import union_all
+from tillhouse.frames import union_all
 from tillhouse.operators.lookup import lookup_join
 
 ID_NOT_NULL = "transactions_transaction_id_not_null"
@@ -46,8 +46,8 @@ class Checks:
             repeated = _repeated(rows, column).select(value, F.lit(name).alias(name))
             marked = lookup_join(marked.withColumn("_value", value), repeated, ["_value"])
             failed.append(F.col(name))
-        passes = F.coalesce(*failed).isNull()
-        return marked.select(*rows.columns, F.array(*failed).alias("failed"), passes.alias("passes"))
+        passes = F.coalesce(*failed).isNull().alias("passes")
+        return marked.select(*rows.columns, F.array(*failed).alias("failed"), passes)
 
     def violations(self, rows: DataFrame) -> DataFrame:
         """One row per row and check that it fails; every row of a repeated value is listed."""
@@ -86,6 +86,7 @@ PROFILE_CHECKS = Checks(offends={TIER_VALID: "loyalty_tier NOT IN ('Gold', 'Silv
 
 
 def status(issues: Column) -> Column:
+    """The verdict on a number of issues: a single one is enough to fail."""
     return F.when(issues == 0, "PASS").otherwise("FAIL")
 
 

@@ -3,16 +3,14 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.frames import union_all
 from tillhouse.functions.money import minus, total
-from tillhouse.functions.sales import net_amount
+from tillhouse.functions.sales import SALE_ID, net_amount
 from tillhouse.functions.utc import DAY, whole_periods
 from tillhouse.functions.values import filled
-from tillhouse.operators.frames import union_all
 from tillhouse.operators.latest import VERSION, latest_by
 from tillhouse.operators.neighbours import with_previous
 
-KEY = "transaction_id"
-
 # The fields in which a correction can differ from the delivery before it.
 _COMPARED = (
     "sale_ts",
@@ -34,9 +32,9 @@ def arrival_lags(silver: DataFrame) -> DataFrame:
     days = whole_periods("sale_ts", VERSION, DAY)
     lagged = silver.withColumn("lag_days", F.when(days < 0, -1).otherwise(days))
     group = ("source_system", "lag_days")
-    place = F.rank().over(Window.partitionBy(F.xxhash64(KEY), KEY).orderBy(VERSION))
+    place = F.rank().over(Window.partitionBy(F.xxhash64(SALE_ID), SALE_ID).orderBy(VERSION))
     firsts = (
-        lagged.groupBy(KEY, VERSION, *group)
+        lagged.groupBy(SALE_ID, VERSION, *group)
         .agg(F.count("*").alias("firsts"))
         .withColumn("place", place)
         .where(F.col("place") == 1)
@@ -54,14 +52,14 @@ def arrival_lags(silver: DataFrame) -> DataFrame:
 
 def corrections(silver: DataFrame) -> DataFrame:
     """Each delivery that differs from the one before it: in which fields, and by how much money."""
-    deliveries = latest_by(silver, [KEY, VERSION]).withColumn("net", net_amount())
+    deliveries = latest_by(silver, [SALE_ID, VERSION]).withColumn("net", net_amount())
     previous = F.col("previous")
     changed = (F.when(~F.col(name).eqNullSafe(previous[name]), name) for name in _COMPARED)
     return (
-        with_previous(deliveries, [KEY], VERSION, [*_COMPARED, "net"])
+        with_previous(deliveries, [SALE_ID], VERSION, [*_COMPARED, "net"])
         .where(previous.isNotNull())
         .select(
-            KEY,
+            SALE_ID,
             VERSION,
             previous[VERSION].alias("previous_ingested"),
             F.concat_ws(",", *changed).alias("changed_columns"),
@@ -80,7 +78,7 @@ def id_collisions(silver: DataFrame) -> DataFrame:
     def last_from(source: str) -> Column:
         return F.max(F.when(sent_by(source), F.struct(VERSION, "sale_amount")))
 
-    ids = silver.groupBy(F.xxhash64(KEY), KEY).agg(
+    ids = silver.groupBy(F.xxhash64(SALE_ID), SALE_ID).agg(
         F.count_if(sent_by("POS")).alias("pos_rows"),
         F.count_if(sent_by("ECOM")).alias("ecom_rows"),
         last_from("POS").alias("pos"),
@@ -93,7 +91,7 @@ def id_collisions(silver: DataFrame) -> DataFrame:
         .otherwise("tie")
     )
     return ids.where(filled("pos", "ecom")).select(
-        KEY,
+        SALE_ID,
         "pos_rows",
         "ecom_rows",
         pos[VERSION].alias("pos_last_ingested"),

@@ -5,14 +5,16 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.frames import union_all
 from tillhouse.functions.money import MONEY, minus, total
-from tillhouse.functions.sales import channel, net_amount
-from tillhouse.functions.utc import as_utc
+from tillhouse.functions.sales import SALE_ID, channel, net_amount
+from tillhouse.functions.utc import as_utc, utc_date
 from tillhouse.functions.values import filled
 from tillhouse.operators.daily import daily_totals
-from tillhouse.operators.frames import union_all
 from tillhouse.operators.latest import VERSION
-from tillhouse.plans.facts import KEY, LOOKBACK, latest_versions
+from tillhouse.policies import LOOKBACK
+from tillhouse.quality.checks import TRANSACTION_CHECKS
+from tillhouse.sources.sales import latest_versions
 from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.tables import GOLD_TRANSACTIONS, SILVER_TRANSACTIONS
@@ -58,11 +60,21 @@ def reconcile(silver: DataFrame, facts: DataFrame) -> DataFrame:
 
 def store_reconciliation(warehouse: Warehouse, run_date: date) -> None:
     """Keep the reconciliation in ``RECONCILIATIONS``, in place of any earlier one of that run."""
-    with warehouse.transaction() as transaction:
-        read = transaction.before.read
+    with warehouse.draft() as draft:
+        read = draft.before.read
         report = reconcile(read(SILVER_TRANSACTIONS), read(GOLD_TRANSACTIONS))
         dated = report.withColumn("run_date", F.lit(run_date))
-        transaction.replace(RECONCILIATIONS, dated, {run_date.isoformat()})
+        draft.replace_partitions(RECONCILIATIONS, dated, {run_date.isoformat()})
+
+
+def issues_by_load(facts: DataFrame) -> DataFrame:
+    """The rows and the money that fail each check, by the day and channel that brought them in."""
+    load = (utc_date(VERSION).alias("ingestion_date"), channel().alias("channel"))
+    return (
+        TRANSACTION_CHECKS.violations(facts)
+        .groupBy(*load, "check_name")
+        .agg(F.count("*").alias("row_count"), total(net_amount()).alias("net_amount"))
+    )
 
 
 def beyond_lookback(
@@ -70,13 +82,13 @@ def beyond_lookback(
 ) -> DataFrame:
     """The transactions that gold lacks or has outdated, and that no daily merge will see again."""
     settled = latest_versions(silver).where(F.col(VERSION) < as_utc(as_of) - lookback)
-    merged = facts.groupBy(KEY).agg(F.max(VERSION).alias("gold_ingested"))
+    merged = facts.groupBy(SALE_ID).agg(F.max(VERSION).alias("gold_ingested"))
     is_missing = F.col("gold_ingested").isNull()
     return (
-        settled.join(merged, KEY, "left")
+        settled.join(merged, SALE_ID, "left")
         .where(is_missing | (F.col("gold_ingested") < F.col(VERSION)))
         .select(
-            KEY,
+            SALE_ID,
             F.when(is_missing, "missing").otherwise("outdated").alias("problem"),
             F.col(VERSION).alias("silver_ingested"),
             "gold_ingested",

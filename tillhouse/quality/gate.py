@@ -9,24 +9,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.quality.checks import check_report
-from tillhouse.storage.scratch import scratch_tables
+from tillhouse.storage.scratch import checkpoint
 from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import Snapshot, Warehouse
-from tillhouse.tables import GOLD_LAYER, GOLD_PROFILES, GOLD_TRANSACTIONS
+from tillhouse.tables import GOLD_PROFILES, GOLD_TRANSACTIONS
 
 CHECK_REPORTS = Table(
     "check_reports",
-    {
-        "attempt": "string",
-        "version": "bigint",
-        "check_name": "string",
-        "status": "string",
-        "issue_count": "bigint",
-    },
+    {"attempt": "string", "check_name": "string", "status": "string", "issue_count": "bigint"},
 )
 
 _PUBLISHED = "published"
-_LAST_VERDICT = "last_verdict"
+_LAST_REPORT = "last_check_report"
 
 
 class PublicationRefused(RuntimeError):
@@ -42,38 +36,40 @@ def published(warehouse: Warehouse) -> Snapshot:
     return warehouse.snapshot(warehouse.snapshot().marks.get(_PUBLISHED, 0))
 
 
-def _is_repeat(verdict: dict | None, attempt: str, candidate: Snapshot) -> bool:
-    if verdict is None or verdict["attempt"] != attempt:
-        return False
-    judged = candidate.warehouse.snapshot(verdict["version"])
-    return all(judged.segments(table) == candidate.segments(table) for table in GOLD_LAYER)
+def _check(warehouse: Warehouse, attempt: str, facts: DataFrame, profiles: DataFrame) -> None:
+    """Store the report, unless it only repeats the last attempt's, and refuse if a check fails."""
+    report = checkpoint(check_report(facts, profiles))
+    issues = {check.check_name: check.issue_count for check in report.collect()}
+    with warehouse.draft() as draft:
+        if draft.before.marks.get(_LAST_REPORT) != [attempt, issues]:
+            draft.append(CHECK_REPORTS, report.withColumn("attempt", F.lit(attempt)))
+            draft.set_mark(_LAST_REPORT, [attempt, issues])
+    if failed := [name for name, count in issues.items() if count]:
+        raise PublicationRefused(attempt, failed)
+
+
+def _show_to_readers(state: Snapshot) -> None:
+    with state.warehouse.draft() as draft:
+        draft.set_mark(_PUBLISHED, max(state.version, draft.before.marks.get(_PUBLISHED, 0)))
 
 
 def publish(warehouse: Warehouse, attempt: str) -> None:
     """Check the newest gold tables and publish them, or raise ``PublicationRefused``.
 
-    Either way the report is kept in ``CHECK_REPORTS`` under the name of the attempt. Repeating an
-    attempt on the same tables repeats its outcome and stores nothing.
+    Either way the report is kept in ``CHECK_REPORTS`` under the name of the attempt.
+    """
+    candidate = warehouse.snapshot()
+    _check(warehouse, attempt, candidate.read(GOLD_TRANSACTIONS), candidate.read(GOLD_PROFILES))
+    _show_to_readers(candidate)
+
+
+def offer(warehouse: Warehouse, attempt: str, facts: DataFrame, profiles: DataFrame) -> None:
+    """Like ``publish``, for gold tables made elsewhere; refused ones are not even stored.
+
+    They are read once for the checks and again to be written, and must not change in between.
     """
-    with warehouse.transaction() as transaction, scratch_tables(warehouse.spark) as save:
-        candidate = transaction.before
-        verdict = candidate.marks.get(_LAST_VERDICT)
-        if not _is_repeat(verdict, attempt, candidate):
-            report = save(check_report(*map(candidate.read, GOLD_LAYER)))
-            failed = [check.check_name for check in report.collect() if check.status == "FAIL"]
-            verdict = {"attempt": attempt, "version": candidate.version, "failed": failed}
-            labels = {"attempt": F.lit(attempt), "version": F.lit(candidate.version)}
-            transaction.append(CHECK_REPORTS, report.withColumns(labels))
-            transaction.set_mark(_LAST_VERDICT, verdict)
-            if not failed:
-                transaction.set_mark(_PUBLISHED, candidate.version)
-    if verdict["failed"]:
-        raise PublicationRefused(attempt, verdict["failed"])
-
-
-def offer(warehouse: Warehouse, attempt: str, transactions: DataFrame, profiles: DataFrame) -> None:
-    """Store new gold tables out of the readers' sight, then ``publish`` them."""
-    with warehouse.transaction() as transaction:
-        transaction.replace(GOLD_TRANSACTIONS, transactions)
-        transaction.replace(GOLD_PROFILES, profiles)
-    publish(warehouse, attempt)
+    _check(warehouse, attempt, facts, profiles)
+    with warehouse.draft() as draft:
+        draft.replace(GOLD_TRANSACTIONS, facts)
+        draft.replace(GOLD_PROFILES, profiles)
+    _show_to_readers(draft.after)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.operators.history import current_rows
 from tillhouse.periods import AS_OF, AS_OF_DATE, YEAR
 from tillhouse.quality import checks, delivery_audits, fact_audits, history_audit, raw_audits
-from tillhouse.sources.folder import new_warehouse, read_table
+from tillhouse.sources.folder import Tables, new_warehouse, read_table
 from tillhouse.tables import (
     CRM_RAW,
     CUSTOMER_HISTORY,
@@ -19,15 +19,20 @@ from tillhouse.tables import (
 )
 
 
-def dq_report(spark: SparkSession, folder: str) -> DataFrame:
+def dq_report(spark: SparkSession, tables: Tables) -> DataFrame:
     """PASS or FAIL for each of the six checks on the facts and the current profiles."""
-    profiles = current_rows(read_table(spark, folder, CUSTOMER_HISTORY))
-    return checks.check_report(read_table(spark, folder, GOLD_TRANSACTIONS), profiles)
+    profiles = current_rows(read_table(spark, tables, CUSTOMER_HISTORY))
+    return checks.check_report(read_table(spark, tables, GOLD_TRANSACTIONS), profiles)
 
 
-def dq_violations(spark: SparkSession, folder: str) -> DataFrame:
+def dq_violations(spark: SparkSession, tables: Tables) -> DataFrame:
     """The fact rows behind the failed checks."""
-    return checks.TRANSACTION_CHECKS.violations(read_table(spark, folder, GOLD_TRANSACTIONS))
+    return checks.TRANSACTION_CHECKS.violations(read_table(spark, tables, GOLD_TRANSACTIONS))
+
+
+def dq_issues_by_load(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Which day's loads brought in the rows that fail the checks."""
+    return fact_audits.issues_by_load(read_table(spark, tables, GOLD_TRANSACTIONS))
 
 
 def finance_reconciliation(spark: SparkSession, folder: str, as_of: date = AS_OF_DATE) -> DataFrame:
@@ -37,10 +42,10 @@ def finance_reconciliation(spark: SparkSession, folder: str, as_of: date = AS_OF
     return warehouse.read(fact_audits.RECONCILIATIONS).drop("run_date")
 
 
-def bronze_load_balance(spark: SparkSession, folder: str) -> DataFrame:
+def bronze_load_balance(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every raw sales row accounted for as dropped, superseded or surviving."""
-    tills = read_table(spark, folder, POS_RAW)
-    return raw_audits.load_balance(tills, read_table(spark, folder, ECOM_RAW))
+    tills = read_table(spark, tables, POS_RAW)
+    return raw_audits.load_balance(tills, read_table(spark, tables, ECOM_RAW))
 
 
 def bronze_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,44 +55,44 @@ def bronze_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(raw_audits.RAW_REJECTS)
 
 
-def payload_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+def payload_schema_drift(spark: SparkSession, tables: Tables) -> DataFrame:
     """The fields that each feed sends, and when they appeared or vanished."""
     raw = {"POS": POS_RAW, "ECOM": ECOM_RAW, "CRM": CRM_RAW, "ERP": INVENTORY_RAW}
-    return raw_audits.field_inventory({s: read_table(spark, folder, t) for s, t in raw.items()})
+    return raw_audits.field_inventory({s: read_table(spark, tables, t) for s, t in raw.items()})
 
 
-def scd2_integrity(spark: SparkSession, folder: str) -> DataFrame:
+def scd2_integrity(spark: SparkSession, tables: Tables) -> DataFrame:
     """The customers whose history is not one unbroken chain with one current version."""
-    return history_audit.unsound_histories(read_table(spark, folder, CUSTOMER_HISTORY))
+    return history_audit.unsound_histories(read_table(spark, tables, CUSTOMER_HISTORY))
 
 
-def orphan_customers(spark: SparkSession, folder: str) -> DataFrame:
+def orphan_customers(spark: SparkSession, tables: Tables) -> DataFrame:
     """The customers who have sales but no current profile."""
-    facts = read_table(spark, folder, GOLD_TRANSACTIONS)
-    return fact_audits.customers_without_profile(facts, read_table(spark, folder, CUSTOMER_HISTORY))
+    facts = read_table(spark, tables, GOLD_TRANSACTIONS)
+    return fact_audits.customers_without_profile(facts, read_table(spark, tables, CUSTOMER_HISTORY))
 
 
-def store_volume_anomalies(spark: SparkSession, folder: str, year: int = YEAR) -> DataFrame:
+def store_volume_anomalies(spark: SparkSession, tables: Tables, year: int = YEAR) -> DataFrame:
     """The store days that look like a lost upload or a double load."""
-    return fact_audits.unusual_store_days(read_table(spark, folder, GOLD_TRANSACTIONS), year)
+    return fact_audits.unusual_store_days(read_table(spark, tables, GOLD_TRANSACTIONS), year)
 
 
-def lookback_misses(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+def lookback_misses(spark: SparkSession, tables: Tables, as_of: datetime = AS_OF) -> DataFrame:
     """The transactions that are wrong in gold and too old for the merge to repair."""
-    silver = read_table(spark, folder, SILVER_TRANSACTIONS)
-    return fact_audits.beyond_lookback(silver, read_table(spark, folder, GOLD_TRANSACTIONS), as_of)
+    silver = read_table(spark, tables, SILVER_TRANSACTIONS)
+    return fact_audits.beyond_lookback(silver, read_table(spark, tables, GOLD_TRANSACTIONS), as_of)
 
 
-def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
+def late_arrival_profile(spark: SparkSession, tables: Tables) -> DataFrame:
     """How late sales arrive from each source."""
-    return delivery_audits.arrival_lags(read_table(spark, folder, SILVER_TRANSACTIONS))
+    return delivery_audits.arrival_lags(read_table(spark, tables, SILVER_TRANSACTIONS))
 
 
-def transaction_corrections(spark: SparkSession, folder: str) -> DataFrame:
+def transaction_corrections(spark: SparkSession, tables: Tables) -> DataFrame:
     """The audit trail of what each correction changed."""
-    return delivery_audits.corrections(read_table(spark, folder, SILVER_TRANSACTIONS))
+    return delivery_audits.corrections(read_table(spark, tables, SILVER_TRANSACTIONS))
 
 
-def cross_source_id_collisions(spark: SparkSession, folder: str) -> DataFrame:
+def cross_source_id_collisions(spark: SparkSession, tables: Tables) -> DataFrame:
     """The ids that both the tills and the web shop have used."""
-    return delivery_audits.id_collisions(read_table(spark, folder, SILVER_TRANSACTIONS))
+    return delivery_audits.id_collisions(read_table(spark, tables, SILVER_TRANSACTIONS))

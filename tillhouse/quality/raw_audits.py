@@ -5,11 +5,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.frames import union_all
 from tillhouse.functions.money import total
 from tillhouse.functions.payloads import with_keys
-from tillhouse.functions.sales import net_amount
+from tillhouse.functions.sales import SALE_ID, net_amount
 from tillhouse.functions.utc import utc_date
-from tillhouse.operators.frames import union_all
 from tillhouse.operators.latest import VERSION, newest_first
 from tillhouse.operators.lookup import lookup_join
 from tillhouse.sources.customers import CUSTOMER_SYSTEM
@@ -30,17 +30,17 @@ _AUDITED = "raw_rejects:version"
 
 def quarantine_rejects(warehouse: Warehouse) -> None:
     """Copy the faulty sales and customer rows landed since the last call to ``RAW_REJECTS``."""
-    with warehouse.transaction() as transaction:
-        newest = transaction.before.version
-        versions = range(transaction.before.marks.get(_AUDITED, 0) + 1, newest + 1)
+    with warehouse.draft() as draft:
+        newest = draft.before.version
+        versions = range(draft.before.marks.get(_AUDITED, 0) + 1, newest + 1)
         rejects = [
             feed.rejects(raw)
             for feed in (*SALES_FEEDS, CUSTOMER_SYSTEM)
             if (raw := warehouse.appended(feed.raw_table, versions)) is not None
         ]
         if rejects:
-            transaction.append(RAW_REJECTS, union_all(rejects))
-            transaction.set_mark(_AUDITED, newest)
+            draft.append(RAW_REJECTS, union_all(rejects))
+            draft.set_mark(_AUDITED, newest)
 
 
 def load_balance(pos_raw: DataFrame, ecom_raw: DataFrame) -> DataFrame:
@@ -50,13 +50,13 @@ def load_balance(pos_raw: DataFrame, ecom_raw: DataFrame) -> DataFrame:
     window that picks the survivor sees a few rows even of an id sent millions of times.
     """
     rows = TILLS.standardise_all(pos_raw).unionByName(WEB_SHOP.standardise_all(ecom_raw))
-    version = F.struct(*newest_first(rows.columns, ["transaction_id"]), net_amount().alias("net"))
-    same_id = [F.xxhash64("transaction_id"), "transaction_id"]
+    version = F.struct(*newest_first(rows.columns, [SALE_ID]), net_amount().alias("net"))
+    same_id = [F.xxhash64(SALE_ID), SALE_ID]
     deliveries = rows.groupBy(
         *same_id, "source_system", utc_date(VERSION).alias("ingestion_date")
     ).agg(F.count("*").alias("rows"), F.max(version).alias("best"))
     place = F.row_number().over(Window.partitionBy(*same_id).orderBy(F.desc("best")))
-    has_id, survives = F.col("transaction_id").isNotNull(), F.col("survives")
+    has_id, survives = F.col(SALE_ID).isNotNull(), F.col("survives")
     return (
         deliveries.withColumn("survives", has_id & (place == 1))
         .groupBy("source_system", "ingestion_date")

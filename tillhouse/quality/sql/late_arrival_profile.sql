@@ -2,7 +2,8 @@ WITH lags AS (
     SELECT
         *,
         epoch_us(ingestion_timestamp) - epoch_us(sale_ts) AS micros,
-        ingestion_timestamp = min(ingestion_timestamp) OVER (PARTITION BY transaction_id) AS is_first
+        ingestion_timestamp = min(ingestion_timestamp) OVER (PARTITION BY transaction_id)
+            AS is_first
     FROM silver_transactions
 )
 SELECT

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import timedelta
 
-from tillhouse.plans.monitoring import operations
+from tillhouse.runs.monitoring import operations
 from tillhouse.storage.warehouse import ConcurrentChange, Warehouse
 
 _LEASE = "lease"
@@ -20,11 +20,11 @@ class RunInProgress(RuntimeError):
 def _hold(store: Warehouse, owner: str, term: timedelta) -> None:
     """Take or renew the lease for a term from now, unless someone else's is still running."""
     try:
-        with store.transaction() as transaction:
-            holder, until = transaction.before.marks.get(_LEASE, (owner, 0))
+        with store.draft() as draft:
+            holder, until = draft.before.marks.get(_LEASE, (owner, 0))
             if holder != owner and until > time.time():
                 raise RunInProgress(f"another run holds the lease at {store.root}")
-            transaction.set_mark(_LEASE, [owner, time.time() + term.total_seconds()])
+            draft.set_mark(_LEASE, [owner, time.time() + term.total_seconds()])
     except ConcurrentChange as race:
         raise RunInProgress(f"another run has just taken the lease at {store.root}") from race
 

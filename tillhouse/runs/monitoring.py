@@ -8,7 +8,7 @@ from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
 
-from tillhouse.operators.frames import single_row
+from tillhouse.frames import single_row
 from tillhouse.quality.gate import PublicationRefused
 from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import Snapshot, Warehouse
@@ -60,6 +60,7 @@ class StepRecord:
 
 
 def log_alert(record: StepRecord) -> None:
+    """Hand an alert to Python's logging, where a handler can pass it on to mail or a pager."""
     level = logging.ERROR if record.severity == "critical" else logging.WARNING
     _logger.log(level, "%s, %s: %s", record.run, record.step, record.alert)
 
@@ -78,7 +79,9 @@ def _summary(error: Exception) -> str:
     return f"{type(error).__name__}: {error}".splitlines()[0]
 
 
-def _alert(failed: bool, errors: list[Exception], quarantined: int) -> tuple[str | None, str | None]:
+def _alert(
+    failed: bool, errors: list[Exception], quarantined: int
+) -> tuple[str | None, str | None]:
     if failed:
         return "critical", _summary(errors[-1])
     if errors:
@@ -140,9 +143,9 @@ class Monitor:
             severity=severity,
             alert=alert,
         )
-        with self._operations.transaction() as transaction:
-            row = single_row(transaction.spark, STEP_LOG.columns, asdict(record))
-            transaction.append(STEP_LOG, row)
+        with self._operations.draft() as draft:
+            row = single_row(draft.spark, STEP_LOG.columns, asdict(record))
+            draft.append(STEP_LOG, row)
         if severity:
             self._notify(record)
         if failed:

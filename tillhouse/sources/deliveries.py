@@ -10,10 +10,10 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.frames import union_all
 from tillhouse.functions.delimited import cells_as_json, split_cells, without_byte_order_mark
 from tillhouse.functions.utc import utc_date
 from tillhouse.functions.values import date_in_name
-from tillhouse.operators.frames import union_all
 from tillhouse.operators.lookup import lookup_join
 from tillhouse.storage.table import Table
 

@@ -1,37 +1,37 @@
 """A folder of plain Parquet tables, each at ``<folder>/<table name>.parquet``.
 
 The ``queries`` modules run over such a folder and never write to it. Those that maintain tables
-do so in a new warehouse in the cluster's shared folder.
+do so in a new warehouse in the cluster's shared folder. Those that only read take a snapshot of a
+warehouse just as well.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.storage.scratch import new_folder
 from tillhouse.storage.table import Table
-from tillhouse.storage.warehouse import Warehouse
+from tillhouse.storage.warehouse import Snapshot, Warehouse
+
+Tables = str | Snapshot
 
 
 def table_path(folder: str, table: Table) -> str:
+    """Where a folder keeps a table."""
     return f"{folder.rstrip('/')}/{table.name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """One table of the folder, read with its declared schema."""
-    return table.read_parquet(spark, table_path(folder, table))
+def read_table(spark: SparkSession, tables: Tables, table: Table) -> DataFrame:
+    """One table of a folder or a snapshot, read with its declared schema."""
+    if isinstance(tables, Snapshot):
+        return tables.read(table)
+    return table.read_parquet(spark, table_path(tables, table))
 
 
 def attach_tables(warehouse: Warehouse, folder: str, *tables: Table) -> None:
     """Take over tables of the folder where they lie, except those the warehouse already fills."""
-    with warehouse.transaction() as transaction:
+    with warehouse.draft() as draft:
         for table in tables:
-            if not transaction.before.segments(table):
-                transaction.attach(table, table_path(folder, table))
-
-
-def import_table(warehouse: Warehouse, folder: str, table: Table) -> None:
-    """Copy a table of the folder into the warehouse, partitioned and clustered as declared."""
-    with warehouse.transaction() as transaction:
-        transaction.replace(table, read_table(warehouse.spark, folder, table))
+            if not draft.before.segments(table):
+                draft.attach(table, table_path(folder, table))
 
 
 def new_warehouse(spark: SparkSession, folder: str, *attached: Table) -> Warehouse:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources.deliveries import CRM_FILES, ECOM_FILES, ERP_FILES, file_manifest
-from tillhouse.sources.folder import read_table
+from tillhouse.sources.folder import Tables, read_table
 from tillhouse.sources.sales import TILLS, WEB_SHOP
 from tillhouse.tables import ECOM_RAW, POS_RAW
 
@@ -14,11 +14,11 @@ def landing_file_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return file_manifest({name: read_table(spark, folder, t) for name, t in archives.items()})
 
 
-def parse_pos(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+def parse_pos(spark: SparkSession, tables: Tables, strict: bool = False) -> DataFrame:
     """The till events as typed transactions, to inspect that feed without loading it."""
-    return TILLS.standardise(read_table(spark, folder, POS_RAW), strict)
+    return TILLS.standardise(read_table(spark, tables, POS_RAW), strict)
 
 
-def parse_ecom(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+def parse_ecom(spark: SparkSession, tables: Tables, strict: bool = False) -> DataFrame:
     """The web orders as typed transactions, to inspect that feed without loading it."""
-    return WEB_SHOP.standardise(read_table(spark, folder, ECOM_RAW), strict)
+    return WEB_SHOP.standardise(read_table(spark, tables, ECOM_RAW), strict)

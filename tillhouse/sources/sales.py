@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.payloads import field, with_fields
-from tillhouse.functions.sales import ONLINE_STORE
+from tillhouse.functions.sales import SALE_ID
 from tillhouse.functions.utc import utc_date
 from tillhouse.functions.values import first_number, is_word, to_instant, to_integer, to_money
+from tillhouse.operators.latest import latest_by
+from tillhouse.policies import ONLINE_STORE
 from tillhouse.sources.payload_feed import PayloadFeed
 from tillhouse.tables import ECOM_RAW, POS_RAW, SILVER_TRANSACTIONS
 
@@ -78,3 +80,8 @@ WEB_SHOP = SalesFeed(
 )
 
 SALES_FEEDS = (TILLS, WEB_SHOP)
+
+
+def latest_versions(transactions: DataFrame) -> DataFrame:
+    """The latest version of every transaction; both channels share one space of ids."""
+    return latest_by(transactions, [SALE_ID])

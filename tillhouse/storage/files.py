@@ -12,9 +12,16 @@ class Files:
         self._system = self._path(location).getFileSystem(context._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
+        """Whether there is a file or a folder at the path."""
         return self._system.exists(self._path(path))
 
+    def modified_at(self, pattern: str) -> dict[str, float]:
+        """The paths that match a glob pattern, each with its last change in epoch seconds."""
+        found = self._system.globStatus(self._path(pattern)) or []
+        return {entry.getPath().toString(): entry.getModificationTime() / 1000 for entry in found}
+
     def read_text(self, path: str) -> str:
+        """The whole of a small UTF-8 file."""
         stream = self._system.open(self._path(path))
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -30,8 +37,10 @@ class Files:
             stream.close()
 
     def rename(self, source: str, target: str) -> None:
+        """Move a file or a folder; if the target is an existing folder, into it."""
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")
 
     def remove_tree(self, path: str) -> None:
+        """Remove a folder that the caller has made itself."""
         self._system.delete(self._path(path), True)

@@ -14,6 +14,8 @@ from tillhouse.storage.files import Files
 
 SETTING = "spark.checkpoint.dir"
 
+Save = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
@@ -40,7 +42,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def scratch_tables(spark: SparkSession) -> Iterator[Save]:
     """Yield a function that stores rows as a Parquet table, which lasts until the block ends.
 
     Catalyst knows the true size of such a table. It broadcasts a small one from the start, which

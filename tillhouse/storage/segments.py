@@ -8,27 +8,36 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import no_rows, union_all
+from tillhouse.frames import no_rows, union_all
 from tillhouse.session import temporary_defaults
 from tillhouse.storage.table import Table
 
+# How a segment came into its table: as existing data at a path of its own and in whatever layout
+# it has, as new rows, or in place of earlier rows.
+ATTACHED = "attached"
+APPENDED = "appended"
+REWRITTEN = "rewritten"
+
 _FEW_CORES = 64
 
+# Parquet pages carry their own checksums, so mounted disks need no second file beside each one.
+_NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
-class Segment(NamedTuple):
-    """One write's folder, with the rows written to it and those of its partitions still in use.
 
-    An ``attached`` segment is existing data at a path of its own, in whatever layout it has.
-    """
+class Segment(NamedTuple):
+    """One write's folder, with the rows written to it and those of its partitions still in use."""
 
     folder: str
+    origin: str
     rows: int = 0
     partitions: list[str] | None = None
-    attached: bool = False
 
 
 def file_tuning(spark: SparkSession) -> AbstractContextManager[None]:
-    """Size the tasks that write and list many folders to the session's cores.
+    """The settings for writing and listing tables of many folders.
 
     A small session spreads even a small write over its cores, since opening files is then most
     of the work. A cluster must not, or every micro-batch would leave thousands of tiny files.
@@ -38,42 +47,63 @@ def file_tuning(spark: SparkSession) -> AbstractContextManager[None]:
     settings = {
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": smallest_task,
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        # Spark's default, INT96, has no statistics, so a filter on a stamp would skip nothing.
+        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     }
     return temporary_defaults(spark, settings)
 
 
-def _distribute(table: Table, rows: DataFrame, by_range: bool) -> DataFrame:
-    """Send rows to the tasks that write them; either way a hot date is split over many."""
-    dates = [table.partition] if table.partition else []
-    if not (by_range and table.cluster):
-        return rows.hint("rebalance", *dates)
-    # The task a row comes from is the last key, so that even equal rows can be split.
-    tagged = rows.withColumn("_origin", F.spark_partition_id())
-    return tagged.repartitionByRange(*dates, *table.cluster, "_origin").drop("_origin")
+def _distribute(table: Table, rows: DataFrame, origin: str) -> DataFrame:
+    """Send rows to the tasks that write them; either way a hot date is split over many.
 
+    A rewrite pays for a sampling pass, so that the files of a date cover separate ranges of the
+    cluster columns. Dates are ranged by their hash, or all the thin old ones would fall to one
+    task. The task a row comes from is the last key, so that even equal rows can be split.
+    """
+    if origin == APPENDED or not table.cluster:
+        return rows.hint("rebalance", *table.partitioning)
+    ranges = [*map(F.xxhash64, table.partitioning), *table.cluster, "_task"]
+    tagged = rows.withColumn("_task", F.spark_partition_id())
+    return tagged.repartitionByRange(*ranges).drop("_task")
 
-def write_segment(root: str, table: Table, rows: DataFrame, by_range: bool) -> Segment:
-    """Write rows to a new folder of the table, partitioned and sorted by its layout.
 
-    With ``by_range`` the files of a partition also cover separate ranges of the cluster columns,
-    which costs a sampling pass over the rows.
-    """
+def write_segment(root: str, table: Table, rows: DataFrame, origin: str) -> Segment:
+    """Write rows to a new folder of the table, partitioned and sorted by its layout."""
     folder = f"segment={uuid.uuid4().hex}"
-    dates = [table.partition] if table.partition else []
-    laid_out = table.conform(rows)
+    rows = table.conform(rows)
     measures = [F.count("*").alias("rows")]
-    if dates:
-        laid_out = laid_out.withColumn(table.partition, table.partition_date())
+    if table.partition:
+        rows = rows.withColumn(table.partition, table.partition_date())
         names = F.sort_array(F.collect_set(table.partition_name()))
         measures.append(F.array_join(names, " ").alias("partitions"))
     written = Observation()
-    laid_out = _distribute(table, laid_out, by_range).observe(written, *measures)
+    rows = _distribute(table, rows, origin).observe(written, *measures)
     if table.cluster:
-        laid_out = laid_out.sortWithinPartitions(*dates, *table.cluster)
+        rows = rows.sortWithinPartitions(*table.partitioning, *table.cluster)
     with file_tuning(rows.sparkSession):
-        laid_out.write.partitionBy(*dates).parquet(f"{root}/{table.name}/{folder}")
-    found = written.get
-    return Segment(folder, found["rows"], found["partitions"].split() if dates else None)
+        writer = rows.write.options(**_NO_CHECKSUM_FILES).partitionBy(*table.partitioning)
+        writer.parquet(f"{root}/{table.name}/{folder}")
+    partitions = written.get["partitions"].split() if table.partition else None
+    return Segment(folder, origin, written.get["rows"], partitions)
+
+
+def _folders(table: Table, segment: Segment, partitions: Collection[str] | None) -> list[str]:
+    if not table.partition:
+        return [segment.folder]
+    return [
+        f"{segment.folder}/{table.partition}={name}"
+        for name in segment.partitions
+        if partitions is None or name in partitions
+    ]
+
+
+def _read_folders(spark: SparkSession, base: str, table: Table, folders: list[str]) -> DataFrame:
+    schema = f"{table.ddl}, segment string"
+    if table.partition and table.partition not in table.columns:
+        schema += f", {table.partition} date"
+    with file_tuning(spark):
+        reader = spark.read.schema(schema).option("basePath", base)
+        return reader.parquet(*(f"{base}/{name}" for name in folders)).selectExpr(*table.columns)
 
 
 def read_segments(
@@ -84,31 +114,13 @@ def read_segments(
     partitions: Collection[str] | None = None,
 ) -> DataFrame:
     """The rows of these segments; with ``partitions``, no other folder is even listed."""
-    base = f"{root}/{table.name}"
-    own = [segment for segment in segments if not segment.attached]
-    if table.partition:
-        paths = [
-            f"{base}/{segment.folder}/{table.partition}={name}"
-            for segment in own
-            for name in segment.partitions
-            if partitions is None or name in partitions
-        ]
-    else:
-        paths = [f"{base}/{segment.folder}" for segment in own]
-
-    frames = []
-    if paths:
-        schema = f"{table.ddl}, segment string"
-        if table.partition and table.partition not in table.columns:
-            schema += f", {table.partition} date"
-        with file_tuning(spark):
-            frames.append(spark.read.schema(schema).option("basePath", base).parquet(*paths))
+    frames, folders = [], []
     for segment in segments:
-        if segment.attached:
+        if segment.origin != ATTACHED:
+            folders += _folders(table, segment, partitions)
+        else:
             rows = table.read_parquet(spark, segment.folder)
-            if partitions is not None:
-                rows = rows.where(table.partition_name().isin(*partitions))
-            frames.append(rows)
-    if not frames:
-        return no_rows(spark, table.columns)
-    return union_all(rows.selectExpr(*table.columns) for rows in frames)
+            frames.append(rows if partitions is None else rows.where(table.lies_in(partitions)))
+    if folders:
+        frames.append(_read_folders(spark, f"{root}/{table.name}", table, folders))
+    return union_all(frames) if frames else no_rows(spark, table.columns)

@@ -1,6 +1,6 @@
 """The declaration of a table: its columns and how its files are laid out."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,8 +27,14 @@ class Table:
 
     @property
     def ddl(self) -> str:
+        """The schema in the form that Spark's readers take."""
         return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
 
+    @property
+    def partitioning(self) -> list[str]:
+        """The partition column as a list, which is empty for an unpartitioned table."""
+        return [self.partition] if self.partition else []
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """The rows in exactly this table's columns and types."""
         return rows.selectExpr(*(f"CAST({n} AS {kind}) AS {n}" for n, kind in self.columns.items()))
@@ -41,12 +47,17 @@ class Table:
         return rows.selectExpr(*self.columns)
 
     def partition_date(self) -> Column:
+        """The date under which a row is stored."""
         return self.derive() if self.derive else F.col(self.partition)
 
     def partition_name(self) -> Column:
         """The name of a row's partition: its date as YYYY-MM-DD, or ``NULL_PARTITION``."""
         return F.coalesce(self.partition_date().cast("string"), F.lit(NULL_PARTITION))
 
+    def lies_in(self, partitions: Collection[str]) -> Column:
+        """Whether a row falls in one of the named partitions."""
+        return self.partition_name().isin(*partitions)
+
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The names of the partitions that these rows fall in; the calendar bounds their number."""
         return {name for (name,) in rows.select(self.partition_name()).distinct().collect()}

@@ -1,5 +1,6 @@
 """The streams that the jobs can follow: any Spark stream, files, or a warehouse table."""
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -8,18 +9,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tillhouse.operators.lookup import lookup_join
+from tillhouse.storage.segments import file_tuning
 from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import Warehouse
 
+# Further files wait for the next micro-batch.
 FILES_PER_BATCH = 10_000
 
+_FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+_GLOB_CHARACTER = re.compile(r"[\\{}\[\]*?]")
+
 
 @dataclass(frozen=True)
 class Feed:
-    """A streaming DataFrame, and how to get a micro-batch's rows, or None if it has no news.
-
-    Any source will do. For Kafka: ``Feed(kafka.selectExpr("CAST(value AS STRING) AS payload"))``.
-    """
+    """A streaming DataFrame, and how to get a micro-batch's rows, or None if it has no news."""
 
     stream: DataFrame
     rows: Callable[[DataFrame], DataFrame | None] = lambda batch: batch
@@ -40,25 +43,53 @@ def parquet_feed(
     return Feed(_file_reader(spark, files_per_batch).schema(table.ddl).parquet(pattern))
 
 
-def message_feed(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> Feed:
-    """Messages spooled to text files in a folder, one ``payload`` per line."""
-    return Feed(_file_reader(spark, files_per_batch).text(folder, lineSep="\n").toDF("payload"))
+def kafka_feed(spark: SparkSession, brokers: str, topic: str) -> Feed:
+    """A Kafka topic's messages as ``payload``; the session needs Spark's Kafka connector."""
+    options = {"kafka.bootstrap.servers": brokers, "subscribe": topic}
+    messages = spark.readStream.load(format="kafka", startingOffsets="earliest", **options)
+    return Feed(messages.select(F.col("value").cast("string").alias("payload")))
 
 
 def table_feed(warehouse: Warehouse, table: Table) -> Feed:
-    """The rows appended to a warehouse table.
+    """The rows appended to a warehouse table, which is created if it is missing.
 
     The stream follows the commits and not the data files, so it never sees a failed write.
     """
+    with warehouse.draft() as draft:
+        draft.create(table)
     reader = _file_reader(warehouse.spark, FILES_PER_BATCH).option("recursiveFileLookup", "true")
     commits = reader.schema("version bigint").json(warehouse.commits_folder)
     return Feed(commits, lambda batch: warehouse.appended(table, (v for (v,) in batch.collect())))
 
 
+def _text_feed(
+    spark: SparkSession, folder: str, files_per_batch: int, shape: Callable[[DataFrame], DataFrame]
+) -> Feed:
+    """The lines of a folder's new text files; the stream itself carries only the files' paths.
+
+    A stream of the lines would not do: if one name in a batch holds a character such as ``[``,
+    Spark reads all other files of that batch twice.
+    """
+
+    def lines(new_files: DataFrame) -> DataFrame | None:
+        paths = {_GLOB_CHARACTER.sub(r"\\\g<0>", path) for (path,) in new_files.collect()}
+        with file_tuning(spark):
+            return shape(spark.read.text(sorted(paths), lineSep="\n")) if paths else None
+
+    listing = _file_reader(spark, files_per_batch).load(folder, "binaryFile", _FILE_LISTING)
+    return Feed(listing.select("path"), lines)
+
+
+def message_feed(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> Feed:
+    """Messages spooled to text files in a folder, one ``payload`` per line."""
+    return _text_feed(spark, folder, files_per_batch, lambda text: text.toDF("payload"))
+
+
 @dataclass(frozen=True)
 class LandingFolder:
     """A folder into which complete UTF-8 text files are delivered under names of their own.
 
+    Names that start with a dot or an underscore are passed over, which suits unfinished uploads.
     A file counts as arrived when it was last modified. Where the transfer service keeps a
     ``delivery_log``, a Parquet table of ``file_name`` and ``arrived_at``, its latest entry counts.
     """
@@ -69,25 +100,25 @@ class LandingFolder:
 
     def feed(self, spark: SparkSession) -> Feed:
         """The lines of new files; ``line_no`` holds the byte ``block`` and a ``row`` in it."""
+        return _text_feed(spark, self.path, self.files_per_batch, self._lines)
+
+    def _lines(self, text: DataFrame) -> DataFrame:
         escaped_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-        text = F.col("value")
-        line = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-        stream = _file_reader(spark, self.files_per_batch).text(self.path, lineSep="\n")
-        lines = stream.select(
+        value = F.col("value")
+        line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
+        # A block of a file is always read by the same task and in order, also on a retry.
+        place = F.struct("block", F.monotonically_increasing_id().alias("row"))
+        lines = text.select(
             F.url_decode(escaped_name).alias("file_name"),
             line.alias("line"),
             F.col("_metadata.file_modification_time").alias("arrived_at"),
             F.col("_metadata.file_block_start").alias("block"),
         )
-        return Feed(lines, self._batch_lines)
+        lines = lines.withColumn("line_no", place).drop("block")
+        return self._with_logged_arrivals(lines) if self.delivery_log else lines
 
-    def _batch_lines(self, batch: DataFrame) -> DataFrame:
-        # A block of a file is always read by the same task and in order, also on a retry.
-        place = F.struct("block", F.monotonically_increasing_id().alias("row"))
-        lines = batch.withColumn("line_no", place).drop("block")
-        if not self.delivery_log:
-            return lines
-        log = batch.sparkSession.read.schema("file_name string, arrived_at timestamp")
+    def _with_logged_arrivals(self, lines: DataFrame) -> DataFrame:
+        log = lines.sparkSession.read.schema("file_name string, arrived_at timestamp")
         logged = log.parquet(self.delivery_log).groupBy("file_name")
         return (
             lookup_join(lines, logged.agg(F.max("arrived_at").alias("logged")), ["file_name"])

@@ -1,4 +1,4 @@
-"""The one way a stream changes the warehouse: a transaction per micro-batch."""
+"""The one way a stream changes the warehouse: one commit per micro-batch."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillhouse.storage.warehouse import Transaction, Warehouse
+from tillhouse.storage.warehouse import Draft, Warehouse
 from tillhouse.streaming.feeds import Feed
 
 
@@ -25,27 +25,32 @@ class StreamJob:
     name: str
     feed: Feed
     warehouse: Warehouse
-    apply: Callable[[Transaction, DataFrame], None]
+    apply: Callable[[Draft, DataFrame], None]
     then: Callable[[], None] = lambda: None
     supervise: Callable[[str, Callable[[], None]], None] = lambda label, work: work()
 
     def _apply_once(self, batch: DataFrame, number: int) -> None:
         mark = f"stream:{self.name}"
-        with self.warehouse.transaction() as transaction:
-            is_new = number > transaction.before.marks.get(mark, -1)
-            if is_new and (rows := self.feed.rows(batch)) is not None:
-                self.apply(transaction, rows)
-                transaction.set_mark(mark, number)
+        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        with self.warehouse.draft() as draft:
+            known_id, applied = draft.before.marks.get(mark, (stream_id, -1))
+            if stream_id != known_id:
+                raise RuntimeError(f"{self.name} has lost the checkpoint that its tables go with")
+            if number <= applied:
+                # A stateful stream saves its state only if the batch is read to its end.
+                batch.write.format("noop").mode("overwrite").save()
+            elif (rows := self.feed.rows(batch)) is not None:
+                self.apply(draft, rows)
+                draft.set_mark(mark, [stream_id, number])
         self.then()
 
-    def process(self, batch: DataFrame, number: int) -> None:
-        """Handle one micro-batch."""
+    def _process(self, batch: DataFrame, number: int) -> None:
         self.supervise(f"batch {number}", lambda: self._apply_once(batch, number))
 
     def _writer(self) -> DataStreamWriter:
         checkpoint = f"{self.warehouse.root}/checkpoints/{self.name}"
         writer = self.feed.stream.writeStream.option("checkpointLocation", checkpoint)
-        return writer.foreachBatch(self.process)
+        return writer.foreachBatch(self._process)
 
     def drain(self) -> None:
         """Process everything that has arrived so far, then stop."""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.sources.deliveries import export_rows, file_headers, order_rows
 from tillhouse.storage.scratch import scratch_tables
 from tillhouse.storage.table import Table
-from tillhouse.storage.warehouse import Transaction, Warehouse
+from tillhouse.storage.warehouse import Draft, Warehouse
 from tillhouse.streaming.feeds import Feed, LandingFolder
 from tillhouse.streaming.job import StreamJob
 from tillhouse.tables import (
@@ -22,13 +22,13 @@ from tillhouse.tables import (
 def till_landing(warehouse: Warehouse, messages: Feed) -> StreamJob:
     """Land each message's ``payload`` as it is, even a null one, stamped with the job's clock."""
 
-    def land(transaction: Transaction, batch: DataFrame) -> None:
+    def land(draft: Draft, batch: DataFrame) -> None:
         stamped = batch.select(
             F.lit("POS").alias("source_system"),
             "payload",
             F.current_timestamp().alias("ingestion_timestamp"),
         )
-        transaction.append(POS_RAW, stamped.withColumn("ingestion_date", POS_RAW.partition_date()))
+        draft.append(POS_RAW, stamped.withColumn("ingestion_date", POS_RAW.partition_date()))
 
     return StreamJob("till_landing", messages, warehouse, land)
 
@@ -36,8 +36,8 @@ def till_landing(warehouse: Warehouse, messages: Feed) -> StreamJob:
 def order_landing(warehouse: Warehouse, folder: LandingFolder) -> StreamJob:
     """Land the lines of the web shop's JSON files, stamped with their file's arrival."""
 
-    def land(transaction: Transaction, lines: DataFrame) -> None:
-        transaction.append(ECOM_RAW, order_rows(lines))
+    def land(draft: Draft, lines: DataFrame) -> None:
+        draft.append(ECOM_RAW, order_rows(lines))
 
     return StreamJob("order_landing", folder.feed(warehouse.spark), warehouse, land)
 
@@ -45,12 +45,12 @@ def order_landing(warehouse: Warehouse, folder: LandingFolder) -> StreamJob:
 def _export_landing(
     warehouse: Warehouse, folder: LandingFolder, source_system: str, raw: Table, quarantine: Table
 ) -> StreamJob:
-    def land(transaction: Transaction, lines: DataFrame) -> None:
+    def land(draft: Draft, lines: DataFrame) -> None:
         with scratch_tables(warehouse.spark) as save:
             headers = save(file_headers(lines.where(F.col("line_no.block") == 0)))
             rows = export_rows(lines, headers, source_system)
-            transaction.append(raw, rows.where(F.col("reason").isNull()))
-            transaction.append(quarantine, rows.where(F.col("reason").isNotNull()))
+            draft.append(raw, rows.where(F.col("reason").isNull()))
+            draft.append(quarantine, rows.where(F.col("reason").isNotNull()))
 
     return StreamJob(f"{raw.name}_landing", folder.feed(warehouse.spark), warehouse, land)
 

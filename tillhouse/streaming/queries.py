@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.sources.folder import new_warehouse, table_path
 from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import Warehouse
-from tillhouse.streaming import landing, silence, silver, totals, trending
+from tillhouse.streaming import landing, settled, silence, silver, totals, trending
 from tillhouse.streaming.feeds import Feed, parquet_feed
 from tillhouse.streaming.job import StreamJob
 from tillhouse.tables import CUSTOMER_HISTORY, POS_RAW, SILVER_TRANSACTIONS
@@ -56,6 +56,14 @@ def stream_corrected_totals(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(totals.CORRECTED_TOTALS)
 
 
+def stream_settled_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Net sales per store of the days for which no more uploads are due."""
+    warehouse = new_warehouse(spark, folder)
+    sales = parquet_feed(spark, table_path(folder, SILVER_TRANSACTIONS), SILVER_TRANSACTIONS)
+    settled.settled_sales(warehouse, sales.stream).drain()
+    return warehouse.read(settled.SETTLED_SALES)
+
+
 def stream_sales_by_tier(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly net sales by the buyer's current country and tier."""
     warehouse = _drained(spark, folder, SILVER_TRANSACTIONS, totals.tier_sales, CUSTOMER_HISTORY)

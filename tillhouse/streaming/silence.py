@@ -15,7 +15,7 @@ from tillhouse.functions.values import filled
 from tillhouse.operators.latest import VERSION
 from tillhouse.storage.scratch import scratch_tables
 from tillhouse.storage.table import Table
-from tillhouse.storage.warehouse import Transaction, Warehouse
+from tillhouse.storage.warehouse import Draft, Warehouse
 from tillhouse.streaming.feeds import Feed
 from tillhouse.streaming.job import StreamJob
 
@@ -70,11 +70,11 @@ def store_silences(
 ) -> StreamJob:
     """Keep in ``STORE_SILENCES`` every gap between a store's deliveries that exceeds the limit."""
 
-    def update(transaction: Transaction, batch: DataFrame) -> None:
-        known = transaction.before.read(ACTIVE_SPELLS).unionByName(_spells_in(batch, longer_than))
+    def update(draft: Draft, batch: DataFrame) -> None:
+        known = draft.before.read(ACTIVE_SPELLS).unionByName(_spells_in(batch, longer_than))
         with scratch_tables(warehouse.spark) as save:
             spells = save(_join_spells(known, longer_than))
-            transaction.replace(ACTIVE_SPELLS, spells)
-            transaction.replace(STORE_SILENCES, _silences_between(spells))
+            draft.replace(ACTIVE_SPELLS, spells)
+            draft.replace(STORE_SILENCES, _silences_between(spells))
 
     return StreamJob("store_silences", sales, warehouse, update)

@@ -1,16 +1,14 @@
 """Streams that carry sales into silver, or keep only the latest version of each."""
 
-from contextlib import AbstractContextManager
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from tillhouse.operators.latest import newest_first
-from tillhouse.plans.facts import KEY, latest_versions
+from tillhouse.functions.sales import SALE_ID
 from tillhouse.plans.silver import load_sales
-from tillhouse.plans.upsert import planned_changes, write_changes
+from tillhouse.plans.upsert import version_changes, write_changes
 from tillhouse.sources.sales import TILLS, WEB_SHOP
-from tillhouse.storage.warehouse import Transaction, Warehouse
+from tillhouse.storage.warehouse import Draft, Warehouse
 from tillhouse.streaming.feeds import Feed, LandingFolder
 from tillhouse.streaming.job import StreamJob
 from tillhouse.streaming.landing import order_landing, till_landing
@@ -39,26 +37,18 @@ def till_messages_to_silver(warehouse: Warehouse, messages: Feed) -> StreamJob:
 def raw_tills_to_silver(warehouse: Warehouse, raw: Feed) -> StreamJob:
     """Standardise a raw till table that is landed outside the warehouse; bad payloads drop out."""
 
-    def append(transaction: Transaction, batch: DataFrame) -> None:
-        transaction.append(SILVER_TRANSACTIONS, TILLS.standardise(batch))
+    def append(draft: Draft, batch: DataFrame) -> None:
+        draft.append(SILVER_TRANSACTIONS, TILLS.standardise(batch))
 
     return StreamJob("raw_tills_to_silver", raw, warehouse, append)
 
 
-def version_changes(stored: DataFrame, sales: DataFrame) -> AbstractContextManager[DataFrame]:
-    """The ``planned_changes`` that a batch of sales makes to a table of latest versions.
-
-    Equal stamps are settled by the other columns, so the order of arrival never shows.
-    """
-    return planned_changes(stored, latest_versions(sales), KEY, newest_first(stored.columns, [KEY]))
-
-
 def latest_till_sales(warehouse: Warehouse, raw: Feed) -> StreamJob:
     """Keep the latest version of every till transaction in ``LATEST_TILL_SALES``."""
 
-    def upsert(transaction: Transaction, batch: DataFrame) -> None:
-        stored = transaction.before.read(LATEST_TILL_SALES)
-        with version_changes(stored, TILLS.standardise(batch)) as changes:
-            write_changes(transaction, LATEST_TILL_SALES, changes, KEY)
+    def upsert(draft: Draft, batch: DataFrame) -> None:
+        sales = TILLS.standardise(batch)
+        with version_changes(draft, LATEST_TILL_SALES, sales, SALE_ID) as changes:
+            write_changes(draft, LATEST_TILL_SALES, changes, SALE_ID)
 
     return StreamJob("latest_till_sales", raw, warehouse, upsert)

@@ -11,21 +11,21 @@ from pyspark.sql import functions as F
 
 from tillhouse.analytics.profiles import current_profile
 from tillhouse.functions.money import MONEY, total
-from tillhouse.functions.sales import net_amount
+from tillhouse.functions.sales import SALE_ID, net_amount
 from tillhouse.functions.utc import HOUR, month_of, period_start, shifted, utc_date
 from tillhouse.functions.values import filled
 from tillhouse.operators.latest import VERSION
+from tillhouse.operators.lookup import lookup_join
 from tillhouse.operators.merge import effect
-from tillhouse.plans.facts import KEY, LOOKBACK
-from tillhouse.plans.upsert import write_changes
+from tillhouse.plans.upsert import version_changes, write_changes
+from tillhouse.policies import LOOKBACK
 from tillhouse.quality import checks
 from tillhouse.sources.sales import TILLS
 from tillhouse.storage.scratch import scratch_tables
 from tillhouse.storage.table import Table
-from tillhouse.storage.warehouse import Transaction, Warehouse
+from tillhouse.storage.warehouse import Draft, Warehouse
 from tillhouse.streaming.feeds import Feed
 from tillhouse.streaming.job import StreamJob
-from tillhouse.streaming.silver import version_changes
 from tillhouse.tables import CUSTOMER_HISTORY, SILVER_TRANSACTIONS
 
 TILL_METRICS = Table(
@@ -98,24 +98,24 @@ def sum_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _add_to(
-    transaction: Transaction,
+    draft: Draft,
     table: Table,
     keys: Sequence[str],
     amounts: DataFrame,
     finish: Callable[[DataFrame], DataFrame] = lambda totals: totals,
 ) -> None:
     """Add a batch's amounts to the stored totals; ``finish`` sees the new totals last."""
-    with scratch_tables(transaction.spark) as save:
+    with scratch_tables(draft.spark) as save:
         sums = save(sum_by(amounts, keys))
         touched = table.partitions_of(sums)
-        stored = transaction.before.read(table, touched).select(*sums.columns)
-        transaction.replace(table, finish(sum_by(stored.unionByName(sums), keys)), touched)
+        stored = draft.before.read(table, touched).select(*sums.columns)
+        draft.replace_partitions(table, finish(sum_by(stored.unionByName(sums), keys)), touched)
 
 
 def till_metrics(warehouse: Warehouse, raw: Feed) -> StreamJob:
     """Count deliveries and sales per day and store, setting apart those later than the lookback."""
 
-    def update(transaction: Transaction, batch: DataFrame) -> None:
+    def update(draft: Draft, batch: DataFrame) -> None:
         late = F.col(VERSION) > shifted("sale_ts", LOOKBACK)
         amount, is_return = F.col("sale_amount"), F.col("is_return")
         amounts = (
@@ -130,7 +130,7 @@ def till_metrics(warehouse: Warehouse, raw: Feed) -> StreamJob:
                 F.when(late, 1).alias("late_events"),
             )
         )
-        _add_to(transaction, TILL_METRICS, ["sale_date", "store_id"], amounts)
+        _add_to(draft, TILL_METRICS, ["sale_date", "store_id"], amounts)
 
     return StreamJob("till_metrics", raw, warehouse, update)
 
@@ -138,16 +138,16 @@ def till_metrics(warehouse: Warehouse, raw: Feed) -> StreamJob:
 def corrected_totals(warehouse: Warehouse, sales: Feed) -> StreamJob:
     """Keep net sales per day and store, where a newer version takes back what the older added."""
 
-    def update(transaction: Transaction, batch: DataFrame) -> None:
-        with version_changes(transaction.before.read(COUNTED_VERSIONS), batch) as changes:
-            write_changes(transaction, COUNTED_VERSIONS, changes, KEY)
+    def update(draft: Draft, batch: DataFrame) -> None:
+        with version_changes(draft, COUNTED_VERSIONS, batch, SALE_ID) as changes:
+            write_changes(draft, COUNTED_VERSIONS, changes, SALE_ID)
             keys = ["sale_date", "store_id"]
             amounts = changes.select(
                 *keys,
                 effect(F.lit(1)).alias("transactions"),
                 effect(net_amount()).alias("net_amount"),
             )
-            _add_to(transaction, CORRECTED_TOTALS, keys, amounts, without_emptied)
+            _add_to(draft, CORRECTED_TOTALS, keys, amounts, without_emptied)
 
     def without_emptied(totals: DataFrame) -> DataFrame:
         return totals.where(F.col("transactions") > 0)
@@ -158,16 +158,19 @@ def corrected_totals(warehouse: Warehouse, sales: Feed) -> StreamJob:
 def tier_sales(warehouse: Warehouse, sales: Feed) -> StreamJob:
     """Keep hourly net sales by the country and tier that the buyer has when the sale comes in."""
 
-    def update(transaction: Transaction, batch: DataFrame) -> None:
-        history = transaction.before.read(CUSTOMER_HISTORY)
-        amounts = (
-            batch.where(filled("sale_ts"))
-            .groupBy("customer_id", period_start("sale_ts", HOUR).alias("hour_start"))
-            .agg(F.count("*").alias("events"), F.sum(net_amount()).alias("net_amount"))
-            .join(current_profile(history, "country", "loyalty_tier"), "customer_id", "left")
-            .drop("customer_id")
-        )
-        _add_to(transaction, TIER_SALES, ["hour_start", "country", "loyalty_tier"], amounts)
+    def update(draft: Draft, batch: DataFrame) -> None:
+        with scratch_tables(warehouse.spark) as save:
+            hours = save(
+                batch.where(filled("sale_ts"))
+                .groupBy("customer_id", period_start("sale_ts", HOUR).alias("hour_start"))
+                .agg(F.count("*").alias("events"), F.sum(net_amount()).alias("net_amount"))
+            )
+            buyers = hours.select("customer_id").distinct()
+            history = draft.before.read(CUSTOMER_HISTORY)
+            theirs = lookup_join(history, buyers, ["customer_id"], "left_semi")
+            profiles = current_profile(theirs, "country", "loyalty_tier")
+            amounts = hours.join(profiles, "customer_id", "left").drop("customer_id")
+            _add_to(draft, TIER_SALES, ["hour_start", "country", "loyalty_tier"], amounts)
 
     return StreamJob("tier_sales", sales, warehouse, update)
 
@@ -175,15 +178,15 @@ def tier_sales(warehouse: Warehouse, sales: Feed) -> StreamJob:
 def till_quality(warehouse: Warehouse, raw: Feed) -> StreamJob:
     """Apply the row-level checks to the till messages of each hour, long before the daily gate."""
 
-    def update(transaction: Transaction, batch: DataFrame) -> None:
-        rules, has_id = checks.TRANSACTION_CHECKS.offends, filled(KEY)
+    def update(draft: Draft, batch: DataFrame) -> None:
+        rules, has_id = checks.TRANSACTION_CHECKS.offends, filled(SALE_ID)
         amounts = TILLS.standardise_all(batch).select(
             period_start(VERSION, HOUR).alias("hour_start"),
             F.lit(1).alias("messages"),
             F.when(~has_id, 1).alias("missing_id"),
             *(F.when(has_id & F.expr(rules[c]), 1).alias(name) for name, c in _ROW_CHECKS.items()),
         )
-        _add_to(transaction, TILL_QUALITY, ["hour_start"], amounts, with_status)
+        _add_to(draft, TILL_QUALITY, ["hour_start"], amounts, with_status)
 
     def with_status(totals: DataFrame) -> DataFrame:
         issues = sum(map(F.col, _ROW_CHECKS), F.col("missing_id"))

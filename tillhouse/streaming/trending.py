@@ -18,7 +18,7 @@ from tillhouse.operators.latest import top_per_group
 from tillhouse.operators.lookup import lookup_join
 from tillhouse.storage.scratch import scratch_tables
 from tillhouse.storage.table import Table
-from tillhouse.storage.warehouse import Transaction, Warehouse
+from tillhouse.storage.warehouse import Draft, Warehouse
 from tillhouse.streaming.feeds import Feed
 from tillhouse.streaming.job import StreamJob
 from tillhouse.streaming.totals import sum_by
@@ -55,8 +55,8 @@ def _adjoining(days: set[str]) -> set[str]:
 def trending_products(warehouse: Warehouse, sales: Feed, count: int = 5) -> StreamJob:
     """Keep the top ``count`` products by sale amount of every window in ``TRENDING_PRODUCTS``."""
 
-    def update(transaction: Transaction, batch: DataFrame) -> None:
-        read, pane_key = transaction.before.read, ["pane_start", "product_id"]
+    def update(draft: Draft, batch: DataFrame) -> None:
+        read, pane_key = draft.before.read, ["pane_start", "product_id"]
         purchases = batch.where(is_purchase() & filled("sale_ts", "product_id")).select(
             period_start("sale_ts", _PANE).alias("pane_start"),
             "product_id",
@@ -67,7 +67,7 @@ def trending_products(warehouse: Warehouse, sales: Feed, count: int = 5) -> Stre
             added = save(sum_by(purchases, pane_key))
             days = PRODUCT_PANES.partitions_of(added)
             panes = read(PRODUCT_PANES, days).unionByName(added)
-            transaction.replace(PRODUCT_PANES, sum_by(panes, pane_key), days)
+            draft.replace_partitions(PRODUCT_PANES, sum_by(panes, pane_key), days)
 
             windows = save(_in_windows(added.select("pane_start")).distinct())
             nearby = _in_windows(panes.unionByName(read(PRODUCT_PANES, _adjoining(days))))
@@ -79,6 +79,6 @@ def trending_products(warehouse: Warehouse, sales: Feed, count: int = 5) -> Stre
             ranked = top_per_group(totals, ["window_start"], best_first, count)
             months = TRENDING_PRODUCTS.partitions_of(windows)
             others = read(TRENDING_PRODUCTS, months).join(windows, "window_start", "left_anti")
-            transaction.replace(TRENDING_PRODUCTS, others.unionByName(ranked), months)
+            draft.replace_partitions(TRENDING_PRODUCTS, others.unionByName(ranked), months)
 
     return StreamJob("trending_products", sales, warehouse, update)
