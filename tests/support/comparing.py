@@ -26,11 +26,14 @@ def _plain(value):
     return tuple(value) if isinstance(value, list) else value
 
 
+def _text(value) -> str:
+    return f"{Decimal(value):.9f}" if isinstance(value, Decimal | int) else str(value)
+
+
 def _sort_key(row: tuple) -> list:
     """Nulls first, and floats last of all columns since they may differ in the final digits."""
     ordered = sorted(row, key=lambda value: isinstance(value, float))
-    return [(value is not None, f"{value:.9f}" if isinstance(value, Decimal) else str(value))
-            for value in ordered]
+    return [(value is not None, _text(value)) for value in ordered]
 
 
 def in_order(result: DataFrame | pa.Table) -> list[tuple]:

@@ -54,7 +54,9 @@ def lifetime_values(facts: DataFrame, profiles: DataFrame) -> DataFrame:
     values = facts.groupBy("customer_id").agg(F.sum(signed("sale_amount")).alias("clv_amount"))
     countries = profiles.select("customer_id", "country")
     valued = lookup_join(countries, values, ["customer_id"], "inner")
-    return valued.orderBy(F.desc_nulls_last("clv_amount"), "customer_id")
+    # The task a row comes from is the last key, so that the sort can split even equal rows.
+    tagged = valued.withColumn("_task", F.spark_partition_id())
+    return tagged.orderBy(F.desc_nulls_last("clv_amount"), "customer_id", "_task").drop("_task")
 
 
 def values_since_registration(facts: DataFrame, history: DataFrame) -> DataFrame:

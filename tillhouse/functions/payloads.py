@@ -1,9 +1,9 @@
-"""Strict reading of raw JSON payloads, with one parse per row and no Python in the tasks.
+"""Strict reading of raw JSON payloads, with built-in functions and one parse for most rows.
 
-``from_json`` alone falls short in three ways: it passes numbers through a double, which loses
-digits; it returns a nested object as if it were a string; and it ignores text after the first
-value. Rewriting every scalar into a marked string cures the first two, and parsing the payload
-inside an envelope cures the third.
+``json_tuple`` is Spark's fastest reader, but alone it falls short in two ways. It passes fractions
+through a double and returns nested objects as if they were strings; marking those few values
+beforehand cures that. And it accepts some text that is no JSON; a payload that shows any sign of
+such text must also pass a strict parse.
 """
 
 from collections.abc import Sequence
@@ -13,62 +13,66 @@ from pyspark.sql import functions as F
 
 from tillhouse.frames import spread
 
-_MARK = "="
-_STRING = r'"((?:[^"\\]++|\\.)*+)"'
-_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
-_COLON = r"[ \t\r\n]*+:[ \t\r\n]*+"
-# In valid JSON a quote between a word character and a colon can only be the end of a key.
-_SCALAR_MEMBER = rf'"(?<=\w"){_COLON}(?:{_STRING}|({_NUMBER}|true|false))'
+# Single quotes, raw control characters, or anything after a closing brace.
+_DOUBTFUL = r"['\x00-\x1f}](?:(?<!\})|(?!\z))"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "broken",
 }
 
+_MARK = "="
+_STRING_LIKE_NO_STRING = rf'"([{{\[{_MARK}](?:[^"\\]++|\\.)*+)"'
+_INEXACT_NUMBER = r"(-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?|-0)"
+# In valid JSON a quote between a word character and a colon can only be the end of a key.
+_END_OF_KEY = r'"(?<=\w")[ \t\r\n]*+:[ \t\r\n]*+'
+_TO_MARK = f"{_END_OF_KEY}(?:{_STRING_LIKE_NO_STRING}|{_INEXACT_NUMBER})"
+
+
+def is_object(payload: Column) -> Column:
+    """Whether the text is exactly one JSON object; never null.
 
-def _with_object(raw: DataFrame, text: Column, object_type: str) -> DataFrame:
-    """Add ``_object``: the text parsed, or null unless it is exactly one JSON object."""
+    The text is parsed inside an envelope, since Spark ignores whatever follows a first value.
+    """
     envelope = F.from_json(
-        F.concat(F.lit('{"body":['), text, F.lit('],"whole":true}')),
-        f"body array<{object_type}>, whole boolean, broken string",
+        F.concat(F.lit('{"body":['), payload, F.lit('],"whole":true}')),
+        "body array<struct<>>, whole boolean, broken string",
         _STRICT,
     )
-    # Catalyst pushes no filter through a generator, so it cannot repeat the parse in one.
-    parsed = spread(raw).select("*", F.explode(F.array(envelope)).alias("_object"))
-    body = F.col("_object.body")
-    sound = F.col("_object.whole") & F.col("_object.broken").isNull() & (F.size(body) == 1)
-    return parsed.withColumn("_object", F.when(sound, F.get(body, 0)))
+    sound = F.struct(
+        F.array(F.struct()).alias("body"),
+        F.lit(True).alias("whole"),
+        F.lit(None).cast("string").alias("broken"),
+    )
+    return envelope.eqNullSafe(sound)
+
+
+def _unless_malformed(text: Column) -> Column:
+    payload = F.col("payload")
+    return F.when(~payload.rlike(_DOUBTFUL) | is_object(payload), text)
+
+
+def _scalar(value: Column) -> Column:
+    is_nested = value.startswith("{") | value.startswith("[")
+    return F.when(value.startswith(_MARK), F.substr(value, F.lit(2))).when(~is_nested, value)
 
 
 def with_fields(raw: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``is_object`` and a struct ``fields`` with the text of the payload's top-level keys.
+    """Add the text of these top-level keys of the ``payload``, to be read through ``field``.
 
-    Keys are case-sensitive and must end in an ASCII letter, digit or underscore. A field is null
-    if its key is absent or holds null, an object or an array.
+    Keys are case-sensitive and must end in an ASCII letter, digit or underscore.
     """
-    marked = F.regexp_replace("payload", _SCALAR_MEMBER, f'":"{_MARK}$1$2"')
-    members = ", ".join(f"`{key}`: string" for key in keys)
-    parsed = F.col("_object")
-    fields = (
-        F.when(parsed[key].startswith(_MARK), F.substr(parsed[key], F.lit(2))).alias(key)
-        for key in keys
-    )
-    return (
-        _with_object(raw, marked, f"struct<{members}>")
-        .withColumns({"is_object": parsed.isNotNull(), "fields": F.struct(*fields)})
-        .drop("_object")
-    )
+    marked = F.regexp_replace("payload", _TO_MARK, f'":"{_MARK}$1$2"')
+    values = F.json_tuple(_unless_malformed(marked), *keys)
+    return spread(raw).select("*", values.alias(*(f"_json_{key}" for key in keys)))
 
 
 def field(key: str) -> Column:
-    """The text of one key that ``with_fields`` has read."""
-    return F.col("fields")[key]
+    """A key's text; null if the payload is no JSON object, or the key holds no scalar."""
+    return _scalar(F.col(f"_json_{key}"))
 
 
 def with_keys(raw: DataFrame) -> DataFrame:
     """Add ``keys``: the payload's distinct top-level keys, or null if it is no JSON object."""
-    return (
-        _with_object(raw, F.col("payload"), "map<string, string>")
-        .withColumn("keys", F.array_distinct(F.map_keys("_object")))
-        .drop("_object")
-    )
+    keys = F.json_object_keys(_unless_malformed(F.col("payload")))
+    return spread(raw).withColumn("keys", F.array_distinct(keys))

@@ -16,10 +16,8 @@ _NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d{1,4})?"
 _DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
 _DATE_TIME = _DATE + r"[T ]\d{2}:\d{2}:\d{2}(?:\.\d++)?"
 _OFFSET = r"(?:Z|[+-]\d{2}(?::?\d{2})?)"
-
-# Epoch seconds of 0001-01-01T00:00:00Z and 9999-12-31T23:59:59Z.
-_FIRST_SECOND = -62_135_596_800
-_LAST_SECOND = 253_402_300_799
+# On the first and the last day of the calendar, an offset may not point out of it.
+_STAYS_IN_CALENDAR = r"(?!0001-01-01.*\+|9999-12-31.*-)"
 
 
 def _is(text: Column, pattern: str) -> Column:
@@ -33,7 +31,7 @@ def to_integer(text: Column) -> Column:
 
 def first_number(text: Column) -> Column:
     """The first run of ASCII digits, so that ``S001`` and ``store 001/till 4`` both give 1."""
-    return F.regexp_extract(text, r"\d+", 0).try_cast("bigint")
+    return F.regexp_substr(text, F.lit(r"\d+")).try_cast("bigint")
 
 
 def to_money(text: Column) -> Column:
@@ -49,14 +47,11 @@ def to_date(text: Column) -> Column:
 def to_instant(text: Column) -> Column:
     """A full ISO date or date-time, in UTC unless it carries an offset."""
     zoned = (
-        F.when(_is(text, _DATE_TIME + _OFFSET), text)
+        F.when(_is(text, _STAYS_IN_CALENDAR + _DATE_TIME + _OFFSET), text)
         .when(_is(text, _DATE_TIME), F.concat(text, F.lit("Z")))
         .when(_is(text, _DATE), F.concat(text, F.lit("T00:00:00Z")))
     )
-    instant = zoned.try_cast("timestamp")
-    near_limit = text.startswith("0001") | text.startswith("9999")
-    in_range = F.unix_seconds(instant).between(_FIRST_SECOND, _LAST_SECOND)
-    return F.when(~near_limit | in_range, instant)
+    return zoned.try_cast("timestamp")
 
 
 def is_word(text: Column, word: str) -> Column:

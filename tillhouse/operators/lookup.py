@@ -2,9 +2,26 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tillhouse.functions.money import or_zero, total
+from tillhouse.storage.scratch import checkpoint
+
+BROADCAST_BYTES = 32 * 2**20
+
+
+def measured(lookup: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """Checkpoint a lookup of plain columns, and mark it for broadcast if it proves small.
+
+    Adaptive execution would find that out too, but only after shuffling the other side.
+    """
+    texts = [or_zero(F.octet_length(name)) for name, kind in lookup.dtypes if kind == "string"]
+    row_bytes = sum(texts, F.lit(16 * len(lookup.columns)))
+    size = Observation()
+    stored = checkpoint(lookup.observe(size, total(row_bytes).alias("bytes")))
+    return F.broadcast(stored) if size.get["bytes"] <= limit else stored
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"

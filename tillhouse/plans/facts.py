@@ -10,6 +10,7 @@ from tillhouse.functions.money import total
 from tillhouse.functions.sales import SALE_ID, net_amount
 from tillhouse.functions.utc import as_utc
 from tillhouse.operators.latest import VERSION
+from tillhouse.operators.lookup import measured
 from tillhouse.operators.merge import REMOVED, effect, matching_rows, merge_changes
 from tillhouse.plans.progress import mark_loaded
 from tillhouse.plans.upsert import merge_newer
@@ -54,7 +55,7 @@ def restatements(
     silver: DataFrame, facts: DataFrame, as_of: datetime, lookback: timedelta = LOOKBACK
 ) -> DataFrame:
     """Per sale date, the rows and the money that the next merge would add and remove."""
-    source = checkpoint(merge_source(silver, as_of, lookback).select(*VALUING_COLUMNS))
+    source = measured(merge_source(silver, as_of, lookback).select(*VALUING_COLUMNS))
     matched = checkpoint(matching_rows(facts.select(*VALUING_COLUMNS), source, SALE_ID))
     is_removal = F.col("action") == REMOVED
     return (

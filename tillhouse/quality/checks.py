@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.frames import union_all
-from tillhouse.operators.lookup import lookup_join
+from tillhouse.operators.lookup import lookup_join, measured
 
 ID_NOT_NULL = "transactions_transaction_id_not_null"
 CUSTOMER_NOT_NULL = "transactions_customer_id_not_null"
@@ -41,10 +41,11 @@ class Checks:
         failed = [F.when(F.expr(rule), name) for name, rule in self.offends.items()]
         marked = rows
         for name, column in self.unique.items():
+            repeated = measured(_repeated(rows, column))
             # Inside a struct, null equals null.
             value = F.struct(column).alias("_value")
-            repeated = _repeated(rows, column).select(value, F.lit(name).alias(name))
-            marked = lookup_join(marked.withColumn("_value", value), repeated, ["_value"])
+            verdicts = repeated.select(value, F.lit(name).alias(name))
+            marked = lookup_join(marked.withColumn("_value", value), verdicts, ["_value"])
             failed.append(F.col(name))
         passes = F.coalesce(*failed).isNull().alias("passes")
         return marked.select(*rows.columns, F.array(*failed).alias("failed"), passes)
@@ -68,7 +69,7 @@ def _issues(name: str, count: Column) -> Column:
 
 
 def _repeated(rows: DataFrame, column: str) -> DataFrame:
-    return rows.groupBy(column).count().where(F.col("count") > 1)
+    return rows.groupBy(column).count().where(F.col("count") > 1).select(column)
 
 
 TRANSACTION_CHECKS = Checks(

@@ -31,6 +31,8 @@ from tillhouse.streaming.feeds import LandingFolder
 from tillhouse.streaming.job import StreamJob
 from tillhouse.streaming.landing import customer_landing, order_landing, stock_landing
 
+Landing = Callable[[Warehouse, LandingFolder], StreamJob]
+
 
 @dataclass(frozen=True)
 class Deliveries:
@@ -41,59 +43,60 @@ class Deliveries:
     stock: LandingFolder | None = None
 
 
-def create_tables(warehouse: Warehouse) -> None:
-    """Add whichever tables of the three layers are missing."""
-    with warehouse.draft() as draft:
-        for table in tables.ALL_LAYERS:
-            draft.create(table)
-
+def _step(warehouse: Warehouse, job: Callable[..., None], writes: Table, *arguments: Any) -> Step:
+    return Step(job.__name__, partial(job, warehouse, *arguments), [writes])
 
-def _landing_steps(warehouse: Warehouse, deliveries: Deliveries) -> list[Step]:
-    feeds = (
-        (order_landing, deliveries.orders, tables.ECOM_RAW, []),
-        (customer_landing, deliveries.customers, tables.CRM_RAW, [tables.CRM_QUARANTINE]),
-        (stock_landing, deliveries.stock, tables.INVENTORY_RAW, [tables.INVENTORY_QUARANTINE]),
-    )
 
-    def land(job: Callable[[Warehouse, LandingFolder], StreamJob], folder: LandingFolder) -> None:
-        job(warehouse, folder).drain()
-
-    return [
-        Step(f"land_{raw.name}", partial(land, job, folder), [raw], quarantines)
-        for job, folder, raw, quarantines in feeds
-        if folder
-    ]
+def _landing(
+    warehouse: Warehouse, job: Landing, folder: LandingFolder | None, raw: Table, *bad: Table
+) -> list[Step]:
+    step = Step(f"land_{raw.name}", lambda: job(warehouse, folder).drain(), [raw], bad)
+    return [step] if folder else []
 
 
-def _stages(
-    warehouse: Warehouse, run: str, as_of: datetime, lookback: timedelta, audits: bool
+def _feed_branches(
+    warehouse: Warehouse, deliveries: Deliveries, as_of: datetime, lookback: timedelta
 ) -> list[list[Step]]:
-    """The steps after the landing, in order; those of one stage do not depend on each other."""
-
-    def step(job: Callable[..., None], writes: Table, *arguments: Any) -> Step:
-        return Step(job.__name__, partial(job, warehouse, *arguments), [writes])
-
-    silver = [
+    """The steps for sales, customers and stock; no branch reads what another writes."""
+    step, land = partial(_step, warehouse), partial(_landing, warehouse)
+    sales = [
+        *land(order_landing, deliveries.orders, tables.ECOM_RAW),
         step(load_sales, tables.SILVER_TRANSACTIONS),
+        step(merge_facts, tables.GOLD_TRANSACTIONS, as_of, lookback),
+    ]
+    customers = [
+        *land(customer_landing, deliveries.customers, tables.CRM_RAW, tables.CRM_QUARANTINE),
         step(update_history, tables.CUSTOMER_HISTORY),
+    ]
+    stock = [
+        *land(stock_landing, deliveries.stock, tables.INVENTORY_RAW, tables.INVENTORY_QUARANTINE),
         step(load_stock, tables.SILVER_INVENTORY),
     ]
-    merge = [step(merge_facts, tables.GOLD_TRANSACTIONS, as_of, lookback)]
-    after_merge = [step(refresh_profiles, tables.GOLD_PROFILES, as_of.date())]
+    return [sales, customers, stock]
+
+
+def _summary_branches(warehouse: Warehouse, as_of: datetime, audits: bool) -> list[list[Step]]:
+    """The steps that need all feeds to be through."""
+    steps = [_step(warehouse, refresh_profiles, tables.GOLD_PROFILES, as_of.date())]
     if audits:
         set_aside = partial(quarantine_rejects, warehouse)
-        merge.append(Step("quarantine_rejects", set_aside, quarantines=[RAW_REJECTS]))
-        after_merge.append(step(store_reconciliation, RECONCILIATIONS, as_of.date()))
-    return [silver, merge, after_merge, [step(publish, CHECK_REPORTS, run)]]
-
-
-def _run_together(warehouse: Warehouse, monitor: Monitor, run: str, steps: Sequence[Step]) -> None:
-    """Let every step finish, then raise the first failure. Threads keep the caller's job group."""
-    with ThreadPoolExecutor() as pool:
-        outcomes = [
-            pool.submit(inheritable_thread_target(warehouse.spark)(monitor.run), run, step)
-            for step in steps
-        ]
+        steps.append(Step("quarantine_rejects", set_aside, quarantines=[RAW_REJECTS]))
+        steps.append(_step(warehouse, store_reconciliation, RECONCILIATIONS, as_of.date()))
+    return [[step] for step in steps]
+
+
+def _side_by_side(
+    warehouse: Warehouse, perform: Callable[[Step], None], branches: Sequence[Sequence[Step]]
+) -> None:
+    """Let every branch get as far as it can, then raise the first failure."""
+
+    def follow(branch: Sequence[Step]) -> None:
+        for step in branch:
+            perform(step)
+
+    in_callers_job_group = inheritable_thread_target(warehouse.spark)
+    with ThreadPoolExecutor(len(branches)) as pool:
+        outcomes = [pool.submit(in_callers_job_group(follow), branch) for branch in branches]
     for outcome in outcomes:
         outcome.result()
 
@@ -114,10 +117,13 @@ def run_daily(
     ``audits`` adds the finance reconciliation and the quarantine of faulty payloads. No other step
     depends on them, so they can also be left to a schedule of their own.
     """
-    as_of, monitor = as_utc(as_of), monitor or Monitor(warehouse)
+    as_of = as_utc(as_of)
     run = f"daily {as_of.isoformat()}"
+    perform = partial((monitor or Monitor(warehouse)).run, run)
     with exclusive_run(warehouse), file_tuning(warehouse.spark):
-        create_tables(warehouse)
-        _run_together(warehouse, monitor, run, _landing_steps(warehouse, deliveries))
-        for steps in _stages(warehouse, run, as_of, lookback, audits):
-            _run_together(warehouse, monitor, run, steps)
+        with warehouse.draft() as draft:
+            for table in tables.ALL_LAYERS:
+                draft.create(table)
+        _side_by_side(warehouse, perform, _feed_branches(warehouse, deliveries, as_of, lookback))
+        _side_by_side(warehouse, perform, _summary_branches(warehouse, as_of, audits))
+        perform(_step(warehouse, publish, CHECK_REPORTS, run))

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.payloads import field, with_fields
+from tillhouse.functions.payloads import field, is_object, with_fields
 from tillhouse.functions.values import to_instant
 from tillhouse.storage.table import Table
 
@@ -33,18 +33,19 @@ class PayloadFeed:
 
     def rejects(self, raw: DataFrame) -> DataFrame:
         """The raw rows that a load drops or that stop a strict one, each with its ``reason``."""
+        has_id = field(self.id_key).isNotNull()
         reason = (
-            F.when(~F.col("is_object"), "not_json_object")
-            .when(field(self.id_key).isNull(), "missing_id")
-            .when(self._has_unreadable_time(), "bad_timestamp")
+            F.when(has_id, "bad_timestamp")
+            .when(is_object(F.col("payload")), "missing_id")
+            .otherwise("not_json_object")
         )
         return (
             with_fields(raw, [self.id_key, self.time_key])
+            .where(~has_id | self._has_unreadable_time())
             .select(
                 F.lit(self.source_system).alias("source_system"),
                 reason.alias("reason"),
                 "payload",
                 "ingestion_timestamp",
             )
-            .where(F.col("reason").isNotNull())
         )

@@ -120,7 +120,7 @@ def read_segments(
             folders += _folders(table, segment, partitions)
         else:
             rows = table.read_parquet(spark, segment.folder)
-            frames.append(rows if partitions is None else rows.where(table.lies_in(partitions)))
+            frames.append(rows if partitions is None else table.only_in(rows, partitions))
     if folders:
         frames.append(_read_folders(spark, f"{root}/{table.name}", table, folders))
     return union_all(frames) if frames else no_rows(spark, table.columns)

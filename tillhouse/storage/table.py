@@ -54,9 +54,11 @@ class Table:
         """The name of a row's partition: its date as YYYY-MM-DD, or ``NULL_PARTITION``."""
         return F.coalesce(self.partition_date().cast("string"), F.lit(NULL_PARTITION))
 
-    def lies_in(self, partitions: Collection[str]) -> Column:
-        """Whether a row falls in one of the named partitions."""
-        return self.partition_name().isin(*partitions)
+    def only_in(self, rows: DataFrame, partitions: Collection[str]) -> DataFrame:
+        """The rows that fall in the named partitions, as a filter that a scan can apply."""
+        dates = ", ".join(f"DATE '{name}'" for name in partitions if name != NULL_PARTITION)
+        wanted = f"_day IN ({dates or 'NULL'}) OR (_day IS NULL AND {NULL_PARTITION in partitions})"
+        return rows.withColumn("_day", self.partition_date()).where(wanted).drop("_day")
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The names of the partitions that these rows fall in; the calendar bounds their number."""
