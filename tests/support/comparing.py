@@ -1,14 +1,17 @@
 """Comparing Spark results with DuckDB's and with each other, regardless of row order."""
 
+import io
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from decimal import Decimal
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def duck(folder: str | Path) -> duckdb.DuckDBPyConnection:
@@ -73,3 +76,22 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str | Path) -> None:
     actual, expected = result.toArrow(), duck(folder).sql(sql).to_arrow_table()
     assert _column_types(actual) == _column_types(expected), f"{actual.schema}\n{expected.schema}"
     assert_same_rows(actual, expected)
+
+
+def assert_query_matches(
+    query: Callable[[SparkSession, str], DataFrame], sql: str, sessions: dict[str, SparkSession]
+) -> None:
+    """``assert_matches_sql`` for a query on several folders, side by side to save time."""
+
+    def check(folder: str) -> None:
+        assert_matches_sql(query(sessions[folder], folder), sql, folder)
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(check, sessions))
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan; after an action on the frame, as it was finally run."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()

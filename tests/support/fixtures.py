@@ -1,0 +1,73 @@
+"""The session and the data that the tests run on."""
+
+import os
+from collections.abc import Iterator
+from pathlib import Path
+
+import pytest
+from pyspark.sql import SparkSession
+
+from tests.support.odd_tables import write_empty_tables, write_odd_tables
+from tillhouse.session import build_session
+from tillhouse.storage.warehouse import Warehouse
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory) -> Iterator[SparkSession]:
+    """A local session in which a failed task is tried a second time, as on a cluster."""
+    settings = {
+        "spark.driver.memory": "6g",
+        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.ui.showConsoleProgress": "false",
+    }
+    session = build_session("local[*,2]", settings)
+    session.sparkContext.setLogLevel("OFF")
+    yield session
+    session.stop()
+
+
+@pytest.fixture(scope="session")
+def sample() -> str:
+    """A folder of realistic tables with about a thousand customers."""
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def large_sample() -> str:
+    """Ten times the ``sample``, for what shows only in numbers."""
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+
+
+@pytest.fixture(scope="session")
+def odd(tmp_path_factory) -> str:
+    """A folder of small tables full of ties, repeats, nulls and broken payloads."""
+    folder = tmp_path_factory.mktemp("odd")
+    write_odd_tables(folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory) -> str:
+    """A folder of tables without rows."""
+    folder = tmp_path_factory.mktemp("empty")
+    write_empty_tables(folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def sessions_by_folder(spark, sample, odd, empty) -> dict[str, SparkSession]:
+    """A session per folder, each in a time zone that must make no difference to any result."""
+    zones = {sample: "Asia/Kathmandu", odd: "America/St_Johns", empty: "UTC"}
+    sessions = {folder: spark.newSession() for folder in zones}
+    for folder, zone in zones.items():
+        sessions[folder].conf.set("spark.sql.session.timeZone", zone)
+    return sessions
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path) -> Warehouse:
+    """An empty warehouse."""
+    return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -22,11 +22,12 @@ _STRICT = {
 }
 
 _MARK = "="
-_STRING_LIKE_NO_STRING = rf'"([{{\[{_MARK}](?:[^"\\]++|\\.)*+)"'
+# A string that begins, or behind an escape may begin, like a nested or a marked value.
+_MISTAKABLE_STRING = rf'"(?=[{{\[{_MARK}\\])((?:[^"\\]++|\\.)*+)"'
 _INEXACT_NUMBER = r"(-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?|-0)"
 # In valid JSON a quote between a word character and a colon can only be the end of a key.
 _END_OF_KEY = r'"(?<=\w")[ \t\r\n]*+:[ \t\r\n]*+'
-_TO_MARK = f"{_END_OF_KEY}(?:{_STRING_LIKE_NO_STRING}|{_INEXACT_NUMBER})"
+_TO_MARK = f"{_END_OF_KEY}(?:{_MISTAKABLE_STRING}|{_INEXACT_NUMBER})"
 
 
 def is_object(payload: Column) -> Column:

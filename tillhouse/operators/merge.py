@@ -74,15 +74,22 @@ def merge_changes(
     )
 
 
-def apply_changes(target: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """The target after the changes of one step, or of several steps in a row.
+def _not_removed(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    removed = changes.where(F.col("action") == REMOVED).select(key, VERSION).distinct()
+    return lookup_join(rows, removed, [key, VERSION], "left_anti")
 
-    Rows of one key and stamp are always replaced together, and a replaced stamp never returns.
-    """
+
+def as_one_step(changes: DataFrame, key: str) -> DataFrame:
+    """The changes of successive merges by stamp alone, less the rows that came and went again."""
     is_removal = F.col("action") == REMOVED
-    removed = changes.where(is_removal).select(key, VERSION).distinct()
-    added = changes.where(~is_removal).select(*target.columns)
-    return lookup_join(target.unionByName(added), removed, [key, VERSION], "left_anti")
+    lasting = _not_removed(changes.where(~is_removal), changes, key)
+    return changes.where(is_removal).unionByName(lasting)
+
+
+def apply_changes(target: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """The target after one merge step. Rows of one key and stamp are always replaced together."""
+    added = changes.where(F.col("action") != REMOVED).select(*target.columns)
+    return _not_removed(target, changes, key).unionByName(added)
 
 
 def effect(value: Column) -> Column:

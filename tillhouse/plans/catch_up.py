@@ -11,7 +11,14 @@ from tillhouse.functions.money import MONEY, total
 from tillhouse.functions.sales import SALE_ID, net_amount
 from tillhouse.functions.utc import DAY, midnight, shifted, utc_date
 from tillhouse.operators.latest import VERSION, latest_by
-from tillhouse.operators.merge import INSERTED, UPDATED, effect, matching_rows, merge_changes
+from tillhouse.operators.merge import (
+    INSERTED,
+    UPDATED,
+    as_one_step,
+    effect,
+    matching_rows,
+    merge_changes,
+)
 from tillhouse.plans.facts import VALUING_COLUMNS
 from tillhouse.plans.upsert import write_changes
 from tillhouse.policies import LOOKBACK
@@ -102,8 +109,9 @@ def catch_up(
         backlog = (first + n * DAY for n in range((last - first).days + 1))
         for days in batched(backlog, days_per_commit):
             is_due = F.col(_RUN).between(days[0], days[-1])
+            due = as_one_step(changes.where(is_due), SALE_ID)
             with warehouse.draft(state) as draft:
-                write_changes(draft, GOLD_TRANSACTIONS, changes.where(is_due), SALE_ID)
+                write_changes(draft, GOLD_TRANSACTIONS, due, SALE_ID)
                 draft.append(MERGE_LOG, log.where(is_due))
                 draft.set_mark(_LAST_FINISHED, days[-1].isoformat())
             state = draft.after
