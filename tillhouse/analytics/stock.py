@@ -6,7 +6,7 @@ one row per day. Sales are summed by shelf and day before they meet the counts.
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.frames import union_all
@@ -36,6 +36,11 @@ def _prices(inventory: DataFrame) -> DataFrame:
     return latest_by(priced, SNAPSHOT_KEY, [VERSION, "price"]).select(*SNAPSHOT_KEY, "price")
 
 
+def _since_first_count(inventory: DataFrame) -> Column:
+    """Whether a sale is recent enough for any count to bear on it; facts reach further back."""
+    return F.col("sale_date") >= inventory.agg(F.min("snapshot_date")).scalar()
+
+
 def _shelf_by_day() -> WindowSpec:
     return Window.partitionBy(F.xxhash64(*_SHELF), *_SHELF).orderBy("snapshot_date")
 
@@ -145,7 +150,7 @@ def unexplained_movements(inventory: DataFrame, facts: DataFrame) -> DataFrame:
     counts are a difference and need no range join.
     """
     counts = _counts(inventory).select(*SNAPSHOT_KEY, "quantity_on_hand")
-    sales = facts.where(filled("sale_date", *_SHELF)).select(
+    sales = facts.where(filled(*_SHELF) & _since_first_count(inventory)).select(
         F.col("sale_date").alias("snapshot_date"), *_SHELF, signed("quantity").alias("sold")
     )
     shelf = _shelf_by_day()
@@ -172,9 +177,18 @@ def unexplained_movements(inventory: DataFrame, facts: DataFrame) -> DataFrame:
 
 
 def discounts(facts: DataFrame, inventory: DataFrame) -> DataFrame:
-    """Per store and month, what customers paid against the list price in force on the day."""
+    """Per store and month, what customers paid against the list price in force on the day.
+
+    Sales from before the first count can have no price, so they are summed by month at once.
+    """
+    recent = _since_first_count(inventory)
+    grain = {
+        "product_id": F.when(recent, F.col("product_id")),
+        "sale_date": F.when(recent, F.col("sale_date")).otherwise(month_of("sale_date")),
+    }
     sales = (
         facts.where(is_purchase() & filled("sale_date", *_SHELF, "quantity", "sale_amount"))
+        .withColumns(grain)
         .groupBy(*_SHELF, "sale_date")
         .agg(
             F.count("*").alias("rows"),

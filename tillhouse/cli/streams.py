@@ -1,13 +1,13 @@
-"""The stream commands. They run until stopped, or with ``once`` until nothing is waiting."""
+"""The stream commands: a batch ``every`` so often, or with ``once`` only what is waiting."""
 
 from datetime import timedelta
 from typing import Literal
 
-from tillhouse.runs.monitoring import Monitor
+from tillhouse.runs.monitoring import Monitor, Step
 from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming import feeds, settled, silence, silver, totals, trending
-from tillhouse.streaming.job import StreamJob
+from tillhouse.streaming.job import TRIGGER, StreamJob
 from tillhouse.tables import ECOM_RAW, POS_RAW, SILVER_TRANSACTIONS
 
 # Each live table, with the job that keeps it and the table that the job follows.
@@ -25,16 +25,20 @@ _BY_NAME = {table.name: table for table in LIVE_TABLES}
 _FIRST_PAUSE = timedelta(seconds=10)
 
 
-def _run(job: StreamJob, writes: Table, once: bool) -> None:
-    watched = Monitor(job.warehouse, first_pause=_FIRST_PAUSE).watch(job, [writes])
-    if once:
-        watched.drain()
-    else:
-        watched.start().awaitTermination()
+def _run(job: StreamJob, writes: Table, every: str, once: bool) -> None:
+    """Log every batch. The stream as a whole is a step too, so it is restarted if it breaks."""
+    monitor = Monitor(job.warehouse, first_pause=_FIRST_PAUSE)
+    watched = monitor.watch(job, [writes])
+    follow = watched.drain if once else lambda: watched.start(every).awaitTermination()
+    monitor.run(job.name, Step("stream", follow))
 
 
 def stream_tills(
-    warehouse: Warehouse, source: str, topic: str | None = None, once: bool = False
+    warehouse: Warehouse,
+    source: str,
+    topic: str | None = None,
+    every: str = TRIGGER,
+    once: bool = False,
 ) -> None:
     """Land till messages and load them into silver.
 
@@ -43,27 +47,35 @@ def stream_tills(
     """
     spark = warehouse.spark
     feed = feeds.kafka_feed(spark, source, topic) if topic else feeds.message_feed(spark, source)
-    _run(silver.till_messages_to_silver(warehouse, feed), POS_RAW, once)
+    _run(silver.till_messages_to_silver(warehouse, feed), POS_RAW, every, once)
 
 
 def stream_orders(
-    warehouse: Warehouse, orders: str, delivery_log: str | None = None, once: bool = False
+    warehouse: Warehouse,
+    orders: str,
+    delivery_log: str | None = None,
+    every: str = TRIGGER,
+    once: bool = False,
 ) -> None:
     """Land the web shop's files as they arrive and load them into silver."""
     folder = feeds.LandingFolder(orders, delivery_log)
-    _run(silver.orders_to_silver(warehouse, folder), ECOM_RAW, once)
+    _run(silver.orders_to_silver(warehouse, folder), ECOM_RAW, every, once)
 
 
-def stream_live(warehouse: Warehouse, table: Literal[*_BY_NAME], once: bool = False) -> None:
+def stream_live(
+    warehouse: Warehouse, table: Literal[*_BY_NAME], every: str = TRIGGER, once: bool = False
+) -> None:
     """Keep one of the live tables up to date from the rows appended to the warehouse."""
     job, followed = LIVE_TABLES[_BY_NAME[table]]
-    _run(job(warehouse, feeds.table_feed(warehouse, followed)), _BY_NAME[table], once)
+    _run(job(warehouse, feeds.table_feed(warehouse, followed)), _BY_NAME[table], every, once)
 
 
-def stream_settled(warehouse: Warehouse, sales: str, once: bool = False) -> None:
+def stream_settled(
+    warehouse: Warehouse, sales: str, every: str = TRIGGER, once: bool = False
+) -> None:
     """Append each closed day's sales per store, from Parquet files of silver rows in a folder."""
     feed = feeds.parquet_feed(warehouse.spark, sales, SILVER_TRANSACTIONS)
-    _run(settled.settled_sales(warehouse, feed.stream), settled.SETTLED_SALES, once)
+    _run(settled.settled_sales(warehouse, feed.stream), settled.SETTLED_SALES, every, once)
 
 
 COMMANDS = (stream_tills, stream_orders, stream_live, stream_settled)

@@ -18,7 +18,7 @@ def as_of_join(rows: DataFrame, states: DataFrame, keys: Sequence[str], day: str
     """Give each row the other columns of its key's latest state dated on or before its day.
 
     Both sides are sorted together once, where a range join would pair every row with every
-    earlier state. Keys and days must not be null. Rows without a state get nulls.
+    earlier state. A state's key and day must not be null. Rows without a state get nulls.
     """
     carried = [name for name in states.columns if name not in (*keys, day)]
     both = union_all([rows, states.select(*keys, day, F.struct(*carried).alias("_state"))])

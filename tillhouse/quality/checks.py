@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.frames import union_all
 from tillhouse.operators.lookup import lookup_join, measured
 
+# The names under which the six checks appear in reports and alerts.
 ID_NOT_NULL = "transactions_transaction_id_not_null"
 CUSTOMER_NOT_NULL = "transactions_customer_id_not_null"
 AMOUNT_NOT_NEGATIVE = "transactions_sale_amount_non_negative"

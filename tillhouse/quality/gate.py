@@ -5,9 +5,12 @@ last warehouse version that passed every check. Publishing moves that one number
 appear together and nothing is copied.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.frames import single_row, union_all
 from tillhouse.quality.checks import check_report
 from tillhouse.storage.scratch import checkpoint
 from tillhouse.storage.table import Table
@@ -19,6 +22,14 @@ CHECK_REPORTS = Table(
     {"attempt": "string", "check_name": "string", "status": "string", "issue_count": "bigint"},
 )
 
+_OUTCOME = {
+    "candidate": "string",
+    "failed_checks": "int",
+    "published": "boolean",
+    "visible_transactions": "bigint",
+    "visible_profiles": "bigint",
+}
+
 _PUBLISHED = "published"
 _LAST_REPORT = "last_check_report"
 
@@ -73,3 +84,26 @@ def offer(warehouse: Warehouse, attempt: str, facts: DataFrame, profiles: DataFr
         draft.replace(GOLD_TRANSACTIONS, facts)
         draft.replace(GOLD_PROFILES, profiles)
     _show_to_readers(draft.after)
+
+
+def offer_in_turn(
+    warehouse: Warehouse, candidates: Mapping[str, tuple[DataFrame, DataFrame]]
+) -> DataFrame:
+    """``offer`` each named pair of facts and profiles, and tell what readers found after each."""
+    outcomes = []
+    for name, (facts, profiles) in candidates.items():
+        try:
+            offer(warehouse, name, facts, profiles)
+            failed = []
+        except PublicationRefused as refusal:
+            failed = refusal.failed_checks
+        visible = published(warehouse)
+        outcome = {
+            "candidate": name,
+            "failed_checks": len(failed),
+            "published": not failed,
+            "visible_transactions": visible.read(GOLD_TRANSACTIONS).count(),
+            "visible_profiles": visible.read(GOLD_PROFILES).count(),
+        }
+        outcomes.append(single_row(warehouse.spark, _OUTCOME, outcome))
+    return union_all(outcomes)

@@ -22,15 +22,15 @@ def _hold(store: Warehouse, owner: str, term: timedelta) -> None:
     try:
         with store.draft() as draft:
             holder, until = draft.before.marks.get(_LEASE, (owner, 0))
-            if holder != owner and until > time.time():
-                raise RunInProgress(f"another run holds the lease at {store.root}")
+            if holder != owner and (left := until - time.time()) > 0:
+                raise RunInProgress(f"another run is active; if it has died, retry in {left:.0f}s")
             draft.set_mark(_LEASE, [owner, time.time() + term.total_seconds()])
     except ConcurrentChange as race:
         raise RunInProgress(f"another run has just taken the lease at {store.root}") from race
 
 
 @contextmanager
-def exclusive_run(warehouse: Warehouse, term: timedelta = timedelta(minutes=5)) -> Iterator[None]:
+def exclusive_run(warehouse: Warehouse, term: timedelta = timedelta(minutes=2)) -> Iterator[None]:
     """Hold the warehouse for the block, or raise ``RunInProgress``.
 
     The lease is renewed in the background. That of a killed process simply runs out, so there is

@@ -80,10 +80,14 @@ def export_rows(lines: DataFrame, headers: DataFrame, source_system: str) -> Dat
     )
 
 
-def payload_entries(payload: Column) -> Column:
-    """A landed CSV row as sorted ``name=value`` entries, to compare rows across column orders."""
-    entries = F.map_entries(F.from_json(payload, "map<string, string>"))
-    return F.sort_array(F.transform(entries, lambda e: F.concat(e["key"], F.lit("="), e["value"])))
+def with_entries(raw: DataFrame) -> DataFrame:
+    """Landed CSV rows with sorted ``name=value`` ``fields``, which compare across column orders."""
+    entries = F.map_entries(F.from_json("payload", "map<string, string>"))
+    texts = F.transform(entries, lambda entry: F.concat_ws("=", entry["key"], entry["value"]))
+    fields = F.sort_array(texts).alias("fields")
+    return raw.select(
+        "file_name", "source_system", "payload", fields, "file_date", "ingestion_timestamp"
+    )
 
 
 def _describe_files(source_system: str, lines: DataFrame) -> DataFrame:

@@ -11,6 +11,10 @@ class Files:
         self._path = context._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(location).getFileSystem(context._jsc.hadoopConfiguration())
 
+    def absolute(self, path: str) -> str:
+        """The path in a form that means the same to every process."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
         """Whether there is a file or a folder at the path."""
         return self._system.exists(self._path(path))

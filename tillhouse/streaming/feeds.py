@@ -59,7 +59,7 @@ def table_feed(warehouse: Warehouse, table: Table) -> Feed:
         draft.create(table)
     reader = _file_reader(warehouse.spark, FILES_PER_BATCH).option("recursiveFileLookup", "true")
     commits = reader.schema("version bigint").json(warehouse.commits_folder)
-    return Feed(commits, lambda batch: warehouse.appended(table, (v for (v,) in batch.collect())))
+    return Feed(commits, lambda batch: warehouse.appended(table, {v for (v,) in batch.collect()}))
 
 
 def _text_feed(
@@ -99,14 +99,17 @@ class LandingFolder:
     files_per_batch: int = FILES_PER_BATCH
 
     def feed(self, spark: SparkSession) -> Feed:
-        """The lines of new files; ``line_no`` holds the byte ``block`` and a ``row`` in it."""
+        """The lines of new files; ``line_no`` holds the byte ``block`` and a ``row`` in it.
+
+        The numbers put a file's lines in order, but hold for one pass only: the next may cut the
+        files differently, if the cluster has lost or gained executors.
+        """
         return _text_feed(spark, self.path, self.files_per_batch, self._lines)
 
     def _lines(self, text: DataFrame) -> DataFrame:
         escaped_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
         value = F.col("value")
         line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
-        # A block of a file is always read by the same task and in order, also on a retry.
         place = F.struct("block", F.monotonically_increasing_id().alias("row"))
         lines = text.select(
             F.url_decode(escaped_name).alias("file_name"),

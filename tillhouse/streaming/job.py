@@ -9,6 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tillhouse.storage.warehouse import Draft, Warehouse
 from tillhouse.streaming.feeds import Feed
 
+TRIGGER = "1 minute"
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -56,6 +58,6 @@ class StreamJob:
         """Process everything that has arrived so far, then stop."""
         self._writer().trigger(availableNow=True).start().awaitTermination()
 
-    def start(self, every: str = "1 minute") -> StreamingQuery:
+    def start(self, every: str = TRIGGER) -> StreamingQuery:
         """Keep processing in the background until the returned query is stopped."""
         return self._writer().trigger(processingTime=every).start()

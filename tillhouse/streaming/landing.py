@@ -45,8 +45,10 @@ def order_landing(warehouse: Warehouse, folder: LandingFolder) -> StreamJob:
 def _export_landing(
     warehouse: Warehouse, folder: LandingFolder, source_system: str, raw: Table, quarantine: Table
 ) -> StreamJob:
-    def land(draft: Draft, lines: DataFrame) -> None:
+    def land(draft: Draft, batch: DataFrame) -> None:
         with scratch_tables(warehouse.spark) as save:
+            # The files are read once, so that every later pass sees the same line numbers.
+            lines = save(batch)
             headers = save(file_headers(lines.where(F.col("line_no.block") == 0)))
             rows = export_rows(lines, headers, source_system)
             draft.append(raw, rows.where(F.col("reason").isNull()))
