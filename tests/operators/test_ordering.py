@@ -10,7 +10,7 @@ from tests.support.building import december, frame
 from tests.support.comparing import assert_same_rows
 from tillhouse.operators.daily import as_of_join, daily_totals
 from tillhouse.operators.neighbours import with_next, with_previous
-from tillhouse.operators.ranking import with_descending_rank, with_running_totals
+from tillhouse.operators.ranking import with_descending_rank, with_grades, with_running_totals
 from tillhouse.session import temporary_defaults
 
 KEEP_RANGES_APART = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -43,6 +43,18 @@ def test_running_totals_and_ranks_carry_over_from_range_to_range(spark):
     assert_same_rows(ranked, rows.select("*", F.rank().over(Window.orderBy(order[0]))))
 
 
+def test_grades_follow_the_share_of_smaller_values(spark):
+    measures = {
+        "few": F.col("id") % 3,
+        "fine": F.expr("CAST(1e20BD + hash(id) % 40 * 0.000000001 AS decimal(38,9))"),
+        "tiny": F.expr("CAST(id % 7 * 0.000000001 AS decimal(38,9))"),
+    }
+    rows = spark.range(103)
+    ranks = (F.rank().over(Window.orderBy(value)) for value in measures.values())
+    expected = rows.select("id", *(1 + F.floor((rank - 1) * 5 / 103) for rank in ranks))
+    assert_same_rows(with_grades(rows, measures, 5), expected)
+
+
 def test_a_row_gets_the_whole_state_of_its_day_or_the_last_one_before(spark):
     days = [date(2024, 1, day) for day in range(1, 5)]
     rows = frame(spark, "key int, day date", [(2, days[3]), *((1, day) for day in days)])

@@ -6,17 +6,17 @@ a large part of all rows weighs no more than anyone else.
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.profiles import current_profile
 from tillhouse.frames import constants, union_all
-from tillhouse.functions.money import MONEY, total
+from tillhouse.functions.money import total
 from tillhouse.functions.sales import is_purchase, is_recent, net_amount, signed
-from tillhouse.functions.utc import floor_div, month_index, month_of
+from tillhouse.functions.utc import month_index, month_of
 from tillhouse.functions.values import filled
 from tillhouse.operators.lookup import lookup_join
-from tillhouse.operators.ranking import with_descending_rank, with_running_totals
+from tillhouse.operators.ranking import with_descending_rank, with_grades
 from tillhouse.policies import ACTIVE_MONTHS, ONLINE_STORE
 from tillhouse.storage.scratch import checkpoint
 
@@ -126,20 +126,6 @@ def retention_by_cohort(facts: DataFrame) -> DataFrame:
     )
 
 
-def _grade_floors(customers: DataFrame, measures: list[Column]) -> list:
-    """The least value of each measure that earns each grade: five rows per measure at most."""
-    values = customers.select(F.posexplode(F.array(*measures)).alias("measure", "value"))
-    counted = with_running_totals(
-        values.groupBy("measure", "value").count(),
-        [F.col("measure"), F.col("value")],
-        {"through": F.col("count")},
-    )
-    everyone = floor_div(F.col("through_overall"), len(measures))
-    below = F.col("through") - F.col("count") - F.col("measure") * everyone
-    grade = (1 + floor_div(below * _RFM_GRADES, everyone)).alias("grade")
-    return sorted(counted.groupBy("measure", grade).agg(F.min("value").alias("floor")).collect())
-
-
 def rfm(facts: DataFrame, as_of: date) -> DataFrame:
     """Each customer's recency, frequency and spend, graded 1 to 5 by the share of others below.
 
@@ -156,18 +142,11 @@ def rfm(facts: DataFrame, as_of: date) -> DataFrame:
         )
     )
     measures = {
-        "recency_score": F.unix_date("last_purchase_date").cast(MONEY),
-        "frequency_score": F.col("purchase_days").cast(MONEY),
+        "recency_score": F.unix_date("last_purchase_date"),
+        "frequency_score": F.col("purchase_days"),
         "monetary_score": F.col("spend"),
     }
-    floors = _grade_floors(customers, list(measures.values()))
-    scores = {}
-    for index, (name, value) in enumerate(measures.items()):
-        scores[name] = F.lit(1)
-        for row in (row for row in floors if row.measure == index):
-            floor = F.lit(str(row.floor)).cast(MONEY)
-            scores[name] = F.when(value >= floor, row.grade).otherwise(scores[name])
-    return customers.withColumns(scores)
+    return with_grades(customers, measures, _RFM_GRADES)
 
 
 def channel_mix(facts: DataFrame) -> DataFrame:

@@ -100,7 +100,9 @@ def _count_pairs(
     turns = min(min_baskets - 1, _MOST_SAT_OUT)
     sat_out = save(top_per_group(large, ["item"], largest_first, turns))
     present = large.join(sat_out, ["basket", "item"], "left_anti")
-    met = save(_counted(ordinary_pairs.select("items").union(_tiled_pairs(present, tile_size))))
+    meetings = _counted(ordinary_pairs.select("items").union(_tiled_pairs(present, tile_size)))
+    most_missed = sat_out.agg(2 * or_zero(F.max("position"))).scalar()
+    met = save(meetings.where(F.col("baskets") + most_missed >= min_baskets))
     sides = met.select("items", F.posexplode("items").alias("at", "item"))
     partner = F.get("items", 1 - F.col("at")).alias("item")
     missed = (

@@ -1,4 +1,4 @@
-"""Running totals and ranks over a whole table, without passing it through one task."""
+"""Running totals, ranks and grades over a whole table, without passing it through one task."""
 
 from collections.abc import Mapping, Sequence
 
@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.frames import union_all
+from tillhouse.functions.utc import floor_div
 from tillhouse.operators.lookup import lookup_join
 from tillhouse.storage.scratch import checkpoint
 
@@ -62,3 +63,35 @@ def with_descending_rank(rows: DataFrame, column: str, name: str) -> DataFrame:
     ranks = with_running_totals(values, [F.desc(column)], {"_through": F.col("_ties")})
     rank = F.col("_through") - F.col("_ties") + 1
     return lookup_join(rows, ranks.select(column, rank.alias(name)), [column])
+
+
+def _grade_floors(rows: DataFrame, measures: Sequence[Column], grades: int) -> DataFrame:
+    """The least value that earns each ``grade`` of each ``measure``, numbered from 0.
+
+    All measures are ranked in one pass, one after the other. Each has a value for every row, so
+    the rows counted for the measures before it are simply taken off.
+    """
+    values = rows.select(F.posexplode(F.array(*measures)).alias("measure", "value"))
+    counted = with_running_totals(
+        values.groupBy("measure", "value").agg(F.count("*").alias("ties")),
+        [F.col("measure"), F.col("value")],
+        {"through": F.col("ties")},
+    )
+    all_rows = floor_div(F.col("through_overall"), len(measures))
+    below = F.col("through") - F.col("ties") - F.col("measure") * all_rows
+    grade = (1 + floor_div(below * grades, all_rows)).alias("grade")
+    return counted.groupBy("measure", grade).agg(F.min("value").alias("floor"))
+
+
+def with_grades(rows: DataFrame, measures: Mapping[str, Column], grades: int) -> DataFrame:
+    """Grade each named measure from 1 to ``grades`` by the share of rows with a smaller value.
+
+    Unlike with ``ntile``, equal values get equal grades. Measures are integers or decimals and
+    never null. ``rows`` is read twice but not shuffled: it is compared with the few floors.
+    """
+    floors = sorted(_grade_floors(rows, list(measures.values()), grades).collect())
+    graded = dict.fromkeys(measures, F.lit(1))
+    for number, grade, floor in floors:
+        name = list(measures)[number]
+        graded[name] = F.when(measures[name] >= floor, grade).otherwise(graded[name])
+    return rows.withColumns(graded)

@@ -111,7 +111,7 @@ def run_daily(
 ) -> None:
     """Bring the warehouse up to date as of an instant, and publish it if all checks pass.
 
-    A failed step, logged and alerted by the monitor, ends the run with its error. When that is
+    A failed step, logged and alerted by the monitor, fails the run with its error. When that is
     ``PublicationRefused`` the new gold tables are stored, but readers keep the old ones.
 
     ``audits`` adds the finance reconciliation and the quarantine of faulty payloads. No other step
@@ -120,10 +120,14 @@ def run_daily(
     as_of = as_utc(as_of)
     run = f"daily {as_of.isoformat()}"
     perform = partial((monitor or Monitor(warehouse)).run, run)
-    with exclusive_run(warehouse), file_tuning(warehouse.spark):
+
+    def all_steps() -> None:
         with warehouse.draft() as draft:
             for table in tables.ALL_LAYERS:
                 draft.create(table)
         _side_by_side(warehouse, perform, _feed_branches(warehouse, deliveries, as_of, lookback))
         _side_by_side(warehouse, perform, _summary_branches(warehouse, as_of, audits))
         perform(_step(warehouse, publish, CHECK_REPORTS, run))
+
+    with exclusive_run(warehouse), file_tuning(warehouse.spark):
+        perform(Step("whole_run", all_steps, tables.ALL_LAYERS, retried=False))

@@ -41,6 +41,7 @@ class Step:
     action: Callable[[], None]
     writes: Sequence[Table] = ()
     quarantines: Sequence[Table] = ()
+    retried: bool = True
 
 
 @dataclass(frozen=True)
@@ -114,15 +115,25 @@ class Monitor:
     def _attempt(self, step: Step) -> tuple[bool, list[Exception]]:
         """Whether the step failed for good, and its errors. A refusal would only be repeated."""
         errors: list[Exception] = []
+        retries = self._retries if step.retried else 0
         while True:
             try:
                 step.action()
                 return False, errors
             except Exception as error:
                 errors.append(error)
-                if isinstance(error, PublicationRefused) or len(errors) > self._retries:
+                if isinstance(error, PublicationRefused) or len(errors) > retries:
                     return True, errors
-                time.sleep(self._first_pause.total_seconds() * 2 ** (len(errors) - 1))
+                pause = self._first_pause * 2 ** (len(errors) - 1)
+                _logger.warning("%s is retried in %s after %s", step.name, pause, _summary(error))
+                time.sleep(pause.total_seconds())
+
+    def _report(self, record: StepRecord) -> None:
+        """Alert first: whatever broke the step may keep the log from being written too."""
+        if record.severity:
+            self._notify(record)
+        with self._operations.draft() as draft:
+            draft.append(STEP_LOG, single_row(draft.spark, STEP_LOG.columns, asdict(record)))
 
     def run(self, run: str, step: Step) -> None:
         """Run and record one step of the named run; if it fails for good, raise its last error."""
@@ -143,11 +154,7 @@ class Monitor:
             severity=severity,
             alert=alert,
         )
-        with self._operations.draft() as draft:
-            row = single_row(draft.spark, STEP_LOG.columns, asdict(record))
-            draft.append(STEP_LOG, row)
-        if severity:
-            self._notify(record)
+        self._report(record)
         if failed:
             raise errors[-1]
 

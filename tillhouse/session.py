@@ -11,6 +11,10 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Past 2,000 shuffle partitions Spark averages block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Stream state then lies on the executors' disks and need not fit in their memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

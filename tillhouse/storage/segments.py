@@ -53,22 +53,27 @@ def file_tuning(spark: SparkSession) -> AbstractContextManager[None]:
     return temporary_defaults(spark, settings)
 
 
-def _distribute(table: Table, rows: DataFrame, origin: str) -> DataFrame:
+def _distribute(table: Table, rows: DataFrame, by_range: bool) -> DataFrame:
     """Send rows to the tasks that write them; either way a hot date is split over many.
 
-    A rewrite pays for a sampling pass, so that the files of a date cover separate ranges of the
-    cluster columns. Dates are ranged by their hash, or all the thin old ones would fall to one
-    task. The task a row comes from is the last key, so that even equal rows can be split.
+    Dates are ranged by their hash, or all the thin old ones would fall to one task. The task a row
+    comes from is the last key, so that even equal rows can be split.
     """
-    if origin == APPENDED or not table.cluster:
+    if not (by_range and table.cluster):
         return rows.hint("rebalance", *table.partitioning)
     ranges = [*map(F.xxhash64, table.partitioning), *table.cluster, "_task"]
     tagged = rows.withColumn("_task", F.spark_partition_id())
     return tagged.repartitionByRange(*ranges).drop("_task")
 
 
-def write_segment(root: str, table: Table, rows: DataFrame, origin: str) -> Segment:
-    """Write rows to a new folder of the table, partitioned and sorted by its layout."""
+def write_segment(
+    root: str, table: Table, rows: DataFrame, origin: str, by_range: bool = False
+) -> Segment:
+    """Write rows to a new folder of the table, partitioned, and sorted by the cluster columns.
+
+    With ``by_range`` the files of a partition also cover separate ranges of those columns, which
+    costs a sampling pass over the rows.
+    """
     folder = f"segment={uuid.uuid4().hex}"
     rows = table.conform(rows)
     measures = [F.count("*").alias("rows")]
@@ -77,7 +82,7 @@ def write_segment(root: str, table: Table, rows: DataFrame, origin: str) -> Segm
         names = F.sort_array(F.collect_set(table.partition_name()))
         measures.append(F.array_join(names, " ").alias("partitions"))
     written = Observation()
-    rows = _distribute(table, rows, origin).observe(written, *measures)
+    rows = _distribute(table, rows, by_range).observe(written, *measures)
     if table.cluster:
         rows = rows.sortWithinPartitions(*table.partitioning, *table.cluster)
     with file_tuning(rows.sparkSession):

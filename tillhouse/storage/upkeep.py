@@ -26,7 +26,8 @@ def compact(warehouse: Warehouse, table: Table, more_than: int = 1) -> None:
         if table.partition:
             pieces = Counter(name for segment in segments for name in segment.partitions or [])
             scattered = {name for name, count in pieces.items() if count > more_than}
-            draft.replace_partitions(table, draft.before.read(table, scattered), scattered)
+            rows = draft.before.read(table, scattered)
+            draft.replace_partitions(table, rows, scattered, by_range=True)
         elif len(segments) > more_than:
             draft.replace(table, draft.before.read(table))
 
