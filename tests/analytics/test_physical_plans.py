@@ -37,3 +37,20 @@ def test_filters_and_the_choice_of_columns_reach_the_scan(spark, odd, name, push
         plan = plan_of(REPORTS[name](spark, odd))
     assert pushed in plan
     assert unread not in plan
+
+
+@pytest.mark.parametrize(
+    ("name", "shuffles"),
+    {
+        "top_products": 1,
+        "mom_growth": 1,
+        "latest_transactions": 1,
+        "dq_report": 1,
+        "bronze_load_balance": 2,
+        "price_history": 2,
+        "stockout_spells": 2,
+        "stock_sales_reconciliation": 3,
+    }.items(),
+)
+def test_reports_shuffle_by_key_no_more_often_than_they_must(spark, odd, name, shuffles):
+    assert plan_of(REPORTS[name](spark, odd)).count("Exchange hashpartitioning") == shuffles

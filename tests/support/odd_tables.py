@@ -47,7 +47,8 @@ _STAMPS = [
     for day in (22, 23, 26, 29, 31)
     for offset in (-_TICK, timedelta(0), _TICK, timedelta(hours=12) + _TICK, timedelta(days=1))
 ]
-_AMOUNTS = ["0", "100", "100.000000001", "-100", "0.000000005", "19.99", "123456789012.123456789"]
+_TOO_LONG_FOR_A_DOUBLE = "123456789012.123456789"
+_AMOUNTS = ["0", "100", "100.000000001", "-100", "0.000000005", "19.99", _TOO_LONG_FOR_A_DOUBLE]
 _CUSTOMERS = [None, 1, 1, 1, 2, 3, 4, 5, 6, 7, -8, 2**63 - 1]
 _STORES = [None, 0, 0, 1, 2, 2**40]
 _PRODUCTS = [None, -1, 1, 2, 3, 9, 10, 11, 2**40]
@@ -136,7 +137,8 @@ class _Maker:
             if self.random.random() > 0.03
         ]
         self.random.shuffle(members)
-        return json.dumps(dict(members), ensure_ascii=self.random.random() < 0.5)
+        text = json.dumps(dict(members), ensure_ascii=self.random.random() < 0.5)
+        return text.replace(f'"{_TOO_LONG_FOR_A_DOUBLE}"', _TOO_LONG_FOR_A_DOUBLE)
 
     def sale_payload(self, id_key, amount_key, **others):
         return self.payload(

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.money import ratio
 from tillhouse.functions.utc import DAY, MICROSECOND, as_utc, month_of, utc_date
 from tillhouse.functions.values import filled
 from tillhouse.operators.history import START, covers, current_rows
@@ -46,7 +47,9 @@ def tier_moves(history: DataFrame) -> DataFrame:
         .where(previous.isNull() | ~F.col("tier").eqNullSafe(previous["tier"]))
         .drop("previous")
     )
-    days = (F.unix_micros(START) - F.unix_micros(previous[START])) / (DAY // MICROSECOND)
+    # Summed exactly, so that the mean does not depend on the order of the rows.
+    stay = (F.unix_micros(START) - F.unix_micros(previous[START])).cast("decimal(20,0)")
+    mean_days = ratio(F.sum(stay), F.count("*")) / (DAY // MICROSECOND)
     return (
         with_previous(stays, ["customer_id"], START, ["tier"])
         .where(previous.isNotNull())
@@ -58,6 +61,6 @@ def tier_moves(history: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("moves"),
             F.count_distinct("customer_id").alias("customers"),
-            F.avg(days).alias("mean_stay_days"),
+            mean_days.alias("mean_stay_days"),
         )
     )

@@ -11,8 +11,8 @@ SELECT
     this.store_id,
     this.month,
     this.amount AS total_sale_amount,
-    100 * (this.amount - last_month.amount)::DOUBLE / nullif(last_month.amount, 0) AS mom_percent,
-    100 * (this.amount - last_year.amount)::DOUBLE / nullif(last_year.amount, 0) AS yoy_percent
+    (this.amount - last_month.amount)::DOUBLE / nullif(last_month.amount, 0) * 100 AS mom_percent,
+    (this.amount - last_year.amount)::DOUBLE / nullif(last_year.amount, 0) * 100 AS yoy_percent
 FROM months AS this
 LEFT JOIN months AS last_month
     ON last_month.store_id = this.store_id AND last_month.month = this.month - INTERVAL 1 MONTH

@@ -22,6 +22,6 @@ SELECT
     tier AS to_tier,
     count(*) AS moves,
     count(DISTINCT customer_id) AS customers,
-    avg(epoch_us(effective_start) - epoch_us(since)) / 86400000000 AS mean_stay_days
+    sum(epoch_us(effective_start) - epoch_us(since)) / count(*) / 86400000000 AS mean_stay_days
 FROM moves
 GROUP BY ALL

@@ -42,7 +42,7 @@ def _since_first_count(inventory: DataFrame) -> Column:
 
 
 def _shelf_by_day() -> WindowSpec:
-    return Window.partitionBy(F.xxhash64(*_SHELF), *_SHELF).orderBy("snapshot_date")
+    return Window.partitionBy(*_SHELF).orderBy("snapshot_date")
 
 
 def stock_values(inventory: DataFrame) -> DataFrame:

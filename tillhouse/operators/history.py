@@ -36,8 +36,9 @@ def classify_updates(history: DataFrame, updates: DataFrame, key: str) -> DataFr
 
     ``held_since`` is the latest start among the current rows that store the update's hash.
     """
-    held = current_rows(history).groupBy(key, HASH).agg(F.max(START).alias("held_since"))
-    newest = held.groupBy(key).agg(F.max("held_since").alias("_newest"))
+    current = current_rows(history)
+    newest = current.groupBy(key).agg(F.max(START).alias("_newest"))
+    held = current.groupBy(key, HASH).agg(F.max(START).alias("held_since"))
     action = (
         F.when(F.col("_newest").isNull(), "new")
         .when(F.col("_newest") > F.col(START), "stale")
@@ -45,8 +46,8 @@ def classify_updates(history: DataFrame, updates: DataFrame, key: str) -> DataFr
         .otherwise("changed")
     )
     return (
-        updates.join(held, [key, HASH], "left")
-        .join(newest, key, "left")
+        updates.join(newest, key, "left")
+        .join(held, [key, HASH], "left")
         .select(*updates.columns, "held_since", action.alias("action"))
     )
 

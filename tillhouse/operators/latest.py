@@ -14,10 +14,12 @@ def top_per_group(
     """The first ``count`` rows of each group in the given order, numbered in ``position``.
 
     Spark cuts every group to ``count`` rows in each task before the shuffle, so a hot key sends
-    next to nothing. The leading hash lets the sort tell keys apart by eight bytes even when they
-    are strings with a long common start.
+    next to nothing. That takes a sort, which is fast only if eight bytes tell the keys apart, so
+    anything but a single id is led by its hash.
     """
-    group = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order)
+    is_single_id = [dict(rows.dtypes)[key] for key in keys] == ["bigint"]
+    lead = [] if is_single_id else [F.xxhash64(*keys)]
+    group = Window.partitionBy(*lead, *keys).orderBy(*order)
     return rows.withColumn("position", F.row_number().over(group)).where(F.col("position") <= count)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.latest import VERSION
-from tillhouse.operators.lookup import lookup_join
+from tillhouse.operators.lookup import lookup_join, measured
 
 REMOVED = "removed"
 UPDATED = "updated"
@@ -76,7 +76,7 @@ def merge_changes(
 
 def _not_removed(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     removed = changes.where(F.col("action") == REMOVED).select(key, VERSION).distinct()
-    return lookup_join(rows, removed, [key, VERSION], "left_anti")
+    return lookup_join(rows, measured(removed), [key, VERSION], "left_anti")
 
 
 def as_one_step(changes: DataFrame, key: str) -> DataFrame:

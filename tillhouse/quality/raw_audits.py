@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.frames import union_all
@@ -46,26 +46,32 @@ def quarantine_rejects(warehouse: Warehouse) -> None:
 def load_balance(pos_raw: DataFrame, ecom_raw: DataFrame) -> DataFrame:
     """Per source and load date, how many raw sales rows are dropped, superseded or surviving.
 
-    Payloads are parsed once. Each id is first reduced to its best row per source and date, so the
-    window that picks the survivor sees a few rows even of an id sent millions of times.
+    Payloads are parsed and shuffled once: into one group per id, and one per load for the rows
+    without an id. Whatever else a load holds is superseded.
     """
-    rows = TILLS.standardise_all(pos_raw).unionByName(WEB_SHOP.standardise_all(ecom_raw))
-    version = F.struct(*newest_first(rows.columns, [SALE_ID]), net_amount().alias("net"))
-    same_id = [F.xxhash64(SALE_ID), SALE_ID]
-    deliveries = rows.groupBy(
-        *same_id, "source_system", utc_date(VERSION).alias("ingestion_date")
-    ).agg(F.count("*").alias("rows"), F.max(version).alias("best"))
-    place = F.row_number().over(Window.partitionBy(*same_id).orderBy(F.desc("best")))
-    has_id, survives = F.col(SALE_ID).isNotNull(), F.col("survives")
+    feeds = {TILLS: pos_raw, WEB_SHOP: ecom_raw}
+    rows = union_all(feed.standardise_all(raw) for feed, raw in feeds.items())
+    load = ["source_system", utc_date(VERSION).alias("ingestion_date")]
+    is_dropped = F.col(SALE_ID).isNull()
+    version = F.struct(*newest_first(rows.columns, [SALE_ID]))
+    groups = (
+        rows.groupBy(F.xxhash64(SALE_ID), SALE_ID, F.when(is_dropped, F.struct(*load)))
+        .agg(F.count_if(is_dropped).alias("dropped"), F.max(version).alias("best"))
+        .select(SALE_ID, "dropped", "best.*")
+    )
+    landed = (
+        raw.select(F.lit(feed.source_system).alias("source_system"), VERSION, F.lit(1).alias("raw"))
+        for feed, raw in feeds.items()
+    )
     return (
-        deliveries.withColumn("survives", has_id & (place == 1))
-        .groupBy("source_system", "ingestion_date")
+        union_all([groups, *landed])
+        .groupBy(*load)
         .agg(
-            total("rows").alias("raw_rows"),
-            total(F.when(~has_id, F.col("rows"))).alias("dropped_rows"),
-            total(F.when(has_id, F.col("rows") - survives.cast("int"))).alias("superseded_rows"),
-            F.count_if(survives).alias("surviving_rows"),
-            total(F.when(survives, F.col("best.net"))).alias("surviving_net"),
+            total("raw").alias("raw_rows"),
+            total("dropped").alias("dropped_rows"),
+            (total("raw") - total("dropped") - F.count(SALE_ID)).alias("superseded_rows"),
+            F.count(SALE_ID).alias("surviving_rows"),
+            total(F.when(~is_dropped, net_amount())).alias("surviving_net"),
         )
     )
 
