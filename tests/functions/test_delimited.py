@@ -26,6 +26,11 @@ def test_a_very_long_quoted_cell_is_read_whole(spark):
     assert evaluate(spark, split_cells, [line])[line] == ['x"' * 50_000, "end"]
 
 
+def test_closed_quotes_inside_a_bare_cell_are_text(spark):
+    expected = {'the "best" tea, "x",': ['the "best" tea', ' "x"', ""]}
+    assert evaluate(spark, split_cells, expected) == expected
+
+
 def test_misplaced_quotes_give_no_cells(spark):
     expected = dict.fromkeys(['"a,b', 'a,"', '"a"b,c', 'a"b,c'])
     assert evaluate(spark, split_cells, expected) == expected

@@ -230,7 +230,7 @@ def _odd_rows(seed: int) -> dict[Table, list[dict]]:
 
     profile_cells = {
         "customer_id": ["C1", "C2", "C21", '"C50"'],
-        "country": ["DE", " DE ", "Österreich"],
+        "country": ["DE", ' "DE" ', "Österreich"],
         "loyalty_status": ["Gold", "Silver"],
         "updated_at": ["2024-12-30T10:00:00Z", "2025-02-01"],
     }

@@ -8,7 +8,9 @@ with one record per line.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_CELL = r'"(?:[^"]++|"")*+"|[^",]*+'
+_QUOTED_CELL = r'"(?:[^"]++|"")*+"'
+_BARE_CELL = r'(?!")(?:[^",]++|"[^",]*+")*+'
+_CELL = f"{_QUOTED_CELL}|{_BARE_CELL}"
 
 
 def without_byte_order_mark(line: Column) -> Column:
@@ -22,13 +24,12 @@ def _unquoted(cell: Column) -> Column:
 
 
 def split_cells(line: Column) -> Column:
-    """A line's cells, untrimmed; null if a quote is unclosed or stands inside a bare cell."""
+    """A line's cells, untrimmed; null if a quote is unclosed or text follows a quoted cell."""
     ended = F.concat(line, F.lit(","))
     cells = F.regexp_extract_all(ended, F.lit(f"({_CELL}),"), 1)
-    return (
-        F.when(~line.contains('"'), F.split(line, ",", -1))
-        .when(ended.rlike(rf"\A(?:(?:{_CELL}),)++\z"), F.transform(cells, _unquoted))
-    )
+    is_sound = ended.rlike(rf"\A(?:(?:{_CELL}),)++\z")
+    with_quotes = F.when(is_sound, F.transform(cells, _unquoted))
+    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ",", -1))
 
 
 def cells_as_json(names: Column, cells: Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.frames import no_rows, union_all
-from tillhouse.session import temporary_defaults
+from tillhouse.session import PRUNABLE_STAMPS, temporary_defaults
 from tillhouse.storage.table import Table
 
 # How a segment came into its table: as existing data at a path of its own and in whatever layout
@@ -47,8 +47,7 @@ def file_tuning(spark: SparkSession) -> AbstractContextManager[None]:
     settings = {
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": smallest_task,
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
-        # Spark's default, INT96, has no statistics, so a filter on a stamp would skip nothing.
-        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        **PRUNABLE_STAMPS,
     }
     return temporary_defaults(spark, settings)
 

@@ -5,7 +5,7 @@ per six-hour pane and not per window, which is a quarter of the rows, and a batc
 windows that its panes fall in.
 """
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +24,7 @@ from tillhouse.streaming.job import StreamJob
 from tillhouse.streaming.totals import sum_by
 
 _PANE = timedelta(hours=6)
+_PANE_KEY = ("pane_start", "product_id")
 _TOTALS = {"product_id": "bigint", "total_quantity": "bigint", "total_sale_amount": MONEY}
 
 PRODUCT_PANES = Table(
@@ -47,38 +48,44 @@ def _in_windows(panes: DataFrame) -> DataFrame:
     return panes.withColumn("window_start", F.explode(starts)).drop("pane_start")
 
 
-def _adjoining(days: set[str]) -> set[str]:
-    """The other days that a window touching these can reach into."""
-    return {str(date.fromisoformat(day) + step) for day in days for step in (-DAY, DAY)} - days
+def _days_reached(windows: DataFrame) -> set[str]:
+    """The days on which the panes of these windows lie."""
+    ends = F.array("window_start", shifted("window_start", DAY - _PANE))
+    return PRODUCT_PANES.partitions_of(windows.select(F.explode(ends).alias("pane_start")))
+
+
+def _pane_totals(sales: DataFrame) -> DataFrame:
+    purchases = sales.where(is_purchase() & filled("sale_ts", "product_id")).select(
+        period_start("sale_ts", _PANE).alias("pane_start"),
+        "product_id",
+        F.col("quantity").alias("total_quantity"),
+        F.col("sale_amount").alias("total_sale_amount"),
+    )
+    return sum_by(purchases, _PANE_KEY)
+
+
+def _rank_again(draft: Draft, windows: DataFrame, added: DataFrame, count: int) -> None:
+    """Replace the top products of these windows, counting the stored panes and the added ones."""
+    panes = draft.before.read(PRODUCT_PANES, _days_reached(windows)).unionByName(added)
+    theirs = lookup_join(_in_windows(panes), windows, ["window_start"], "left_semi")
+    totals = sum_by(theirs, ["window_start", "product_id"])
+    best_first = [F.desc("total_sale_amount"), F.asc("product_id")]
+    ranked = top_per_group(totals, ["window_start"], best_first, count)
+    months = TRENDING_PRODUCTS.partitions_of(windows)
+    others = draft.before.read(TRENDING_PRODUCTS, months).join(windows, "window_start", "left_anti")
+    draft.replace_partitions(TRENDING_PRODUCTS, others.unionByName(ranked), months)
 
 
 def trending_products(warehouse: Warehouse, sales: Feed, count: int = 5) -> StreamJob:
     """Keep the top ``count`` products by sale amount of every window in ``TRENDING_PRODUCTS``."""
 
     def update(draft: Draft, batch: DataFrame) -> None:
-        read, pane_key = draft.before.read, ["pane_start", "product_id"]
-        purchases = batch.where(is_purchase() & filled("sale_ts", "product_id")).select(
-            period_start("sale_ts", _PANE).alias("pane_start"),
-            "product_id",
-            F.col("quantity").alias("total_quantity"),
-            F.col("sale_amount").alias("total_sale_amount"),
-        )
         with scratch_tables(warehouse.spark) as save:
-            added = save(sum_by(purchases, pane_key))
+            added = save(_pane_totals(batch))
             days = PRODUCT_PANES.partitions_of(added)
-            panes = read(PRODUCT_PANES, days).unionByName(added)
-            draft.replace_partitions(PRODUCT_PANES, sum_by(panes, pane_key), days)
-
+            panes = draft.before.read(PRODUCT_PANES, days).unionByName(added)
+            draft.replace_partitions(PRODUCT_PANES, sum_by(panes, _PANE_KEY), days)
             windows = save(_in_windows(added.select("pane_start")).distinct())
-            nearby = _in_windows(panes.unionByName(read(PRODUCT_PANES, _adjoining(days))))
-            totals = sum_by(
-                lookup_join(nearby, windows, ["window_start"], "left_semi"),
-                ["window_start", "product_id"],
-            )
-            best_first = [F.desc("total_sale_amount"), F.asc("product_id")]
-            ranked = top_per_group(totals, ["window_start"], best_first, count)
-            months = TRENDING_PRODUCTS.partitions_of(windows)
-            others = read(TRENDING_PRODUCTS, months).join(windows, "window_start", "left_anti")
-            draft.replace_partitions(TRENDING_PRODUCTS, others.unionByName(ranked), months)
+            _rank_again(draft, windows, added, count)
 
     return StreamJob("trending_products", sales, warehouse, update)
