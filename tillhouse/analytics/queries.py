@@ -30,121 +30,211 @@ def _inventory(spark: SparkSession, tables: Tables) -> DataFrame:
 
 
 def latest_transactions(spark: SparkSession, tables: Tables) -> DataFrame:
-    """The latest version of every transaction in the fact table."""
+    """The latest version of every transaction in the fact table.
+
+    Old loads left repeated ids in gold, and this is the table without them. The last ingested row
+    is taken whole. Rows without an id count as one transaction.
+    """
     return latest_versions(_facts(spark, tables))
 
 
 def monthly_sales(spark: SparkSession, tables: Tables, year: int = YEAR) -> DataFrame:
-    """A year's sales by month."""
+    """A year's sales by month.
+
+    The figures behind the growth report. Returns are left out, and a month without purchases has
+    no row.
+    """
     return sales.monthly_totals(_facts(spark, tables), year)
 
 
 def mom_growth(spark: SparkSession, tables: Tables, year: int = YEAR) -> DataFrame:
-    """A year's sales growth from month to month."""
+    """A year's sales growth from month to month.
+
+    Shows the trend at a glance. Each month is compared with the one listed before it, to two
+    decimal places. The first month, and any with a base of zero or null, shows 0.
+    """
     return sales.monthly_growth(_facts(spark, tables), year)
 
 
 def store_monthly_growth(spark: SparkSession, tables: Tables, year: int = YEAR) -> DataFrame:
-    """Each store's growth over the month and the year before."""
+    """Each store's growth over the month and the year before.
+
+    Separates a store's own trend from the season. Comparisons are with true calendar months,
+    reaching into the year before, and are null where that month sold nothing.
+    """
     return sales.store_growth(_facts(spark, tables), year)
 
 
 def rolling_store_sales(spark: SparkSession, tables: Tables, year: int = YEAR) -> DataFrame:
-    """Each store's daily net sales with 7-day, 28-day and year-to-date totals."""
+    """Each store's daily net sales with 7-day, 28-day and year-to-date totals.
+
+    For charts that must not skip quiet days: every known store gets every day of the year.
+    January's moving sums reach back into December.
+    """
     return sales.rolling_sales(_facts(spark, tables), year)
 
 
 def net_sales_rollup(spark: SparkSession, tables: Tables) -> DataFrame:
-    """The dashboard table by month, country and channel, with subtotals."""
+    """The dashboard table by month, country and channel, with subtotals.
+
+    One table serves every drill-down, from level 0, the grand total, to level 3. The level tells a
+    rolled-up column from an unknown month or country. Customers are counted exactly.
+    """
     return sales.sales_rollup(_facts(spark, tables), _history(spark, tables))
 
 
 def sales_by_tier_at_sale(spark: SparkSession, tables: Tables) -> DataFrame:
-    """Monthly net sales by the tier held on the day of the sale."""
+    """Monthly net sales by the tier held on the day of the sale.
+
+    Judging tiers by today's membership would credit a tier with what people spent to reach it.
+    Sales that no version of the customer covers are listed with ``has_profile`` false.
+    """
     return sales.sales_by_tier_held(_facts(spark, tables), _history(spark, tables))
 
 
 def top_products(spark: SparkSession, tables: Tables, year: int = YEAR) -> DataFrame:
-    """The five best-selling products of a year."""
+    """The five best-selling products of a year.
+
+    Ranked by the amount sold, returns left out, with the units beside it. Of equal totals the
+    smaller product id comes first.
+    """
     return products.best_sellers(_facts(spark, tables), year)
 
 
 def top_products_per_country(spark: SparkSession, tables: Tables, year: int = YEAR) -> DataFrame:
-    """The five best-selling products of a year in each customer country."""
+    """The five best-selling products of a year in each customer country.
+
+    Shows where the range should differ by market. The country is the buyer's current one; unknown
+    buyers form a null country. Each product comes with its share of the country's sales.
+    """
     return products.best_sellers_by_country(_facts(spark, tables), _history(spark, tables), year)
 
 
 def product_abc_classes(spark: SparkSession, tables: Tables, year: int = YEAR) -> DataFrame:
-    """The whole range ranked by a year's sales and classed A, B or C."""
+    """The whole range ranked by a year's sales and classed A, B or C.
+
+    Tells buyers where to spend their attention: the A products bring the first 80% of sales and
+    the B products the next 15%. Products without positive sales are not ranked.
+    """
     return products.abc_classes(_facts(spark, tables), year)
 
 
 def product_return_rates(spark: SparkSession, tables: Tables) -> DataFrame:
-    """Returns against sales per product and channel."""
+    """Returns against sales per product and channel.
+
+    Finds faulty or badly described products. The rate is units returned over units sold across all
+    dates; it can exceed 1, and is null if nothing was sold.
+    """
     return products.return_rates(_facts(spark, tables))
 
 
 def return_matching(spark: SparkSession, tables: Tables) -> DataFrame:
-    """Every return with the purchase it most likely undoes."""
+    """Every return with the purchase it most likely undoes.
+
+    A return without an earlier purchase is a sign of fraud or of a lost sale. The match is the
+    same customer's latest purchase of the product up to that day, and can serve several returns.
+    """
     return products.match_returns(_facts(spark, tables))
 
 
 def product_pairs(spark: SparkSession, tables: Tables) -> DataFrame:
-    """The pairs of products bought together, for cross-selling."""
+    """The pairs of products bought together, for cross-selling.
+
+    A checkout is the sales that share a store, a customer and an instant. Pairs seen in at least
+    three are listed, with how often each product brings the other and the lift over chance.
+    """
     return baskets.bought_together(read_table(spark, tables, SILVER_TRANSACTIONS))
 
 
 def frequent_product_sets(spark: SparkSession, tables: Tables) -> DataFrame:
-    """The product combinations of any size that recur across checkouts."""
+    """The product combinations of any size that recur across checkouts.
+
+    Candidates for bundles. A set counts once it is in three checkouts and in one of every 10,000,
+    so that chance combinations do not swamp the list as the data grows.
+    """
     return baskets.bundle_candidates(read_table(spark, tables, SILVER_TRANSACTIONS))
 
 
 def last_purchase(spark: SparkSession, tables: Tables) -> DataFrame:
-    """When each customer last bought."""
+    """When each customer last bought.
+
+    The date that decides whether a customer is active. Returns do not count.
+    """
     return customers.last_purchases(_facts(spark, tables))
 
 
 def active_gold_customers(
     spark: SparkSession, tables: Tables, as_of: date = AS_OF_DATE
 ) -> DataFrame:
-    """The number of active Gold customers who have made a purchase above 100."""
+    """The number of active Gold customers who have made a purchase above 100.
+
+    Sizes the audience for a premium offer. Active means a purchase since six months before
+    ``as_of``; the large purchase may be of any date. The tier must be spelled exactly.
+    """
     current = current_rows(_history(spark, tables))
     count = customers.count_active_big_spenders(_facts(spark, tables), current, as_of)
     return count.toDF("distinct_active_gold_customers")
 
 
 def clv(spark: SparkSession, tables: Tables) -> DataFrame:
-    """Each current customer's lifetime value, highest first."""
+    """Each current customer's lifetime value, highest first.
+
+    The value is all sales less all returns, whatever their date. A customer with several current
+    history rows is listed once for each, and one without any is missing.
+    """
     return customers.lifetime_values(_facts(spark, tables), current_rows(_history(spark, tables)))
 
 
 def clv_since_registration(spark: SparkSession, tables: Tables) -> DataFrame:
-    """All customers ranked by net sales since they registered."""
+    """All customers ranked by net sales since they registered.
+
+    Measures what membership has brought, since sales from before it are left out. Each customer
+    appears once, and equal values share a rank.
+    """
     return customers.values_since_registration(_facts(spark, tables), _history(spark, tables))
 
 
 def active_customers_by_month(spark: SparkSession, tables: Tables, year: int = YEAR) -> DataFrame:
-    """The active customer base through a year, with those gained and lapsed."""
+    """The active customer base through a year, with those gained and lapsed.
+
+    Shows whether the base grows by winning customers or by keeping them. There are thirteen rows,
+    from one New Year's Day to the next, each looking back six months.
+    """
     return customers.active_base_by_month(_facts(spark, tables), year)
 
 
 def cohort_retention(spark: SparkSession, tables: Tables) -> DataFrame:
-    """Retention by the month of the first purchase."""
+    """Retention by the month of the first purchase.
+
+    Compares how well different intakes stay. One row per cohort and number of months since its
+    start, with the share of the cohort that bought then and what they spent.
+    """
     return customers.retention_by_cohort(_facts(spark, tables))
 
 
 def rfm_scores(spark: SparkSession, tables: Tables, as_of: date = AS_OF_DATE) -> DataFrame:
-    """Each customer's recency, frequency and spend, graded 1 to 5."""
+    """Each customer's recency, frequency and spend, graded 1 to 5.
+
+    For picking campaign targets. A grade says in which fifth of all buyers the customer stands, 5
+    being the best. Frequency counts days with a purchase before ``as_of``.
+    """
     return customers.rfm(_facts(spark, tables), as_of)
 
 
 def customer_channel_mix(spark: SparkSession, tables: Tables) -> DataFrame:
-    """Each customer's spend per channel and favourite store."""
+    """Each customer's spend per channel and favourite store.
+
+    Brings the tills' and the web shop's view of a customer together, and classes them as online
+    only, store only or both. Purchases in an unknown store are left out.
+    """
     return customers.channel_mix(_facts(spark, tables))
 
 
 def scd2_current(spark: SparkSession, tables: Tables) -> DataFrame:
-    """One current profile per customer, even where the history flags several."""
+    """One current profile per customer, even where the history flags several.
+
+    Safe to join with sales, since it cannot multiply them. The row that starts last counts.
+    """
     attributes = ("country", "registration_date", "loyalty_tier")
     return profiles.current_profile(_history(spark, tables), *attributes)
 
@@ -152,67 +242,119 @@ def scd2_current(spark: SparkSession, tables: Tables) -> DataFrame:
 def scd2_as_of(
     spark: SparkSession, tables: Tables, as_of: datetime = MID_YEAR_INSTANT
 ) -> DataFrame:
-    """The customer base as it stood at a past instant."""
+    """The customer base as it stood at a past instant.
+
+    For reproducing an old report. It goes by the validity intervals and not by the current flag,
+    so a customer in a gap of their history is missing.
+    """
     return profiles.profiles_as_of(_history(spark, tables), as_of)
 
 
 def tier_migration(spark: SparkSession, tables: Tables) -> DataFrame:
-    """The monthly flows of customers between loyalty tiers."""
+    """The monthly flows of customers between loyalty tiers.
+
+    Shows whether the programme moves people up, and how fast. Only a change of tier is a move;
+    versions that change something else do not restart the stay.
+    """
     return profiles.tier_moves(_history(spark, tables))
 
 
 def stock_valuation(spark: SparkSession, tables: Tables) -> DataFrame:
-    """The daily value of each store's stock."""
+    """The daily value of each store's stock.
+
+    Stock at list price for finance, with the numbers of sold-out and of unpriced products that
+    qualify the figure. Of several counts of a day the last one delivered is used.
+    """
     return stock.stock_values(_inventory(spark, tables))
 
 
 def stockout_spells(spark: SparkSession, tables: Tables) -> DataFrame:
-    """Each run of days on which a product was sold out in a store."""
+    """Each run of days on which a product was sold out in a store.
+
+    Measures lost selling days. A day without a count also ends a run, so ``restocked`` tells a
+    real delivery from a gap in the exports.
+    """
     return stock.sold_out_spells(_inventory(spark, tables))
 
 
 def stock_daily_fill(spark: SparkSession, tables: Tables) -> DataFrame:
-    """The daily stock series with missing exports filled in."""
+    """The daily stock series with missing exports filled in.
+
+    Gives averages over time a row for every day. Values are only ever carried forward, and
+    ``days_stale`` says how old the count is.
+    """
     return stock.fill_missing_days(_inventory(spark, tables))
 
 
 def price_history(spark: SparkSession, tables: Tables) -> DataFrame:
-    """The history of list prices per store and product."""
+    """The history of list prices per store and product.
+
+    Shrinks the daily snapshots to one row per price in force, each with the price before it. Days
+    without a snapshot do not end a period, and the last period is open.
+    """
     return stock.price_periods(_inventory(spark, tables))
 
 
 def stock_days_of_cover(spark: SparkSession, tables: Tables, as_of: date = STOCK_DATE) -> DataFrame:
-    """How many days each store's stock of a product will last."""
+    """How many days each store's stock of a product will last.
+
+    Tells replenishment what runs out first. The latest count is set against four weeks of
+    purchases; the cover is null for stock that does not sell.
+    """
     return stock.days_of_cover(_inventory(spark, tables), _facts(spark, tables), as_of)
 
 
 def stock_sales_reconciliation(spark: SparkSession, tables: Tables) -> DataFrame:
-    """The stock movements that sales do not explain."""
+    """The stock movements that sales do not explain.
+
+    Between two counts, stock should fall by the units sold net of returns. Any surplus must have
+    been delivered, and any shortfall is theft, breakage or a sale that was never recorded.
+    """
     return stock.unexplained_movements(_inventory(spark, tables), _facts(spark, tables))
 
 
 def sales_at_list_price(spark: SparkSession, tables: Tables) -> DataFrame:
-    """What customers paid against the list price, per store and month."""
+    """What customers paid against the list price, per store and month.
+
+    Reveals the discounts that stores really give. A purchase is valued at its store's last known
+    price for the product; those without one are counted but not valued.
+    """
     return stock.discounts(_facts(spark, tables), _inventory(spark, tables))
 
 
 def approx_customer_reach(spark: SparkSession, tables: Tables) -> DataFrame:
-    """Estimated distinct buyers per month, by store and across stores."""
+    """Estimated distinct buyers per month, by store and across stores.
+
+    A dashboard figure that is good to about 1% and far cheaper than an exact count. Someone who
+    buys in several stores counts once in the ``all`` row.
+    """
     return estimates.customer_reach(_facts(spark, tables))
 
 
 def approx_daily_active_customers(
     spark: SparkSession, tables: Tables, year: int = YEAR
 ) -> DataFrame:
-    """Estimated active customers on every day of a year."""
+    """Estimated active customers on every day of a year.
+
+    The daily curve behind the monthly report, for the web shop, the stores and both. Each day
+    counts the buyers of the six months up to and including it, to about 1%.
+    """
     return estimates.daily_active_customers(_facts(spark, tables), year)
 
 
 def approx_sale_quantiles(spark: SparkSession, tables: Tables) -> DataFrame:
-    """Estimated percentiles of purchase amounts per store and month."""
+    """Estimated percentiles of purchase amounts per store and month.
+
+    Shows the typical and the large purchase, where a mean would follow the outliers. Each value is
+    an amount that occurs, within a thousandth of the group from its true place.
+    """
     return estimates.sale_quantiles(_facts(spark, tables))
 
 
 def approx_heavy_hitters(spark: SparkSession, tables: Tables) -> DataFrame:
-    """The customers, stores and products behind at least 1% of all transactions."""
+    """The customers, stores and products behind at least 1% of all transactions.
+
+    Exposes shared guest accounts and default ids, which distort every report per customer. A
+    sketch finds the candidates, and their counts are then made exact.
+    """
     return estimates.heavy_hitters(_facts(spark, tables))

@@ -14,31 +14,51 @@ from tillhouse.tables import GOLD_TRANSACTIONS
 
 
 def customer_segments(spark: SparkSession, tables: Tables, as_of: date = AS_OF_DATE) -> DataFrame:
-    """Five marketing segments of customers with similar buying habits."""
+    """Five marketing segments of customers with similar buying habits.
+
+    Found by k-means on recency, number of purchases and spend, so that campaigns need no hand-set
+    thresholds. The segments' numbers carry no meaning.
+    """
     return segment_customers(read_table(spark, tables, GOLD_TRANSACTIONS), as_of)
 
 
 def lapse_prediction(spark: SparkSession, tables: Tables, cutoff: date = MID_YEAR) -> DataFrame:
-    """Who will stop buying after the cut-off, beside what happened."""
+    """Who will stop buying after the cut-off, beside what happened.
+
+    For aiming retention offers. The probability of six months without a purchase is learned from
+    before the cut-off alone, so a past cut-off doubles as a test of the model.
+    """
     return predict_lapses(read_table(spark, tables, GOLD_TRANSACTIONS), cutoff)
 
 
 def customer_spend_forecast(
     spark: SparkSession, tables: Tables, cutoff: date = MID_YEAR
 ) -> DataFrame:
-    """Each customer's spend in the six months after the cut-off, beside what happened."""
+    """Each customer's spend in the six months after the cut-off, beside what happened.
+
+    The forward-looking side of lifetime value, learned from before the cut-off alone. The spend of
+    the six months before is shown as the baseline to beat.
+    """
     return forecast_spend(read_table(spark, tables, GOLD_TRANSACTIONS), cutoff)
 
 
 def store_sales_forecast(
     spark: SparkSession, tables: Tables, cutoff: date = LAST_QUARTER
 ) -> DataFrame:
-    """Each store's daily sales in the four weeks from the cut-off, beside what happened."""
+    """Each store's daily sales in the four weeks from the cut-off, beside what happened.
+
+    For planning staff and deliveries, learned from before the cut-off alone. The last week
+    repeated is shown as the baseline to beat.
+    """
     return forecast_store_sales(read_table(spark, tables, GOLD_TRANSACTIONS), cutoff)
 
 
 def product_recommendations(
     spark: SparkSession, tables: Tables, cutoff: date = LAST_QUARTER
 ) -> DataFrame:
-    """Five products for each customer that they had not bought before the cut-off."""
+    """Five products for each customer that they had not bought before the cut-off.
+
+    Popular products come first, and those that are unusually popular among customers with the same
+    favourite move up. A customer gets fewer only if the range has no more.
+    """
     return recommend(read_table(spark, tables, GOLD_TRANSACTIONS), cutoff)

@@ -31,31 +31,51 @@ def bronze_to_silver_transactions(
     end: datetime | None = None,
     strict: bool = False,
 ) -> DataFrame:
-    """The silver table after loading both channels' raw sales of an ingestion range."""
+    """The silver table after loading both channels' raw sales of an ingestion range.
+
+    Gives till events and web orders one typed form. Every delivery with an id stays, repeats and
+    corrections included, so that later steps can choose the valid version.
+    """
     warehouse = new_warehouse(spark, folder, POS_RAW, ECOM_RAW)
     silver.load_sales(warehouse, start, end, strict)
     return warehouse.read(SILVER_TRANSACTIONS)
 
 
 def transactions_latest(spark: SparkSession, tables: Tables) -> DataFrame:
-    """The view of silver with only the latest version of every transaction."""
+    """The view of silver with only the latest version of every transaction.
+
+    Hides resends and superseded versions without deleting them. The last ingested row is taken
+    whole; it is also registered as a temporary view of this name.
+    """
     return views.latest_transactions_view(read_table(spark, tables, SILVER_TRANSACTIONS))
 
 
 def crm_staging(spark: SparkSession, tables: Tables, strict: bool = False) -> DataFrame:
-    """The view of the raw customer exports as typed profile rows."""
+    """The view of the raw customer exports as typed profile rows.
+
+    Absorbs the three names under which exports carry the tier and ignores unknown fields, so the
+    history never sees a change of format. It is also registered as a temporary view.
+    """
     return views.customer_staging_view(read_table(spark, tables, CRM_RAW), strict)
 
 
 def inventory_snapshot_load(spark: SparkSession, folder: str) -> DataFrame:
-    """The daily stock snapshots loaded from the raw exports."""
+    """The daily stock snapshots loaded from the raw exports.
+
+    One count per export date, store and product, a recount replacing the count before it. Rows
+    that lack any of the three are left out.
+    """
     warehouse = new_warehouse(spark, folder, INVENTORY_RAW)
     silver.load_stock(warehouse)
     return warehouse.read(SILVER_INVENTORY)
 
 
 def profile_change_feed(spark: SparkSession, tables: Tables) -> DataFrame:
-    """Each exported customer as new, stale, unchanged or changed against the history."""
+    """Each exported customer as new, stale, unchanged or changed against the history.
+
+    Shows what an export amounts to before it is applied. The customer's newest row is compared
+    with their current versions by a hash of the tracked fields.
+    """
     staged = stage_customers(read_table(spark, tables, CRM_RAW))
     return customers.change_feed(staged, read_table(spark, tables, CUSTOMER_HISTORY))
 
@@ -67,28 +87,44 @@ def scd2_pending_versions(spark: SparkSession, tables: Tables) -> DataFrame:
 
 
 def scd2_apply(spark: SparkSession, folder: str) -> DataFrame:
-    """The customer history after applying each customer's newest export."""
+    """The customer history after applying each customer's newest export.
+
+    A changed profile ends the current version and starts a new one at its update time, so past
+    reports stay reproducible. An export older than the current version is ignored.
+    """
     warehouse = new_warehouse(spark, folder, CRM_RAW, CUSTOMER_HISTORY)
     customers.update_history(warehouse)
     return warehouse.read(CUSTOMER_HISTORY)
 
 
 def scd2_daily_replay(spark: SparkSession, folder: str) -> DataFrame:
-    """The customer history after applying the exports day by day."""
+    """The customer history after applying the exports day by day.
+
+    For a backlog of exports: applied all at once they would leave only each customer's last state,
+    while this keeps the versions that the daily runs would have made.
+    """
     warehouse = new_warehouse(spark, folder, CRM_RAW, CUSTOMER_HISTORY)
     customers.replay_history_backlog(warehouse)
     return warehouse.read(CUSTOMER_HISTORY)
 
 
 def scd2_rebuild(spark: SparkSession, folder: str) -> DataFrame:
-    """The customer history rebuilt from the retained exports alone."""
+    """The customer history rebuilt from the retained exports alone.
+
+    The cure for a damaged history. Exports that came late take their proper place, and every
+    customer ends with an unbroken chain and one current version.
+    """
     warehouse = new_warehouse(spark, folder, CRM_RAW)
     customers.rebuild_history(warehouse)
     return warehouse.read(CUSTOMER_HISTORY)
 
 
 def gold_customer_profiles(spark: SparkSession, folder: str, as_of: date = AS_OF_DATE) -> DataFrame:
-    """The refreshed table of current profiles, with who is active."""
+    """The refreshed table of current profiles, with who is active.
+
+    What reports join with instead of the history. A customer is active with a purchase dated six
+    months before ``as_of`` or later.
+    """
     warehouse = new_warehouse(spark, folder, CUSTOMER_HISTORY, GOLD_TRANSACTIONS)
     customers.refresh_profiles(warehouse, as_of)
     return warehouse.read(GOLD_PROFILES)
@@ -104,7 +140,11 @@ def gold_merge_source(
 def gold_merge(
     spark: SparkSession, folder: str, as_of: datetime = AS_OF, lookback: timedelta = LOOKBACK
 ) -> DataFrame:
-    """The stored fact table after merging the silver rows of the lookback into it."""
+    """The stored fact table after merging the silver rows of the lookback into it.
+
+    Brings in new sales and corrections without reloading the table. A row is replaced only by a
+    strictly newer one, so merging twice is harmless and later fixes by hand survive.
+    """
     warehouse = new_warehouse(spark, folder, SILVER_TRANSACTIONS, GOLD_TRANSACTIONS)
     lay_out(warehouse, GOLD_TRANSACTIONS)
     facts.merge_facts(warehouse, as_of, lookback)
@@ -112,7 +152,10 @@ def gold_merge(
 
 
 def gold_repair(spark: SparkSession, folder: str) -> DataFrame:
-    """The fact table after merging all of silver, to bring in what the lookback has missed."""
+    """The fact table after merging all of silver, to bring in what the lookback has missed.
+
+    Follows the rules of the daily merge, and keeps facts that silver does not know.
+    """
     warehouse = new_warehouse(spark, folder, SILVER_TRANSACTIONS, GOLD_TRANSACTIONS)
     facts.repair_facts(warehouse)
     return warehouse.read(GOLD_TRANSACTIONS)
@@ -121,7 +164,11 @@ def gold_repair(spark: SparkSession, folder: str) -> DataFrame:
 def merge_restatements(
     spark: SparkSession, tables: Tables, as_of: datetime = AS_OF, lookback: timedelta = LOOKBACK
 ) -> DataFrame:
-    """The sale dates that the next merge will restate, and by how much."""
+    """The sale dates that the next merge will restate, and by how much.
+
+    Warns finance before closed days change. A replaced row counts as removed from its old date and
+    added to its new one.
+    """
     sales = read_table(spark, tables, SILVER_TRANSACTIONS)
     return facts.restatements(sales, read_table(spark, tables, GOLD_TRANSACTIONS), as_of, lookback)
 
@@ -129,21 +176,33 @@ def merge_restatements(
 def gold_catch_up(
     spark: SparkSession, folder: str, as_of: date = AS_OF_DATE, missed_runs: int = 7
 ) -> DataFrame:
-    """The log of replaying the missed daily merges up to a date."""
+    """The log of replaying the missed daily merges up to a date.
+
+    One merge would see only the last three days of an outage. Each missed day is merged with what
+    it would have seen, and logged with its inserts, updates and the table's totals after it.
+    """
     warehouse = new_warehouse(spark, folder, SILVER_TRANSACTIONS, GOLD_TRANSACTIONS)
     catch_up(warehouse, as_of - timedelta(days=missed_runs - 1), as_of)
     return warehouse.read(MERGE_LOG)
 
 
 def gold_layout_rewrite(spark: SparkSession, folder: str) -> DataFrame:
-    """An account, per sale date, of the fact table after writing it in its query layout."""
+    """An account, per sale date, of the fact table after writing it in its query layout.
+
+    Partitioned by date and sorted by product, store and customer, the table lets reports skip most
+    of it. The account is read back from the new files, to be checked against the source.
+    """
     warehouse = new_warehouse(spark, folder, GOLD_TRANSACTIONS)
     lay_out(warehouse, GOLD_TRANSACTIONS)
     return facts.layout_report(warehouse.read(GOLD_TRANSACTIONS))
 
 
 def replay_from_bronze(spark: SparkSession, folder: str) -> DataFrame:
-    """The fact table rebuilt, along with silver, from the raw sales alone."""
+    """The fact table rebuilt, along with silver, from the raw sales alone.
+
+    For use after a fix to the parsing. No lookback applies, and each id ends with its latest
+    version.
+    """
     warehouse = new_warehouse(spark, folder, POS_RAW, ECOM_RAW)
     facts.replay_sales(warehouse)
     return warehouse.read(GOLD_TRANSACTIONS)

@@ -20,79 +20,134 @@ from tillhouse.tables import (
 
 
 def dq_report(spark: SparkSession, tables: Tables) -> DataFrame:
-    """PASS or FAIL for each of the six checks on the facts and the current profiles."""
+    """PASS or FAIL for each of the six checks on the facts and the current profiles.
+
+    The checks are that sales have an id, a customer, no negative amount and, if purchases, a
+    positive quantity; that no id repeats; and that tiers are known. The gate applies the same six.
+    """
     profiles = current_rows(read_table(spark, tables, CUSTOMER_HISTORY))
     return checks.check_report(read_table(spark, tables, GOLD_TRANSACTIONS), profiles)
 
 
 def dq_violations(spark: SparkSession, tables: Tables) -> DataFrame:
-    """The fact rows behind the failed checks."""
+    """The fact rows behind the failed checks.
+
+    What the owners of a feed need in order to correct it. A row is listed once for each check that
+    it fails, and a repeated id with all of its rows.
+    """
     return checks.TRANSACTION_CHECKS.violations(read_table(spark, tables, GOLD_TRANSACTIONS))
 
 
 def dq_issues_by_load(spark: SparkSession, tables: Tables) -> DataFrame:
-    """Which day's loads brought in the rows that fail the checks."""
+    """Which day's loads brought in the rows that fail the checks.
+
+    Tells one bad upload from a steady trickle, and how much money is affected.
+    """
     return fact_audits.issues_by_load(read_table(spark, tables, GOLD_TRANSACTIONS))
 
 
 def finance_reconciliation(spark: SparkSession, folder: str, as_of: date = AS_OF_DATE) -> DataFrame:
-    """The stored report that compares deduplicated silver with gold."""
+    """The stored report that compares deduplicated silver with gold.
+
+    Lets finance sign off a day. For each sale date and channel it gives both sides' rows and net
+    sales, and says whether they balance, differ or exist on one side only.
+    """
     warehouse = new_warehouse(spark, folder, SILVER_TRANSACTIONS, GOLD_TRANSACTIONS)
     fact_audits.store_reconciliation(warehouse, as_of)
     return warehouse.read(fact_audits.RECONCILIATIONS).drop("run_date")
 
 
 def bronze_load_balance(spark: SparkSession, tables: Tables) -> DataFrame:
-    """Every raw sales row accounted for as dropped, superseded or surviving."""
+    """Every raw sales row accounted for as dropped, superseded or surviving.
+
+    Proves that nothing vanishes on the way: per source and load date, the three counts add up to
+    the rows that landed. One row survives per id, across both channels and all dates.
+    """
     tills = read_table(spark, tables, POS_RAW)
     return raw_audits.load_balance(tills, read_table(spark, tables, ECOM_RAW))
 
 
 def bronze_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """The quarantine of raw rows that a load drops or that stop a strict one."""
+    """The quarantine of raw rows that a load drops or that stop a strict one.
+
+    Loads pass over bad payloads in silence, so they are kept here for the feed's owner, each with
+    its reason: no JSON object, no id, or an unreadable time.
+    """
     warehouse = new_warehouse(spark, folder, POS_RAW, ECOM_RAW, CRM_RAW)
     raw_audits.quarantine_rejects(warehouse)
     return warehouse.read(raw_audits.RAW_REJECTS)
 
 
 def payload_schema_drift(spark: SparkSession, tables: Tables) -> DataFrame:
-    """The fields that each feed sends, and when they appeared or vanished."""
+    """The fields that each feed sends, and when they appeared or vanished.
+
+    Gives warning of a renamed field before staging fills with nulls. No list of fields is assumed:
+    every top-level key is counted, with its share of the feed's payloads.
+    """
     raw = {"POS": POS_RAW, "ECOM": ECOM_RAW, "CRM": CRM_RAW, "ERP": INVENTORY_RAW}
     return raw_audits.field_inventory({s: read_table(spark, tables, t) for s, t in raw.items()})
 
 
 def scd2_integrity(spark: SparkSession, tables: Tables) -> DataFrame:
-    """The customers whose history is not one unbroken chain with one current version."""
+    """The customers whose history is not one unbroken chain with one current version.
+
+    Such defects multiply or lose sales in every join with the history. Each customer listed comes
+    with their numbers of current rows, reversed intervals, overlaps and gaps.
+    """
     return history_audit.unsound_histories(read_table(spark, tables, CUSTOMER_HISTORY))
 
 
 def orphan_customers(spark: SparkSession, tables: Tables) -> DataFrame:
-    """The customers who have sales but no current profile."""
+    """The customers who have sales but no current profile.
+
+    Their money is missing from every report by customer. ``has_history`` tells a profile that was
+    closed from one that never arrived.
+    """
     facts = read_table(spark, tables, GOLD_TRANSACTIONS)
     return fact_audits.customers_without_profile(facts, read_table(spark, tables, CUSTOMER_HISTORY))
 
 
 def store_volume_anomalies(spark: SparkSession, tables: Tables, year: int = YEAR) -> DataFrame:
-    """The store days that look like a lost upload or a double load."""
+    """The store days that look like a lost upload or a double load.
+
+    A day is compared with the same weekday of the eight weeks before, and listed if it is more
+    than four square roots away from their mean. Days without any row are judged too.
+    """
     return fact_audits.unusual_store_days(read_table(spark, tables, GOLD_TRANSACTIONS), year)
 
 
 def lookback_misses(spark: SparkSession, tables: Tables, as_of: datetime = AS_OF) -> DataFrame:
-    """The transactions that are wrong in gold and too old for the merge to repair."""
+    """The transactions that are wrong in gold and too old for the merge to repair.
+
+    They are missing from gold or newer in silver, and fell out of the lookback before a merge saw
+    them. ``gold_repair`` brings them in.
+    """
     silver = read_table(spark, tables, SILVER_TRANSACTIONS)
     return fact_audits.beyond_lookback(silver, read_table(spark, tables, GOLD_TRANSACTIONS), as_of)
 
 
 def late_arrival_profile(spark: SparkSession, tables: Tables) -> DataFrame:
-    """How late sales arrive from each source."""
+    """How late sales arrive from each source.
+
+    The evidence for choosing the lookback: rows by whole days between sale and ingestion, with the
+    share that had arrived by then.
+    """
     return delivery_audits.arrival_lags(read_table(spark, tables, SILVER_TRANSACTIONS))
 
 
 def transaction_corrections(spark: SparkSession, tables: Tables) -> DataFrame:
-    """The audit trail of what each correction changed."""
+    """The audit trail of what each correction changed.
+
+    Explains why a figure was restated. A delivery is compared with its id's delivery before it,
+    and listed with the changed fields and the effect on net sales. Plain resends are not.
+    """
     return delivery_audits.corrections(read_table(spark, tables, SILVER_TRANSACTIONS))
 
 
 def cross_source_id_collisions(spark: SparkSession, tables: Tables) -> DataFrame:
-    """The ids that both the tills and the web shop have used."""
+    """The ids that both the tills and the web shop have used.
+
+    Deduplication takes these for versions of one sale and keeps only the later, so each row here
+    is likely a sale lost. Both sides' latest amounts are shown.
+    """
     return delivery_audits.id_collisions(read_table(spark, tables, SILVER_TRANSACTIONS))

@@ -9,7 +9,11 @@ from tillhouse.tables import ECOM_RAW, POS_RAW
 
 
 def landing_file_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """Every delivered file with its export date, delay, header and number of data lines."""
+    """Every delivered file with its export date, delay, header and number of data lines.
+
+    Lets operators spot late, empty and misnamed exports. The date is the first one in the file's
+    name, and null if there is none or it is impossible.
+    """
     archives = {"ECOM": ECOM_FILES, "CRM": CRM_FILES, "ERP": ERP_FILES}
     return file_manifest({name: read_table(spark, folder, t) for name, t in archives.items()})
 

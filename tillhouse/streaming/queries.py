@@ -26,38 +26,66 @@ def _drained(
 
 
 def pos_stream_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw till table after landing every payload as a message."""
+    """The raw till table after landing every payload as a message.
+
+    Nothing is parsed or refused, so the tills can never be held up. Each message is stamped with
+    the time at which it landed.
+    """
     return _drained(spark, folder, POS_RAW, landing.till_landing).read(POS_RAW)
 
 
 def pos_stream_silver(spark: SparkSession, folder: str) -> DataFrame:
-    """The silver table after standardising the raw till stream."""
+    """The silver table after standardising the raw till stream.
+
+    Makes till sales available within minutes instead of after the daily run. Payloads without an
+    id drop out, and none can stop the stream.
+    """
     return _drained(spark, folder, POS_RAW, silver.raw_tills_to_silver).read(SILVER_TRANSACTIONS)
 
 
 def stream_upsert_latest(spark: SparkSession, folder: str) -> DataFrame:
-    """The latest version of every till transaction."""
+    """The latest version of every till transaction.
+
+    A deduplicated table for readers who cannot wait for gold. An older version that arrives after
+    a newer one changes nothing.
+    """
     return _drained(spark, folder, POS_RAW, silver.latest_till_sales).read(silver.LATEST_TILL_SALES)
 
 
 def stream_sales_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    """Till deliveries and sales per day and store, with very late ones set apart."""
+    """Till deliveries and sales per day and store, with very late ones set apart.
+
+    The live view of trading. Every delivery counts, repeats too; one that came more than three
+    days after its sale is only counted as late.
+    """
     return _drained(spark, folder, POS_RAW, totals.till_metrics).read(totals.TILL_METRICS)
 
 
 def stream_dq_monitor(spark: SparkSession, folder: str) -> DataFrame:
-    """The row-level checks on the till stream, hour by hour."""
+    """The row-level checks on the till stream, hour by hour.
+
+    Catches a faulty till long before the daily gate would refuse its rows. An hour fails on a
+    single missing id, missing customer, negative amount or bad quantity.
+    """
     return _drained(spark, folder, POS_RAW, totals.till_quality).read(totals.TILL_QUALITY)
 
 
 def stream_corrected_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Net sales per day and store, counting only the latest version of each transaction."""
+    """Net sales per day and store, counting only the latest version of each transaction.
+
+    Live figures that agree with deduplicated silver: a correction takes back what the earlier
+    version added, even under another date or store.
+    """
     warehouse = _drained(spark, folder, SILVER_TRANSACTIONS, totals.corrected_totals)
     return warehouse.read(totals.CORRECTED_TOTALS)
 
 
 def stream_settled_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """Net sales per store of the days for which no more uploads are due."""
+    """Net sales per store of the days for which no more uploads are due.
+
+    For consumers that cannot take corrections. A day is written once, when the stream has moved
+    three days past its end, so the newest days are still missing.
+    """
     warehouse = new_warehouse(spark, folder)
     sales = parquet_feed(spark, table_path(folder, SILVER_TRANSACTIONS), SILVER_TRANSACTIONS)
     settled.settled_sales(warehouse, sales.stream).drain()
@@ -65,18 +93,30 @@ def stream_settled_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_sales_by_tier(spark: SparkSession, folder: str) -> DataFrame:
-    """Hourly net sales by the buyer's current country and tier."""
+    """Hourly net sales by the buyer's current country and tier.
+
+    Lets marketing watch a campaign take effect. Every delivery counts in the hour of its sale,
+    however late it comes; unknown buyers have a null country and tier.
+    """
     warehouse = _drained(spark, folder, SILVER_TRANSACTIONS, totals.tier_sales, CUSTOMER_HISTORY)
     return warehouse.read(totals.TIER_SALES)
 
 
 def stream_trending_products(spark: SparkSession, folder: str) -> DataFrame:
-    """The five best-selling products of every sliding day."""
+    """The five best-selling products of every sliding day.
+
+    For the marketing dashboard. A 24-hour window starts every six hours, and is ranked again
+    whenever a late sale falls into it.
+    """
     warehouse = _drained(spark, folder, SILVER_TRANSACTIONS, trending.trending_products)
     return warehouse.read(trending.TRENDING_PRODUCTS)
 
 
 def stream_store_silence(spark: SparkSession, folder: str) -> DataFrame:
-    """The stretches of more than twelve hours in which a store's tills delivered nothing."""
+    """The stretches of more than twelve hours in which a store's tills delivered nothing.
+
+    Points to a broken uplink. A stretch is known once it has ended, and a late stamp that falls
+    inside splits or removes it.
+    """
     warehouse = _drained(spark, folder, SILVER_TRANSACTIONS, silence.store_silences)
     return warehouse.read(silence.STORE_SILENCES)
