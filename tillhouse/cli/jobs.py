@@ -14,6 +14,8 @@ from tillhouse.storage import upkeep
 from tillhouse.storage.files import Files
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming.feeds import LandingFolder
+from tillhouse.streaming.settled import SETTLED_SALES
+from tillhouse.streaming.totals import COUNTED_VERSIONS
 from tillhouse.tables import ALL_LAYERS
 
 
@@ -85,7 +87,8 @@ def reconcile(warehouse: Warehouse, as_of: datetime | None = None) -> None:
 
 def compact(warehouse: Warehouse, more_than: int = 10) -> None:
     """Rewrite the partitions that appends have scattered over more than so many folders."""
-    for table in (*ALL_LAYERS, raw_audits.RAW_REJECTS, gate.CHECK_REPORTS):
+    side_tables = (raw_audits.RAW_REJECTS, gate.CHECK_REPORTS, COUNTED_VERSIONS, SETTLED_SALES)
+    for table in (*ALL_LAYERS, *side_tables):
         upkeep.compact(warehouse, table, more_than)
     upkeep.compact(operations(warehouse), STEP_LOG, more_than)
 

@@ -35,7 +35,7 @@ def merge_newer(draft: Draft, table: Table, source: DataFrame, key: str) -> None
 
 @contextmanager
 def version_changes(draft: Draft, table: Table, rows: DataFrame, key: str) -> Iterator[DataFrame]:
-    """Yield the ``merge_changes`` that rows make to a table of the latest row per key.
+    """Yield the ``merge_changes`` that rows make to a table's latest row of each key.
 
     Equal stamps are settled by the other columns, so the order of arrival never shows.
     """
@@ -43,7 +43,8 @@ def version_changes(draft: Draft, table: Table, rows: DataFrame, key: str) -> It
         source = save(latest_by(rows, [key]))
         found_in = table.partitions_of(matching_rows(draft.before.read(table), source, key))
         if found_in:
-            matched = save(matching_rows(draft.before.read(table, found_in), source, key))
-            yield save(merge_changes(matched, source, key, newest_first(rows.columns, [key])))
+            matched = matching_rows(draft.before.read(table, found_in), source, key)
+            held = save(latest_by(matched, [key]))
+            yield save(merge_changes(held, source, key, newest_first(rows.columns, [key])))
         else:
             yield source.withColumn("action", F.lit(INSERTED))

@@ -14,6 +14,7 @@ from tillhouse.functions.sales import SALE_ID, net_amount
 from tillhouse.functions.utc import SECOND, month_of, shifted, utc_date
 from tillhouse.operators.latest import VERSION, newest_first
 from tillhouse.policies import LOOKBACK
+from tillhouse.storage.scratch import scratch_tables
 from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import Draft, Warehouse
 from tillhouse.streaming.feeds import Feed
@@ -46,6 +47,8 @@ def settled_sales(warehouse: Warehouse, sales: DataFrame, wait: timedelta = LOOK
     )
 
     def append(draft: Draft, days: DataFrame) -> None:
-        draft.append(SETTLED_SALES, days)
+        # A stateful stream runs without adaptive execution and would leave a file per task.
+        with scratch_tables(warehouse.spark) as save:
+            draft.append(SETTLED_SALES, save(SETTLED_SALES.conform(days)))
 
     return StreamJob("settled_sales", Feed(closed_days), warehouse, append)

@@ -1,23 +1,17 @@
-"""Live totals that stay exact however late a row comes.
-
-A watermark would drop late rows, and without one Spark's state store only grows. The totals
-therefore live in a table: each batch is summed up and added to the partitions it touches.
-"""
-
-from collections.abc import Callable, Sequence
+"""Live totals of sales and of their quality, which stay exact however late a row comes."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.profiles import current_profile
-from tillhouse.functions.money import MONEY, total
+from tillhouse.functions.money import MONEY
 from tillhouse.functions.sales import SALE_ID, net_amount
 from tillhouse.functions.utc import HOUR, month_of, period_start, shifted, utc_date
 from tillhouse.functions.values import filled
 from tillhouse.operators.latest import VERSION
 from tillhouse.operators.lookup import lookup_join
-from tillhouse.operators.merge import effect
-from tillhouse.plans.upsert import version_changes, write_changes
+from tillhouse.operators.merge import REMOVED, effect
+from tillhouse.plans.upsert import version_changes
 from tillhouse.policies import LOOKBACK
 from tillhouse.quality import checks
 from tillhouse.sources.sales import TILLS
@@ -26,6 +20,7 @@ from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import Draft, Warehouse
 from tillhouse.streaming.feeds import Feed
 from tillhouse.streaming.job import StreamJob
+from tillhouse.streaming.sums import add_to
 from tillhouse.tables import CUSTOMER_HISTORY, SILVER_TRANSACTIONS
 
 TILL_METRICS = Table(
@@ -49,7 +44,8 @@ CORRECTED_TOTALS = Table(
     derive=lambda: month_of("sale_date"),
 )
 
-# The versions that the corrected totals now count. New ones fall on the newest dates.
+# Every version that the corrected totals have counted; an id's latest is the one that still does.
+# Superseded ones stay, so that a batch only appends here and rewrites nothing.
 COUNTED_VERSIONS = Table(
     "counted_versions",
     SILVER_TRANSACTIONS.columns,
@@ -92,26 +88,6 @@ _ROW_CHECKS = {
 }
 
 
-def sum_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Every column but the keys, summed under its own name."""
-    return rows.groupBy(*keys).agg(*(total(c).alias(c) for c in rows.columns if c not in keys))
-
-
-def _add_to(
-    draft: Draft,
-    table: Table,
-    keys: Sequence[str],
-    amounts: DataFrame,
-    finish: Callable[[DataFrame], DataFrame] = lambda totals: totals,
-) -> None:
-    """Add a batch's amounts to the stored totals; ``finish`` sees the new totals last."""
-    with scratch_tables(draft.spark) as save:
-        sums = save(sum_by(amounts, keys))
-        touched = table.partitions_of(sums)
-        stored = draft.before.read(table, touched).select(*sums.columns)
-        draft.replace_partitions(table, finish(sum_by(stored.unionByName(sums), keys)), touched)
-
-
 def till_metrics(warehouse: Warehouse, raw: Feed) -> StreamJob:
     """Count deliveries and sales per day and store, setting apart those later than the lookback."""
 
@@ -130,27 +106,28 @@ def till_metrics(warehouse: Warehouse, raw: Feed) -> StreamJob:
                 F.when(late, 1).alias("late_events"),
             )
         )
-        _add_to(draft, TILL_METRICS, ["sale_date", "store_id"], amounts)
+        add_to(draft, TILL_METRICS, ["sale_date", "store_id"], amounts)
 
     return StreamJob("till_metrics", raw, warehouse, update)
 
 
+def _without_emptied(totals: DataFrame) -> DataFrame:
+    return totals.where(F.col("transactions") > 0)
+
+
 def corrected_totals(warehouse: Warehouse, sales: Feed) -> StreamJob:
     """Keep net sales per day and store, where a newer version takes back what the older added."""
 
     def update(draft: Draft, batch: DataFrame) -> None:
         with version_changes(draft, COUNTED_VERSIONS, batch, SALE_ID) as changes:
-            write_changes(draft, COUNTED_VERSIONS, changes, SALE_ID)
+            draft.append(COUNTED_VERSIONS, changes.where(F.col("action") != REMOVED))
             keys = ["sale_date", "store_id"]
             amounts = changes.select(
                 *keys,
                 effect(F.lit(1)).alias("transactions"),
                 effect(net_amount()).alias("net_amount"),
             )
-            _add_to(draft, CORRECTED_TOTALS, keys, amounts, without_emptied)
-
-    def without_emptied(totals: DataFrame) -> DataFrame:
-        return totals.where(F.col("transactions") > 0)
+            add_to(draft, CORRECTED_TOTALS, keys, amounts, _without_emptied)
 
     return StreamJob("corrected_totals", sales, warehouse, update)
 
@@ -170,11 +147,16 @@ def tier_sales(warehouse: Warehouse, sales: Feed) -> StreamJob:
             theirs = lookup_join(history, buyers, ["customer_id"], "left_semi")
             profiles = current_profile(theirs, "country", "loyalty_tier")
             amounts = hours.join(profiles, "customer_id", "left").drop("customer_id")
-            _add_to(draft, TIER_SALES, ["hour_start", "country", "loyalty_tier"], amounts)
+            add_to(draft, TIER_SALES, ["hour_start", "country", "loyalty_tier"], amounts)
 
     return StreamJob("tier_sales", sales, warehouse, update)
 
 
+def _with_status(totals: DataFrame) -> DataFrame:
+    issues = sum(map(F.col, _ROW_CHECKS), F.col("missing_id"))
+    return totals.withColumn("status", checks.status(issues))
+
+
 def till_quality(warehouse: Warehouse, raw: Feed) -> StreamJob:
     """Apply the row-level checks to the till messages of each hour, long before the daily gate."""
 
@@ -186,10 +168,6 @@ def till_quality(warehouse: Warehouse, raw: Feed) -> StreamJob:
             F.when(~has_id, 1).alias("missing_id"),
             *(F.when(has_id & F.expr(rules[c]), 1).alias(name) for name, c in _ROW_CHECKS.items()),
         )
-        _add_to(draft, TILL_QUALITY, ["hour_start"], amounts, with_status)
-
-    def with_status(totals: DataFrame) -> DataFrame:
-        issues = sum(map(F.col, _ROW_CHECKS), F.col("missing_id"))
-        return totals.withColumn("status", checks.status(issues))
+        add_to(draft, TILL_QUALITY, ["hour_start"], amounts, _with_status)
 
     return StreamJob("till_quality", raw, warehouse, update)

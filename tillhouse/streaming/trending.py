@@ -21,7 +21,7 @@ from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import Draft, Warehouse
 from tillhouse.streaming.feeds import Feed
 from tillhouse.streaming.job import StreamJob
-from tillhouse.streaming.totals import sum_by
+from tillhouse.streaming.sums import sum_by
 
 _PANE = timedelta(hours=6)
 _PANE_KEY = ("pane_start", "product_id")
