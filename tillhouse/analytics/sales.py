@@ -145,16 +145,16 @@ def sales_rollup(facts: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
-def sales_by_tier_held(facts: DataFrame, history: DataFrame) -> DataFrame:
-    """Monthly net sales by the tier that the customer held when the day of the sale began.
+def _versions_by_day(history: DataFrame) -> DataFrame:
+    """Each ``holder``'s versions in whole days, less those that can never be the one that counts.
 
-    Sales are summed by day and versions cut to whole days before they meet, so the calendar and
-    not the number of rows bounds the work for any one customer.
+    Of versions that begin on the same day, one is hidden by any later one that lasts as long.
     """
-    days = facts.groupBy("customer_id", "sale_date").agg(
-        F.count("*").alias("rows"), F.sum(net_amount()).alias("net")
+    same_first_day = Window.partitionBy("holder", "from_day")
+    longer_lasting = same_first_day.orderBy(F.desc_nulls_first("until_day")).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
     )
-    versions = (
+    return (
         history.groupBy(
             F.col("customer_id").alias("holder"),
             first_date_from(START).alias("from_day"),
@@ -162,13 +162,27 @@ def sales_by_tier_held(facts: DataFrame, history: DataFrame) -> DataFrame:
         )
         .agg(F.max(F.struct(START, "loyalty_tier")).alias("version"))
         .where("until_day IS NULL OR from_day < until_day")
+        .repartition("holder")
+        .withColumn("latest", F.max("version").over(longer_lasting))
+        .where(F.col("version") == F.col("latest"))
+    )
+
+
+def sales_by_tier_held(facts: DataFrame, history: DataFrame) -> DataFrame:
+    """Monthly net sales by the tier that the customer held when the day of the sale began.
+
+    Sales are summed by day and versions cut to whole days before they meet, so the calendar and
+    not the number of rows bounds the work for any one customer.
+    """
+    days = facts.groupBy("customer_id", "sale_date").agg(
+        F.count("*").alias("rows"), F.sum(net_amount()).alias("net")
     )
     in_effect = F.expr(
         "holder = customer_id AND from_day <= sale_date"
         " AND (until_day IS NULL OR sale_date < until_day)"
     )
     return (
-        days.join(versions, in_effect, "left")
+        days.join(_versions_by_day(history), in_effect, "left")
         .groupBy(*days.columns)
         .agg(F.max("version").alias("version"))
         .groupBy(
