@@ -5,6 +5,7 @@ import pytest
 from tests.support.building import append, frame, sale
 from tests.support.comparing import rows_of
 from tillhouse.quality import checks
+from tillhouse.quality.cleanup import GOLD_QUARANTINE, clean_up_facts
 from tillhouse.quality.gate import CHECK_REPORTS, PublicationRefused, offer, publish, published
 from tillhouse.tables import GOLD_PROFILES, GOLD_TRANSACTIONS
 
@@ -59,3 +60,13 @@ def test_what_the_jobs_write_stays_hidden_until_it_is_published(warehouse):
     with pytest.raises(PublicationRefused):
         publish(warehouse, "tuesday")
     assert visible(warehouse) == [1, 0]
+
+
+def test_a_cleanup_opens_the_gate_and_loses_no_row(warehouse):
+    failing = [sale(None), sale("minus", amount=-1), sale("twice", landed=1), sale("twice", sold=2)]
+    append(warehouse, GOLD_TRANSACTIONS, *SOUND_SALES, *failing)
+    for _ in range(2):
+        clean_up_facts(warehouse)
+        assert warehouse.read(GOLD_QUARANTINE).count() == len(failing)
+    publish(warehouse, "after the cleanup")
+    assert visible(warehouse) == [len(SOUND_SALES) + 1, 0]

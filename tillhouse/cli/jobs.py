@@ -6,7 +6,7 @@ from tillhouse.functions.utc import as_utc
 from tillhouse.plans import catch_up as missed_merges
 from tillhouse.plans import customers, facts, silver
 from tillhouse.policies import LOOKBACK
-from tillhouse.quality import fact_audits, gate, raw_audits
+from tillhouse.quality import cleanup, fact_audits, gate, raw_audits
 from tillhouse.runs.daily import Deliveries, run_daily
 from tillhouse.runs.monitoring import STEP_LOG, Monitor, operations
 from tillhouse.sources.folder import attach_tables, table_path
@@ -116,6 +116,7 @@ COMMANDS = (
     refresh_profiles,
     reconcile,
     raw_audits.quarantine_rejects,
+    cleanup.clean_up_facts,
     gate.publish,
     compact,
     unused_folders,

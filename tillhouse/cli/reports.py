@@ -13,6 +13,7 @@ from tillhouse.plans import queries as plans
 from tillhouse.plans.catch_up import MERGE_LOG
 from tillhouse.plans.views import register_views
 from tillhouse.quality import queries as quality
+from tillhouse.quality.cleanup import GOLD_QUARANTINE
 from tillhouse.quality.fact_audits import RECONCILIATIONS
 from tillhouse.quality.gate import CHECK_REPORTS, published
 from tillhouse.quality.raw_audits import RAW_REJECTS
@@ -21,7 +22,8 @@ from tillhouse.sources import queries as sources
 from tillhouse.storage.warehouse import Snapshot, Warehouse
 from tillhouse.streaming.settled import SETTLED_SALES
 
-_SIDE_TABLES = (CHECK_REPORTS, RECONCILIATIONS, RAW_REJECTS, MERGE_LOG, SETTLED_SALES, *LIVE_TABLES)
+_AUDIT_TABLES = (CHECK_REPORTS, RECONCILIATIONS, RAW_REJECTS, GOLD_QUARANTINE, MERGE_LOG)
+_SIDE_TABLES = (*_AUDIT_TABLES, *LIVE_TABLES, SETTLED_SALES)
 _SHOWN_ROWS = 40
 
 

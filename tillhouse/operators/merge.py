@@ -1,7 +1,7 @@
 """``MERGE`` for Parquet tables: the newer version of a key wins, and new keys are inserted.
 
-A merge is first worked out as a set of changes, which is as small as the source. The changes
-tell which partitions need rewriting, and can be reported without being applied.
+A merge is first worked out as a set of changes, which holds just the rows concerned. The
+changes tell which partitions need rewriting, and can be reported without being applied.
 """
 
 from collections.abc import Sequence
@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.frames import union_all
 from tillhouse.operators.latest import VERSION
 from tillhouse.operators.lookup import lookup_join, measured
 
@@ -22,6 +23,23 @@ def matching_rows(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     return lookup_join(target, source.select(key), [key], "left_semi")
 
 
+def _offers(source: DataFrame, key: str, columns: list[str], step: str | None) -> DataFrame:
+    """Each source row as a struct ``new``, beside its key's ``earlier`` one of the step before."""
+    if step is None:
+        offers = source.select(key, F.struct(*columns).alias("new"))
+        return offers.withColumn("earlier", F.lit(None).cast(offers.schema["new"].dataType))
+    offers = source.select(key, step, F.struct(*columns).alias("new"))
+    return offers.withColumn("earlier", F.lag("new").over(Window.partitionBy(key).orderBy(step)))
+
+
+def _with_stored(offers: DataFrame, target: DataFrame, key: str) -> DataFrame:
+    """Each offer beside every ``stored`` row of its key, or beside null if there is none."""
+    in_source_columns = union_all([offers.select("new.*").limit(0), target])
+    stored = in_source_columns.select(key, F.struct("*").alias("stored"))
+    unknown = lookup_join(offers, target.select(key).distinct(), [key], "left_anti")
+    return union_all([lookup_join(stored, offers, [key], "inner"), unknown])
+
+
 def merge_changes(
     target: DataFrame,
     source: DataFrame,
@@ -41,19 +59,7 @@ def merge_changes(
     """
     columns = [name for name in source.columns if name != step]
     steps = [step] if step else []
-    offers = source.select(key, *steps, F.struct(*columns).alias("new"))
-    if step:
-        earlier = F.lag("new").over(Window.partitionBy(key).orderBy(step))
-    else:
-        earlier = F.lit(None).cast(offers.schema["new"].dataType)
-    offers = offers.withColumn("earlier", earlier)
-
-    widened = source.limit(0).unionByName(target, allowMissingColumns=True)
-    stored = widened.select(key, F.struct(*columns).alias("stored"))
-    unknown = lookup_join(offers, target.select(key).distinct(), [key], "left_anti")
-    paired = lookup_join(stored, offers, [key], "inner").unionByName(
-        unknown, allowMissingColumns=True
-    )
+    paired = _with_stored(_offers(source, key, columns, step), target, key)
 
     def beats(winner: str, loser: str) -> Column:
         ranks = [F.struct(*(F.col(row)[name] for name in precedence)) for row in (winner, loser)]

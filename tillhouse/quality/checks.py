@@ -60,9 +60,10 @@ class Checks:
             .where(F.col("check_name").isNotNull())
         )
 
-    def passing_rows(self, rows: DataFrame) -> DataFrame:
-        """The rows that fail no check."""
-        return self._with_failed(rows).where("passes").select(*rows.columns)
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows that pass every check, and those that fail any."""
+        marked, passes = self._with_failed(rows), F.col("passes")
+        return marked.where(passes).select(rows.columns), marked.where(~passes).select(rows.columns)
 
 
 def _issues(name: str, count: Column) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.operators.history import current_rows
 from tillhouse.periods import AS_OF, AS_OF_DATE, YEAR
 from tillhouse.quality import checks, delivery_audits, fact_audits, history_audit, raw_audits
+from tillhouse.quality.cleanup import clean_up_facts
 from tillhouse.sources.folder import Tables, new_warehouse, read_table
 from tillhouse.tables import (
     CRM_RAW,
@@ -46,6 +47,17 @@ def dq_issues_by_load(spark: SparkSession, tables: Tables) -> DataFrame:
     return fact_audits.issues_by_load(read_table(spark, tables, GOLD_TRANSACTIONS))
 
 
+def gold_cleanup(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact table after moving the rows that fail a check to a quarantine.
+
+    Reopens the gate when old defects hold it shut. A repeated id keeps its latest version, unless
+    that fails another check.
+    """
+    warehouse = new_warehouse(spark, folder, GOLD_TRANSACTIONS)
+    clean_up_facts(warehouse)
+    return warehouse.read(GOLD_TRANSACTIONS)
+
+
 def finance_reconciliation(spark: SparkSession, folder: str, as_of: date = AS_OF_DATE) -> DataFrame:
     """The stored report that compares deduplicated silver with gold.
 
