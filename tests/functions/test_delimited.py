@@ -1,4 +1,4 @@
-"""CSV cells, written by Python's CSV writer and read back."""
+"""CSV cells, written by Python's CSV writer and read back. Malformed lines are made up."""
 
 import csv
 import io

@@ -1,4 +1,4 @@
-"""Typed values from text."""
+"""Typed values from text. The unreadable texts are made up for the test."""
 
 from datetime import UTC, date, datetime
 from decimal import Decimal

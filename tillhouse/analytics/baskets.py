@@ -14,7 +14,7 @@ _CHECKOUT = ("store_id", "customer_id", "sale_ts")
 
 
 def _checkouts(silver: DataFrame) -> tuple[DataFrame, int]:
-    """The products of each checkout, after corrections and without returns, and the checkouts."""
+    """The checkouts' products, after corrections and without returns, and their number."""
     lines = latest_versions(silver).where(is_purchase() & filled(*_CHECKOUT, "product_id"))
     basket = F.concat_ws(" ", "customer_id", "store_id", F.unix_micros("sale_ts"))
     members = checkpoint(lines.select(basket, "product_id").toDF("basket", "item").distinct())

@@ -53,11 +53,6 @@ def _unless_malformed(text: Column) -> Column:
     return F.when(~payload.rlike(_DOUBTFUL) | is_object(payload), text)
 
 
-def _scalar(value: Column) -> Column:
-    is_nested = value.startswith("{") | value.startswith("[")
-    return F.when(value.startswith(_MARK), F.substr(value, F.lit(2))).when(~is_nested, value)
-
-
 def with_fields(raw: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add the text of these top-level keys of the ``payload``, to be read through ``field``.
 
@@ -70,7 +65,11 @@ def with_fields(raw: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def field(key: str) -> Column:
     """A key's text; null if the payload is no JSON object, or the key holds no scalar."""
-    return _scalar(F.col(f"_json_{key}"))
+    value = f"`_json_{key}`"
+    return F.expr(
+        f"CASE WHEN startswith({value}, '{_MARK}') THEN substr({value}, 2)"
+        f" WHEN NOT (startswith({value}, '{{') OR startswith({value}, '[')) THEN {value} END"
+    )
 
 
 def with_keys(raw: DataFrame) -> DataFrame:

@@ -23,12 +23,11 @@ def _with_neighbour(
     in_span = Window.partitionBy(F.xxhash64(*keys), *keys, "_span").orderBy(time)
     is_inner = F.lag(time).over(in_span).isNotNull() & F.lead(time).over(in_span).isNotNull()
     neighbour = F.lead(value, step).over(in_span)
-    return (
-        rows.withColumn("_span", period_index(time, _SPAN))
-        .select("*", neighbour.alias("_near"), is_inner.alias("_inner"))
-        .withColumn("_span", F.when(F.col("_inner"), F.col("_span")))
-        .select(*rows.columns, F.coalesce("_near", neighbour).alias(name))
-    )
+    spans = rows.withColumn("_span", period_index(time, _SPAN))
+    inside = spans.select("*", neighbour.alias("_near"), is_inner.alias("_inner"))
+    # Giving up their span puts all of a key's border rows in one group, and no others.
+    across = inside.withColumn("_span", F.when(F.col("_inner"), F.col("_span")))
+    return across.select(*rows.columns, F.coalesce("_near", neighbour).alias(name))
 
 
 def with_previous(

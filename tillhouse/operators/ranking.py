@@ -27,6 +27,7 @@ def with_running_totals(
         .repartitionByRange(*order)
         .withColumn("_range", F.spark_partition_id())
     )
+    # One group, but of only one row per range.
     ranges = Window.partitionBy("_carried").orderBy("_range")
     earlier = ranges.rowsBetween(Window.unboundedPreceding, -1)
     everything = ranges.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

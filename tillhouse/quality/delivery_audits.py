@@ -32,6 +32,7 @@ def arrival_lags(silver: DataFrame) -> DataFrame:
     days = whole_periods("sale_ts", VERSION, DAY)
     lagged = silver.withColumn("lag_days", F.when(days < 0, -1).otherwise(days))
     group = ("source_system", "lag_days")
+    # Copies are counted before they are ranked, so each task sends on only a few rows per id.
     place = F.rank().over(Window.partitionBy(F.xxhash64(SALE_ID), SALE_ID).orderBy(VERSION))
     firsts = (
         lagged.groupBy(SALE_ID, VERSION, *group)
