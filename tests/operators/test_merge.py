@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.support.building import december, frame
 from tests.support.comparing import assert_same_rows
-from tillhouse.operators.merge import apply_changes, as_one_step, merge_changes
+from tillhouse.operators.merge import apply_changes, merge_changes
 
 COLUMNS = "key int, ingestion_timestamp timestamp, value int"
 
@@ -43,9 +43,9 @@ def test_steps_planned_at_once_end_like_merges_made_in_turn(spark):
     stored, offered = frame(spark, COLUMNS, target), frame(spark, f"{COLUMNS}, step int", offers)
     changes = merge_changes(stored, offered, "key", step="step")
     for step in range(3):
+        before = frame(spark, COLUMNS, target)
         target = _merged(target, [offer[:-1] for offer in offers if offer[-1] == step])
-        so_far = as_one_step(changes.where(F.col("step") <= step), "key")
-        assert_same_rows(apply_changes(stored, so_far, "key"), target)
+        assert_same_rows(apply_changes(before, changes.where(F.col("step") == step), "key"), target)
 
 
 def test_a_row_that_wins_a_tie_of_stamps_takes_the_place_of_the_loser(spark):

@@ -80,22 +80,12 @@ def merge_changes(
     )
 
 
-def _not_removed(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    removed = changes.where(F.col("action") == REMOVED).select(key, VERSION).distinct()
-    return lookup_join(rows, measured(removed), [key, VERSION], "left_anti")
-
-
-def as_one_step(changes: DataFrame, key: str) -> DataFrame:
-    """The changes of successive merges by stamp alone, less the rows that came and went again."""
-    is_removal = F.col("action") == REMOVED
-    lasting = _not_removed(changes.where(~is_removal), changes, key)
-    return changes.where(is_removal).unionByName(lasting)
-
-
 def apply_changes(target: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """The target after one merge step. Rows of one key and stamp are always replaced together."""
-    added = changes.where(F.col("action") != REMOVED).select(*target.columns)
-    return _not_removed(target, changes, key).unionByName(added)
+    is_removal = F.col("action") == REMOVED
+    removed = measured(changes.where(is_removal).select(key, VERSION).distinct())
+    kept = lookup_join(target, removed, [key, VERSION], "left_anti")
+    return kept.unionByName(changes.where(~is_removal).select(*target.columns))
 
 
 def effect(value: Column) -> Column:

@@ -9,16 +9,9 @@ from pyspark.sql import functions as F
 from tillhouse.frames import constants, union_all
 from tillhouse.functions.money import MONEY, total
 from tillhouse.functions.sales import SALE_ID, net_amount
-from tillhouse.functions.utc import DAY, midnight, shifted, utc_date
+from tillhouse.functions.utc import DAY, floor_div, midnight, shifted, utc_date
 from tillhouse.operators.latest import VERSION, latest_by
-from tillhouse.operators.merge import (
-    INSERTED,
-    UPDATED,
-    as_one_step,
-    effect,
-    matching_rows,
-    merge_changes,
-)
+from tillhouse.operators.merge import INSERTED, UPDATED, effect, matching_rows, merge_changes
 from tillhouse.plans.facts import VALUING_COLUMNS
 from tillhouse.plans.upsert import write_changes
 from tillhouse.policies import LOOKBACK
@@ -40,6 +33,7 @@ MERGE_LOG = Table(
 )
 
 _RUN = "as_of_date"
+_COMMIT = "commit_number"
 _LAST_FINISHED = "catch_up:last_day"
 
 
@@ -56,6 +50,12 @@ def _daily_sources(silver: DataFrame, first: date, last: date, lookback: timedel
     return latest_by(seen, [SALE_ID, _RUN]).select(_RUN, *GOLD_TRANSACTIONS.columns)
 
 
+def _last_offers(sources: DataFrame, first: date, days_per_commit: int) -> DataFrame:
+    """Per commit and id, the version that would outlast those of the commit's other days."""
+    number = floor_div(F.datediff(_RUN, F.lit(first)), days_per_commit)
+    return latest_by(sources.withColumn(_COMMIT, number), [SALE_ID, _COMMIT], [_RUN]).drop(_RUN)
+
+
 def _log(
     facts: DataFrame, sources: DataFrame, changes: DataFrame, first: date, last: date
 ) -> DataFrame:
@@ -104,14 +104,15 @@ def catch_up(
         facts = state.read(GOLD_TRANSACTIONS)
         sources = save(_daily_sources(state.read(SILVER_TRANSACTIONS), first, last, lookback))
         matched = save(matching_rows(facts.select(*VALUING_COLUMNS), sources, SALE_ID))
-        changes = save(merge_changes(matched, sources, SALE_ID, step=_RUN))
-        log = save(_log(facts, sources, changes, first, last))
+        daily_changes = merge_changes(matched, sources, SALE_ID, step=_RUN)
+        log = save(_log(facts, sources, daily_changes, first, last))
+        offers = _last_offers(sources, first, days_per_commit)
+        changes = save(merge_changes(matched, offers, SALE_ID, step=_COMMIT))
         backlog = (first + n * DAY for n in range((last - first).days + 1))
-        for days in batched(backlog, days_per_commit):
-            is_due = F.col(_RUN).between(days[0], days[-1])
-            due = as_one_step(changes.where(is_due), SALE_ID)
+        for number, days in enumerate(batched(backlog, days_per_commit)):
             with warehouse.draft(state) as draft:
+                due = changes.where(F.col(_COMMIT) == number)
                 write_changes(draft, GOLD_TRANSACTIONS, due, SALE_ID)
-                draft.append(MERGE_LOG, log.where(is_due))
+                draft.append(MERGE_LOG, log.where(F.col(_RUN).isin(*days)))
                 draft.set_mark(_LAST_FINISHED, days[-1].isoformat())
             state = draft.after
