@@ -48,7 +48,8 @@ def test_rules_hold_on_documents_that_they_have_not_seen(spark, large_sample):
     docs, labels = (read(spark, large_sample, table) for table in ("documents", "labels"))
     rules = learn_quality_rules(docs, labels.where("doc_id % 4 > 0"), max_examples=1500)
     unseen = judge_quality(docs.join(labels.where("doc_id % 4 = 0"), "doc_id"), rules)
-    kept = dict(unseen.selectExpr("quality", "int(rejected_by IS NULL) AS k").groupBy("quality").avg("k").collect())
+    verdicts = unseen.selectExpr("quality", "int(rejected_by IS NULL) AS passes")
+    kept = dict(verdicts.groupBy("quality").avg("passes").collect())
     assert kept[1] > 0.99 and kept[0] < 0.05
 
 
@@ -56,3 +57,10 @@ def test_odd_labels_teach_no_rule(spark):
     labels = [(903, 1), (903, 0), (None, 0), (900, None), (901, 1), (77, 0)]
     given = frame(spark, "doc_id long, quality int", labels)
     assert learn_quality_rules(documents(spark, odd_docs()), given) == []
+
+
+def test_two_sharp_rules_are_preferred_to_one_that_also_rejects_good_rows():
+    x, y, noise = np.random.default_rng(0).random((3, 3000))
+    bad = (x > 0.9) | (y > 0.9)
+    rules = learn_rules({"blurred": 1.0 * (bad | (noise < 0.01)), "x": x, "y": y}, bad)
+    assert sorted(condition.statistic for (condition,) in rules) == ["x", "y"]

@@ -2,7 +2,9 @@
 
 Sequential covering learns one rule at a time and sets aside the rows it covers. A rule is grown on
 two thirds of the remaining rows and pruned on the other third (Fürnkranz and Widmer, "Incremental
-reduced error pruning"), and the list ends when no rule holds up on rows it was not grown on.
+reduced error pruning"). One is grown from each statistic, and the most precise is taken, because a
+single greedy search prefers a broad but blurred cut to two sharp ones. The list ends when no rule
+holds up on rows that it was not grown on.
 """
 
 from collections.abc import Mapping, Sequence
@@ -64,23 +66,28 @@ def _best_condition(statistics: Statistics, bad: np.ndarray, rows: np.ndarray) -
     return best
 
 
-def _grown(statistics: Statistics, bad: np.ndarray, rows: np.ndarray, longest: int) -> Rule:
+def _grown(
+    first: str, statistics: Statistics, bad: np.ndarray, rows: np.ndarray, longest: int
+) -> Rule:
     rule: Rule = ()
     while len(rule) < longest and bad[rows].any():
-        if not (condition := _best_condition(statistics, bad, rows)):
+        choices = statistics if rule else {first: statistics[first]}
+        if not (condition := _best_condition(choices, bad, rows)):
             break
         rule, rows = (*rule, condition), rows & condition.holds(statistics)
     return rule
 
 
-def _pruned(rule: Rule, statistics: Statistics, bad: np.ndarray, rows: np.ndarray) -> Rule:
-    """The first conditions of the rule that do best on these rows; all of them in a tie."""
+def _pruned(rule: Rule, statistics: Statistics, bad: np.ndarray, *judges: np.ndarray) -> Rule:
+    """Drop conditions while that does no harm on the first set of rows, or in a tie on the next."""
 
-    def hits_less_misses(shortened: Rule) -> int:
-        covered = bad[rows & _covers(shortened, statistics)]
-        return 2 * covered.sum() - len(covered)
+    def hits_less_misses(candidate: Rule) -> list[int]:
+        covered = _covers(candidate, statistics)
+        return [2 * bad[rows & covered].sum() - (rows & covered).sum() for rows in judges]
 
-    return max((rule[:length] for length in range(len(rule), 0, -1)), key=hits_less_misses)
+    shorter = [rule[:n] + rule[n + 1 :] for n in range(len(rule))] if len(rule) > 1 else []
+    best = max([*shorter, rule], key=hits_less_misses)
+    return rule if best == rule else _pruned(best, statistics, bad, *judges)
 
 
 def learn_rules(
@@ -97,12 +104,16 @@ def learn_rules(
     """
     rules: list[Rule] = []
     remaining, pruning = np.ones(len(bad), bool), np.arange(len(bad)) % 3 == 2
-    while rule := _grown(statistics, bad, remaining & ~pruning, max_conditions):
-        rule = _pruned(rule, statistics, bad, remaining & pruning)
-        covered = remaining & _covers(rule, statistics)
-        tested = (bad[covered], bad[covered & pruning])
-        if bad[covered].sum() < min_rows or any(t.sum() < min_precision * len(t) for t in tested):
-            break
-        rules.append(rule)
-        remaining &= ~covered
-    return rules
+    while True:
+        precision: dict[Rule, float] = {}
+        for name in statistics:
+            if grown := _grown(name, statistics, bad, remaining & ~pruning, max_conditions):
+                rule = _pruned(grown, statistics, bad, remaining & pruning, remaining)
+                covered = remaining & _covers(rule, statistics)
+                hits, tested = bad[covered].sum(), (bad[covered], bad[covered & pruning])
+                if hits >= min_rows and all(t.sum() >= min_precision * len(t) for t in tested):
+                    precision[rule] = (hits + 1) / (covered.sum() + 2)
+        if not precision:
+            return rules
+        rules.append(max(precision, key=precision.get))
+        remaining &= ~_covers(rules[-1], statistics)
