@@ -56,5 +56,7 @@ def test_every_mention_counts_even_at_the_end_of_a_long_text(spark):
 
 def test_odd_rows_and_no_rows_have_no_findings(spark):
     rows = dicts(scan_licenses(documents(spark, odd_docs())))
-    assert [(r["doc_id"], r["labels"], r["score"]) for r in rows] == [(n, [], 0) for n, _ in odd_docs()]
+    assert [(r["doc_id"], r["labels"], r["score"]) for r in rows] == [
+        (n, [], 0) for n, _ in odd_docs()
+    ]
     assert dicts(scan_licenses(documents(spark, []))) == []

@@ -19,7 +19,9 @@ def columns_of(records):
 @quick
 @given(RECORDS, RECORDS)
 def test_records_of_any_width_arrive_unchanged(first, second):
-    sent = [send(n, np.arange(len(r)) % 3 - 1, columns_of(r)) for n, r in enumerate((first, second))]
+    sent = [
+        send(n, np.arange(len(r)) % 3 - 1, columns_of(r)) for n, r in enumerate((first, second))
+    ]
     sources, columns = receive(bundle(sent), 3)
     expected = [(0, *record) for record in first] + [(1, *record) for record in second]
     assert sorted(zip(sources, *columns)) == sorted(expected)

@@ -45,7 +45,9 @@ def test_the_draw_follows_the_key_and_the_seed_but_not_the_layout(spark, vocabul
     docs = documents(spark, [(n, prose(0, 40)) for n in range(20)])
 
     def drawn(rows, seed):
-        return {r["doc_id"]: r["piece_ids"] for r in dicts(encode_sampled(rows, vocabulary, 0.5, seed))}
+        return {
+            r["doc_id"]: r["piece_ids"] for r in dicts(encode_sampled(rows, vocabulary, 0.5, seed))
+        }
 
     first, other = drawn(docs.coalesce(1), 0), drawn(docs, 1)
     assert first == drawn(docs.repartition(5), 0)
@@ -56,7 +58,8 @@ def test_the_draw_follows_the_key_and_the_seed_but_not_the_layout(spark, vocabul
 def test_segmentations_are_drawn_by_their_probability(vocabulary, model, word, alpha):
     def segmentations(rest):
         heads = [(model.piece_to_id(rest[:n]), rest[n:]) for n in range(1, len(rest) + 1)]
-        return [(p, *more) for p, tail in heads if p for more in segmentations(tail)] if rest else [()]
+        found = [(piece, *more) for piece, tail in heads if piece for more in segmentations(tail)]
+        return found if rest else [()]
 
     weights = {
         ids: math.exp(alpha * vocabulary.log_probabilities[list(ids)].sum())

@@ -23,7 +23,11 @@ DOCS = [
 
 @pytest.mark.parametrize(
     ("width", "settings"),
-    [(50, {}), (50, {"part_bytes": 9000, "counters_per_window": 0.01}), (2, {"part_bytes": 50_000})],
+    [
+        (50, {}),
+        (50, {"part_bytes": 9000, "counters_per_window": 0.01}),
+        (2, {"part_bytes": 50_000}),
+    ],
 )
 def test_any_sketch_and_layout_give_the_exact_result(spark, width, settings):
     found = dicts(remove_repeated_passages(documents(spark, DOCS), width, **settings))

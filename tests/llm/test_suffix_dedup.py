@@ -49,7 +49,9 @@ def test_suffixes_come_sorted_and_a_frequent_one_is_spread_over_ranges(spark):
         packets = sorter.read_sorted(steps.save(spark.createDataFrame(table)), 27, reader)
         ranges, columns = receive(packets.toArrow(), 3)
     array = [(string, start) for _, _, string, start in sorted(zip(ranges, *columns))]
-    assert sorted(array) == [(n, start) for n, text in enumerate(texts) for start in range(len(text))]
+    assert sorted(array) == [
+        (n, start) for n, text in enumerate(texts) for start in range(len(text))
+    ]
     prefixes = [texts[string][start : start + 27] for string, start in array]
     assert prefixes == sorted(prefixes)
     assert np.bincount(ranges).max() < 600
@@ -66,4 +68,6 @@ def test_suffixes_come_sorted_and_a_frequent_one_is_spread_over_ranges(spark):
 )
 def test_the_result_is_exact(spark, docs, width, settings):
     found = dicts(remove_repeated_bytes(documents(spark, docs), width, **settings))
-    assert unordered(row.values() for row in found) == unordered(without_repeated_bytes(docs, width))
+    assert unordered(row.values() for row in found) == unordered(
+        without_repeated_bytes(docs, width)
+    )

@@ -16,7 +16,9 @@ def vectors(spark, rows):
 
 def scored_against_all(queries, candidates, k):
     for query_id, query in queries:
-        scores = [(-sum(a * b for a, b in zip(query, v)), n) for n, v in candidates if n != query_id]
+        scores = [
+            (-sum(a * b for a, b in zip(query, v)), n) for n, v in candidates if n != query_id
+        ]
         for rank, (negated, vec_id) in enumerate(sorted(scores)[:k], start=1):
             yield query_id, rank, vec_id, -negated
 

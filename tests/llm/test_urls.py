@@ -18,6 +18,7 @@ def pages(spark, urls):
 
 
 def test_the_longest_rule_decides(spark):
+    long = "/de/" + "x" * 50_000
     expected = {
         "http://A.Example.NET/en/x?q=/de/": ("a.example.net", "/en/x", "example.net/en/"),
         "http://badexample.net/en/": ("badexample.net", "/en/", "net/"),
@@ -25,7 +26,7 @@ def test_the_longest_rule_decides(spark):
         "x://net/#a://b": ("net", "/", "net/"),
         "http://example.net?/en/": ("example.net", "", None),
         "http://É.org/fr/\n😀": ("É.org", "/fr/\n😀", "org/fr/"),
-        "http://example.com/de/" + "x" * 50_000: ("example.com", "/de/" + "x" * 50_000, "example.com/de/"),
+        f"http://example.com{long}": ("example.com", long, "example.com/de/"),
         "example.net/": ("", "", None),
         "": ("", "", None),
         None: ("", "", None),

@@ -51,5 +51,6 @@ def wrapped(rows: DataFrame, **working: Column) -> DataFrame:
 def unwrapped(rows: DataFrame, results: Mapping[str, Column] | None = None) -> DataFrame:
     """The caller's columns again, and ``results``, which replace any columns of their names."""
     own = {name: F.col(f"row.{_quoted(name)}") for name in rows.schema["row"].dataType.names}
-    columns = {name.lower(): value.alias(name) for name, value in {**own, **(results or {})}.items()}
+    named = [*own.items(), *(results or {}).items()]
+    columns = {name.lower(): value.alias(name) for name, value in named}
     return rows.select(*columns.values())

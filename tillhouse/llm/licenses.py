@@ -59,7 +59,8 @@ def _chains(matches: list[_Chain], max_gap: int) -> list[_Chain]:
         within_reach = [chain for chain in within_reach if match.start - chain.end <= max_gap]
         best = match
         for chain in within_reach:
-            gain = min(match.covered, match.end - chain.end, match.template_end - chain.template_end)
+            advance = min(match.end - chain.end, match.template_end - chain.template_end)
+            gain = min(match.covered, advance)
             if gain > 0 and match.template_start - chain.template_end <= max_gap:
                 longer = chain._replace(
                     covered=chain.covered + gain, end=match.end, template_end=match.template_end
@@ -107,7 +108,8 @@ class _Scanner:
         for _, number, chain in ranked:
             if taken.find(1, chain.start, chain.end) < 0:
                 taken[chain.start : chain.end] = b"\1" * (chain.end - chain.start)
-                spans.append((self._labels[number], *chain[1:], chain.covered / self._sizes[number]))
+                coverage = chain.covered / self._sizes[number]
+                spans.append((self._labels[number], *chain[1:], coverage))
         return sorted(spans, key=lambda span: span[1])
 
 
@@ -146,7 +148,8 @@ def scan_licenses(
             yield pa.RecordBatch.from_pylist(findings, _FINDINGS)
 
     found = docs.select(
-        F.col(id_column).cast("long").alias("id"), or_empty(text_column).cast("binary").alias("text")
+        F.col(id_column).cast("long").alias("id"),
+        or_empty(text_column).cast("binary").alias("text"),
     ).mapInArrow(scan, from_arrow_schema(_FINDINGS))
     convincing = F.filter("spans", lambda span: span["coverage"] >= min_coverage)
     mentioned = (F.size("mentions") > 0).cast("double")

@@ -45,7 +45,9 @@ def water_level(sources: DataFrame, budget: float) -> float:
     while True:
         full = F.col("weight") * level >= F.col("cap")
         count, taken, open_weight = sources.agg(
-            F.count_if(full), F.sum(F.when(full, F.col("cap"))), F.sum(F.when(~full, F.col("weight")))
+            F.count_if(full),
+            F.sum(F.when(full, F.col("cap"))),
+            F.sum(F.when(~full, F.col("weight"))),
         ).first()
         if count == clamped:
             return level

@@ -123,6 +123,6 @@ def decode(
 
     rows = wrapped(encoded, ids=F.col(ids_column))
     spelled = F.col("result")
-    text = F.when(F.startswith(spelled, F.lit(b" ")), F.substr(spelled, F.lit(2))).otherwise(spelled)
+    text = F.substr(spelled, F.when(F.startswith(spelled, F.lit(b" ")), 2).otherwise(1))
     decoded = rows.mapInArrow(spell_all, _result_schema(rows, BinaryType()))
     return unwrapped(decoded, {output_column: F.make_valid_utf8(text.cast("string"))})

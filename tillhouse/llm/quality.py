@@ -120,9 +120,10 @@ def _judged(
     docs: DataFrame, rules: Sequence[Rule], min_words: int, max_repeat_percent: int, text: str
 ) -> DataFrame:
     words, repeats = F.col("n_words"), F.col("n_repeat_words")
+    failed = (words < min_words) | (100 * repeats > max_repeat_percent * words)
     return (
         _counted(docs, text)
-        .withColumn("base_failed", (words < min_words) | (100 * repeats > max_repeat_percent * words))
+        .withColumn("base_failed", failed)
         .withColumn("rejected_by", first_rule_met(rules, _statistics()))
         .withColumn("kept", ~F.col("base_failed") & F.col("rejected_by").isNull())
     )

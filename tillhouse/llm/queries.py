@@ -41,7 +41,8 @@ def training_mixture(docs: DataFrame) -> Mixture:
 
 
 def _covered(spans: str) -> Column:
-    return F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
+    nothing = F.lit(0).cast("long")
+    return F.aggregate(spans, nothing, lambda total, span: total + span["end"] - span["start"])
 
 
 def simhash_components(spark: SparkSession, folder: str) -> DataFrame:

@@ -176,7 +176,9 @@ class _Tiles:
         missing = F.array_except(_each_of(self._slices), F.collect_list("slice")).alias("missing")
         known = checkpoint(entries.groupBy(*_PAIR).agg(F.sum("score").alias("score"), missing))
         wanted = known.select(
-            *_PAIR, _block("vec_id", self._blocks).alias("block"), F.explode("missing").alias("slice")
+            *_PAIR,
+            _block("vec_id", self._blocks).alias("block"),
+            F.explode("missing").alias("slice"),
         )
         parts = self._ask(wanted, _looked_up).drop("slice").unionByName(known.drop("missing"))
         return parts.groupBy(*_PAIR).agg(F.sum("score").alias("score"))
