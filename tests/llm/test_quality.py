@@ -62,5 +62,7 @@ def test_odd_labels_teach_no_rule(spark):
 def test_two_sharp_rules_are_preferred_to_one_that_also_rejects_good_rows():
     x, y, noise = np.random.default_rng(0).random((3, 3000))
     bad = (x > 0.9) | (y > 0.9)
-    rules = learn_rules({"blurred": 1.0 * (bad | (noise < 0.01)), "x": x, "y": y}, bad)
-    assert sorted(condition.statistic for (condition,) in rules) == ["x", "y"]
+    statistics = {"blurred": 1.0 * (bad | (noise < 0.01)), "x": x, "y": y}
+    rules = learn_rules(statistics, bad)
+    met = [np.all([condition.holds(statistics) for condition in rule], axis=0) for rule in rules]
+    assert len(rules) == 2 and np.array_equal(np.any(met, axis=0), bad)
