@@ -18,8 +18,6 @@ from tillhouse.functions.money import total
 from tillhouse.policies import ACTIVE_MONTHS
 from tillhouse.storage.scratch import checkpoint
 
-# Beyond a year, a longer absence or tenure says nothing more.
-_MEMORY_DAYS = 366
 # Added to every tenure, so that a single fresh visit does not look like a daily habit.
 _PRIOR_DAYS = 60
 _RIDGE = 0.001
@@ -64,8 +62,8 @@ def _examples_and_customers(facts: DataFrame, cutoff: date) -> tuple[DataFrame,
 
 def _habits() -> list[Column]:
     """How often a customer comes, how often lately, and how many visits are overdue by now."""
-    rate = F.col("visits") / (F.least("tenure", F.lit(_MEMORY_DAYS)) + _PRIOR_DAYS)
-    overdue = rate * F.least("recency", F.lit(_MEMORY_DAYS))
+    rate = F.col("visits") / (F.col("tenure") + _PRIOR_DAYS)
+    overdue = rate * F.col("recency")
     return [F.log(rate), F.log1p("recent_visits"), F.log1p(overdue)]
 
 
