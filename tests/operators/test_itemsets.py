@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from contextlib import contextmanager
 from itertools import combinations
 
 import pytest
@@ -9,6 +10,7 @@ import pytest
 from tests.support.building import frame
 from tests.support.comparing import assert_same_rows
 from tillhouse.operators.itemsets import frequent_sets
+from tillhouse.storage.scratch import checkpoint
 
 
 @pytest.mark.parametrize(("min_baskets", "ordinary_size"), [(3, 64), (3, 4), (8, 1)])
@@ -31,3 +33,16 @@ def test_huge_baskets_count_without_their_billions_of_pairs_being_listed(spark):
     twins = spark.range(50_000).selectExpr("2 + id DIV 2 AS basket", "id AS item")
     found = frequent_sets(two_of_everything.union(twins), 3)
     assert_same_rows(found, [((item, item + 1), 3) for item in range(0, 50_000, 2)])
+
+
+def test_equal_baskets_are_stored_once_however_many_there_are(spark, monkeypatch):
+    def save(rows):
+        sizes.append((stored := checkpoint(rows)).count())
+        return stored
+
+    sizes = []
+    counting = contextmanager(lambda _: iter([save]))
+    monkeypatch.setattr("tillhouse.operators.itemsets.scratch_tables", counting)
+    found = frequent_sets(spark.range(40_000).selectExpr("id DIV 4 AS basket", "id % 4 AS item"), 3)
+    assert [baskets for _, baskets in found.collect()] == [10_000] * 11
+    assert max(sizes) == 6

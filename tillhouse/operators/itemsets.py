@@ -3,8 +3,10 @@
 ``members`` has one row per ``basket`` and ``item``. Only a frequent set can grow into one, so
 rare items are dropped first, and each pass extends just the frequent sets of the pass before.
 
-An ordinary basket is small enough to be handled as one array. A large one, such as a stuck till
-clock makes, is never gathered in one row, and its pairs are not simply spelled out:
+An ordinary basket is small enough to be handled as one array. Each pass narrows it to the items
+that can still extend a set, and baskets that are equal in those become one row with a weight. A
+large one, such as a stuck till clock makes, is never gathered in one row, and its pairs are not
+simply spelled out:
 
 * Two items that share ``n`` baskets still meet if each sits out up to ``n - 1`` of its largest.
   Items sit out large baskets in this way, and those are looked up afterwards for the pairs that
@@ -34,7 +36,8 @@ def _sorted_items() -> Column:
 
 
 def _counted(places: DataFrame) -> DataFrame:
-    return places.groupBy("items").agg(F.count("*").alias("baskets"))
+    """The baskets of each set; a row without a ``weight`` stands for one."""
+    return places.groupBy("items").agg(F.sum(F.coalesce("weight", F.lit(1))).alias("baskets"))
 
 
 def item_counts(members: DataFrame) -> DataFrame:
@@ -43,17 +46,34 @@ def item_counts(members: DataFrame) -> DataFrame:
 
 
 def _extend(places: DataFrame) -> DataFrame:
-    """Grow each set of ``items`` by each of the later items in the ``rest`` of its basket."""
-    return places.select("*", F.posexplode("rest").alias("at", "item")).select(
-        F.array_append("items", F.col("item")).alias("items"),
-        F.slice("rest", F.col("at") + 2, F.size("rest")).alias("rest"),
-    )
+    """Grow each set of ``items`` by each of the later items in the ``rest`` of its baskets."""
+    grown = {
+        "items": F.array_append("items", F.col("item")),
+        "rest": F.slice("rest", F.col("at") + 2, F.size("rest")),
+    }
+    each = places.select("*", F.posexplode("rest").alias("at", "item"))
+    return each.withColumns(grown).drop("at", "item")
+
+
+def _merged(stems: DataFrame) -> DataFrame:
+    """One numbered row for all baskets with the same ``rest`` after the same ``items``."""
+    growing = stems.where(F.size("rest") > 1).groupBy("items", "rest")
+    weighted = growing.agg(F.sum("weight").alias("weight"))
+    return weighted.withColumn("stem", F.monotonically_increasing_id())
+
+
+def _longer_stems(stems: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Stems of one more item, whose rest is just the items that make them a ``frequent`` set."""
+    sets = lookup_join(_extend(_extend(stems)).drop("rest"), frequent, ["items"], "left_semi")
+    stem = F.slice("items", 1, F.size("items") - 1).alias("items")
+    rest = F.sort_array(F.collect_list(F.element_at("items", -1))).alias("rest")
+    return _merged(sets.groupBy("stem", "weight", stem).agg(rest))
 
 
 def _split_by_size(
     members: DataFrame, min_baskets: int, ordinary_size: int, save: Save
 ) -> tuple[DataFrame, DataFrame | None]:
-    """Of the frequent items: the pairs in ordinary baskets, and the members of any large ones."""
+    """Of the frequent items: the stems of ordinary baskets, and the members of any large ones."""
     frequent = save(item_counts(members).where(F.col("baskets") >= min_baskets))
     members = lookup_join(members, frequent, ["item"], "left_semi")
     sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
@@ -62,11 +82,9 @@ def _split_by_size(
     if not large_sizes.isEmpty():
         large = save(lookup_join(members, large_sizes, ["basket"], "inner"))
         members = lookup_join(members, large_sizes, ["basket"], "left_anti")
-    contents = members.groupBy("basket").agg(_sorted_items()).where(F.size("items") > 1)
-    empty_sets = save(contents.select("items")).select(
-        F.slice("items", 1, 0).alias("items"), F.col("items").alias("rest")
-    )
-    return _extend(_extend(empty_sets)), large
+    contents = members.groupBy("basket").agg(_sorted_items())
+    empty_sets = contents.select(F.slice("items", 1, 0), "items", F.lit(1))
+    return save(_merged(empty_sets.toDF("items", "rest", "weight"))), large
 
 
 def _tiled_pairs(members: DataFrame, tile_size: int) -> DataFrame:
@@ -100,7 +118,7 @@ def _count_pairs(
     turns = min(min_baskets - 1, _MOST_SAT_OUT)
     sat_out = save(top_per_group(large, ["item"], largest_first, turns))
     present = large.join(sat_out, ["basket", "item"], "left_anti")
-    meetings = _counted(ordinary_pairs.select("items").union(_tiled_pairs(present, tile_size)))
+    meetings = _counted(union_all([ordinary_pairs, _tiled_pairs(present, tile_size)]))
     most_missed = sat_out.agg(2 * or_zero(F.max("position"))).scalar()
     met = save(meetings.where(F.col("baskets") + most_missed >= min_baskets))
     sides = met.select("items", F.posexplode("items").alias("at", "item"))
@@ -140,20 +158,22 @@ def frequent_sets(
     """
     is_frequent = F.col("baskets") >= min_baskets
     with scratch_tables(members.sparkSession) as save:
-        places, large = _split_by_size(members, min_baskets, ordinary_size, save)
+        stems, large = _split_by_size(members, min_baskets, ordinary_size, save)
+        places = _extend(_extend(stems))
         if large is None:
             pairs = save(_counted(places).where(is_frequent))
         else:
             counts = _count_pairs(places, large, min_baskets, ordinary_size, save)
             pairs = save(counts.where(is_frequent))
             singles = large.select("basket", F.array("item").alias("items"))
-            places = union_all([places, _extend_in_large(singles, pairs, large)])
+            in_large = _extend_in_large(singles, pairs, large)
         found = [pairs]
         while not (pairs_only or found[-1].isEmpty()):
-            kept = lookup_join(places, found[-1], ["items"], "left_semi")
-            grown = [_extend(kept)]
+            stems = save(_longer_stems(stems, found[-1]))
+            places = _extend(_extend(stems))
             if large is not None:
-                grown.append(_extend_in_large(kept.where(F.col("rest").isNull()), pairs, large))
-            places = save(union_all(grown))
+                kept = lookup_join(in_large, found[-1], ["items"], "left_semi")
+                in_large = save(_extend_in_large(kept, pairs, large))
+                places = union_all([places, in_large])
             found.append(save(_counted(places).where(is_frequent)))
         return checkpoint(union_all(found))
