@@ -1,5 +1,7 @@
 """The Spark session the jobs are meant to run in."""
 
+import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -24,6 +26,10 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# How many blocks, of any thread, rely on each temporary setting of each session.
+_holders: Counter[tuple[str, str]] = Counter()
+_holders_lock = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -35,12 +41,23 @@ def build_session(
 
 @contextmanager
 def temporary_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply tuning settings inside the block, except those the session has set itself."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+    """Apply tuning settings inside the block, except those the session has set itself.
+
+    Streams share a session, so a setting stays until the last block that relies on it has ended.
+    """
+    session = spark._jsparkSession.sessionUUID()
+    with _holders_lock:
+        held = [n for n in settings if _holders[session, n] or spark.conf.get(n, None) is None]
+        for name in held:
+            if not _holders[session, name]:
+                spark.conf.set(name, settings[name])
+            _holders[session, name] += 1
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        with _holders_lock:
+            for name in held:
+                _holders[session, name] -= 1
+                if not _holders[session, name]:
+                    spark.conf.unset(name)
+                    del _holders[session, name]
