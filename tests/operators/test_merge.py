@@ -1,12 +1,13 @@
 """Merges against a row-by-row version in Python."""
 
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from tests.support.building import december, frame
-from tests.support.comparing import assert_same_rows
-from tillhouse.operators.merge import apply_changes, merge_changes
+from tests.support.comparing import assert_same_rows, rows_of
+from tillhouse.operators.merge import merge_changes
 
 COLUMNS = "key int, ingestion_timestamp timestamp, value int"
 
@@ -21,12 +22,22 @@ def _merged(target, source):
     return kept + [row for row in source if row[0] not in {key for key, *_ in target}]
 
 
+def _applied(stored, changes):
+    removed, added = (
+        Counter(rows_of(changes.where(f"action {relation} 'removed'"), *stored.columns))
+        for relation in ("=", "!=")
+    )
+    assert removed <= Counter(rows_of(stored))
+    rows = Counter(rows_of(stored)) - removed + added
+    return frame(stored.sparkSession, COLUMNS, rows.elements())
+
+
 def test_a_newer_row_replaces_all_older_ones_and_merging_again_changes_nothing(spark):
     chance = random.Random(0)
     target = _random_rows(chance, chance.choices([None, *range(30)], k=80))
     source = _random_rows(chance, range(10, 40))
     stored, offered = frame(spark, COLUMNS, target), frame(spark, COLUMNS, source)
-    merged = apply_changes(stored, merge_changes(stored, offered, "key"), "key")
+    merged = _applied(stored, merge_changes(stored, offered, "key"))
     assert_same_rows(merged, _merged(target, source))
     assert merge_changes(merged, offered, "key").isEmpty()
 
@@ -45,10 +56,10 @@ def test_steps_planned_at_once_end_like_merges_made_in_turn(spark):
     for step in range(3):
         before = frame(spark, COLUMNS, target)
         target = _merged(target, [offer[:-1] for offer in offers if offer[-1] == step])
-        assert_same_rows(apply_changes(before, changes.where(F.col("step") == step), "key"), target)
+        assert_same_rows(_applied(before, changes.where(F.col("step") == step)), target)
 
 
 def test_a_row_that_wins_a_tie_of_stamps_takes_the_place_of_the_loser(spark):
     stored, offered = (frame(spark, COLUMNS, [(1, december(1), value)]) for value in (None, 2))
     changes = merge_changes(stored, offered, "key", ["ingestion_timestamp", "value"])
-    assert_same_rows(apply_changes(stored, changes, "key"), offered)
+    assert_same_rows(_applied(stored, changes), offered)

@@ -2,17 +2,21 @@
 
 from datetime import date, timedelta
 
+import duckdb
 import pytest
 
 from tests.support.building import Stopped, Stopping, append, december, raw, sale
-from tests.support.comparing import assert_matches_sql, assert_same_rows, rows_of
+from tests.support.comparing import assert_matches_sql, assert_same_rows, plan_of, rows_of
 from tillhouse.definitions import sql_definitions
 from tillhouse.plans.catch_up import MERGE_LOG, catch_up
+from tillhouse.plans.export import current_export, export_tables
 from tillhouse.plans.facts import merge_facts, replay_sales
 from tillhouse.plans.queries import gold_layout_rewrite
+from tillhouse.plans.rollback import WITHDRAWN_SALES, roll_back_load
 from tillhouse.plans.silver import load_sales
 from tillhouse.sources.folder import attach_tables, read_table
-from tillhouse.storage.upkeep import lay_out
+from tillhouse.storage.segments import write_files
+from tillhouse.storage.upkeep import compact, lay_out
 from tillhouse.tables import GOLD_TRANSACTIONS as FACTS
 from tillhouse.tables import POS_RAW
 from tillhouse.tables import SILVER_TRANSACTIONS as SILVER
@@ -23,7 +27,7 @@ def facts(warehouse):
     return rows_of(rows)
 
 
-def test_a_merge_moves_corrected_rows_and_rewrites_only_their_dates(warehouse):
+def test_a_merge_moves_corrected_rows_and_is_safe_to_stop_and_repeat(warehouse):
     append(warehouse, FACTS, sale("moved", sold=1, landed=2), sale("tied", sold=2))
     append(warehouse, SILVER, sale("moved", sold=3), sale("new", sold=4), sale("tied", amount=99))
     before, untouched = facts(warehouse), warehouse.snapshot().read(FACTS, {"2024-12-02"})
@@ -39,6 +43,64 @@ def test_a_merge_moves_corrected_rows_and_rewrites_only_their_dates(warehouse):
     assert warehouse.snapshot().version == version
 
 
+def test_a_merge_writes_in_proportion_to_its_changes_even_if_they_reach_every_date(warehouse):
+    days = range(1, 29)
+    append(
+        warehouse, FACTS, *(sale(f"{day}/{n}", day, landed=1) for day in days for n in range(100))
+    )
+    append(warehouse, SILVER, *(sale(f"{day}/0", day, amount=7) for day in days))
+    before = warehouse.snapshot()
+    merge_facts(warehouse, december(31))
+    kept, *written = warehouse.snapshot().segments(FACTS)
+    assert [kept] == before.segments(FACTS)
+    assert sum(segment.rows for segment in written) == 2 * len(days)
+    merged = facts(warehouse)
+    assert merged == sorted((f"{d}/{n}", d, 10 if n else 7) for d in days for n in range(100))
+    one_day = plan_of(warehouse.read(FACTS).where("sale_date = '2024-12-05'"))
+    assert "PartitionFilters: [isnotnull(sale_date" in one_day
+
+    compact(warehouse, FACTS, more_than=10)
+    assert facts(warehouse) == merged and "Join" not in plan_of(warehouse.read(FACTS))
+
+
+def test_a_rollback_restores_earlier_versions_in_one_commit(warehouse):
+    faulty = [sale("undone", 2, landed=29), sale("only", landed=29), sale("by hand", landed=29)]
+    web = sale("web", landed=29, source_system="ECOM")
+    append(warehouse, SILVER, sale("undone", 1, landed=5, amount=4), web, *faulty)
+    append(warehouse, FACTS, *faulty[:2], faulty[0], web, sale("by hand", landed=30))
+    with pytest.raises(Stopped):
+        roll_back_load(Stopping(warehouse, SILVER), "POS", december(29), december(30))
+    assert len(facts(warehouse)) == warehouse.read(SILVER).count() == 5
+    for _ in range(2):
+        roll_back_load(warehouse, "POS", december(29), december(30))
+        assert facts(warehouse) == [("by hand", 1, 10), *[("undone", 1, 4)] * 2, ("web", 1, 10)]
+        assert (warehouse.read(SILVER).count(), warehouse.read(WITHDRAWN_SALES).count()) == (2, 3)
+
+
+def test_any_tool_reads_the_export_and_a_stopped_one_is_not_current(
+    warehouse, tmp_path, monkeypatch
+):
+    def exported():
+        files = f"{current_export(warehouse.spark, location)}/transactions/*/*.parquet"
+        return duckdb.sql(f"SELECT transaction_id, sale_date FROM '{files}'").fetchall()
+
+    def write_and_stop(*arguments):
+        write_files(*arguments)
+        raise Stopped
+
+    location = str(tmp_path / "exports")
+    append(warehouse, FACTS, sale("moved", sold=1, landed=2))
+    export_tables(warehouse.snapshot(), location)
+    append(warehouse, SILVER, sale("moved", sold=3))
+    merge_facts(warehouse, december(31))
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr("tillhouse.plans.export.write_files", write_and_stop)
+        export_tables(warehouse.snapshot(), location)
+    assert exported() == [("moved", date(2024, 12, 1))]
+    export_tables(warehouse.snapshot(), location)
+    assert exported() == [("moved", date(2024, 12, 3))]
+
+
 def test_the_lookback_includes_its_first_instant(warehouse):
     append(warehouse, SILVER, sale("in", landed=21), sale("out", landed=20))
     merge_facts(warehouse, december(31), timedelta(days=10))
@@ -49,7 +111,7 @@ def test_a_stopped_catch_up_goes_on_after_its_last_finished_day(warehouse, odd):
     attach_tables(warehouse, odd, SILVER, FACTS)
     week = date(2024, 12, 26), date(2025, 1, 1)
     with pytest.raises(Stopped):
-        catch_up(Stopping(warehouse, MERGE_LOG, commits=2), *week, days_per_commit=1)
+        catch_up(Stopping(warehouse, MERGE_LOG, commits=2), *week)
     assert warehouse.read(MERGE_LOG).count() == 2
 
     catch_up(warehouse, *week)

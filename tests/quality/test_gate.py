@@ -2,12 +2,19 @@
 
 import pytest
 
-from tests.support.building import append, frame, sale
+from tests.support.building import append, december, frame, sale
 from tests.support.comparing import rows_of
+from tillhouse.plans.facts import merge_facts
 from tillhouse.quality import checks
-from tillhouse.quality.cleanup import GOLD_QUARANTINE, clean_up_facts
+from tillhouse.quality.cleanup import clean_up_facts, clean_up_profiles
 from tillhouse.quality.gate import CHECK_REPORTS, PublicationRefused, offer, publish, published
-from tillhouse.tables import GOLD_PROFILES, GOLD_TRANSACTIONS
+from tillhouse.tables import (
+    GOLD_PROFILES,
+    GOLD_QUARANTINE,
+    GOLD_TRANSACTIONS,
+    PROFILE_QUARANTINE,
+    SILVER_TRANSACTIONS,
+)
 
 SOUND_SALES = [
     sale("no amount", sale_amount=None),
@@ -62,11 +69,32 @@ def test_what_the_jobs_write_stays_hidden_until_it_is_published(warehouse):
     assert visible(warehouse) == [1, 0]
 
 
-def test_a_cleanup_opens_the_gate_and_loses_no_row(warehouse):
-    failing = [sale(None), sale("minus", amount=-1), sale("twice", landed=1), sale("twice", sold=2)]
+def test_a_cleanup_opens_the_gate_and_keeps_every_row_exactly_once(warehouse):
+    failing = [sale(None), sale("minus", amount=-1), sale("twice", landed=1), *[sale("twice")] * 2]
     append(warehouse, GOLD_TRANSACTIONS, *SOUND_SALES, *failing)
+    append(warehouse, GOLD_PROFILES, *SOUND_PROFILES, {"loyalty_tier": "gold"})
     for _ in range(2):
         clean_up_facts(warehouse)
-        assert warehouse.read(GOLD_QUARANTINE).count() == len(failing)
+        clean_up_profiles(warehouse)
+        assert rows_of(warehouse.read(GOLD_QUARANTINE), "transaction_id", "failed_checks") == [
+            (None, (checks.ID_NOT_NULL,)),
+            ("minus", (checks.AMOUNT_NOT_NEGATIVE,)),
+            *[("twice", (checks.ID_UNIQUE,))] * 2,
+        ]
+        assert rows_of(warehouse.read(PROFILE_QUARANTINE), "loyalty_tier") == [("gold",)]
     publish(warehouse, "after the cleanup")
-    assert visible(warehouse) == [len(SOUND_SALES) + 1, 0]
+    assert visible(warehouse) == [len(SOUND_SALES) + 1, len(SOUND_PROFILES)]
+
+
+def test_merges_bring_back_no_failed_or_outdated_version_but_do_bring_a_mended_one(warehouse):
+    def deliver(landed, amount):
+        append(warehouse, SILVER_TRANSACTIONS, sale("a", landed=landed, amount=amount))
+        merge_facts(warehouse, december(31))
+        return [
+            rows_of(warehouse.read(t), "sale_amount") for t in (GOLD_TRANSACTIONS, GOLD_QUARANTINE)
+        ]
+
+    deliver(29, -1)
+    clean_up_facts(warehouse)
+    assert deliver(28, 5) == [[], [(-1,)]]
+    assert deliver(30, 6) == [[(6,)], []]

@@ -1,6 +1,7 @@
 """Tables change together or not at all, and lie on disk as they are declared."""
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack
 from datetime import date
 from urllib.parse import urlparse
 
@@ -108,6 +109,16 @@ def test_racing_writers_lose_no_commit(warehouse):
     assert (warehouse.snapshot().version, len(warehouse.snapshot().marks)) == (24, 24)
 
 
+def test_a_temporary_setting_lasts_until_its_last_user_is_done(spark):
+    setting = {"spark.sql.files.maxPartitionNum": "7"}
+    first, second = (temporary_defaults(spark, setting) for _ in range(2))
+    with ExitStack() as outlasting:
+        with first:
+            outlasting.enter_context(second)
+        assert spark.conf.get(*setting) == "7"
+    assert spark.conf.get(*setting, None) is None
+
+
 def many_sales(spark, count):
     """Sales of a single day and of seven products."""
     one = frame(spark, SILVER.ddl, [sale("a")]).first().asDict()

@@ -2,11 +2,13 @@
 
 from datetime import UTC, date, datetime, timedelta
 
+from tillhouse.cli.reports import SIDE_TABLES, state_to_read
 from tillhouse.functions.utc import as_utc
 from tillhouse.plans import catch_up as missed_merges
-from tillhouse.plans import customers, facts, silver
+from tillhouse.plans import customers, facts, rollback, silver
+from tillhouse.plans.export import export_tables
 from tillhouse.policies import LOOKBACK
-from tillhouse.quality import cleanup, fact_audits, gate, raw_audits
+from tillhouse.quality import cleanup, fact_audits, gate, liveness, raw_audits
 from tillhouse.runs.daily import Deliveries, run_daily
 from tillhouse.runs.monitoring import STEP_LOG, Monitor, operations
 from tillhouse.sources.folder import attach_tables, table_path
@@ -14,8 +16,6 @@ from tillhouse.storage import upkeep
 from tillhouse.storage.files import Files
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming.feeds import LandingFolder
-from tillhouse.streaming.settled import SETTLED_SALES
-from tillhouse.streaming.totals import COUNTED_VERSIONS
 from tillhouse.tables import ALL_LAYERS
 
 
@@ -38,19 +38,24 @@ def daily(
     profiles: str | None = None,
     stock: str | None = None,
     delivery_log: str | None = None,
+    unfinished: str | None = None,
     as_of: datetime | None = None,
     lookback: timedelta = LOOKBACK,
     audits: bool = True,
+    clean: bool = False,
     retry_minutes: float = 5,
 ) -> None:
     """Land the new files, update all tables, check them and publish.
 
     Name the landing folders of web orders, customer profiles and stock counts, except those that a
-    stream is following. After a stop, run the command again: it goes on where it was.
+    stream is following, and a pattern for the names of unfinished uploads if there are any. With
+    clean, rows that fail a check are set aside and the rest is published. After a stop, run the
+    command again: it goes on where it was.
     """
-    folders = (path and LandingFolder(path, delivery_log) for path in (orders, profiles, stock))
+    paths = (orders, profiles, stock)
+    folders = (path and LandingFolder(path, delivery_log, unfinished=unfinished) for path in paths)
     monitor = Monitor(warehouse, first_pause=timedelta(minutes=retry_minutes))
-    run_daily(warehouse, Deliveries(*folders), _or_now(as_of), lookback, monitor, audits)
+    run_daily(warehouse, Deliveries(*folders), _or_now(as_of), lookback, monitor, audits, clean)
 
 
 def load_sales(
@@ -85,10 +90,20 @@ def reconcile(warehouse: Warehouse, as_of: datetime | None = None) -> None:
     fact_audits.store_reconciliation(warehouse, _or_now(as_of).date())
 
 
+def export(warehouse: Warehouse, location: str, unpublished: bool = False) -> None:
+    """Write the published tables as plain Parquet to a new folder at a location, and name it."""
+    print(export_tables(state_to_read(warehouse, unpublished), location))
+
+
+def check_feeds(warehouse: Warehouse, as_of: datetime | None = None) -> None:
+    """Raise or clear the alerts on feeds that have stopped delivering; fail while one is open."""
+    if quiet := liveness.check_feeds(warehouse, _or_now(as_of)):
+        raise SystemExit(f"quiet feeds: {', '.join(quiet)}")
+
+
 def compact(warehouse: Warehouse, more_than: int = 10) -> None:
-    """Rewrite the partitions that appends have scattered over more than so many folders."""
-    side_tables = (raw_audits.RAW_REJECTS, gate.CHECK_REPORTS, COUNTED_VERSIONS, SETTLED_SALES)
-    for table in (*ALL_LAYERS, *side_tables):
+    """Rewrite the partitions that have corrections or lie in more than so many folders."""
+    for table in (*ALL_LAYERS, *SIDE_TABLES):
         upkeep.compact(warehouse, table, more_than)
     upkeep.compact(operations(warehouse), STEP_LOG, more_than)
 
@@ -113,11 +128,15 @@ COMMANDS = (
     missed_merges.catch_up,
     facts.repair_facts,
     facts.replay_sales,
+    rollback.roll_back_load,
     refresh_profiles,
     reconcile,
     raw_audits.quarantine_rejects,
     cleanup.clean_up_facts,
+    cleanup.clean_up_profiles,
     gate.publish,
+    export,
+    check_feeds,
     compact,
     unused_folders,
 )

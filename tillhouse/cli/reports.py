@@ -11,19 +11,23 @@ from tillhouse.cli.streams import LIVE_TABLES
 from tillhouse.models import queries as models
 from tillhouse.plans import queries as plans
 from tillhouse.plans.catch_up import MERGE_LOG
+from tillhouse.plans.rollback import WITHDRAWN_SALES
 from tillhouse.plans.views import register_views
 from tillhouse.quality import queries as quality
-from tillhouse.quality.cleanup import GOLD_QUARANTINE
 from tillhouse.quality.fact_audits import RECONCILIATIONS
 from tillhouse.quality.gate import CHECK_REPORTS, published
+from tillhouse.quality.liveness import FEED_ALERTS
 from tillhouse.quality.raw_audits import RAW_REJECTS
 from tillhouse.runs.monitoring import Monitor
 from tillhouse.sources import queries as sources
 from tillhouse.storage.warehouse import Snapshot, Warehouse
-from tillhouse.streaming.settled import SETTLED_SALES
+from tillhouse.streaming.feeds import NOTED_FILES
+from tillhouse.streaming.settled import OPEN_SALES, SALES_ADJUSTMENTS
+from tillhouse.tables import GOLD_QUARANTINE, PROFILE_QUARANTINE
 
-_AUDIT_TABLES = (CHECK_REPORTS, RECONCILIATIONS, RAW_REJECTS, GOLD_QUARANTINE, MERGE_LOG)
-_SIDE_TABLES = (*_AUDIT_TABLES, *LIVE_TABLES, SETTLED_SALES)
+_AUDITS = (CHECK_REPORTS, RECONCILIATIONS, MERGE_LOG, FEED_ALERTS, NOTED_FILES)
+_SET_ASIDE = (RAW_REJECTS, GOLD_QUARANTINE, PROFILE_QUARANTINE, WITHDRAWN_SALES)
+SIDE_TABLES = (*_AUDITS, *_SET_ASIDE, *LIVE_TABLES, OPEN_SALES, SALES_ADJUSTMENTS)
 _SHOWN_ROWS = 40
 
 
@@ -60,7 +64,7 @@ def sql(
     warehouse: Warehouse, query: str, unpublished: bool = False, out: str | None = None
 ) -> None:
     """Run Spark SQL over the tables and views of the published version, or of the newest."""
-    register_views(state_to_read(warehouse, unpublished), *_SIDE_TABLES)
+    register_views(state_to_read(warehouse, unpublished), *SIDE_TABLES)
     deliver(warehouse.spark.sql(query), out)
 
 

@@ -8,6 +8,7 @@ from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming import feeds, settled, silence, silver, totals, trending
 from tillhouse.streaming.job import TRIGGER, StreamJob
+from tillhouse.streaming.relay import RelayedJob
 from tillhouse.tables import ECOM_RAW, POS_RAW, SILVER_TRANSACTIONS
 
 # Each live table, with the job that keeps it and the table that the job follows.
@@ -19,17 +20,19 @@ LIVE_TABLES = {
     totals.TIER_SALES: (totals.tier_sales, SILVER_TRANSACTIONS),
     trending.TRENDING_PRODUCTS: (trending.trending_products, SILVER_TRANSACTIONS),
     silence.STORE_SILENCES: (silence.store_silences, SILVER_TRANSACTIONS),
+    settled.SETTLED_SALES: (settled.settled_sales, SILVER_TRANSACTIONS),
 }
 
+_WITH_STATE = (silver.latest_till_sales, totals.corrected_totals, settled.settled_sales)
 _BY_NAME = {table.name: table for table in LIVE_TABLES}
 _FIRST_PAUSE = timedelta(seconds=10)
 
 
-def _run(job: StreamJob, writes: Table, every: str, once: bool) -> None:
+def _run(job: StreamJob | RelayedJob, writes: Table, every: str, once: bool) -> None:
     """Log every batch. The stream as a whole is a step too, so it is restarted if it breaks."""
     monitor = Monitor(job.warehouse, first_pause=_FIRST_PAUSE)
     watched = monitor.watch(job, [writes])
-    follow = watched.drain if once else lambda: watched.start(every).awaitTermination()
+    follow = watched.drain if once else lambda: watched.follow(every)
     monitor.run(job.name, Step("stream", follow))
 
 
@@ -37,16 +40,20 @@ def stream_tills(
     warehouse: Warehouse,
     source: str,
     topic: str | None = None,
+    unfinished: str | None = None,
     every: str = TRIGGER,
     once: bool = False,
 ) -> None:
     """Land till messages and load them into silver.
 
     The source is a folder of text files with one message per line, or with a topic the addresses
-    of Kafka brokers.
+    of Kafka brokers. Files whose names match the pattern of unfinished ones are passed over.
     """
     spark = warehouse.spark
-    feed = feeds.kafka_feed(spark, source, topic) if topic else feeds.message_feed(spark, source)
+    if topic:
+        feed = feeds.kafka_feed(spark, source, topic)
+    else:
+        feed = feeds.message_feed(spark, source, unfinished=unfinished)
     _run(silver.till_messages_to_silver(warehouse, feed), POS_RAW, every, once)
 
 
@@ -54,28 +61,25 @@ def stream_orders(
     warehouse: Warehouse,
     orders: str,
     delivery_log: str | None = None,
+    unfinished: str | None = None,
     every: str = TRIGGER,
     once: bool = False,
 ) -> None:
     """Land the web shop's files as they arrive and load them into silver."""
-    folder = feeds.LandingFolder(orders, delivery_log)
+    folder = feeds.LandingFolder(orders, delivery_log, unfinished=unfinished)
     _run(silver.orders_to_silver(warehouse, folder), ECOM_RAW, every, once)
 
 
 def stream_live(
     warehouse: Warehouse, table: Literal[*_BY_NAME], every: str = TRIGGER, once: bool = False
 ) -> None:
-    """Keep one of the live tables up to date from the rows appended to the warehouse."""
-    job, followed = LIVE_TABLES[_BY_NAME[table]]
-    _run(job(warehouse, feeds.table_feed(warehouse, followed)), _BY_NAME[table], every, once)
+    """Keep one of the live tables up to date from the warehouse, also across a replay."""
+    build, followed = LIVE_TABLES[_BY_NAME[table]]
+    if build in _WITH_STATE:
+        job = RelayedJob(warehouse, followed, build)
+    else:
+        job = build(warehouse, feeds.table_feed(warehouse, followed))
+    _run(job, _BY_NAME[table], every, once)
 
 
-def stream_settled(
-    warehouse: Warehouse, sales: str, every: str = TRIGGER, once: bool = False
-) -> None:
-    """Append each closed day's sales per store, from Parquet files of silver rows in a folder."""
-    feed = feeds.parquet_feed(warehouse.spark, sales, SILVER_TRANSACTIONS)
-    _run(settled.settled_sales(warehouse, feed.stream), settled.SETTLED_SALES, every, once)
-
-
-COMMANDS = (stream_tills, stream_orders, stream_live, stream_settled)
+COMMANDS = (stream_tills, stream_orders, stream_live)

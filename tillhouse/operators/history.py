@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.latest import VERSION, latest_by
 from tillhouse.operators.lookup import lookup_join
 from tillhouse.operators.neighbours import with_next, with_previous
+from tillhouse.storage.table import INSERTED, REMOVED, UPDATED
 
 START = "effective_start"
 END = "effective_end"
@@ -84,41 +85,39 @@ def plan_updates(
     return chains.where(F.size("chain") > 0)
 
 
-def close_versions(history: DataFrame, plan: DataFrame, key: str) -> DataFrame:
-    """Every history row, ended where the plan supersedes it, with a flag ``closed_now``."""
+def plan_changes(
+    history: DataFrame, plan: DataFrame, key: str, step: str | None = None
+) -> DataFrame:
+    """What a plan does to the history: its rows with an ``action``, and the ``step`` it falls in.
+
+    A new version is ``inserted`` open. Closing one is a ``removed`` row and an ``updated`` one.
+    """
     first, second = F.get("chain", 0), F.get("chain", 1)
-    successors = plan.select(
-        key,
-        first[HASH].alias("_hash"),
-        first[START].alias("_first"),
-        second[START].alias("_second"),
+    stored = lookup_join(current_rows(history), plan, [key], "inner").select(
+        *history.columns,
+        F.when(F.col(HASH) != first[HASH], first).otherwise(second).alias("_closer"),
     )
-    ends_at = F.when(
-        F.col("is_current"),
-        F.when(F.col(HASH) != F.col("_hash"), F.col("_first")).otherwise(F.col("_second")),
+    links = plan.select(key, "chain", F.posexplode("chain").alias("at", "_opener"))
+    opened = links.where((F.col("at") > 0) | (F.col("_opener.action") != "unchanged")).select(
+        key, "_opener.*", "_opener", F.get("chain", F.col("at") + 1).alias("_closer")
+    )
+    versions = stored.unionByName(
+        _with_validity(opened, F.lit(None).cast("timestamp")), allowMissingColumns=True
+    )
+
+    def change(action: str, cause: str, **values: Column) -> Column:
+        row = (values.get(name, F.col(name)).alias(name) for name in history.columns)
+        steps = [F.col(cause)[step].alias(step)] if step else []
+        changed = F.struct(*row, F.lit(action).alias("action"), *steps)
+        return F.when(F.col(cause).isNotNull(), changed)
+
+    closed = {END: F.col("_closer")[START], "is_current": F.lit(False)}
+    changes = F.array(
+        change(INSERTED, "_opener"),
+        change(REMOVED, "_closer"),
+        change(UPDATED, "_closer", **closed),
     )
-    closed = {
-        END: F.coalesce(ends_at, END),
-        "is_current": F.col("is_current") & ends_at.isNull(),
-        "closed_now": ends_at.isNotNull(),
-    }
-    joined = lookup_join(history, successors, [key])
-    return joined.withColumns(closed).select(*history.columns, "closed_now")
-
-
-def open_versions(plan: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    """The versions that the plan adds, in the given history columns."""
-    links = plan.select(key, "chain", F.posexplode("chain").alias("at", "update"))
-    added = links.where((F.col("at") > 0) | (F.col("update.action") != "unchanged"))
-    following = F.get("chain", F.col("at") + 1)[START]
-    versions = added.select(key, "update.*", following.alias("_end"))
-    return _with_validity(versions, F.col("_end")).select(*columns)
-
-
-def apply_plan(history: DataFrame, plan: DataFrame, key: str) -> DataFrame:
-    """The history with superseded versions closed and their successors added."""
-    closed = close_versions(history, plan, key).drop("closed_now")
-    return closed.unionByName(open_versions(plan, key, history.columns))
+    return versions.select(F.inline(F.array_compact(changes)))
 
 
 def build_history(updates: DataFrame, key: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """``MERGE`` for Parquet tables: the newer version of a key wins, and new keys are inserted.
 
-A merge is first worked out as a set of changes, which holds just the rows concerned. The
-changes tell which partitions need rewriting, and can be reported without being applied.
+A merge is first worked out as a set of changes, which holds just the rows concerned. They
+are all that has to be written, and can be reported without being applied.
 """
 
 from collections.abc import Sequence
@@ -11,11 +11,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.frames import union_all
 from tillhouse.operators.latest import VERSION
-from tillhouse.operators.lookup import lookup_join, measured
-
-REMOVED = "removed"
-UPDATED = "updated"
-INSERTED = "inserted"
+from tillhouse.operators.lookup import lookup_join
+from tillhouse.storage.table import INSERTED, REMOVED, UPDATED
 
 
 def matching_rows(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
@@ -80,14 +77,6 @@ def merge_changes(
     )
 
 
-def apply_changes(target: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """The target after one merge step. Rows of one key and stamp are always replaced together."""
-    is_removal = F.col("action") == REMOVED
-    removed = measured(changes.where(is_removal).select(key, VERSION).distinct())
-    kept = lookup_join(target, removed, [key, VERSION], "left_anti")
-    return kept.unionByName(changes.where(~is_removal).select(*target.columns))
-
-
 def effect(value: Column) -> Column:
     """What a change adds to the table's sum of a value."""
     return F.when(F.col("action") == REMOVED, -value).otherwise(value)

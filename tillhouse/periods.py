@@ -9,3 +9,5 @@ MID_YEAR_INSTANT = datetime(2024, 7, 1, tzinfo=UTC)
 MID_YEAR = MID_YEAR_INSTANT.date()
 LAST_QUARTER = date(2024, 10, 1)
 STOCK_DATE = date(2024, 11, 30)
+WATCHED_FROM = datetime(2024, 12, 2, tzinfo=UTC)
+WATCHED_UNTIL = datetime(2025, 1, 2, tzinfo=UTC)

@@ -1,7 +1,6 @@
 """Catching up on missed daily merges, with a log of what each day's merge did."""
 
 from datetime import date, timedelta
-from itertools import batched
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,14 +8,13 @@ from pyspark.sql import functions as F
 from tillhouse.frames import constants, union_all
 from tillhouse.functions.money import MONEY, total
 from tillhouse.functions.sales import SALE_ID, net_amount
-from tillhouse.functions.utc import DAY, floor_div, midnight, shifted, utc_date
+from tillhouse.functions.utc import DAY, midnight, shifted, utc_date
 from tillhouse.operators.latest import VERSION, latest_by
-from tillhouse.operators.merge import INSERTED, UPDATED, effect, matching_rows, merge_changes
-from tillhouse.plans.facts import VALUING_COLUMNS
-from tillhouse.plans.upsert import write_changes
+from tillhouse.operators.merge import effect, matching_rows, merge_changes
+from tillhouse.plans.facts import VALUING_COLUMNS, amend_facts, merged_facts
 from tillhouse.policies import LOOKBACK
 from tillhouse.storage.scratch import scratch_tables
-from tillhouse.storage.table import Table
+from tillhouse.storage.table import INSERTED, UPDATED, Table
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.tables import GOLD_TRANSACTIONS, SILVER_TRANSACTIONS
 
@@ -33,7 +31,6 @@ MERGE_LOG = Table(
 )
 
 _RUN = "as_of_date"
-_COMMIT = "commit_number"
 _LAST_FINISHED = "catch_up:last_day"
 
 
@@ -50,12 +47,6 @@ def _daily_sources(silver: DataFrame, first: date, last: date, lookback: timedel
     return latest_by(seen, [SALE_ID, _RUN]).select(_RUN, *GOLD_TRANSACTIONS.columns)
 
 
-def _last_offers(sources: DataFrame, first: date, days_per_commit: int) -> DataFrame:
-    """Per commit and id, the version that would outlast those of the commit's other days."""
-    number = floor_div(F.datediff(_RUN, F.lit(first)), days_per_commit)
-    return latest_by(sources.withColumn(_COMMIT, number), [SALE_ID, _COMMIT], [_RUN]).drop(_RUN)
-
-
 def _log(
     facts: DataFrame, sources: DataFrame, changes: DataFrame, first: date, last: date
 ) -> DataFrame:
@@ -81,19 +72,11 @@ def _log(
     )
 
 
-def catch_up(
-    warehouse: Warehouse,
-    first: date,
-    last: date,
-    lookback: timedelta = LOOKBACK,
-    days_per_commit: int = 4,
-) -> None:
+def catch_up(warehouse: Warehouse, first: date, last: date, lookback: timedelta = LOOKBACK) -> None:
     """Run the merges due at midnight UTC on each day from ``first`` to ``last``, in order.
 
     The fact table is searched once for the whole backlog. A day is finished when its changes are
     committed with its row in ``MERGE_LOG``, and a later call goes on after the last finished day.
-    Days committed together share one rewrite of the sale dates they touch; the table and the log
-    come out the same for any ``days_per_commit``.
     """
     state = warehouse.snapshot()
     if finished := state.marks.get(_LAST_FINISHED):
@@ -101,18 +84,14 @@ def catch_up(
     if first > last:
         return
     with scratch_tables(warehouse.spark) as save:
-        facts = state.read(GOLD_TRANSACTIONS)
+        facts = merged_facts(state)
         sources = save(_daily_sources(state.read(SILVER_TRANSACTIONS), first, last, lookback))
         matched = save(matching_rows(facts.select(*VALUING_COLUMNS), sources, SALE_ID))
-        daily_changes = merge_changes(matched, sources, SALE_ID, step=_RUN)
-        log = save(_log(facts, sources, daily_changes, first, last))
-        offers = _last_offers(sources, first, days_per_commit)
-        changes = save(merge_changes(matched, offers, SALE_ID, step=_COMMIT))
-        backlog = (first + n * DAY for n in range((last - first).days + 1))
-        for number, days in enumerate(batched(backlog, days_per_commit)):
+        changes = save(merge_changes(matched, sources, SALE_ID, step=_RUN))
+        log = save(_log(facts, sources, changes, first, last))
+        for day in (first + n * DAY for n in range((last - first).days + 1)):
             with warehouse.draft(state) as draft:
-                due = changes.where(F.col(_COMMIT) == number)
-                write_changes(draft, GOLD_TRANSACTIONS, due, SALE_ID)
-                draft.append(MERGE_LOG, log.where(F.col(_RUN).isin(*days)))
-                draft.set_mark(_LAST_FINISHED, days[-1].isoformat())
+                amend_facts(draft, changes.where(F.col(_RUN) == day))
+                draft.append(MERGE_LOG, log.where(F.col(_RUN) == day))
+                draft.set_mark(_LAST_FINISHED, day.isoformat())
             state = draft.after

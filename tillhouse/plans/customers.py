@@ -1,7 +1,6 @@
 """The customer history, and the snapshot of current profiles that is published from it."""
 
 from datetime import date
-from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,12 +10,10 @@ from tillhouse.functions.utc import utc_date
 from tillhouse.operators.history import (
     HASH,
     START,
-    apply_plan,
     build_history,
     classify_updates,
-    close_versions,
     current_rows,
-    open_versions,
+    plan_changes,
     plan_updates,
 )
 from tillhouse.operators.latest import VERSION, latest_by
@@ -24,8 +21,16 @@ from tillhouse.operators.lookup import lookup_join
 from tillhouse.plans.progress import mark_loaded, unloaded_rows
 from tillhouse.sources.customers import profile_updates, stage_customers
 from tillhouse.storage.scratch import checkpoint, scratch_tables
-from tillhouse.storage.warehouse import Draft, Warehouse
-from tillhouse.tables import CRM_RAW, CUSTOMER_HISTORY, GOLD_PROFILES, GOLD_TRANSACTIONS
+from tillhouse.storage.table import REMOVED, UPDATED, Table
+from tillhouse.storage.upkeep import keep_few_segments
+from tillhouse.storage.warehouse import Warehouse
+from tillhouse.tables import (
+    CRM_RAW,
+    CUSTOMER_HISTORY,
+    GOLD_PROFILES,
+    GOLD_TRANSACTIONS,
+    PROFILE_QUARANTINE,
+)
 
 KEY = "customer_id"
 
@@ -33,6 +38,12 @@ KEY = "customer_id"
 _NEWEST = (START, VERSION, HASH)
 _BACKLOG = "customer_backlog"
 
+# The newest export of each customer that the daily update has seen. The history cannot tell, since
+# an export that only confirms the current version leaves no trace in it.
+NEWEST_EXPORTS = Table(
+    "newest_exports", {name: CUSTOMER_HISTORY.columns[name] for name in (KEY, *_NEWEST)}
+)
+
 
 def change_feed(staged: DataFrame, history: DataFrame) -> DataFrame:
     """Each exported customer's newest row, classed as new, stale, unchanged or changed."""
@@ -47,75 +58,60 @@ def change_feed(staged: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
-def _plan_newest(staged: DataFrame, history: DataFrame) -> DataFrame:
-    return plan_updates(history, latest_by(profile_updates(staged), [KEY], _NEWEST), KEY)
-
-
-def _plan_by_day(staged: DataFrame, history: DataFrame) -> DataFrame:
-    dated = profile_updates(staged).withColumn("day", utc_date(VERSION))
-    return plan_updates(history, latest_by(dated, [KEY, "day"], _NEWEST), KEY, step="day")
-
-
-def _version_changes(history: DataFrame, plan: DataFrame) -> DataFrame:
-    closed = close_versions(current_rows(history), plan, KEY).where("closed_now").drop("closed_now")
-    opened = open_versions(plan, KEY, history.columns)
-    return closed.withColumn("action", F.lit("closed")).unionByName(
-        opened.withColumn("action", F.lit("opened"))
-    )
-
-
 def pending_versions(staged: DataFrame, history: DataFrame) -> DataFrame:
     """The history rows that applying the exports would close or open, as they would then read."""
-    return _version_changes(history, checkpoint(_plan_newest(staged, history)))
-
-
-def _write_plan(draft: Draft, plan: DataFrame) -> None:
-    """Rewrite the start dates on which a version is closed or opened."""
-    with scratch_tables(draft.spark) as save:
-        plan = save(plan)
-        read = draft.before.read
-        touched = CUSTOMER_HISTORY.partitions_of(_version_changes(read(CUSTOMER_HISTORY), plan))
-        rewritten = apply_plan(read(CUSTOMER_HISTORY, touched), plan, KEY)
-        draft.replace_partitions(CUSTOMER_HISTORY, rewritten, touched)
+    newest = latest_by(profile_updates(staged), [KEY], _NEWEST)
+    changes = plan_changes(history, checkpoint(plan_updates(history, newest, KEY)), KEY)
+    action = F.when(F.col("action") == UPDATED, "closed").otherwise("opened")
+    return changes.where(F.col("action") != REMOVED).withColumn("action", action)
 
 
 def update_history(warehouse: Warehouse, strict: bool = False) -> None:
-    """Apply each customer's newest unloaded export; closes and inserts appear together.
+    """Apply each customer's newest export; just the closed and the opened versions are written.
 
-    An export older than the customer's current version is ignored, since it would end that
-    version before its start.
+    An export is ignored if it is older than one seen before, or than the customer's current
+    version, which it would end before its start.
     """
-    with warehouse.draft() as draft:
+    with warehouse.draft() as draft, scratch_tables(warehouse.spark) as save:
         raw = unloaded_rows(draft.before, CRM_RAW)
-        if raw is not None:
-            history = draft.before.read(CUSTOMER_HISTORY)
-            _write_plan(draft, _plan_newest(stage_customers(raw, strict), history))
-            mark_loaded(draft, CRM_RAW)
+        if raw is None:
+            return
+        arrived = profile_updates(stage_customers(raw, strict)).withColumn("arrived", F.lit(True))
+        known = arrived.unionByName(draft.read(NEWEST_EXPORTS), allowMissingColumns=True)
+        newest = save(latest_by(known, [KEY], (*_NEWEST, "arrived")))
+        history = draft.read(CUSTOMER_HISTORY)
+        plan = save(plan_updates(history, newest.where("arrived").drop("arrived"), KEY))
+        draft.amend(CUSTOMER_HISTORY, save(plan_changes(history, plan, KEY)))
+        draft.replace(NEWEST_EXPORTS, newest)
+        mark_loaded(draft, CRM_RAW)
 
 
-def replay_history_backlog(warehouse: Warehouse, days_per_commit: int = 14) -> None:
+def replay_history_backlog(warehouse: Warehouse) -> None:
     """Apply the unloaded exports one ingestion day after the other, keeping each day's versions.
 
-    Current versions lie on all start dates, so every commit rewrites much of the history. Several
-    days are therefore played through in one pass; the result is the same for any number. Each
-    commit records its last day, and a call after a stop goes on from there.
+    The history is searched once for the whole backlog. Each day's changes are then committed on
+    their own, and a call after a stop goes on after the last finished day.
     """
-    now = warehouse.snapshot()
-    version, finished = now.marks.get(_BACKLOG) or (now.version, "")
+    state = warehouse.snapshot()
+    version, finished = state.marks.get(_BACKLOG) or (state.version, "")
     backlog = unloaded_rows(warehouse.snapshot(version), CRM_RAW)
     if backlog is None:
         return
-    day = utc_date(VERSION).cast("string")
-    days = sorted(name for (name,) in backlog.select(day).distinct().collect() if name > finished)
-    for chunk in batched(days, days_per_commit):
-        with warehouse.draft() as draft:
-            staged = stage_customers(backlog.where(day.between(chunk[0], chunk[-1])))
-            history = draft.before.read(CUSTOMER_HISTORY)
-            _write_plan(draft, _plan_by_day(staged, history))
-            draft.set_mark(_BACKLOG, [version, chunk[-1]])
+    with scratch_tables(warehouse.spark) as save:
+        ingested, history = utc_date(VERSION).cast("string"), state.read(CUSTOMER_HISTORY)
+        updates = profile_updates(stage_customers(backlog.where(ingested > finished)))
+        daily = latest_by(updates.withColumn("day", ingested), [KEY, "day"], _NEWEST)
+        plan = save(plan_updates(history, daily, KEY, step="day"))
+        changes = save(plan_changes(history, plan, KEY, step="day"))
+        for (day,) in sorted(changes.select("day").distinct().collect()):
+            with warehouse.draft(state) as draft:
+                draft.amend(CUSTOMER_HISTORY, changes.where(F.col("day") == day))
+                draft.set_mark(_BACKLOG, [version, day])
+            state = draft.after
     with warehouse.draft() as draft:
         draft.set_mark(_BACKLOG, None)
         mark_loaded(draft, CRM_RAW, version=version)
+    keep_few_segments(warehouse, CUSTOMER_HISTORY)
 
 
 def rebuild_history(warehouse: Warehouse) -> None:
@@ -139,3 +135,4 @@ def refresh_profiles(warehouse: Warehouse, as_of: date) -> None:
         read = draft.before.read
         profiles = customer_profiles(read(CUSTOMER_HISTORY), read(GOLD_TRANSACTIONS), as_of)
         draft.replace(GOLD_PROFILES, profiles)
+        draft.clear(PROFILE_QUARANTINE)

@@ -10,15 +10,15 @@ from tillhouse.functions.money import total
 from tillhouse.functions.sales import SALE_ID, net_amount
 from tillhouse.functions.utc import as_utc
 from tillhouse.operators.latest import VERSION
-from tillhouse.operators.lookup import measured
-from tillhouse.operators.merge import REMOVED, effect, matching_rows, merge_changes
-from tillhouse.plans.progress import mark_loaded
-from tillhouse.plans.upsert import merge_newer
+from tillhouse.operators.lookup import lookup_join, measured
+from tillhouse.operators.merge import effect, matching_rows, merge_changes
+from tillhouse.plans.progress import mark_reloaded
 from tillhouse.policies import LOOKBACK
 from tillhouse.sources.sales import SALES_FEEDS, latest_versions
 from tillhouse.storage.scratch import checkpoint, scratch_tables
-from tillhouse.storage.warehouse import Warehouse
-from tillhouse.tables import GOLD_TRANSACTIONS, SILVER_TRANSACTIONS
+from tillhouse.storage.table import REMOVED
+from tillhouse.storage.warehouse import Draft, Snapshot, Warehouse
+from tillhouse.tables import GOLD_QUARANTINE, GOLD_TRANSACTIONS, SILVER_TRANSACTIONS
 
 # What must be known of a stored row to find it, and to put a value on replacing it.
 VALUING_COLUMNS = (SALE_ID, VERSION, "sale_date", "sale_amount", "is_return")
@@ -34,11 +34,39 @@ def merge_source(silver: DataFrame, as_of: datetime, lookback: timedelta = LOOKB
     return GOLD_TRANSACTIONS.conform(latest_versions(recent))
 
 
+def merged_facts(state: Snapshot) -> DataFrame:
+    """All facts, those in quarantine too, so that no merge brings back a version they outdate."""
+    withheld = state.read(GOLD_QUARANTINE).select(*GOLD_TRANSACTIONS.columns)
+    return state.read(GOLD_TRANSACTIONS).unionByName(withheld)
+
+
+def amend_facts(draft: Draft, changes: DataFrame) -> None:
+    """Write changes to the ``merged_facts``. A new version of a withheld row leaves quarantine."""
+    draft.amend(GOLD_TRANSACTIONS, changes)
+    if draft.before.segments(GOLD_QUARANTINE):
+        identity = list(GOLD_QUARANTINE.identity)
+        removed = changes.where(F.col("action") == REMOVED).select(*identity, "action").distinct()
+        released = lookup_join(draft.read(GOLD_QUARANTINE), removed, identity, "inner")
+        draft.amend(GOLD_QUARANTINE, released)
+
+
+def _merge_newer(draft: Draft, source: DataFrame) -> None:
+    """A correction may amend a sale of any age, so all dates are searched, but in three columns."""
+    with scratch_tables(draft.spark) as save:
+        source = save(source)
+        stamps = merged_facts(draft.before).select(SALE_ID, VERSION, "sale_date")
+        matched = save(matching_rows(stamps, source, SALE_ID))
+        amend_facts(draft, save(merge_changes(matched, source, SALE_ID)))
+
+
 def merge_facts(warehouse: Warehouse, as_of: datetime, lookback: timedelta = LOOKBACK) -> None:
-    """Merge recent silver rows into the fact table; a strictly newer stamp wins."""
+    """Merge recent silver rows into the fact table; a strictly newer stamp wins.
+
+    Only new and changed rows are written, however many sale dates the corrections reach.
+    """
     with warehouse.draft() as draft:
         source = merge_source(draft.before.read(SILVER_TRANSACTIONS), as_of, lookback)
-        merge_newer(draft, GOLD_TRANSACTIONS, source, SALE_ID)
+        _merge_newer(draft, source)
 
 
 def repair_facts(warehouse: Warehouse) -> None:
@@ -48,7 +76,7 @@ def repair_facts(warehouse: Warehouse) -> None:
     """
     with warehouse.draft() as draft:
         source = latest_versions(draft.before.read(SILVER_TRANSACTIONS))
-        merge_newer(draft, GOLD_TRANSACTIONS, GOLD_TRANSACTIONS.conform(source), SALE_ID)
+        _merge_newer(draft, GOLD_TRANSACTIONS.conform(source))
 
 
 def restatements(
@@ -69,15 +97,20 @@ def restatements(
     )
 
 
-def replay_sales(warehouse: Warehouse) -> None:
-    """Rebuild silver and the fact table from all retained raw sales, and swap both in together."""
+def replay_sales(warehouse: Warehouse, end: datetime | None = None) -> None:
+    """Rebuild silver and the fact table from the retained raw sales, and swap both in together.
+
+    With ``end``, the rows ingested from then on are left to the next load. Live tables that follow
+    silver start over by themselves.
+    """
     with warehouse.draft() as draft, scratch_tables(warehouse.spark) as save:
-        read = draft.before.read
-        versions = save(union_all(feed.standardise(read(feed.raw_table)) for feed in SALES_FEEDS))
+        versions = union_all(feed.standardise(draft.read(feed.raw_table)) for feed in SALES_FEEDS)
+        versions = save(versions.where(F.col(VERSION) < as_utc(end)) if end else versions)
         draft.replace(SILVER_TRANSACTIONS, versions)
         draft.replace(GOLD_TRANSACTIONS, latest_versions(versions))
+        draft.clear(GOLD_QUARANTINE)
         for feed in SALES_FEEDS:
-            mark_loaded(draft, feed.raw_table)
+            mark_reloaded(draft, feed.raw_table, end)
 
 
 def layout_report(facts: DataFrame) -> DataFrame:

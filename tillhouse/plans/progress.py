@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillhouse.frames import union_all
 from tillhouse.functions.utc import as_utc
 from tillhouse.storage.table import Table
-from tillhouse.storage.warehouse import Snapshot, Draft
+from tillhouse.storage.warehouse import Draft, Snapshot
 
 _EARLIEST = datetime.min.replace(tzinfo=UTC)
 _LATEST = datetime.max.replace(tzinfo=UTC)
@@ -66,7 +66,7 @@ def unloaded_rows(
     """The raw rows stamped in ``[start, end)`` that no load has taken; None if none has landed."""
     frames = []
     for span in _spans(snapshot, raw, *_bounds(start, end)):
-        rows = snapshot.warehouse.appended(raw, range(span.version + 1, snapshot.version + 1))
+        rows = snapshot.appended_since(raw, span.version)
         if rows is not None:
             frames.append(_stamped_in(rows, span))
     return union_all(frames) if frames else None
@@ -86,5 +86,15 @@ def mark_loaded(
         _Span(start, end, draft.before.version if version is None else version),
         *_spans(draft.before, raw, end, _LATEST),
     ]
+    _record(draft, raw, spans)
+
+
+def mark_reloaded(draft: Draft, raw: Table, end: datetime | None = None) -> None:
+    """Record that exactly the rows stamped before ``end`` are loaded, whatever was before."""
+    _, end = _bounds(None, end)
+    _record(draft, raw, [_Span(_EARLIEST, end, draft.before.version), _Span(end, _LATEST, 0)])
+
+
+def _record(draft: Draft, raw: Table, spans: list[_Span]) -> None:
     record = [[span.start.isoformat(), span.end.isoformat(), span.version] for span in spans]
     draft.set_mark(_mark(raw), record)

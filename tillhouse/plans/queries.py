@@ -4,12 +4,16 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.functions.utc import DAY
 from tillhouse.periods import AS_OF, AS_OF_DATE
 from tillhouse.plans import customers, facts, silver, views
 from tillhouse.plans.catch_up import MERGE_LOG, catch_up
+from tillhouse.plans.export import export_report, export_tables
+from tillhouse.plans.rollback import roll_back_load
 from tillhouse.policies import LOOKBACK
 from tillhouse.sources.customers import stage_customers
 from tillhouse.sources.folder import Tables, new_warehouse, read_table
+from tillhouse.storage.scratch import new_folder
 from tillhouse.storage.upkeep import lay_out
 from tillhouse.tables import (
     CRM_RAW,
@@ -206,3 +210,41 @@ def replay_from_bronze(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = new_warehouse(spark, folder, POS_RAW, ECOM_RAW)
     facts.replay_sales(warehouse)
     return warehouse.read(GOLD_TRANSACTIONS)
+
+
+def load_rollback(
+    spark: SparkSession,
+    folder: str,
+    source: str = "POS",
+    start: datetime = AS_OF - 3 * DAY,
+    end: datetime = AS_OF - 2 * DAY,
+) -> DataFrame:
+    """The fact table after backing out what one source delivered in an ingestion range.
+
+    For a load that turns out to be faulty. Each fact that came from it falls back on its latest
+    other version, or goes if it has none.
+    """
+    warehouse = new_warehouse(spark, folder, SILVER_TRANSACTIONS, GOLD_TRANSACTIONS)
+    lay_out(warehouse, GOLD_TRANSACTIONS)
+    roll_back_load(warehouse, source, start, end)
+    return warehouse.read(GOLD_TRANSACTIONS)
+
+
+def gold_export(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """An account of the plain Parquet export, once it has been brought up to date after a merge.
+
+    The export serves tools that cannot use this library. The account is read back from its files:
+    rows, customers and net sales per dataset and sale date, and the active profiles.
+    """
+    warehouse = new_warehouse(
+        spark, folder, SILVER_TRANSACTIONS, GOLD_TRANSACTIONS, CUSTOMER_HISTORY
+    )
+    location = new_folder(spark, "export")
+
+    def exported() -> str:
+        customers.refresh_profiles(warehouse, as_of.date())
+        return export_tables(warehouse.snapshot(), location)
+
+    exported()
+    facts.merge_facts(warehouse, as_of)
+    return export_report(spark, exported())

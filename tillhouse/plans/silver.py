@@ -8,6 +8,7 @@ from tillhouse.plans.progress import mark_loaded, unloaded_rows
 from tillhouse.sources.sales import SALES_FEEDS, SalesFeed
 from tillhouse.sources.stock import clean_stock
 from tillhouse.storage.table import NULL_PARTITION
+from tillhouse.storage.upkeep import keep_few_segments
 from tillhouse.storage.warehouse import Draft, Warehouse
 from tillhouse.tables import INVENTORY_RAW, SILVER_INVENTORY, SILVER_TRANSACTIONS
 
@@ -33,6 +34,7 @@ def load_sales(
                 mark_loaded(draft, feed.raw_table, start, end)
         if standardised:
             draft.append(SILVER_TRANSACTIONS, union_all(standardised))
+    keep_few_segments(warehouse, SILVER_TRANSACTIONS)
 
 
 def _rebuild_stock_days(draft: Draft, days: set[str]) -> None:

@@ -61,9 +61,11 @@ class Checks:
         )
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows that pass every check, and those that fail any."""
+        """The rows that pass every check, and the others with their ``failed_checks``."""
         marked, passes = self._with_failed(rows), F.col("passes")
-        return marked.where(passes).select(rows.columns), marked.where(~passes).select(rows.columns)
+        failed = F.array_compact("failed").alias("failed_checks")
+        failing = marked.where(~passes).select(*rows.columns, failed)
+        return marked.where(passes).select(rows.columns), failing
 
 
 def _issues(name: str, count: Column) -> Column:

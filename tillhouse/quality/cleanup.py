@@ -1,36 +1,81 @@
-"""Taking failing rows out of the fact table, so that the rest can be published.
+"""Taking failing rows out of the gold tables, so that the rest can be published.
 
 A resent sale can mend a wrong value, but no delivery ever removes a repeated row or one without an
-id. Left alone, those would keep the gate shut for good.
+id. Left alone, those would keep the gate shut for good. Every row ends up either in its table or
+in that table's quarantine, never in both.
 """
 
-from tillhouse.functions.utc import month_of
-from tillhouse.quality.checks import TRANSACTION_CHECKS
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.frames import constants, union_all
+from tillhouse.functions.money import MONEY, total
+from tillhouse.functions.sales import net_amount
+from tillhouse.operators.lookup import lookup_join
+from tillhouse.plans.facts import merged_facts
+from tillhouse.quality.checks import ID_UNIQUE, PROFILE_CHECKS, TRANSACTION_CHECKS
+from tillhouse.quality.gate import published
 from tillhouse.sources.sales import latest_versions
 from tillhouse.storage.scratch import scratch_tables
-from tillhouse.storage.table import Table
+from tillhouse.storage.table import INSERTED, REMOVED
 from tillhouse.storage.warehouse import Warehouse
-from tillhouse.tables import GOLD_TRANSACTIONS
-
-GOLD_QUARANTINE = Table(
-    "gold_quarantine",
-    GOLD_TRANSACTIONS.columns,
-    partition="month",
-    derive=lambda: month_of("sale_date"),
+from tillhouse.tables import (
+    GOLD_LAYER,
+    GOLD_PROFILES,
+    GOLD_QUARANTINE,
+    GOLD_TRANSACTIONS,
+    PROFILE_QUARANTINE,
 )
 
 
 def clean_up_facts(warehouse: Warehouse) -> None:
-    """Move the fact rows that fail a check to a quarantine, so that the rest can be published.
+    """Move the fact rows that fail a check to a quarantine, with the checks that they fail.
 
-    Of a repeated id, the latest version also stays in the fact table if it is otherwise sound.
-    Silver is not changed, so a merge that still sees a bad row there brings it back.
+    Of a repeated id, one row of the latest version stays if it is otherwise sound. Merges go on
+    counting the quarantine as part of the table: they never bring back a version that it holds or
+    outdates, and a newer version takes the withheld row's place.
     """
     with warehouse.draft() as draft, scratch_tables(warehouse.spark) as save:
-        passing, failing = TRANSACTION_CHECKS.split(draft.before.read(GOLD_TRANSACTIONS))
+        passing, failing = TRANSACTION_CHECKS.split(merged_facts(draft.before))
         failing = save(failing)
-        rescued, _ = TRANSACTION_CHECKS.split(latest_versions(failing))
-        touched = GOLD_TRANSACTIONS.partitions_of(failing)
-        kept = GOLD_TRANSACTIONS.only_in(passing, touched).unionByName(rescued)
-        draft.replace_partitions(GOLD_TRANSACTIONS, kept, touched)
-        draft.append(GOLD_QUARANTINE, failing)
+        rescued, _ = TRANSACTION_CHECKS.split(latest_versions(failing.drop("failed_checks")))
+        due = save(failing.exceptAll(rescued.withColumn("failed_checks", F.lit([ID_UNIQUE]))))
+        held = draft.read(GOLD_QUARANTINE)
+        # Inside a struct, null equals null.
+        version = F.struct(*GOLD_TRANSACTIONS.identity).alias("version")
+        misplaced = save(due.exceptAll(held).union(held.exceptAll(due)).select(version).distinct())
+        for table, wanted in ((GOLD_TRANSACTIONS, passing.union(rescued)), (GOLD_QUARANTINE, due)):
+            sides = {REMOVED: draft.read(table), INSERTED: wanted}
+            both = union_all(
+                rows.select("*", version, F.lit(action).alias("action"))
+                for action, rows in sides.items()
+            )
+            draft.amend(table, save(lookup_join(both, misplaced, ["version"], "left_semi")))
+
+
+def clean_up_profiles(warehouse: Warehouse) -> None:
+    """Move the profiles that fail a check to a quarantine, which lasts until the next refresh."""
+    with warehouse.draft() as draft:
+        passing, failing = PROFILE_CHECKS.split(draft.read(GOLD_PROFILES))
+        if not failing.isEmpty():
+            draft.replace(GOLD_PROFILES, passing)
+            draft.append(PROFILE_QUARANTINE, failing)
+
+
+def publication_account(warehouse: Warehouse) -> DataFrame:
+    """One row: whether the newest gold tables are published, what readers find, and the rest."""
+    newest, visible = warehouse.snapshot(), published(warehouse)
+    is_current = all(visible.segments(table) == newest.segments(table) for table in GOLD_LAYER)
+    figures = {
+        "fact_rows": (GOLD_TRANSACTIONS, F.count("*")),
+        "quarantined_facts": (GOLD_QUARANTINE, F.count("*")),
+        "net_amount": (GOLD_TRANSACTIONS, total(net_amount()).cast(MONEY)),
+        "profile_rows": (GOLD_PROFILES, F.count("*")),
+        "quarantined_profiles": (PROFILE_QUARANTINE, F.count("*")),
+        "active_profiles": (GOLD_PROFILES, F.count_if("is_active")),
+    }
+    values = (
+        visible.read(table).agg(f).scalar().alias(name) for name, (table, f) in figures.items()
+    )
+    is_published = F.lit(visible.version > 0 and is_current).alias("published")
+    return constants(warehouse.spark, is_published, *values)

@@ -12,9 +12,11 @@ from tillhouse.functions.utc import as_utc, utc_date
 from tillhouse.functions.values import filled
 from tillhouse.operators.daily import daily_totals
 from tillhouse.operators.latest import VERSION
+from tillhouse.operators.lookup import lookup_join, measured
 from tillhouse.policies import LOOKBACK
 from tillhouse.quality.checks import TRANSACTION_CHECKS
 from tillhouse.sources.sales import latest_versions
+from tillhouse.storage.scratch import checkpoint
 from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.tables import GOLD_TRANSACTIONS, SILVER_TRANSACTIONS
@@ -149,3 +151,32 @@ def unusual_store_days(facts: DataFrame, year: int, weeks: int = 8, sigmas: int
             F.when(excess > 0, "high").otherwise("low").alias("direction"),
         )
     )
+
+
+def untraced(facts: DataFrame, silver: DataFrame) -> DataFrame:
+    """The facts since silver began that equal none of its rows, with what is wrong with each.
+
+    Few facts are left after the first join, so only their ids' deliveries are looked at again.
+    """
+    columns = list(GOLD_TRANSACTIONS.columns)
+    # Inside a struct, null equals null.
+    values = F.struct(*(name for name in columns if name not in (SALE_ID, VERSION))).alias("values")
+    deliveries = silver.select(SALE_ID, values, VERSION).distinct()
+    audited = facts.where(F.col(VERSION) >= silver.agg(F.min(VERSION)).scalar()).select("*", values)
+    unexplained = checkpoint(lookup_join(audited, deliveries, deliveries.columns, "left_anti"))
+    ids = measured(unexplained.select(SALE_ID).distinct())
+    theirs = lookup_join(silver, ids, [SALE_ID], "left_semi")
+    last = theirs.groupBy(SALE_ID).agg(F.max(VERSION).alias("last_delivered"))
+    known = theirs.select(SALE_ID, values, F.lit(True).alias("known")).distinct()
+    problem = (
+        F.when(F.col("last_delivered").isNull(), "no_delivery")
+        .when(F.col("known"), "restamped")
+        .otherwise("altered")
+    )
+    dated = lookup_join(unexplained, last, [SALE_ID])
+    return lookup_join(dated, known, [SALE_ID, "values"]).select(
+        *columns,
+        problem.alias("problem"),
+        "last_delivered",
+        F.coalesce(F.col("last_delivered") > F.col(VERSION), F.lit(False)).alias("repairable"),
+    )

@@ -75,14 +75,14 @@ def publish(warehouse: Warehouse, attempt: str) -> None:
 
 
 def offer(warehouse: Warehouse, attempt: str, facts: DataFrame, profiles: DataFrame) -> None:
-    """Like ``publish``, for gold tables made elsewhere; refused ones are not even stored.
+    """Like ``publish``, for gold tables made elsewhere; refused ones are never committed.
 
-    They are read once for the checks and again to be written, and must not change in between.
+    They are written first and checked in those files, so readers get exactly what was checked.
     """
-    _check(warehouse, attempt, facts, profiles)
     with warehouse.draft() as draft:
         draft.replace(GOLD_TRANSACTIONS, facts)
         draft.replace(GOLD_PROFILES, profiles)
+        _check(warehouse, attempt, draft.read(GOLD_TRANSACTIONS), draft.read(GOLD_PROFILES))
     _show_to_readers(draft.after)
 
 

@@ -5,9 +5,10 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.history import current_rows
-from tillhouse.periods import AS_OF, AS_OF_DATE, YEAR
+from tillhouse.periods import AS_OF, AS_OF_DATE, WATCHED_FROM, WATCHED_UNTIL, YEAR
 from tillhouse.quality import checks, delivery_audits, fact_audits, history_audit, raw_audits
 from tillhouse.quality.cleanup import clean_up_facts
+from tillhouse.quality.liveness import FEED_ALERTS, RAW_TABLES, check_feeds
 from tillhouse.sources.folder import Tables, new_warehouse, read_table
 from tillhouse.tables import (
     CRM_RAW,
@@ -163,3 +164,26 @@ def cross_source_id_collisions(spark: SparkSession, tables: Tables) -> DataFrame
     is likely a sale lost. Both sides' latest amounts are shown.
     """
     return delivery_audits.id_collisions(read_table(spark, tables, SILVER_TRANSACTIONS))
+
+
+def untraced_facts(spark: SparkSession, tables: Tables) -> DataFrame:
+    """The fact rows that no delivery in silver explains, such as edits by hand.
+
+    A row has no delivery at all, was restamped, or was altered. It is repairable if silver holds a
+    later version, which a repair would merge; otherwise no merge will ever overwrite it.
+    """
+    silver = read_table(spark, tables, SILVER_TRANSACTIONS)
+    return fact_audits.untraced(read_table(spark, tables, GOLD_TRANSACTIONS), silver)
+
+
+def quiet_feed_alerts(
+    spark: SparkSession, folder: str, first: datetime = WATCHED_FROM, last: datetime = WATCHED_UNTIL
+) -> DataFrame:
+    """The alerts that hourly checks raise on feeds which have stopped delivering.
+
+    An alert is raised by the clock, so it also covers a feed that never comes back, and is cleared
+    by the first check that finds rows again.
+    """
+    warehouse = new_warehouse(spark, folder, *RAW_TABLES.values())
+    check_feeds(warehouse, first, last)
+    return warehouse.read(FEED_ALERTS)

@@ -31,16 +31,15 @@ _AUDITED = "raw_rejects:version"
 def quarantine_rejects(warehouse: Warehouse) -> None:
     """Copy the faulty sales and customer rows landed since the last call to ``RAW_REJECTS``."""
     with warehouse.draft() as draft:
-        newest = draft.before.version
-        versions = range(draft.before.marks.get(_AUDITED, 0) + 1, newest + 1)
+        audited = draft.before.marks.get(_AUDITED, 0)
         rejects = [
             feed.rejects(raw)
             for feed in (*SALES_FEEDS, CUSTOMER_SYSTEM)
-            if (raw := warehouse.appended(feed.raw_table, versions)) is not None
+            if (raw := draft.before.appended_since(feed.raw_table, audited)) is not None
         ]
         if rejects:
             draft.append(RAW_REJECTS, union_all(rejects))
-            draft.set_mark(_AUDITED, newest)
+            draft.set_mark(_AUDITED, draft.before.version)
 
 
 def load_balance(pos_raw: DataFrame, ecom_raw: DataFrame) -> DataFrame:

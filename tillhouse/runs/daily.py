@@ -19,13 +19,16 @@ from tillhouse.plans.customers import refresh_profiles, update_history
 from tillhouse.plans.facts import merge_facts
 from tillhouse.plans.silver import load_sales, load_stock
 from tillhouse.policies import LOOKBACK
+from tillhouse.quality.cleanup import clean_up_facts, clean_up_profiles
 from tillhouse.quality.fact_audits import RECONCILIATIONS, store_reconciliation
 from tillhouse.quality.gate import CHECK_REPORTS, publish
+from tillhouse.quality.liveness import check_feeds
 from tillhouse.quality.raw_audits import RAW_REJECTS, quarantine_rejects
 from tillhouse.runs.lease import exclusive_run
 from tillhouse.runs.monitoring import Monitor, Step
 from tillhouse.storage.segments import file_tuning
 from tillhouse.storage.table import Table
+from tillhouse.storage.upkeep import keep_few_segments
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming.feeds import LandingFolder
 from tillhouse.streaming.job import StreamJob
@@ -33,6 +36,8 @@ from tillhouse.streaming.landing import customer_landing, order_landing, stock_l
 
 Landing = Callable[[Warehouse, LandingFolder], StreamJob]
 
+_AUDIT_TABLES = (CHECK_REPORTS, RAW_REJECTS, RECONCILIATIONS)
+
 
 @dataclass(frozen=True)
 class Deliveries:
@@ -54,8 +59,19 @@ def _landing(
     return [step] if folder else []
 
 
+def _cleanup(
+    warehouse: Warehouse, job: Callable[[Warehouse], None], quarantine: Table, wanted: bool
+) -> list[Step]:
+    return [Step(job.__name__, partial(job, warehouse), quarantines=[quarantine])] if wanted else []
+
+
+def _quiet_feeds(warehouse: Warehouse, as_of: datetime) -> str | None:
+    quiet = check_feeds(warehouse, as_of)
+    return f"nothing has come for too long from {', '.join(quiet)}" if quiet else None
+
+
 def _feed_branches(
-    warehouse: Warehouse, deliveries: Deliveries, as_of: datetime, lookback: timedelta
+    warehouse: Warehouse, deliveries: Deliveries, as_of: datetime, lookback: timedelta, clean: bool
 ) -> list[list[Step]]:
     """The steps for sales, customers and stock; no branch reads what another writes."""
     step, land = partial(_step, warehouse), partial(_landing, warehouse)
@@ -63,6 +79,7 @@ def _feed_branches(
         *land(order_landing, deliveries.orders, tables.ECOM_RAW),
         step(load_sales, tables.SILVER_TRANSACTIONS),
         step(merge_facts, tables.GOLD_TRANSACTIONS, as_of, lookback),
+        *_cleanup(warehouse, clean_up_facts, tables.GOLD_QUARANTINE, clean),
     ]
     customers = [
         *land(customer_landing, deliveries.customers, tables.CRM_RAW, tables.CRM_QUARANTINE),
@@ -75,14 +92,21 @@ def _feed_branches(
     return [sales, customers, stock]
 
 
-def _summary_branches(warehouse: Warehouse, as_of: datetime, audits: bool) -> list[list[Step]]:
+def _summary_branches(
+    warehouse: Warehouse, as_of: datetime, audits: bool, clean: bool
+) -> list[list[Step]]:
     """The steps that need all feeds to be through."""
-    steps = [_step(warehouse, refresh_profiles, tables.GOLD_PROFILES, as_of.date())]
+    profiles = [
+        _step(warehouse, refresh_profiles, tables.GOLD_PROFILES, as_of.date()),
+        *_cleanup(warehouse, clean_up_profiles, tables.PROFILE_QUARANTINE, clean),
+    ]
+    steps = []
     if audits:
         set_aside = partial(quarantine_rejects, warehouse)
         steps.append(Step("quarantine_rejects", set_aside, quarantines=[RAW_REJECTS]))
         steps.append(_step(warehouse, store_reconciliation, RECONCILIATIONS, as_of.date()))
-    return [[step] for step in steps]
+        steps.append(Step("check_feeds", partial(_quiet_feeds, warehouse, as_of)))
+    return [profiles, *([step] for step in steps)]
 
 
 def _side_by_side(
@@ -108,14 +132,18 @@ def run_daily(
     lookback: timedelta = LOOKBACK,
     monitor: Monitor | None = None,
     audits: bool = True,
+    clean: bool = False,
 ) -> None:
     """Bring the warehouse up to date as of an instant, and publish it if all checks pass.
 
     A failed step, logged and alerted by the monitor, fails the run with its error. When that is
     ``PublicationRefused`` the new gold tables are stored, but readers keep the old ones.
 
-    ``audits`` adds the finance reconciliation and the quarantine of faulty payloads. No other step
-    depends on them, so they can also be left to a schedule of their own.
+    With ``clean``, the facts and profiles that fail a check are set aside first, so that dirty
+    feeds do not keep the rest from being published.
+
+    ``audits`` adds the finance reconciliation, the quarantine of faulty payloads and the check for
+    quiet feeds. No other step depends on them, so they can also be left to a schedule of their own.
     """
     as_of = as_utc(as_of)
     run = f"daily {as_of.isoformat()}"
@@ -125,8 +153,11 @@ def run_daily(
         with warehouse.draft() as draft:
             for table in tables.ALL_LAYERS:
                 draft.create(table)
-        _side_by_side(warehouse, perform, _feed_branches(warehouse, deliveries, as_of, lookback))
-        _side_by_side(warehouse, perform, _summary_branches(warehouse, as_of, audits))
+        feeds = _feed_branches(warehouse, deliveries, as_of, lookback, clean)
+        _side_by_side(warehouse, perform, feeds)
+        _side_by_side(warehouse, perform, _summary_branches(warehouse, as_of, audits, clean))
+        for table in (*tables.ALL_LAYERS, tables.GOLD_QUARANTINE, *_AUDIT_TABLES):
+            keep_few_segments(warehouse, table)
         perform(_step(warehouse, publish, CHECK_REPORTS, run))
 
     with exclusive_run(warehouse), file_tuning(warehouse.spark):

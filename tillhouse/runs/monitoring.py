@@ -2,6 +2,7 @@
 
 import logging
 import time
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import UTC, datetime, timedelta
@@ -10,9 +11,12 @@ from pyspark.sql import DataFrame
 
 from tillhouse.frames import single_row
 from tillhouse.quality.gate import PublicationRefused
-from tillhouse.storage.table import Table
+from tillhouse.storage.segments import REWRITTEN
+from tillhouse.storage.table import INSERTED, REMOVED, UPDATED, Table
+from tillhouse.storage.upkeep import keep_few_segments
 from tillhouse.storage.warehouse import Snapshot, Warehouse
 from tillhouse.streaming.job import StreamJob
+from tillhouse.streaming.relay import RelayedJob
 
 STEP_LOG = Table(
     "step_log",
@@ -24,6 +28,9 @@ STEP_LOG = Table(
         "started_at": "timestamp",
         "seconds": "double",
         "rows_written": "bigint",
+        "rows_inserted": "bigint",
+        "rows_updated": "bigint",
+        "rows_removed": "bigint",
         "rows_quarantined": "bigint",
         "severity": "string",
         "alert": "string",
@@ -35,10 +42,13 @@ _logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Step:
-    """Work that is safe to repeat, and the tables in which its good and its bad rows end up."""
+    """Work that is safe to repeat, and the tables in which its good and its bad rows end up.
+
+    An action that succeeds but has found something amiss returns a warning.
+    """
 
     name: str
-    action: Callable[[], None]
+    action: Callable[[], str | None]
     writes: Sequence[Table] = ()
     quarantines: Sequence[Table] = ()
     retried: bool = True
@@ -46,7 +56,10 @@ class Step:
 
 @dataclass(frozen=True)
 class StepRecord:
-    """A row of ``STEP_LOG``. ``severity`` is ``critical``, ``warning``, or None if all is well."""
+    """A row of ``STEP_LOG``. ``severity`` is ``critical``, ``warning``, or None if all is well.
+
+    ``rows_written`` is the inserted and updated rows, and those of tables that were replaced whole.
+    """
 
     run: str
     step: str
@@ -55,6 +68,9 @@ class StepRecord:
     started_at: datetime
     seconds: float
     rows_written: int
+    rows_inserted: int
+    rows_updated: int
+    rows_removed: int
     rows_quarantined: int
     severity: str | None
     alert: str | None
@@ -71,9 +87,13 @@ def operations(warehouse: Warehouse) -> Warehouse:
     return Warehouse(warehouse.spark, f"{warehouse.root}/operations")
 
 
-def _rows_written(before: Snapshot, after: Snapshot, tables: Sequence[Table]) -> int:
-    known = {segment.folder for table in tables for segment in before.segments(table)}
-    return sum(s.rows for table in tables for s in after.segments(table) if s.folder not in known)
+def _tally(before: Snapshot, after: Snapshot, tables: Sequence[Table]) -> Counter:
+    """The rows of these tables by what happened to them between two states."""
+    then, now = (
+        sum((Counter(state.tallies.get(table.name)) for table in tables), Counter())
+        for state in (before, after)
+    )
+    return now - then
 
 
 def _summary(error: Exception) -> str:
@@ -81,10 +101,12 @@ def _summary(error: Exception) -> str:
 
 
 def _alert(
-    failed: bool, errors: list[Exception], quarantined: int
+    failed: bool, errors: list[Exception], warning: str | None, quarantined: int
 ) -> tuple[str | None, str | None]:
     if failed:
         return "critical", _summary(errors[-1])
+    if warning:
+        return "warning", warning
     if errors:
         return "warning", f"succeeded on a retry after {_summary(errors[-1])}"
     if quarantined:
@@ -112,18 +134,17 @@ class Monitor:
         """The record of every step that was ever run on this warehouse."""
         return self._operations.read(STEP_LOG)
 
-    def _attempt(self, step: Step) -> tuple[bool, list[Exception]]:
-        """Whether the step failed for good, and its errors. A refusal would only be repeated."""
+    def _attempt(self, step: Step) -> tuple[bool, list[Exception], str | None]:
+        """Whether the step failed for good, its errors and its warning. A refusal is final."""
         errors: list[Exception] = []
         retries = self._retries if step.retried else 0
         while True:
             try:
-                step.action()
-                return False, errors
+                return False, errors, step.action()
             except Exception as error:
                 errors.append(error)
                 if isinstance(error, PublicationRefused) or len(errors) > retries:
-                    return True, errors
+                    return True, errors, None
                 pause = self._first_pause * 2 ** (len(errors) - 1)
                 _logger.warning("%s is retried in %s after %s", step.name, pause, _summary(error))
                 time.sleep(pause.total_seconds())
@@ -134,14 +155,16 @@ class Monitor:
             self._notify(record)
         with self._operations.draft() as draft:
             draft.append(STEP_LOG, single_row(draft.spark, STEP_LOG.columns, asdict(record)))
+        keep_few_segments(self._operations, STEP_LOG)
 
     def run(self, run: str, step: Step) -> None:
         """Run and record one step of the named run; if it fails for good, raise its last error."""
         before, started_at = self._warehouse.snapshot(), datetime.now(UTC)
-        failed, errors = self._attempt(step)
+        failed, errors, warning = self._attempt(step)
         after = self._warehouse.snapshot()
-        quarantined = _rows_written(before, after, step.quarantines)
-        severity, alert = _alert(failed, errors, quarantined)
+        rows = _tally(before, after, step.writes)
+        quarantined = _tally(before, after, step.quarantines)[INSERTED]
+        severity, alert = _alert(failed, errors, warning, quarantined)
         record = StepRecord(
             run=run,
             step=step.name,
@@ -149,7 +172,10 @@ class Monitor:
             attempts=len(errors) if failed else len(errors) + 1,
             started_at=started_at,
             seconds=(datetime.now(UTC) - started_at).total_seconds(),
-            rows_written=_rows_written(before, after, step.writes),
+            rows_written=rows[INSERTED] + rows[UPDATED] + rows[REWRITTEN],
+            rows_inserted=rows[INSERTED],
+            rows_updated=rows[UPDATED],
+            rows_removed=max(rows[REMOVED] - rows[UPDATED], 0),
             rows_quarantined=quarantined,
             severity=severity,
             alert=alert,
@@ -158,7 +184,7 @@ class Monitor:
         if failed:
             raise errors[-1]
 
-    def watch(self, job: StreamJob, writes: Sequence[Table]) -> StreamJob:
+    def watch[Job: (StreamJob, RelayedJob)](self, job: Job, writes: Sequence[Table]) -> Job:
         """The same stream job, with each of its batches run as a step."""
 
         def supervise(batch: str, action: Callable[[], None]) -> None:

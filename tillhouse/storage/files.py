@@ -2,14 +2,23 @@
 
 from pyspark.sql import SparkSession
 
+# Hadoop keeps a checksum file beside every file on a mounted disk. Parquet pages carry their own
+# checksums, and for a name with a colon it cannot even form that file's path.
+NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 class Files:
     """Hadoop's file system for one location."""
 
     def __init__(self, spark: SparkSession, location: str):
         context = spark.sparkContext
-        self._path = context._jvm.org.apache.hadoop.fs.Path
-        self._system = self._path(location).getFileSystem(context._jsc.hadoopConfiguration())
+        self._hadoop = context._jvm.org.apache.hadoop
+        self._settings = context._jsc.hadoopConfiguration()
+        self._path = self._hadoop.fs.Path
+        self._system = self._path(location).getFileSystem(self._settings)
 
     def absolute(self, path: str) -> str:
         """The path in a form that means the same to every process."""
@@ -24,6 +33,25 @@ class Files:
         found = self._system.globStatus(self._path(pattern)) or []
         return {entry.getPath().toString(): entry.getModificationTime() / 1000 for entry in found}
 
+    def named(self, folder: str, pattern: str) -> list[str]:
+        """The paths of a folder's files whose names match a glob pattern."""
+        found = self._system.listStatus(self._path(folder), self._hadoop.fs.GlobFilter(pattern))
+        return [entry.getPath().toString() for entry in found if entry.isFile()]
+
+    def uri(self, path: str) -> str:
+        """The path with the characters escaped that a URI may not hold."""
+        return self._path(path).toUri().toString()
+
+    def first_bytes(self, path: str, count: int) -> bytes:
+        """The start of a file, decompressed if its name calls for that."""
+        plain = self._system.getRawFileSystem() if path.startswith("file:") else self._system
+        codecs = self._hadoop.io.compress.CompressionCodecFactory(self._settings)
+        codec, stream = codecs.getCodec(self._path(path)), plain.open(self._path(path))
+        try:
+            return bytes((codec.createInputStream(stream) if codec else stream).readNBytes(count))
+        finally:
+            stream.close()
+
     def read_text(self, path: str) -> str:
         """The whole of a small UTF-8 file."""
         stream = self._system.open(self._path(path))

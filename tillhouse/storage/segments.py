@@ -5,26 +5,22 @@ from collections.abc import Collection, Sequence
 from contextlib import AbstractContextManager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.frames import no_rows, union_all
 from tillhouse.session import PRUNABLE_STAMPS, temporary_defaults
-from tillhouse.storage.table import Table
+from tillhouse.storage.files import NO_CHECKSUM_FILES
+from tillhouse.storage.table import Table, falls_in
 
-# How a segment came into its table: as existing data at a path of its own and in whatever layout
-# it has, as new rows, or in place of earlier rows.
+# What a segment holds: existing data at a path of its own and in whatever layout it has, new rows,
+# rows in place of earlier ones, or the identities of earlier rows that no longer count.
 ATTACHED = "attached"
 APPENDED = "appended"
 REWRITTEN = "rewritten"
+RETIRED = "retired"
 
-_FEW_CORES = 64
-
-# Parquet pages carry their own checksums, so mounted disks need no second file beside each one.
-_NO_CHECKSUM_FILES = {
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
+_VERSION_DIGITS = 12
 
 
 class Segment(NamedTuple):
@@ -37,43 +33,33 @@ class Segment(NamedTuple):
 
 
 def file_tuning(spark: SparkSession) -> AbstractContextManager[None]:
-    """The settings for writing and listing tables of many folders.
-
-    A small session spreads even a small write over its cores, since opening files is then most
-    of the work. A cluster must not, or every micro-batch would leave thousands of tiny files.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    smallest_task = "4k" if cores <= _FEW_CORES else "32m"
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": smallest_task,
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
-        **PRUNABLE_STAMPS,
-    }
-    return temporary_defaults(spark, settings)
+    """The settings for writing and listing tables of many folders."""
+    listing_tasks = str(spark.sparkContext.defaultParallelism)
+    settings = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}
+    return temporary_defaults(spark, settings | PRUNABLE_STAMPS)
 
 
-def _distribute(table: Table, rows: DataFrame, by_range: bool) -> DataFrame:
+def _distribute(table: Table, rows: DataFrame, ranged: Column | None) -> DataFrame:
     """Send rows to the tasks that write them; either way a hot date is split over many.
 
     Dates are ranged by their hash, or all the thin old ones would fall to one task. The task a row
     comes from is the last key, so that even equal rows can be split.
     """
-    if not (by_range and table.cluster):
+    if ranged is None or not table.cluster:
         return rows.hint("rebalance", *table.partitioning)
-    ranges = [*map(F.xxhash64, table.partitioning), *table.cluster, "_task"]
+    inside = (F.when(ranged, F.col(name)) for name in (*table.cluster, "_task"))
     tagged = rows.withColumn("_task", F.spark_partition_id())
-    return tagged.repartitionByRange(*ranges).drop("_task")
+    return tagged.repartitionByRange(*map(F.xxhash64, table.partitioning), *inside).drop("_task")
 
 
-def write_segment(
-    root: str, table: Table, rows: DataFrame, origin: str, by_range: bool = False
-) -> Segment:
-    """Write rows to a new folder of the table, partitioned, and sorted by the cluster columns.
+def write_files(
+    path: str, table: Table, rows: DataFrame, ranged: Column | None = None
+) -> tuple[int, list[str] | None]:
+    """Write rows to a new folder, partitioned and sorted, and return their count and partitions.
 
-    With ``by_range`` the files of a partition also cover separate ranges of those columns, which
-    costs a sampling pass over the rows.
+    With ``ranged``, the partitions for which it holds are cut into files by ranges of the cluster
+    columns, and all others stay in one file. That costs a sampling pass over the rows.
     """
-    folder = f"segment={uuid.uuid4().hex}"
     rows = table.conform(rows)
     measures = [F.count("*").alias("rows")]
     if table.partition:
@@ -81,14 +67,22 @@ def write_segment(
         names = F.sort_array(F.collect_set(table.partition_name()))
         measures.append(F.array_join(names, " ").alias("partitions"))
     written = Observation()
-    rows = _distribute(table, rows, by_range).observe(written, *measures)
+    rows = _distribute(table, rows, ranged).observe(written, *measures)
     if table.cluster:
         rows = rows.sortWithinPartitions(*table.partitioning, *table.cluster)
     with file_tuning(rows.sparkSession):
-        writer = rows.write.options(**_NO_CHECKSUM_FILES).partitionBy(*table.partitioning)
-        writer.parquet(f"{root}/{table.name}/{folder}")
-    partitions = written.get["partitions"].split() if table.partition else None
-    return Segment(folder, origin, written.get["rows"], partitions)
+        writer = rows.write.options(**NO_CHECKSUM_FILES).partitionBy(*table.partitioning)
+        writer.parquet(path)
+    return written.get["rows"], written.get["partitions"].split() if table.partition else None
+
+
+def write_segment(
+    root: str, version: int, table: Table, rows: DataFrame, origin: str, ranged: Column | None
+) -> Segment:
+    """``write_files`` to a folder of the table whose name starts with the version it builds on."""
+    folder = f"segment={version:0{_VERSION_DIGITS}d}-{uuid.uuid4().hex}"
+    count, partitions = write_files(f"{root}/{table.name}/{folder}", table, rows, ranged)
+    return Segment(folder, origin, count, partitions)
 
 
 def _folders(table: Table, segment: Segment, partitions: Collection[str] | None) -> list[str]:
@@ -102,12 +96,24 @@ def _folders(table: Table, segment: Segment, partitions: Collection[str] | None)
 
 
 def _read_folders(spark: SparkSession, base: str, table: Table, folders: list[str]) -> DataFrame:
+    """The rows of the folders, with their partition ``_day`` and their write's ``_version``."""
     schema = f"{table.ddl}, segment string"
     if table.partition and table.partition not in table.columns:
         schema += f", {table.partition} date"
     with file_tuning(spark):
         reader = spark.read.schema(schema).option("basePath", base)
-        return reader.parquet(*(f"{base}/{name}" for name in folders)).selectExpr(*table.columns)
+        rows = reader.parquet(*(f"{base}/{name}" for name in folders))
+    day, version = table.partition or "NULL", f"left(segment, {_VERSION_DIGITS})"
+    return rows.selectExpr(*table.columns, f"{day} AS _day", f"{version} AS _version")
+
+
+def _without_retired(table: Table, rows: DataFrame, retired: DataFrame, on: set[str]) -> DataFrame:
+    """Leave out the rows that a later write retired; other partitions are spared the join."""
+    later = F.col("retired._version") > F.col("stored._version")
+    same = [F.col(f"stored.{name}").eqNullSafe(F.col(f"retired.{name}")) for name in table.identity]
+    concerned = falls_in("_day", on)
+    stored, retired = rows.where(concerned).alias("stored"), retired.alias("retired")
+    return rows.where(~concerned).union(stored.join(retired, [*same, later], "left_anti"))
 
 
 def read_segments(
@@ -118,13 +124,23 @@ def read_segments(
     partitions: Collection[str] | None = None,
 ) -> DataFrame:
     """The rows of these segments; with ``partitions``, no other folder is even listed."""
-    frames, folders = [], []
+    base, frames, folders, retired, amended = f"{root}/{table.name}", [], [], [], set()
     for segment in segments:
-        if segment.origin != ATTACHED:
+        if segment.origin == ATTACHED:
+            rows = table.read_parquet(spark, segment.folder).withColumn("_version", F.lit(""))
+            rows = rows.withColumn("_day", table.partition_date()) if table.partition else rows
+            frames.append(rows if partitions is None else rows.where(falls_in("_day", partitions)))
+        elif segment.origin != RETIRED:
             folders += _folders(table, segment, partitions)
-        else:
-            rows = table.read_parquet(spark, segment.folder)
-            frames.append(rows if partitions is None else table.only_in(rows, partitions))
+        elif names := {n for n in segment.partitions if partitions is None or n in partitions}:
+            retired.append(segment.folder)
+            amended |= names
     if folders:
-        frames.append(_read_folders(spark, f"{root}/{table.name}", table, folders))
-    return union_all(frames) if frames else no_rows(spark, table.columns)
+        frames.append(_read_folders(spark, base, table, folders))
+    if not frames:
+        return no_rows(spark, table.columns)
+    rows = union_all(frames)
+    if retired:
+        identities = _read_folders(spark, base, table.identities(), retired)
+        rows = _without_retired(table, rows, identities, amended)
+    return rows.drop("_day", "_version")

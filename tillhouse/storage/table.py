@@ -9,6 +9,18 @@ from pyspark.sql import functions as F
 # The folder name under which Spark writes the rows whose partition date is null.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# The ``action`` of a change to a table. An update is a removed row and an updated one.
+REMOVED = "removed"
+UPDATED = "updated"
+INSERTED = "inserted"
+
+
+def falls_in(day: str, partitions: Collection[str]) -> Column:
+    """Whether a date column names one of the partitions, as a filter that a scan can apply."""
+    dates = ", ".join(f"DATE '{name}'" for name in partitions if name != NULL_PARTITION)
+    dated = f"{day} IS NOT NULL AND {day} IN ({dates})" if dates else "false"
+    return F.expr(f"{dated} OR {day} IS NULL AND {NULL_PARTITION in partitions}")
+
 
 @dataclass(frozen=True, eq=False)
 class Table:
@@ -17,6 +29,7 @@ class Table:
     ``partition`` names a date with one folder per value. Where ``derive`` is given it computes
     that date from the row, and readers see it only if it is among the columns. ``cluster`` orders
     the rows inside a partition, so that filters on those columns skip most of its data.
+    ``identity`` names the columns by which rows are retired; rows equal in them go together.
     """
 
     name: str
@@ -24,6 +37,7 @@ class Table:
     partition: str | None = None
     derive: Callable[[], Column] | None = None
     cluster: tuple[str, ...] = ()
+    identity: tuple[str, ...] = ()
 
     @property
     def ddl(self) -> str:
@@ -35,6 +49,10 @@ class Table:
         """The partition column as a list, which is empty for an unpartitioned table."""
         return [self.partition] if self.partition else []
 
+    def identities(self) -> "Table":
+        """The form in which the identities of retired rows are stored."""
+        return Table(self.name, {name: self.columns[name] for name in self.identity})
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """The rows in exactly this table's columns and types."""
         return rows.selectExpr(*(f"CAST({n} AS {kind}) AS {n}" for n, kind in self.columns.items()))
@@ -54,12 +72,6 @@ class Table:
         """The name of a row's partition: its date as YYYY-MM-DD, or ``NULL_PARTITION``."""
         return F.coalesce(self.partition_date().cast("string"), F.lit(NULL_PARTITION))
 
-    def only_in(self, rows: DataFrame, partitions: Collection[str]) -> DataFrame:
-        """The rows that fall in the named partitions, as a filter that a scan can apply."""
-        dates = ", ".join(f"DATE '{name}'" for name in partitions if name != NULL_PARTITION)
-        wanted = f"_day IN ({dates or 'NULL'}) OR (_day IS NULL AND {NULL_PARTITION in partitions})"
-        return rows.withColumn("_day", self.partition_date()).where(wanted).drop("_day")
-
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The names of the partitions that these rows fall in; the calendar bounds their number."""
         return {name for (name,) in rows.select(self.partition_name()).distinct().collect()}

@@ -1,35 +1,68 @@
-"""Keeping a warehouse tidy: files in their layout, and a list of folders nobody reads any more."""
+"""Keeping a warehouse tidy: files in their layout, and a list of folders nobody reads any more.
+
+Upkeep changes no row, so streams can go on meanwhile, and those that follow a table see nothing.
+"""
 
 import time
 from collections import Counter
 from collections.abc import Iterator
+from contextlib import suppress
 from datetime import timedelta
 
-from tillhouse.storage.table import Table
-from tillhouse.storage.warehouse import Snapshot, Warehouse
+from pyspark.sql import functions as F
+
+from tillhouse.storage.segments import ATTACHED, RETIRED
+from tillhouse.storage.table import Table, falls_in
+from tillhouse.storage.warehouse import ConcurrentChange, Snapshot, Warehouse
+
+MOST_SEGMENTS = 16
+ROWS_PER_FILE = 1_000_000
 
 
 def lay_out(warehouse: Warehouse, table: Table) -> None:
     """Rewrite a whole table, attached data included, partitioned and clustered as declared."""
-    with warehouse.draft() as draft:
-        draft.replace(table, draft.before.read(table))
+    with warehouse.draft(upkeep=True) as draft:
+        draft.replace(table, draft.read(table))
 
 
 def compact(warehouse: Warehouse, table: Table, more_than: int = 1) -> None:
-    """Rewrite the partitions that lie in ``more_than`` so many folders, clustered as declared.
+    """Rewrite the partitions that have retired rows or lie in ``more_than`` so many folders.
 
-    Every micro-batch adds a folder, so tables that streams append to need this about daily. The
-    streams can go on meanwhile, and those that follow the table do not see its rows again.
+    A partition of up to ``ROWS_PER_FILE`` rows becomes one file. A larger one is cut by ranges of
+    the cluster columns.
     """
-    with warehouse.draft() as draft:
+    with warehouse.draft(upkeep=True) as draft:
         segments = draft.before.segments(table)
-        if table.partition:
-            pieces = Counter(name for segment in segments for name in segment.partitions or [])
-            scattered = {name for name, count in pieces.items() if count > more_than}
-            rows = draft.before.read(table, scattered)
-            draft.replace_partitions(table, rows, scattered, by_range=True)
-        elif len(segments) > more_than:
-            draft.replace(table, draft.before.read(table))
+        if not table.partition:
+            if len(segments) > more_than:
+                draft.replace(table, draft.read(table))
+            return
+        pieces = Counter(name for segment in segments for name in segment.partitions or [])
+        due = {name for name, count in pieces.items() if count > more_than}
+        due.update(*(segment.partitions for segment in segments if segment.origin == RETIRED))
+        rows = draft.read(table, due)
+        sizes = rows.groupBy(table.partition_name()).count()
+        large = {name for name, _ in sizes.where(F.col("count") > ROWS_PER_FILE).collect()}
+        draft.replace_partitions(table, rows, due, ranged=falls_in(table.partition, large))
+
+
+def keep_few_segments(warehouse: Warehouse, table: Table, most: int = MOST_SEGMENTS) -> None:
+    """Once a table lies in more than ``most`` folders, join the newest into one.
+
+    An older folder is taken along only if it is no larger than all newer ones together, so a row
+    is rewritten a few times in all, however many small writes follow it.
+    """
+    state = warehouse.snapshot()
+    segments = state.segments(table)
+    attached = [n for n, segment in enumerate(segments) if segment.origin == ATTACHED]
+    own = max(attached, default=-1) + 1
+    sizes = [segment.rows for segment in segments[own:]]
+    if len(sizes) > most:
+        outgrown = (n for n in range(most // 2) if sizes[n] <= sum(sizes[n + 1 :]))
+        first = next(outgrown, most // 2)
+        # If another writer gets there first, the next call tries again.
+        with suppress(ConcurrentChange), warehouse.draft(state, upkeep=True) as draft:
+            draft.join_segments(table, own + first)
 
 
 def _states_since(warehouse: Warehouse, horizon: float) -> Iterator[Snapshot]:
@@ -45,7 +78,8 @@ def unused_folders(warehouse: Warehouse, keep: timedelta, *pinned: Snapshot) ->
     """The data folders that no version of the last ``keep``, and no ``pinned`` one, has used.
 
     They hold replaced partitions and the files of writes that failed. Removing them is left to the
-    operator. ``keep`` must outlast the longest job, and the longest pause of a load or a stream.
+    operator. ``keep`` must outlast the longest job, and the longest pause of a load or a stream;
+    one that starts for the first time needs only the table as it stands.
     """
     horizon = time.time() - keep.total_seconds()
     in_use: dict[str, set[str]] = {}

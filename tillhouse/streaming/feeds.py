@@ -1,31 +1,64 @@
 """The streams that the jobs can follow: any Spark stream, files, or a warehouse table."""
 
-import re
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from fnmatch import fnmatchcase
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tillhouse.operators.lookup import lookup_join
-from tillhouse.storage.segments import file_tuning
+from tillhouse.sources.text_files import HIDDEN_NAMES, inspect_files, is_hidden, name_of, read_lines
+from tillhouse.storage.files import Files
 from tillhouse.storage.table import Table
-from tillhouse.storage.warehouse import Warehouse
+from tillhouse.storage.warehouse import Draft, Warehouse
 
 # Further files wait for the next micro-batch.
 FILES_PER_BATCH = 10_000
 
+# The delivered files that Spark's own record of a stream does not cover: those with hidden names,
+# which have landed, and those with a ``problem``, which have not.
+NOTED_FILES = Table("noted_files", {"job": "string", "path": "string", "problem": "string"})
+
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
-_GLOB_CHARACTER = re.compile(r"[\\{}\[\]*?]")
+
+_logger = logging.getLogger(__name__)
+
+
+class News(NamedTuple):
+    """A batch's rows. If it ``starts_over``, they take the place of all rows delivered before."""
+
+    rows: DataFrame
+    starts_over: bool = False
+
+
+def _own_rows(job: str, draft: Draft, batch: DataFrame) -> News:
+    return News(batch)
 
 
 @dataclass(frozen=True)
 class Feed:
-    """A streaming DataFrame, and how to get a micro-batch's rows, or None if it has no news."""
+    """A streaming DataFrame, and how a job gets the news of a micro-batch, if there is any.
+
+    A feed that has to remember something does so in the job's draft.
+    """
 
     stream: DataFrame
-    rows: Callable[[DataFrame], DataFrame | None] = lambda batch: batch
+    news: Callable[[str, Draft, DataFrame], News | None] = _own_rows
+
+    def row_stream(self) -> DataFrame:
+        """The stream, for a job that keeps state and so needs the rows to pass through it."""
+        if self.news is not _own_rows:
+            raise ValueError("this feed only announces its rows; follow it with a RelayedJob")
+        return self.stream
+
+
+def _ticks(spark: SparkSession) -> DataFrame:
+    """A stream with one row at every trigger, and one in all when it is drained."""
+    return spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
 
 
 def _file_reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
@@ -51,45 +84,83 @@ def kafka_feed(spark: SparkSession, brokers: str, topic: str) -> Feed:
 
 
 def table_feed(warehouse: Warehouse, table: Table) -> Feed:
-    """The rows appended to a warehouse table, which is created if it is missing.
+    """A warehouse table as it stands, and then the rows that are appended to it.
 
-    The stream follows the commits and not the data files, so it never sees a failed write.
+    Only committed rows are seen, and upkeep goes unnoticed. When the table is restated, as by a
+    replay or a rollback, the feed starts over with all of it.
     """
-    with warehouse.draft() as draft:
-        draft.create(table)
-    reader = _file_reader(warehouse.spark, FILES_PER_BATCH).option("recursiveFileLookup", "true")
-    commits = reader.schema("version bigint").json(warehouse.commits_folder)
-    return Feed(commits, lambda batch: warehouse.appended(table, {v for (v,) in batch.collect()}))
+
+    def news(job: str, draft: Draft, tick: DataFrame) -> News | None:
+        state, mark = draft.before, f"followed:{job}"
+        position = state.marks.get(mark, 0)
+        starts_over = 0 < position < state.restated.get(table.name, 0)
+        rows = state.read(table) if starts_over else state.appended_since(table, position)
+        if rows is None:
+            return None
+        draft.set_mark(mark, state.version)
+        return News(rows, starts_over)
+
+    return Feed(_ticks(warehouse.spark), news)
 
 
 def _text_feed(
-    spark: SparkSession, folder: str, files_per_batch: int, shape: Callable[[DataFrame], DataFrame]
+    spark: SparkSession,
+    folder: str,
+    files_per_batch: int,
+    unfinished: str | None,
+    shape: Callable[[DataFrame], DataFrame],
 ) -> Feed:
     """The lines of a folder's new text files; the stream itself carries only the files' paths.
 
     A stream of the lines would not do: if one name in a batch holds a character such as ``[``,
-    Spark reads all other files of that batch twice.
+    Spark reads all other files of that batch twice. It does not list hidden names at all, so those
+    are looked for at every trigger.
     """
-
-    def lines(new_files: DataFrame) -> DataFrame | None:
-        paths = {_GLOB_CHARACTER.sub(r"\\\g<0>", path) for (path,) in new_files.collect()}
-        with file_tuning(spark):
-            return shape(spark.read.text(sorted(paths), lineSep="\n")) if paths else None
+    files = Files(spark, folder)
+
+    def unseen_hidden(job: str, draft: Draft) -> set[str]:
+        if not (hidden := files.named(folder, "{" + ",".join(HIDDEN_NAMES) + "}")):
+            return set()
+        noted = draft.read(NOTED_FILES).where((F.col("job") == job) & F.col("path").isin(hidden))
+        return set(hidden) - {row.path for row in noted.collect()}
+
+    def news(job: str, draft: Draft, listed: DataFrame) -> News | None:
+        paths = {path for (path,) in listed.collect() if path and not is_hidden(path)}
+        paths |= unseen_hidden(job, draft)
+        complete = [p for p in paths if not (unfinished and fnmatchcase(name_of(p), unfinished))]
+        found = inspect_files(files, sorted(complete))
+        if notes := [(job, f.path, f.problem) for f in found if f.problem or is_hidden(f.path)]:
+            draft.append(NOTED_FILES, spark.createDataFrame(notes, NOTED_FILES.ddl))
+        for _, path, problem in notes:
+            if problem:
+                _logger.error("%s was not landed: %s", path, problem)
+        readable = [file for file in found if not file.problem]
+        return News(shape(read_lines(spark, readable))) if readable else None
 
     listing = _file_reader(spark, files_per_batch).load(folder, "binaryFile", _FILE_LISTING)
-    return Feed(listing.select("path"), lines)
+    return Feed(listing.select("path").union(_ticks(spark).select(F.lit(None))), news)
 
 
-def message_feed(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> Feed:
-    """Messages spooled to text files in a folder, one ``payload`` per line."""
-    return _text_feed(spark, folder, files_per_batch, lambda text: text.toDF("payload"))
+def message_feed(
+    spark: SparkSession,
+    folder: str,
+    files_per_batch: int = FILES_PER_BATCH,
+    unfinished: str | None = None,
+) -> Feed:
+    """Messages spooled to text files as in a ``LandingFolder``, one ``payload`` per line."""
+
+    def payloads(lines: DataFrame) -> DataFrame:
+        return lines.select(F.col("line").alias("payload"))
+
+    return _text_feed(spark, folder, files_per_batch, unfinished, payloads)
 
 
 @dataclass(frozen=True)
 class LandingFolder:
     """A folder into which complete UTF-8 text files are delivered under names of their own.
 
-    Names that start with a dot or an underscore are passed over, which suits unfinished uploads.
+    Every file lands, unless its name matches ``unfinished``, a glob pattern such as ``*.part``. One
+    that cannot be opened is logged and noted in ``NOTED_FILES``, and does not hold up the others.
     A file counts as arrived when it was last modified. Where the transfer service keeps a
     ``delivery_log``, a Parquet table of ``file_name`` and ``arrived_at``, its latest entry counts.
     """
@@ -97,27 +168,16 @@ class LandingFolder:
     path: str
     delivery_log: str | None = None
     files_per_batch: int = FILES_PER_BATCH
+    unfinished: str | None = None
 
     def feed(self, spark: SparkSession) -> Feed:
-        """The lines of new files; ``line_no`` holds the byte ``block`` and a ``row`` in it.
-
-        The numbers put a file's lines in order, but hold for one pass only: the next may cut the
-        files differently, if the cluster has lost or gained executors.
-        """
-        return _text_feed(spark, self.path, self.files_per_batch, self._lines)
-
-    def _lines(self, text: DataFrame) -> DataFrame:
-        escaped_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-        value = F.col("value")
-        line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
-        place = F.struct("block", F.monotonically_increasing_id().alias("row"))
-        lines = text.select(
-            F.url_decode(escaped_name).alias("file_name"),
-            line.alias("line"),
-            F.col("_metadata.file_modification_time").alias("arrived_at"),
-            F.col("_metadata.file_block_start").alias("block"),
-        )
-        lines = lines.withColumn("line_no", place).drop("block")
+        """The lines of new files as ``read_lines`` gives them, less a final carriage return."""
+        return _text_feed(spark, self.path, self.files_per_batch, self.unfinished, self._lines)
+
+    def _lines(self, lines: DataFrame) -> DataFrame:
+        line = F.col("line")
+        bare = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+        lines = lines.withColumn("line", bare)
         return self._with_logged_arrivals(lines) if self.delivery_log else lines
 
     def _with_logged_arrivals(self, lines: DataFrame) -> DataFrame:

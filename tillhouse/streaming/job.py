@@ -6,11 +6,30 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillhouse.storage.table import Table
+from tillhouse.storage.upkeep import keep_few_segments
 from tillhouse.storage.warehouse import Draft, Warehouse
 from tillhouse.streaming.feeds import Feed
 
 TRIGGER = "1 minute"
 
+Supervisor = Callable[[str, Callable[[], None]], None]
+
+
+def progress_mark(job: str) -> str:
+    """The name of the mark that holds the last batch which a job has applied."""
+    return f"stream:{job}"
+
+
+def clearing(*tables: Table) -> Callable[[Draft], None]:
+    """The usual way for a job to start over: with its tables empty."""
+
+    def clear(draft: Draft) -> None:
+        for table in tables:
+            draft.clear(table)
+
+    return clear
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -20,19 +39,22 @@ class StreamJob:
     writes, so it is recognised and skipped. ``name`` identifies that mark and the checkpoint:
     keep it, and the feed behind it, from one start to the next.
 
+    ``start_over`` undoes all earlier batches when the feed restates them, in the same commit.
     ``then`` runs after every batch, a repeated one too, and must be safe to repeat. ``supervise``
-    is handed each batch's label and work, and may time or retry it.
+    is handed each batch's label and work, and may time or retry it. The job joins the small folders
+    that its batches leave, so its tables stay quick to read however long it runs.
     """
 
     name: str
     feed: Feed
     warehouse: Warehouse
     apply: Callable[[Draft, DataFrame], None]
+    start_over: Callable[[Draft], None] = clearing()
     then: Callable[[], None] = lambda: None
-    supervise: Callable[[str, Callable[[], None]], None] = lambda label, work: work()
+    supervise: Supervisor = lambda label, work: work()
 
     def _apply_once(self, batch: DataFrame, number: int) -> None:
-        mark = f"stream:{self.name}"
+        mark = progress_mark(self.name)
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         with self.warehouse.draft() as draft:
             known_id, applied = draft.before.marks.get(mark, (stream_id, -1))
@@ -41,10 +63,15 @@ class StreamJob:
             if number <= applied:
                 # A stateful stream saves its state only if the batch is read to its end.
                 batch.write.format("noop").mode("overwrite").save()
-            elif (rows := self.feed.rows(batch)) is not None:
-                self.apply(draft, rows)
+            elif news := self.feed.news(self.name, draft, batch):
+                if news.starts_over:
+                    self.start_over(draft)
+                self.apply(draft, news.rows)
+            if draft.touched:
                 draft.set_mark(mark, [stream_id, number])
         self.then()
+        for table in draft.written:
+            keep_few_segments(self.warehouse, table)
 
     def _process(self, batch: DataFrame, number: int) -> None:
         self.supervise(f"batch {number}", lambda: self._apply_once(batch, number))
@@ -61,3 +88,7 @@ class StreamJob:
     def start(self, every: str = TRIGGER) -> StreamingQuery:
         """Keep processing in the background until the returned query is stopped."""
         return self._writer().trigger(processingTime=every).start()
+
+    def follow(self, every: str = TRIGGER) -> None:
+        """Keep processing until the stream is stopped or fails."""
+        self.start(every).awaitTermination()

@@ -1,16 +1,24 @@
 """The stream jobs, each drained over a table in a folder and returning the table it keeps."""
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillhouse.frames import union_all
+from tillhouse.periods import AS_OF
+from tillhouse.plans.facts import replay_sales
+from tillhouse.plans.silver import load_sales
+from tillhouse.policies import LOOKBACK
 from tillhouse.sources.folder import new_warehouse, table_path
 from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming import landing, settled, silence, silver, totals, trending
 from tillhouse.streaming.feeds import Feed, parquet_feed
 from tillhouse.streaming.job import StreamJob
-from tillhouse.tables import CUSTOMER_HISTORY, POS_RAW, SILVER_TRANSACTIONS
+from tillhouse.streaming.relay import RelayedJob
+from tillhouse.tables import CUSTOMER_HISTORY, ECOM_RAW, POS_RAW, SILVER_TRANSACTIONS
 
 
 def _drained(
@@ -80,16 +88,35 @@ def stream_corrected_totals(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(totals.CORRECTED_TOTALS)
 
 
+def live_totals_rebuild(
+    spark: SparkSession, folder: str, replay_end: datetime = AS_OF - LOOKBACK
+) -> DataFrame:
+    """The live totals before a replay of silver, after it, and after the loads have resumed.
+
+    Shows that a replay leaves nothing of the old figures behind. It rebuilds silver from the raw
+    sales ingested before ``replay_end``, and the next load appends the rest.
+    """
+    warehouse = new_warehouse(spark, folder, SILVER_TRANSACTIONS, POS_RAW, ECOM_RAW)
+
+    def followed(stage: str) -> DataFrame:
+        RelayedJob(warehouse, SILVER_TRANSACTIONS, totals.corrected_totals).drain()
+        return warehouse.read(totals.CORRECTED_TOTALS).select(F.lit(stage).alias("stage"), "*")
+
+    before = followed("before")
+    replay_sales(warehouse, replay_end)
+    replayed = followed("replayed")
+    load_sales(warehouse)
+    return union_all([before, replayed, followed("resumed")])
+
+
 def stream_settled_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """Net sales per store of the days for which no more uploads are due.
+    """The sales ledger per day and store, and whether each day is settled.
 
-    For consumers that cannot take corrections. A day is written once, when the stream has moved
-    three days past its end, so the newest days are still missing.
+    For consumers that cannot take corrections. A day is written once, when ingestion has moved
+    three days past its end, and later changes are booked as adjustments, which are included here.
     """
-    warehouse = new_warehouse(spark, folder)
-    sales = parquet_feed(spark, table_path(folder, SILVER_TRANSACTIONS), SILVER_TRANSACTIONS)
-    settled.settled_sales(warehouse, sales.stream).drain()
-    return warehouse.read(settled.SETTLED_SALES)
+    warehouse = _drained(spark, folder, SILVER_TRANSACTIONS, settled.settled_sales)
+    return settled.ledger(warehouse.snapshot())
 
 
 def stream_sales_by_tier(spark: SparkSession, folder: str) -> DataFrame:

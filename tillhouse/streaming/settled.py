@@ -1,54 +1,79 @@
-"""Daily sales that are written once, when no more uploads are due for their day.
+"""A ledger of daily sales per store, for consumers that cannot take corrections.
 
-The live totals keep changing as late rows come in. These suit a consumer that cannot take
-corrections, such as a ledger export, and Spark's state holds only the days still open.
+A day stays open while uploads are still due for it, and is then written once. Whatever changes it
+later is booked as an adjustment. The three tables together always equal the latest versions of all
+sales, however the stream was cut into batches.
 """
 
-from datetime import timedelta
+from dataclasses import replace
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import MONEY
-from tillhouse.functions.sales import SALE_ID, net_amount
-from tillhouse.functions.utc import SECOND, month_of, shifted, utc_date
-from tillhouse.operators.latest import VERSION, newest_first
+from tillhouse.frames import union_all
+from tillhouse.functions.sales import SALE_ID
+from tillhouse.functions.utc import shifted, utc_date
+from tillhouse.operators.latest import VERSION
 from tillhouse.policies import LOOKBACK
 from tillhouse.storage.scratch import scratch_tables
-from tillhouse.storage.table import Table
-from tillhouse.storage.warehouse import Draft, Warehouse
+from tillhouse.storage.warehouse import Draft, Snapshot, Warehouse
 from tillhouse.streaming.feeds import Feed
 from tillhouse.streaming.job import StreamJob
+from tillhouse.streaming.sums import sum_by
+from tillhouse.streaming.totals import CORRECTED_TOTALS, STORE_DAY, effects
+from tillhouse.streaming.versions import version_changes
+from tillhouse.tables import SILVER_TRANSACTIONS
 
-SETTLED_SALES = Table(
-    "settled_sales",
-    {"sale_date": "date", "store_id": "bigint", "transactions": "bigint", "net_amount": MONEY},
-    partition="month",
-    derive=lambda: month_of("sale_date"),
-)
+OPEN_SALES = replace(CORRECTED_TOTALS, name="open_sales", partition=None, derive=None)
+SETTLED_SALES = replace(CORRECTED_TOTALS, name="settled_sales")
+SALES_ADJUSTMENTS = replace(CORRECTED_TOTALS, name="sales_adjustments")
 
+_FIRST_OPEN = "settled_sales:first_open_day"
 
-def settled_sales(warehouse: Warehouse, sales: DataFrame, wait: timedelta = LOOKBACK) -> StreamJob:
-    """Append a day's net sales per store once a sale made ``wait`` after its end has come in.
 
-    ``sales`` is a stream of silver rows in the order of their ingestion. A delivery counts if it
-    came within ``wait`` of the sale; one dated after its own arrival does not, so a till with a
-    wrong clock cannot close days early. Within a day and store, an id's latest version counts.
+def _first_open_day(state: Snapshot) -> date:
+    return date.fromisoformat(state.marks.get(_FIRST_OPEN, date.min.isoformat()))
+
+
+def _is_closed(first_open_day: date) -> Column:
+    return F.expr(f"(sale_date < DATE '{first_open_day.isoformat()}') IS TRUE")
+
+
+def settled_sales(warehouse: Warehouse, sales: Feed, wait: timedelta = LOOKBACK) -> StreamJob:
+    """Settle a day once a row has been ingested ``wait`` after its end.
+
+    Only each id's latest version counts, so a correction moves a sale between days or stores. Days
+    close by the ingestion stamp, which no till's clock can disturb. Undated sales stay open.
     """
-    on_time = sales.where(F.col(VERSION).between(F.col("sale_ts"), shifted("sale_ts", wait)))
-    version = F.struct(*newest_first(sales.columns, [SALE_ID]), net_amount().alias("net"))
-    closed_days = (
-        on_time.withWatermark("sale_ts", f"{wait // SECOND} seconds")
-        .groupBy(F.window("sale_ts", "1 day"), "store_id", SALE_ID)
-        .agg(F.max(version).alias("latest"))
-        .groupBy("window", "store_id")
-        .agg(F.count("*").alias("transactions"), F.sum("latest.net").alias("net_amount"))
-        .withColumn("sale_date", utc_date("window.start"))
-    )
-
-    def append(draft: Draft, days: DataFrame) -> None:
-        # A stateful stream runs without adaptive execution and would leave a file per task.
+
+    def book(draft: Draft, batch: DataFrame) -> None:
         with scratch_tables(warehouse.spark) as save:
-            draft.append(SETTLED_SALES, save(SETTLED_SALES.conform(days)))
+            changes = save(batch)
+            amounts = save(sum_by(effects(changes), STORE_DAY))
+            (reached,) = changes.agg(F.max(utc_date(shifted(VERSION, -wait)))).first()
+            before = _first_open_day(draft.before)
+            after = max(before, reached or before)
+            late = amounts.where(_is_closed(before)).where("transactions != 0 OR net_amount != 0")
+            pending = draft.read(OPEN_SALES).unionByName(amounts.where(~_is_closed(before)))
+            totals = save(sum_by(pending, STORE_DAY).where("transactions > 0"))
+            draft.append(SALES_ADJUSTMENTS, late)
+            draft.append(SETTLED_SALES, totals.where(_is_closed(after)))
+            draft.replace(OPEN_SALES, totals.where(~_is_closed(after)))
+            draft.set_mark(_FIRST_OPEN, after.isoformat())
+
+    def take_all_back(draft: Draft) -> None:
+        booked = ledger(draft.before).where("settled")
+        reverse = {name: -F.col(name) for name in ("transactions", "net_amount")}
+        draft.append(SALES_ADJUSTMENTS, booked.withColumns(reverse))
+        draft.clear(OPEN_SALES)
+
+    feed = Feed(version_changes(sales.row_stream(), SILVER_TRANSACTIONS, SALE_ID))
+    return StreamJob("settled_sales", feed, warehouse, book, take_all_back)
+
 
-    return StreamJob("settled_sales", Feed(closed_days), warehouse, append)
+def ledger(state: Snapshot) -> DataFrame:
+    """Each day's and store's sales with their adjustments, and whether the day is ``settled``."""
+    entries = union_all(map(state.read, (SETTLED_SALES, SALES_ADJUSTMENTS, OPEN_SALES)))
+    totals = CORRECTED_TOTALS.conform(sum_by(entries, STORE_DAY)).where("transactions > 0")
+    return totals.withColumn("settled", _is_closed(_first_open_day(state)))

@@ -17,7 +17,7 @@ from tillhouse.storage.scratch import scratch_tables
 from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import Draft, Warehouse
 from tillhouse.streaming.feeds import Feed
-from tillhouse.streaming.job import StreamJob
+from tillhouse.streaming.job import StreamJob, clearing
 
 ACTIVE_SPELLS = Table(
     "active_spells", {"store_id": "bigint", "first_stamp": "timestamp", "last_stamp": "timestamp"}
@@ -71,10 +71,11 @@ def store_silences(
     """Keep in ``STORE_SILENCES`` every gap between a store's deliveries that exceeds the limit."""
 
     def update(draft: Draft, batch: DataFrame) -> None:
-        known = draft.before.read(ACTIVE_SPELLS).unionByName(_spells_in(batch, longer_than))
+        known = draft.read(ACTIVE_SPELLS).unionByName(_spells_in(batch, longer_than))
         with scratch_tables(warehouse.spark) as save:
             spells = save(_join_spells(known, longer_than))
             draft.replace(ACTIVE_SPELLS, spells)
             draft.replace(STORE_SILENCES, _silences_between(spells))
 
-    return StreamJob("store_silences", sales, warehouse, update)
+    start_over = clearing(ACTIVE_SPELLS, STORE_SILENCES)
+    return StreamJob("store_silences", sales, warehouse, update, start_over)

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions.sales import SALE_ID
 from tillhouse.plans.silver import load_sales
-from tillhouse.plans.upsert import version_changes, write_changes
 from tillhouse.sources.sales import TILLS, WEB_SHOP
+from tillhouse.storage.scratch import scratch_tables
 from tillhouse.storage.warehouse import Draft, Warehouse
 from tillhouse.streaming.feeds import Feed, LandingFolder
-from tillhouse.streaming.job import StreamJob
+from tillhouse.streaming.job import StreamJob, clearing
 from tillhouse.streaming.landing import order_landing, till_landing
+from tillhouse.streaming.versions import version_changes
 from tillhouse.tables import SILVER_TRANSACTIONS
 
 LATEST_TILL_SALES = replace(SILVER_TRANSACTIONS, name="latest_till_sales")
@@ -44,11 +45,14 @@ def raw_tills_to_silver(warehouse: Warehouse, raw: Feed) -> StreamJob:
 
 
 def latest_till_sales(warehouse: Warehouse, raw: Feed) -> StreamJob:
-    """Keep the latest version of every till transaction in ``LATEST_TILL_SALES``."""
+    """Keep the latest version of every till transaction in ``LATEST_TILL_SALES``.
 
-    def upsert(draft: Draft, batch: DataFrame) -> None:
-        sales = TILLS.standardise(batch)
-        with version_changes(draft, LATEST_TILL_SALES, sales, SALE_ID) as changes:
-            write_changes(draft, LATEST_TILL_SALES, changes, SALE_ID)
+    A batch writes just the rows it changes, and reads nothing of the table.
+    """
+
+    def upsert(draft: Draft, changes: DataFrame) -> None:
+        with scratch_tables(warehouse.spark) as save:
+            draft.amend(LATEST_TILL_SALES, save(changes))
 
-    return StreamJob("latest_till_sales", raw, warehouse, upsert)
+    feed = Feed(version_changes(TILLS.standardise(raw.row_stream()), LATEST_TILL_SALES, SALE_ID))
+    return StreamJob("latest_till_sales", feed, warehouse, upsert, clearing(LATEST_TILL_SALES))

@@ -1,13 +1,3 @@
-WITH counted AS (
-    SELECT
-        *, (sale_ts AT TIME ZONE 'UTC')::DATE AS day, max(sale_ts AT TIME ZONE 'UTC') OVER () AS now
-    FROM silver_transactions
-    WHERE ingestion_timestamp BETWEEN sale_ts AND sale_ts + INTERVAL 72 HOURS
-    QUALIFY 1 = row_number() OVER (
-        PARTITION BY day, store_id, transaction_id ORDER BY ${newest_version_first}
-    )
-)
-SELECT day AS sale_date, store_id, count(*) AS transactions, sum(${net_amount}) AS net_amount
-FROM counted
-WHERE day + 1 + INTERVAL 72 HOURS <= now
-GROUP BY day, store_id
+WITH clock AS (SELECT max(ingestion_timestamp AT TIME ZONE 'UTC') AS now FROM silver_transactions)
+SELECT totals.*, coalesce(sale_date + 1 + INTERVAL 72 HOURS <= now, false) AS settled
+FROM (${stream_corrected_totals}) AS totals, clock

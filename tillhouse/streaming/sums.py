@@ -31,5 +31,5 @@ def add_to(
     with scratch_tables(draft.spark) as save:
         sums = save(sum_by(amounts, keys))
         touched = table.partitions_of(sums)
-        stored = draft.before.read(table, touched).select(*sums.columns)
+        stored = draft.read(table, touched).select(*sums.columns)
         draft.replace_partitions(table, finish(sum_by(stored.unionByName(sums), keys)), touched)

@@ -10,8 +10,7 @@ from tillhouse.functions.utc import HOUR, month_of, period_start, shifted, utc_d
 from tillhouse.functions.values import filled
 from tillhouse.operators.latest import VERSION
 from tillhouse.operators.lookup import lookup_join
-from tillhouse.operators.merge import REMOVED, effect
-from tillhouse.plans.upsert import version_changes
+from tillhouse.operators.merge import effect
 from tillhouse.policies import LOOKBACK
 from tillhouse.quality import checks
 from tillhouse.sources.sales import TILLS
@@ -19,10 +18,13 @@ from tillhouse.storage.scratch import scratch_tables
 from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import Draft, Warehouse
 from tillhouse.streaming.feeds import Feed
-from tillhouse.streaming.job import StreamJob
+from tillhouse.streaming.job import StreamJob, clearing
 from tillhouse.streaming.sums import add_to
+from tillhouse.streaming.versions import version_changes
 from tillhouse.tables import CUSTOMER_HISTORY, SILVER_TRANSACTIONS
 
+STORE_DAY = ("sale_date", "store_id")
+
 TILL_METRICS = Table(
     "till_metrics",
     {
@@ -44,15 +46,6 @@ CORRECTED_TOTALS = Table(
     derive=lambda: month_of("sale_date"),
 )
 
-# Every version that the corrected totals have counted; an id's latest is the one that still does.
-# Superseded ones stay, so that a batch only appends here and rewrites nothing.
-COUNTED_VERSIONS = Table(
-    "counted_versions",
-    SILVER_TRANSACTIONS.columns,
-    partition="ingestion_date",
-    derive=lambda: utc_date(VERSION),
-)
-
 TIER_SALES = Table(
     "tier_sales",
     {
@@ -81,6 +74,10 @@ TILL_QUALITY = Table(
     derive=lambda: month_of(utc_date("hour_start")),
 )
 
+RECEIVED_ROWS = Table(
+    "received_rows", {"follower": "string", "sale_date": "date", "rows": "bigint"}
+)
+
 _ROW_CHECKS = {
     "null_customer": checks.CUSTOMER_NOT_NULL,
     "negative_amount": checks.AMOUNT_NOT_NEGATIVE,
@@ -106,30 +103,29 @@ def till_metrics(warehouse: Warehouse, raw: Feed) -> StreamJob:
                 F.when(late, 1).alias("late_events"),
             )
         )
-        add_to(draft, TILL_METRICS, ["sale_date", "store_id"], amounts)
+        add_to(draft, TILL_METRICS, STORE_DAY, amounts)
 
-    return StreamJob("till_metrics", raw, warehouse, update)
+    return StreamJob("till_metrics", raw, warehouse, update, clearing(TILL_METRICS))
 
 
 def _without_emptied(totals: DataFrame) -> DataFrame:
     return totals.where(F.col("transactions") > 0)
 
 
+def effects(changes: DataFrame) -> DataFrame:
+    """What each change of a latest version adds to the totals of its day and store."""
+    count, amount = effect(F.lit(1)).alias("transactions"), effect(net_amount()).alias("net_amount")
+    return changes.select(*STORE_DAY, count, amount)
+
+
 def corrected_totals(warehouse: Warehouse, sales: Feed) -> StreamJob:
     """Keep net sales per day and store, where a newer version takes back what the older added."""
 
-    def update(draft: Draft, batch: DataFrame) -> None:
-        with version_changes(draft, COUNTED_VERSIONS, batch, SALE_ID) as changes:
-            draft.append(COUNTED_VERSIONS, changes.where(F.col("action") != REMOVED))
-            keys = ["sale_date", "store_id"]
-            amounts = changes.select(
-                *keys,
-                effect(F.lit(1)).alias("transactions"),
-                effect(net_amount()).alias("net_amount"),
-            )
-            add_to(draft, CORRECTED_TOTALS, keys, amounts, _without_emptied)
+    def update(draft: Draft, changes: DataFrame) -> None:
+        add_to(draft, CORRECTED_TOTALS, STORE_DAY, effects(changes), _without_emptied)
 
-    return StreamJob("corrected_totals", sales, warehouse, update)
+    feed = Feed(version_changes(sales.row_stream(), SILVER_TRANSACTIONS, SALE_ID))
+    return StreamJob("corrected_totals", feed, warehouse, update, clearing(CORRECTED_TOTALS))
 
 
 def tier_sales(warehouse: Warehouse, sales: Feed) -> StreamJob:
@@ -149,7 +145,7 @@ def tier_sales(warehouse: Warehouse, sales: Feed) -> StreamJob:
             amounts = hours.join(profiles, "customer_id", "left").drop("customer_id")
             add_to(draft, TIER_SALES, ["hour_start", "country", "loyalty_tier"], amounts)
 
-    return StreamJob("tier_sales", sales, warehouse, update)
+    return StreamJob("tier_sales", sales, warehouse, update, clearing(TIER_SALES))
 
 
 def _with_status(totals: DataFrame) -> DataFrame:
@@ -170,4 +166,14 @@ def till_quality(warehouse: Warehouse, raw: Feed) -> StreamJob:
         )
         add_to(draft, TILL_QUALITY, ["hour_start"], amounts, _with_status)
 
-    return StreamJob("till_quality", raw, warehouse, update)
+    return StreamJob("till_quality", raw, warehouse, update, clearing(TILL_QUALITY))
+
+
+def received_rows(warehouse: Warehouse, sales: Feed, follower: str = "received_rows") -> StreamJob:
+    """Note each batch's rows per sale date, to prove that a feed delivers every row once."""
+
+    def note(draft: Draft, batch: DataFrame) -> None:
+        counts = batch.groupBy("sale_date").agg(F.count("*").alias("rows"))
+        draft.append(RECEIVED_ROWS, counts.withColumn("follower", F.lit(follower)))
+
+    return StreamJob(follower, sales, warehouse, note)

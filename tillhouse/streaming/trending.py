@@ -20,7 +20,7 @@ from tillhouse.storage.scratch import scratch_tables
 from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import Draft, Warehouse
 from tillhouse.streaming.feeds import Feed
-from tillhouse.streaming.job import StreamJob
+from tillhouse.streaming.job import StreamJob, clearing
 from tillhouse.streaming.sums import sum_by
 
 _PANE = timedelta(hours=6)
@@ -64,15 +64,15 @@ def _pane_totals(sales: DataFrame) -> DataFrame:
     return sum_by(purchases, _PANE_KEY)
 
 
-def _rank_again(draft: Draft, windows: DataFrame, added: DataFrame, count: int) -> None:
-    """Replace the top products of these windows, counting the stored panes and the added ones."""
-    panes = draft.before.read(PRODUCT_PANES, _days_reached(windows)).unionByName(added)
+def _rank_again(draft: Draft, windows: DataFrame, count: int) -> None:
+    """Replace the top products of these windows, from the panes as the draft leaves them."""
+    panes = draft.read(PRODUCT_PANES, _days_reached(windows))
     theirs = lookup_join(_in_windows(panes), windows, ["window_start"], "left_semi")
     totals = sum_by(theirs, ["window_start", "product_id"])
     best_first = [F.desc("total_sale_amount"), F.asc("product_id")]
     ranked = top_per_group(totals, ["window_start"], best_first, count)
     months = TRENDING_PRODUCTS.partitions_of(windows)
-    others = draft.before.read(TRENDING_PRODUCTS, months).join(windows, "window_start", "left_anti")
+    others = draft.read(TRENDING_PRODUCTS, months).join(windows, "window_start", "left_anti")
     draft.replace_partitions(TRENDING_PRODUCTS, others.unionByName(ranked), months)
 
 
@@ -83,9 +83,10 @@ def trending_products(warehouse: Warehouse, sales: Feed, count: int = 5) -> Stre
         with scratch_tables(warehouse.spark) as save:
             added = save(_pane_totals(batch))
             days = PRODUCT_PANES.partitions_of(added)
-            panes = draft.before.read(PRODUCT_PANES, days).unionByName(added)
+            panes = draft.read(PRODUCT_PANES, days).unionByName(added)
             draft.replace_partitions(PRODUCT_PANES, sum_by(panes, _PANE_KEY), days)
             windows = save(_in_windows(added.select("pane_start")).distinct())
-            _rank_again(draft, windows, added, count)
+            _rank_again(draft, windows, count)
 
-    return StreamJob("trending_products", sales, warehouse, update)
+    start_over = clearing(PRODUCT_PANES, TRENDING_PRODUCTS)
+    return StreamJob("trending_products", sales, warehouse, update, start_over)

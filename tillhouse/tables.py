@@ -3,7 +3,7 @@
 from dataclasses import replace
 
 from tillhouse.functions.money import MONEY
-from tillhouse.functions.utc import utc_date
+from tillhouse.functions.utc import month_of, utc_date
 from tillhouse.storage.table import Table
 
 POS_RAW = Table(
@@ -66,6 +66,7 @@ SILVER_TRANSACTIONS = Table(
     },
     partition="sale_date",
     cluster=("store_id", "product_id", "customer_id"),
+    identity=("transaction_id", "ingestion_timestamp", "source_system"),
 )
 
 CUSTOMER_HISTORY = Table(
@@ -84,6 +85,7 @@ CUSTOMER_HISTORY = Table(
     partition="start_date",
     derive=lambda: utc_date("effective_start"),
     cluster=("customer_id",),
+    identity=("customer_id", "record_hash", "is_current"),
 )
 
 SILVER_INVENTORY = Table(
@@ -110,6 +112,16 @@ GOLD_TRANSACTIONS = Table(
     },
     partition="sale_date",
     cluster=("product_id", "store_id", "customer_id"),
+    identity=("transaction_id", "ingestion_timestamp"),
+)
+
+# The merged facts that are withheld from readers because they fail a check.
+GOLD_QUARANTINE = Table(
+    "gold_quarantine",
+    {**GOLD_TRANSACTIONS.columns, "failed_checks": "array<string>"},
+    partition="month",
+    derive=lambda: month_of("sale_date"),
+    identity=GOLD_TRANSACTIONS.identity,
 )
 
 GOLD_PROFILES = Table(
@@ -124,6 +136,10 @@ GOLD_PROFILES = Table(
     cluster=("country", "loyalty_tier"),
 )
 
+PROFILE_QUARANTINE = Table(
+    "profile_quarantine", {**GOLD_PROFILES.columns, "failed_checks": "array<string>"}
+)
+
 RAW_LAYER = (POS_RAW, ECOM_RAW, CRM_RAW, INVENTORY_RAW, CRM_QUARANTINE, INVENTORY_QUARANTINE)
 SILVER_LAYER = (SILVER_TRANSACTIONS, CUSTOMER_HISTORY, SILVER_INVENTORY)
 GOLD_LAYER = (GOLD_TRANSACTIONS, GOLD_PROFILES)
