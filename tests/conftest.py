@@ -1,13 +1,14 @@
 """The session and the data that the tests run on."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.support.odd_tables import write_empty_tables, write_odd_tables
+from tests.support.worked import answering
 from tillhouse.session import build_session
 from tillhouse.storage.warehouse import Warehouse
 
@@ -18,8 +19,13 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "6g",
         # The tests run many tiny queries, on which the optimising compiler only loses time.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            " -Djdk.lang.Process.launchMechanism=VFORK"
+        ),
         "spark.sql.shuffle.partitions": "4",
+        # Opening files is most of a small write, so even that is spread over the cores.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -31,16 +37,22 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session.stop()
 
 
+def _sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def sample() -> str:
     """A folder of realistic tables with about a thousand customers."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample() -> str:
     """Ten times the ``sample``, for what shows only in numbers."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return _sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -73,3 +85,9 @@ def sessions_by_folder(spark, sample, odd, empty) -> dict[str, SparkSession]:
 def warehouse(spark, tmp_path) -> Warehouse:
     """An empty warehouse."""
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def answer(spark, tmp_path) -> Callable[..., list[str]]:
+    """Runs a query on a few rows, and gives its result as lines of text."""
+    return answering(spark, tmp_path)
