@@ -66,10 +66,13 @@ def unpack(payload: bytes, columns: int) -> list[np.ndarray]:
     return _unpack_all([payload], columns)[1]
 
 
-def send(source: int, targets: np.ndarray, columns: Columns) -> pa.RecordBatch:
-    """One packet per distinct target, with its records in their given order."""
+def send(
+    source: int, targets: np.ndarray, columns: Columns, only: np.ndarray | None = None
+) -> pa.RecordBatch:
+    """One packet per distinct target with its records in order, or ``only`` the marked ones."""
     narrow = targets - targets.min(initial=0)
     order = np.argsort(narrow.astype(np.min_scalar_type(narrow.max(initial=0))), kind="stable")
+    order = order if only is None else order[only[order]]
     widths, planes = _planes([column[order] for column in columns])
     starts, counts = runs(targets[order])
     payloads = [

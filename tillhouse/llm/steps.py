@@ -20,6 +20,7 @@ _LAYOUT = {
     "parquet.block.size": str(8 * 2**20),
     "parquet.page.size.row.check.min": "1",
     "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
 }
 
 
@@ -27,6 +28,7 @@ class Steps:
     """Parquet tables in a new folder of the shared space, where they outlive any executor."""
 
     def __init__(self, spark: SparkSession, folder: str):
+        self.cores: int = spark.sparkContext.defaultParallelism
         self._spark = spark
         self._folder = folder
         self._paths: dict[DataFrame, str] = {}

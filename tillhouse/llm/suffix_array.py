@@ -10,18 +10,19 @@ The method is that of Kärkkäinen, Sanders and Burkhardt, "Linear work suffix a
    third with the sample.
 
 Every sort is a shuffle into ranges between sampled splitters, and no task sees more than one
-string or one range at a time. Each level's names stand for three times as many bytes, and the
-recursion ends when they span the depth asked for; suffixes that agree that far come in any order.
+string or one range at a time. Each level's names stand for three times as many bytes. The
+recursion ends when a few of them span the depth asked for, and one sort by those ranks all
+suffixes. Suffixes that agree that far come in any order.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from math import ceil
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from tillhouse.llm.arrays import dense_ranks, mix, sort_key
 from tillhouse.llm.packets import (
@@ -40,7 +41,12 @@ from tillhouse.llm.steps import Steps
 STRINGS = "string long, symbols binary, notes binary, ranks binary"
 
 _BYTE_SYMBOLS = 257
+_SAMPLE = (1, 2)
+# Up to this depth, one sort by whole prefixes is cheaper than a further level.
+_DIRECT_DEPTH = 4
 _SAMPLES_PER_RANGE = 24
+# Starting a task costs about as much as sorting a range, so each gets several.
+_RANGES_PER_TASK = 6
 # A range numbers its members from its own base, so no task waits for the sizes of the others.
 # The bases lie this many times the usual size apart.
 _RANGE_SLACK = 32
@@ -56,7 +62,7 @@ _COMPARED_BY = {
 
 
 class String(NamedTuple):
-    """One string. ``symbols`` and ``ranks`` go on with zeros for two places past ``length``."""
+    """One string. ``symbols`` and ``ranks`` go on with a few zeros past ``length``."""
 
     number: int
     length: int
@@ -103,24 +109,16 @@ def _strings(batches: Iterable[pa.RecordBatch]) -> Iterator[String]:
     for batch in batches:
         for row in range(len(batch)):
             number, packed, notes, sample_ranks = (column[row].as_py() for column in batch.columns)
-            symbols = np.append(unpack(packed, 1)[0], [0, 0])
-            length, ranks = len(symbols) - 2, None
+            symbols = np.pad(unpack(packed, 1)[0], (0, _DIRECT_DEPTH))
+            length, ranks = len(symbols) - _DIRECT_DEPTH, None
             if sample_ranks is not None:
                 ranks = np.zeros_like(symbols)
                 ranks[_sample(length)] = unpack(sample_ranks, 1)[0]
             yield String(number, length, symbols, notes, ranks)
 
 
-def _from_each(
-    strings: DataFrame, make: Callable[[String], Iterable[pa.RecordBatch]], schema: str = PACKETS
-) -> DataFrame:
-    return strings.mapInArrow(
-        lambda batches: (made for string in _strings(batches) for made in make(string)), schema
-    )
-
-
-def _triples(string: String, starts: np.ndarray) -> Columns:
-    return [string.symbols[step:][starts] for step in range(3)]
+def _prefixes(string: String, starts: np.ndarray, length: int) -> Columns:
+    return [string.symbols[step:][starts] for step in range(length)]
 
 
 def _suffixes(string: String, starts: np.ndarray, kind: int) -> Columns:
@@ -185,17 +183,22 @@ class _Pass(NamedTuple):
         return (targets >= self.ranges.start) & (targets < self.ranges.stop)
 
 
-def _send_triples(stride: int, turn: _Pass, string: String) -> Iterator[pa.RecordBatch]:
-    starts = np.concatenate([turn.candidates(string, 1), turn.candidates(string, 2)])
-    triples, slots = _triples(string, starts), _slots(starts, string.length)
-    targets, frequent, _ = _among(triples, turn.splitters)
+def _send_prefixes(
+    kinds: Sequence[int], length: int, stride: int, turn: _Pass, string: String
+) -> Iterator[pa.RecordBatch]:
+    starts = np.concatenate([turn.candidates(string, kind) for kind in kinds])
+    prefixes = _prefixes(string, starts, length)
+    slots = _slots(starts, string.length) if kinds == _SAMPLE else starts
+    targets, frequent, _ = _among(prefixes, turn.splitters)
     due = turn.holds(targets)
-    # A triple that is a splitter is the last of its range. It is named here, so that a very
+    # A prefix that is a splitter is the last of its range. It is named here, so that a very
     # frequent one never gathers in one task.
     frequent = frequent[due[frequent]]
     yield send_past(string.number, [slots[frequent], (targets[frequent] + 1) * stride])
     due[frequent] = False
-    yield send(string.number, targets[due], [column[due] for column in (*triples, slots)])
+    yield send(string.number, targets, [*prefixes, slots], only=due)
+    if kinds == _SAMPLE and turn.ranges.start == 0:
+        yield send_past(string.number, np.array([[(string.length + 1) // 3], [0]]))
 
 
 def _numbered(
@@ -207,9 +210,11 @@ def _numbered(
     yield send(number, strings, [*slots, number * stride + places + 1])
 
 
-def _name_triples(stride: int, number: int, packets: pa.Table) -> Iterator[pa.RecordBatch]:
-    strings, (*triples, slots) = receive(packets, 4)
-    return _numbered(stride, number, strings, dense_ranks(sort_key(triples)), [slots])
+def _name_prefixes(
+    length: int, stride: int, number: int, packets: pa.Table
+) -> Iterator[pa.RecordBatch]:
+    strings, (*prefixes, slots) = receive(packets, length + 1)
+    return _numbered(stride, number, strings, dense_ranks(sort_key(prefixes)), [slots])
 
 
 def _send_suffixes(reader: Reader, turn: _Pass, string: String) -> Iterator[pa.RecordBatch]:
@@ -227,8 +232,7 @@ def _send_suffixes(reader: Reader, turn: _Pass, string: String) -> Iterator[pa.R
                 draws = (mix(starts[tied] + (string.number << 20)) >> 1).astype(np.int64)
                 below[tied] += draws % (equal + 1)
                 targets += below
-        due = np.flatnonzero(turn.holds(targets))
-        yield send(string.number, targets[due], [column[due] for column in (*suffixes, *described)])
+        yield send(string.number, targets, [*suffixes, *described], only=turn.holds(targets))
 
 
 def _merge_range(reader: Reader, number: int, packets: pa.Table) -> Iterable[pa.RecordBatch]:
@@ -245,9 +249,11 @@ def _drawn(string: String, share: float, kind: int) -> np.ndarray:
     return random.integers(max(count, 1), size=random.binomial(count, share)) * 3 + kind
 
 
-def _draw_triples(share: float, string: String) -> Iterator[pa.RecordBatch]:
-    starts = np.concatenate([_drawn(string, share, 1), _drawn(string, share, 2)])
-    yield send_past(0, _triples(string, starts))
+def _draw_prefixes(
+    kinds: Sequence[int], length: int, share: float, string: String
+) -> Iterator[pa.RecordBatch]:
+    starts = np.concatenate([_drawn(string, share, kind) for kind in kinds])
+    yield send_past(0, _prefixes(string, starts, length))
 
 
 def _draw_suffixes(share: float, string: String) -> Iterator[pa.RecordBatch]:
@@ -257,28 +263,25 @@ def _draw_suffixes(share: float, string: String) -> Iterator[pa.RecordBatch]:
 
 def _byte_names(string: String) -> list[pa.RecordBatch]:
     """Three bytes read as a number are their own name, so they need no sort."""
-    first, second, third = _triples(string, _sample(string.length).clip(max=string.length - 1))
+    first, second, third = _prefixes(string, _sample(string.length), 3)
     names = (first * _BYTE_SYMBOLS + second) * _BYTE_SYMBOLS + third
     names[(string.length + 1) // 3] = 0
     return _rows((string.number, pack(names), None, None)).to_batches()
 
 
-def _in_slots(numbers: pa.Table, length: int) -> bytes:
+def _in_slots(numbers: pa.Table) -> bytes:
     _, (slots, values) = receive(numbers, 2)
-    names = np.zeros(length * 2 // 3 + 1, np.int64)
-    names[slots] = values
-    return pack(names)
+    ordered = np.empty_like(values)
+    ordered[slots] = values
+    return pack(ordered)
 
 
-def _string_of_names(row: pa.Table, names: pa.Table) -> pa.Table:
-    (string,) = _strings(row.to_batches())
-    return _rows((string.number, _in_slots(names, string.length), None, None))
+def _string_of_names(names: pa.Table) -> pa.Table:
+    return _rows((names["target"][0].as_py(), _in_slots(names), None, None))
 
 
 def _string_with_ranks(row: pa.Table, ranks: pa.Table) -> pa.Table:
-    (string,) = _strings(row.to_batches())
-    packed = _in_slots(ranks, string.length)
-    return _rows((string.number, row["symbols"][0].as_py(), string.notes, packed))
+    return row.drop_columns("ranks").append_column("ranks", pa.array([_in_slots(ranks)]))
 
 
 class SuffixSorter:
@@ -293,44 +296,74 @@ class SuffixSorter:
         self._share = min(_SAMPLES_PER_RANGE / range_size, 1)
         self._stride = _RANGE_SLACK * max(range_size, _SAMPLES_PER_RANGE)
         self._ranges_per_pass = ceil(symbols / range_size / passes) + 1
+        self._tasks = max(self._ranges_per_pass // _RANGES_PER_TASK, steps.cores)
 
     def read_sorted(self, strings: DataFrame, depth: int, reader: Reader) -> DataFrame:
         """The packets that ``reader`` makes of the suffixes, sorted by their first ``depth`` bytes.
 
         ``strings`` is a table of the steps, made by ``byte_strings``; it is dropped on the way.
         """
-        names = self._steps.save(_from_each(strings, _byte_names, STRINGS))
+        names = self._steps.save(self._from_each(strings, _byte_names, STRINGS))
         return self._merge(strings, self._ranks(names, ceil(depth / 3)), reader)
 
     def _ranks(self, strings: DataFrame, depth: int) -> DataFrame:
         """Packets with a rank for every suffix, in the order of their first ``depth`` symbols."""
-        sample_ranks = self._names(strings)
-        if depth > 3:
-            names = self._steps.save(_joined(strings, sample_ranks, _string_of_names))
-            self._steps.drop(sample_ranks)
-            sample_ranks = self._ranks(names, ceil(depth / 3))
+        if depth <= _DIRECT_DEPTH:
+            ranks = self._names(strings, range(3), depth)
+            self._steps.drop(strings)
+            return ranks
+        triples = self._names(strings, _SAMPLE, 3)
+        by_string = self._by(triples, "target")
+        names = self._steps.save(by_string.applyInArrow(_string_of_names, STRINGS))
+        self._steps.drop(triples)
         reader = Reader(1, lambda _, starts: (starts, [starts]), partial(_numbered, self._stride))
-        return self._merge(strings, sample_ranks, reader)
+        return self._merge(strings, self._ranks(names, ceil(depth / 3)), reader)
 
-    def _names(self, strings: DataFrame) -> DataFrame:
-        _, drawn = receive(_from_each(strings, partial(_draw_triples, self._share)).toArrow(), 3)
-        passes = self._passes(drawn, np.argsort(sort_key(drawn)), first_symbol=0)
-        sent = (_from_each(strings, partial(_send_triples, self._stride, turn)) for turn in passes)
-        name = partial(_name_triples, self._stride)
-        return self._steps.save(*(answered(triples, name) for triples in sent))
+    def _names(self, strings: DataFrame, kinds: Sequence[int], length: int) -> DataFrame:
+        """Packets with an order-preserving name for each prefix of the suffixes of some classes."""
+        draws = self._from_each(strings, partial(_draw_prefixes, kinds, length, self._share))
+        _, drawn = receive(draws.toArrow(), length)
+        return self._sorted(
+            strings,
+            self._passes(drawn, np.argsort(sort_key(drawn)), first_symbol=0),
+            partial(_send_prefixes, kinds, length, self._stride),
+            partial(_name_prefixes, length, self._stride),
+        )
 
     def _merge(self, strings: DataFrame, sample_ranks: DataFrame, reader: Reader) -> DataFrame:
-        ranked = self._steps.save(_joined(strings, sample_ranks, _string_with_ranks))
+        together = self._by(strings, "string").cogroup(self._by(sample_ranks, "target"))
+        ranked = self._steps.save(together.applyInArrow(_string_with_ranks, STRINGS))
         self._steps.drop(strings, sample_ranks)
-        draws = _from_each(ranked, partial(_draw_suffixes, self._share))
+        draws = self._from_each(ranked, partial(_draw_suffixes, self._share))
         _, drawn = receive(draws.toArrow(), len(_FIELDS))
         passes = self._passes(drawn, np.argsort(_merged(drawn)), first_symbol=_FIRST)
-        sent = (_from_each(ranked, partial(_send_suffixes, reader, turn)) for turn in passes)
-        merge = partial(_merge_range, reader)
-        result = self._steps.save(*(answered(suffixes, merge) for suffixes in sent))
+        result = self._sorted(
+            ranked, passes, partial(_send_suffixes, reader), partial(_merge_range, reader)
+        )
         self._steps.drop(ranked)
         return result
 
+    def _sorted(
+        self, strings: DataFrame, passes: Iterable[_Pass], deal: Callable, sort: Callable
+    ) -> DataFrame:
+        """In each pass, ``deal`` the strings' records to their ranges, and ``sort`` each range."""
+        dealt = (self._from_each(strings, partial(deal, turn)) for turn in passes)
+        in_ranges = (packets.repartition(self._tasks, "target") for packets in dealt)
+        return self._steps.save(*(answered(packets, sort) for packets in in_ranges))
+
+    def _by(self, rows: DataFrame, key: str) -> GroupedData:
+        return rows.repartition(self._tasks, key).groupBy(key)
+
+    def _from_each(
+        self,
+        strings: DataFrame,
+        make: Callable[[String], Iterable[pa.RecordBatch]],
+        schema: str = PACKETS,
+    ) -> DataFrame:
+        return strings.coalesce(self._tasks).mapInArrow(
+            lambda batches: (made for string in _strings(batches) for made in make(string)), schema
+        )
+
     def _passes(self, drawn: Columns, order: np.ndarray, first_symbol: int) -> Iterator[_Pass]:
         splitters = [column[order[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]] for column in drawn]
         borders = [0, *splitters[first_symbol].tolist(), np.iinfo(np.int64).max]
@@ -338,9 +371,3 @@ class SuffixSorter:
         for numbers in np.array_split(np.arange(count), ceil(count / self._ranges_per_pass)):
             own = range(numbers[0], numbers[-1] + 1)
             yield _Pass(splitters, own, borders[own.start], borders[own.stop])
-
-
-def _joined(
-    strings: DataFrame, numbers: DataFrame, join: Callable[[pa.Table, pa.Table], pa.Table]
-) -> DataFrame:
-    return strings.groupBy("string").cogroup(numbers.groupBy("target")).applyInArrow(join, STRINGS)

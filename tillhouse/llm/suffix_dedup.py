@@ -18,7 +18,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from tillhouse.llm.arrays import groups, merged_spans, mix, offsets, ranges, rolling_hashes, runs
+from tillhouse.llm.arrays import (
+    GOLDEN_RATIO,
+    groups,
+    merged_spans,
+    mix,
+    offsets,
+    ranges,
+    rolling_hashes,
+    runs,
+)
 from tillhouse.llm.corpus import PART_BYTES, Corpus, Part
 from tillhouse.llm.earliest import Claims, after_earliest
 from tillhouse.llm.packets import (
@@ -141,10 +150,13 @@ def _suspect_strings(width: int, size: int, part: Part, suspects: pa.Table) -> p
 
 def _prefix_digests(string: String, starts: np.ndarray, width: int) -> np.ndarray:
     text = (string.symbols[: string.length] - 1).astype(np.uint8).tobytes() + bytes(8)
-    eights = np.ndarray(string.length, "<u8", text, strides=1)
+    eights = np.ndarray(string.length, "<u8", text, strides=1).copy()
     digests = np.zeros(len(starts), np.uint64)
     for step in range(0, width, 8):
-        digests = mix(digests ^ eights[step:][starts] << 8 * max(step + 8 - width, 0))
+        digests ^= eights[step:].take(starts) << 8 * max(step + 8 - width, 0)
+        digests *= GOLDEN_RATIO
+        digests ^= digests >> 29
+        digests *= GOLDEN_RATIO
     return digests.view(np.int64)
 
 
