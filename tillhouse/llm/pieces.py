@@ -5,7 +5,6 @@ piece is spelled in byte pieces, so decoding returns every text exactly, white s
 """
 
 import os
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,12 +15,13 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegerType, Stru
 from sentencepiece import SentencePieceProcessor
 
 from tillhouse.llm.arrays import offsets, slices
+from tillhouse.llm.batches import Batches, map_batches
 from tillhouse.llm.columns import unwrapped, wrapped
 from tillhouse.llm.lattice import Sampler, Vocabulary, build_vocabulary, byte_texts, flat_bytes
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
-_BYTES_AT_ONCE = 2**20
+_BYTES_AT_ONCE = 2**19
 _IDS_AT_ONCE = 2**18
 
 
@@ -77,7 +77,7 @@ def encode_sampled(
     ``output_column``, and no rows give no rows.
     """
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Batches) -> Batches:
         sampler = Sampler(vocabulary, alpha)
         for batch in batches:
             for rows in slices(batch, pc.binary_length(batch["text"]), _BYTES_AT_ONCE):
@@ -91,7 +91,7 @@ def encode_sampled(
         seed=F.xxhash64(F.lit(seed), key_column),
         text=F.when(text != "", F.concat(F.lit(" "), text)).otherwise(text).cast("binary"),
     )
-    encoded = rows.mapInArrow(encode, _result_schema(rows, ArrayType(IntegerType())))
+    encoded = map_batches(rows, encode, _result_schema(rows, ArrayType(IntegerType())))
     return unwrapped(encoded, {output_column: F.col("result")})
 
 
@@ -116,7 +116,7 @@ def decode(
         texts = byte_texts(vocabulary.spelled(ids), offsets(vocabulary.lengths[ids])[borders])
         return pc.if_else(lists.is_null(), None, texts.cast(pa.binary()))
 
-    def spell_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def spell_all(batches: Batches) -> Batches:
         for batch in batches:
             for rows in slices(batch, batch["ids"].value_lengths(), _IDS_AT_ONCE):
                 yield pa.record_batch([rows["row"], spell(rows["ids"])], ["row", "result"])
@@ -124,5 +124,5 @@ def decode(
     rows = wrapped(encoded, ids=F.col(ids_column))
     spelled = F.col("result")
     text = F.substr(spelled, F.when(F.startswith(spelled, F.lit(b" ")), 2).otherwise(1))
-    decoded = rows.mapInArrow(spell_all, _result_schema(rows, BinaryType()))
+    decoded = map_batches(rows, spell_all, _result_schema(rows, BinaryType()))
     return unwrapped(decoded, {output_column: F.make_valid_utf8(text.cast("string"))})
