@@ -8,7 +8,7 @@ from tests.llm.brute_force import least_reachable, simhash, unordered
 from tests.llm.texts import assert_clashes_kept, dicts, documents, odd_docs, place, prose
 from tests.support.building import frame
 from tillhouse.llm.components import LINKS, connected_components
-from tillhouse.llm.simhash import SimHash, tile_pairs, with_roots
+from tillhouse.llm.simhash import SimHash, cheapest_slices, tile_pairs, with_roots
 
 LONG = prose(1, 3000)
 DOCS = [
@@ -55,7 +55,7 @@ def test_one_row_of_each_component_stays(spark):
     assert_clashes_kept(kept)
 
 
-@pytest.mark.parametrize(("radius", "slices", "tile_size"), [(2, 4, 3), (3, 1, 16), (2, 8, 2)])
+@pytest.mark.parametrize(("radius", "slices", "tile_size"), [(2, 4, 3), (3, 1, 16), (2, 13, 2)])
 def test_skipping_tiles_loses_no_link(spark, radius, slices, tile_size):
     draw = random.Random(radius)
     prints = [0, 2**64 - 1, *(draw.getrandbits(64) for _ in range(10))]
@@ -73,6 +73,11 @@ def test_most_pairs_are_never_compared(spark):
     assert compared < 0.02 * 3000**2 / 2
 
 
+def test_larger_corpora_get_more_slices():
+    small, medium, large = (cheapest_slices(10**power, radius=2) for power in (2, 6, 10))
+    assert 1 == small < medium < large
+
+
 def test_chains_and_hubs_are_joined_across_tasks(spark):
     chain = random.Random(0).sample(range(-30, 30), 60)
     links = [*zip(chain, chain[1:]), *((500, n) for n in range(100, 200)), (7, 7), (901, 900)]

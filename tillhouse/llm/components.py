@@ -70,7 +70,7 @@ def _small_star(links: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Each linked ``node`` with the least node of its component as ``parent``, except that one.
 
-    Tasks contract the links they hold, and rounds of large and small stars (Kiveris et al.,
+    Tasks contract the links they hold, and turns of large and small stars (Kiveris et al.,
     "Connected components in MapReduce and beyond") join what lies in different tasks. A node's
     neighbours are only ever aggregated, never gathered, so it may have any number of them.
     """

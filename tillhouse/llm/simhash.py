@@ -3,11 +3,13 @@
 Two fingerprints that differ in d bits have population counts that differ by d at most. The same
 holds for the differences summed over slices of the fingerprint, which rules out far more. Distinct
 fingerprints are therefore put in cells by the population counts of their slices, cells are cut into
-tiles of bounded size, and only tiles whose counts lie within the radius are compared.
+tiles of bounded size, and only tiles whose counts lie within the radius are compared. A larger
+corpus gets more slices, so the work per fingerprint grows only with a power of its logarithm.
 """
 
 from collections.abc import Iterator
-from itertools import islice, product, repeat
+from itertools import islice, pairwise, product, repeat
+from math import ceil, comb, prod
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from tillhouse.llm.batches import Batches, map_batches
 from tillhouse.llm.columns import id_order, or_empty, unwrapped, wrapped
 from tillhouse.llm.components import LINKS, LINKS_PER_TASK, connected_components, contracted
 from tillhouse.operators.lookup import lookup_join, measured
@@ -23,8 +26,9 @@ from tillhouse.storage.scratch import checkpoint
 _SEED = 42
 _SHINGLES_AT_ONCE = 2**16
 _PAIRS_AT_ONCE = 2**17
-# A cell is its slices' population counts, as digits of this base.
-_CELL_BASE = 128
+_MOST_SLICES = 16
+# Shuffling a fingerprint to a neighbouring cell costs about as much as this many comparisons.
+_SHUFFLE_COST = 256
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -41,16 +45,39 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
 
 
 def _fingerprints(docs: DataFrame, id_column: str, text_column: str, words: int) -> DataFrame:
-    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compute(batches: Batches) -> Batches:
         for batch in batches:
             values = [fingerprint(text.as_py(), words) for text in batch["text"]]
             yield batch.set_column(2, "fingerprint", pa.array(values, pa.int64()))
 
-    return docs.select(
+    texts = docs.select(
         F.col(id_column).cast("long").alias("doc_id"),
         F.xxhash64(text_column).alias("text_hash"),
         or_empty(text_column).cast("binary").alias("text"),
-    ).mapInArrow(compute, "doc_id long, text_hash long, fingerprint long")
+    )
+    return map_batches(texts, compute, "doc_id long, text_hash long, fingerprint long")
+
+
+def _slice_borders(slices: int) -> Iterator[tuple[int, int]]:
+    return pairwise(64 * number // slices for number in range(slices + 1))
+
+
+def _cell_base(radius: int, slices: int) -> int:
+    """A cell is its slices' population counts as digits of this base, in which no step carries."""
+    return ceil(64 / slices) + 1 + radius
+
+
+def cheapest_slices(fingerprints: int, radius: int) -> int:
+    """The number of slices that leaves least work: more make cells emptier, but add neighbours."""
+
+    def work(slices: int) -> float:
+        neighbours = sum(2**n * comb(slices, n) * comb(radius, n) for n in range(slices + 1))
+        widths = [end - start for start, end in _slice_borders(slices)]
+        same_cell = prod(comb(2 * width, width) / 4**width for width in widths)
+        return neighbours * (_SHUFFLE_COST + fingerprints * same_cell)
+
+    choices = range(1, _MOST_SLICES + 1)
+    return min((n for n in choices if _cell_base(radius, n) ** n < 2**62), key=work)
 
 
 def _cell_steps(radius: int, slices: int) -> list[int]:
@@ -58,7 +85,7 @@ def _cell_steps(radius: int, slices: int) -> list[int]:
     steps = {(0, 0)}
     for _ in range(slices):
         steps = {
-            (step * _CELL_BASE + change, spent + abs(change))
+            (step * _cell_base(radius, slices) + change, spent + abs(change))
             for (step, spent), change in product(steps, range(-radius, radius + 1))
             if spent + abs(change) <= radius
         }
@@ -67,12 +94,10 @@ def _cell_steps(radius: int, slices: int) -> list[int]:
 
 def tile_pairs(fingerprints: DataFrame, radius: int, slices: int, tile_size: int) -> DataFrame:
     """The pairs of tiles, ``left`` and ``right``, that can hold fingerprints within the radius."""
-    if slices not in (1, 2, 4, 8):
-        raise ValueError("a fingerprint is cut into 1, 2, 4 or 8 slices")
-    bits, cell = 64 // slices, F.lit(0).cast("long")
-    for number in range(slices):
-        part = F.shiftrightunsigned(F.shiftleft("fingerprint", number * bits), 64 - bits)
-        cell = cell * _CELL_BASE + F.bit_count(part)
+    cell = F.lit(0).cast("long")
+    for start, end in _slice_borders(slices):
+        part = F.shiftrightunsigned(F.shiftleft("fingerprint", start), 64 - end + start)
+        cell = cell * _cell_base(radius, slices) + F.bit_count(part)
     placed = fingerprints.select("fingerprint").distinct().withColumn("cell", cell)
     cells = measured(placed.groupBy("cell").agg(F.ceil(F.count("*") / tile_size).alias("tiles")))
     tiles = (
@@ -91,7 +116,7 @@ def tile_pairs(fingerprints: DataFrame, radius: int, slices: int, tile_size: int
     return wanted.join(tiles, ["cell", "tile"]).select("left", "right")
 
 
-def _close_pairs(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[np.ndarray]:
+def _close_pairs(batches: Batches, radius: int) -> Iterator[np.ndarray]:
     for batch in batches:
         for tiles in zip(*batch.columns):
             left, right = (tile.values.to_numpy().view(np.uint64) for tile in tiles)
@@ -120,9 +145,8 @@ class SimHash:
     words is hashed with XXH64; a shorter text is one shingle. A text without words, or null, has
     the fingerprint zero and links like any other. No rows give no rows.
 
-    ``slices`` and ``tile_size`` change the cost but never the result. Four slices leave about 1.5%
-    of all pairs to compare. Eight leave 0.03% but shuffle more, which pays from some hundred
-    million documents on.
+    ``slices``, by default the cheapest for the number of documents, and ``tile_size`` change the
+    cost but never the result.
     """
 
     def __init__(
@@ -132,15 +156,16 @@ class SimHash:
         *,
         id_column: str = "doc_id",
         text_column: str = "text",
-        slices: int = 4,
+        slices: int | None = None,
         tile_size: int = 2**14,
     ):
         self._id, self._text, self._shingle_words = id_column, text_column, shingle_words
-        self._search = (radius, slices, tile_size)
+        self._radius, self._slices, self._tile_size = radius, slices, tile_size
 
     def _rooted(self, docs: DataFrame) -> DataFrame:
         stored = checkpoint(_fingerprints(docs, self._id, self._text, self._shingle_words))
-        return with_roots(stored, *self._search)
+        slices = self._slices or cheapest_slices(stored.count(), self._radius)
+        return with_roots(stored, self._radius, slices, self._tile_size)
 
     def components(self, docs: DataFrame) -> DataFrame:
         """A row per input row: ``doc_id``, ``fingerprint`` and ``component_id``.
