@@ -7,7 +7,7 @@ licence are chained, so that changed names, years and single words do not hide i
 
 import string
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillhouse.llm.automaton import SuffixAutomaton
+from tillhouse.llm.batches import Batches, map_batches
 from tillhouse.llm.columns import or_empty
 from tillhouse.llm.license_texts import PHRASES, TEMPLATES
 
@@ -141,16 +142,17 @@ def scan_licenses(
     """
     scanner = _Scanner(templates, phrases, min_match, max_gap)
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def scan(batches: Batches) -> Batches:
         for batch in batches:
             rows = zip(batch["id"].to_pylist(), batch["text"])
             findings = [{"doc_id": doc_id, **scanner.scan(text.as_py())} for doc_id, text in rows]
             yield pa.RecordBatch.from_pylist(findings, _FINDINGS)
 
-    found = docs.select(
+    texts = docs.select(
         F.col(id_column).cast("long").alias("id"),
         or_empty(text_column).cast("binary").alias("text"),
-    ).mapInArrow(scan, from_arrow_schema(_FINDINGS))
+    )
+    found = map_batches(texts, scan, from_arrow_schema(_FINDINGS))
     convincing = F.filter("spans", lambda span: span["coverage"] >= min_coverage)
     mentioned = (F.size("mentions") > 0).cast("double")
     return found.withColumns(
