@@ -4,7 +4,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tillhouse.llm.arrays import merged_spans, rolling_hashes, sort_key
+from tillhouse.llm.arrays import count_below, merged_spans, rolling_hashes, sort_key
 from tillhouse.llm.packets import bundle, receive, send
 
 LONGS = st.integers(-(2**63), 2**63 - 1) | st.integers(0, 3) | st.integers(0, 2**40)
@@ -34,6 +34,13 @@ def test_a_sort_key_compares_like_its_columns(records):
     assert all((a < b) == (left < right) for a, left in keyed for b, right in keyed)
 
 
+@quick
+@given(RECORDS)
+def test_counting_marks_below_is_a_binary_search(records):
+    marks, values, _ = columns_of(records)
+    assert np.array_equal(count_below(np.sort(marks), values), np.sort(marks).searchsorted(values))
+
+
 def test_equal_windows_hash_alike_wherever_they_stand():
     hashes = rolling_hashes(np.frombuffer(b"abcxabcy", np.uint8), 3)
     assert hashes[0] == hashes[4] and len(set(hashes)) == 5

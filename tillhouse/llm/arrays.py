@@ -58,6 +58,18 @@ def merged_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.n
     return starts[gaps[:-1]], ends[gaps[1:]]
 
 
+def count_below(marks: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """``searchsorted`` for unordered values among few marks, without its mispredicted branches."""
+    steps = len(marks).bit_length()
+    padded = np.pad(marks, (0, 2**steps - len(marks)), constant_values=np.iinfo(np.int64).max)
+    below = np.zeros(len(values), np.int64)
+    for step in reversed(range(steps)):
+        passed = padded[2**step - 1 :: 2 ** (step + 1)].take(below) < values
+        below += below
+        below += passed
+    return below
+
+
 def dense_ranks(values: np.ndarray) -> np.ndarray:
     """For each value, the number of distinct values below it."""
     return np.unique(values, return_inverse=True)[1]

@@ -28,25 +28,24 @@ class Steps:
     """Parquet tables in a new folder of the shared space, where they outlive any executor."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.cores: int = spark.sparkContext.defaultParallelism
-        self._spark = spark
+        self.spark = spark
         self._folder = folder
         self._paths: dict[DataFrame, str] = {}
 
     def save(self, *portions: DataFrame) -> DataFrame:
         """Store the portions as one table, each freeing its shuffles before the next starts."""
         path = f"{self._folder}/{uuid.uuid4().hex}"
-        with temporary_defaults(self._spark, _FREE_SHUFFLES):
+        with temporary_defaults(self.spark, _FREE_SHUFFLES):
             for rows in portions:
                 rows.write.options(**_LAYOUT).parquet(path, mode="append")
-        table = self._spark.read.schema(portions[0].schema).parquet(path)
+        table = self.spark.read.schema(portions[0].schema).parquet(path)
         self._paths[table] = path
         return table
 
     def drop(self, *tables: DataFrame) -> None:
         """Remove tables that ``save`` returned."""
         for table in tables:
-            Files(self._spark, self._folder).remove_tree(self._paths.pop(table))
+            Files(self.spark, self._folder).remove_tree(self._paths.pop(table))
 
 
 @contextmanager

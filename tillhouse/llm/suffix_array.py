@@ -24,7 +24,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 
-from tillhouse.llm.arrays import dense_ranks, mix, sort_key
+from tillhouse.llm.arrays import count_below, dense_ranks, mix, sort_key
+from tillhouse.llm.batches import Batches, map_batches
 from tillhouse.llm.packets import (
     PACKETS,
     Columns,
@@ -46,7 +47,7 @@ _SAMPLE = (1, 2)
 _DIRECT_DEPTH = 4
 _SAMPLES_PER_RANGE = 24
 # Starting a task costs about as much as sorting a range, so each gets several.
-_RANGES_PER_TASK = 6
+_RANGES_PER_TASK = 4
 # A range numbers its members from its own base, so no task waits for the sizes of the others.
 # The bases lie this many times the usual size apart.
 _RANGE_SLACK = 32
@@ -113,7 +114,8 @@ def _strings(batches: Iterable[pa.RecordBatch]) -> Iterator[String]:
             length, ranks = len(symbols) - _DIRECT_DEPTH, None
             if sample_ranks is not None:
                 ranks = np.zeros_like(symbols)
-                ranks[_sample(length)] = unpack(sample_ranks, 1)[0]
+                (stored,), zero = unpack(sample_ranks, 1), (length + 1) // 3
+                ranks[1:length:3], ranks[2:length:3] = stored[:zero], stored[zero + 1 :]
             yield String(number, length, symbols, notes, ranks)
 
 
@@ -155,7 +157,7 @@ def _among(rows: Columns, splitters: Columns) -> tuple[np.ndarray, np.ndarray, n
         coarse_splitters = coarse_splitters << taken | other >> width - taken
         room -= taken
     coarse_splitters.sort()
-    below = np.searchsorted(coarse_splitters, coarse_rows)
+    below = count_below(coarse_splitters, coarse_rows)
     close = np.flatnonzero(np.append(coarse_splitters, -1)[below] == coarse_rows)
     key = sort_key([np.concatenate([own[close], other]) for own, other in zip(rows, splitters)])
     exact = np.sort(key[len(close) :])
@@ -172,11 +174,10 @@ class _Pass(NamedTuple):
     least_symbol: int
     greatest_symbol: int
 
-    def candidates(self, string: String, kind: int) -> np.ndarray:
-        """The starts of one class whose first symbol does not rule them out."""
-        firsts = string.symbols[kind : string.length : 3]
-        possible = (firsts >= self.least_symbol) & (firsts <= self.greatest_symbol)
-        return np.flatnonzero(possible) * 3 + kind
+    def candidates(self, string: String) -> np.ndarray:
+        """The starts whose first symbol does not rule them out."""
+        firsts = string.symbols[: string.length]
+        return np.flatnonzero((firsts >= self.least_symbol) & (firsts <= self.greatest_symbol))
 
     def holds(self, targets: np.ndarray) -> np.ndarray:
         """Whether each range is one of this pass."""
@@ -186,7 +187,8 @@ class _Pass(NamedTuple):
 def _send_prefixes(
     kinds: Sequence[int], length: int, stride: int, turn: _Pass, string: String
 ) -> Iterator[pa.RecordBatch]:
-    starts = np.concatenate([turn.candidates(string, kind) for kind in kinds])
+    starts = turn.candidates(string)
+    starts = starts[np.isin(range(3), kinds)[starts % 3]]
     prefixes = _prefixes(string, starts, length)
     slots = _slots(starts, string.length) if kinds == _SAMPLE else starts
     targets, frequent, _ = _among(prefixes, turn.splitters)
@@ -218,8 +220,11 @@ def _name_prefixes(
 
 
 def _send_suffixes(reader: Reader, turn: _Pass, string: String) -> Iterator[pa.RecordBatch]:
+    wanted, descriptions = reader.describe(string, turn.candidates(string))
+    kinds = wanted % 3
     for kind in range(3):
-        starts, described = reader.describe(string, turn.candidates(string, kind))
+        own = np.flatnonzero(kinds == kind)
+        starts, described = wanted[own], [column[own] for column in descriptions]
         suffixes, targets = _suffixes(string, starts, kind), np.zeros(len(starts), np.int64)
         for pair, fields in _COMPARED_BY.items():
             if kind in pair:
@@ -287,16 +292,21 @@ def _string_with_ranks(row: pa.Table, ranks: pa.Table) -> pa.Table:
 class SuffixSorter:
     """Sorts the suffixes of byte strings that hold ``symbols`` bytes in all.
 
-    A task sorts about ``range_size`` records at a time. The largest sort is done in ``passes``
-    shuffles, one after the other, and the smaller ones in fewer, which bounds the disk in use.
+    A task sorts about ``range_size`` records at a time, or fewer if that would leave shuffle
+    partitions idle. The largest sort is done in ``passes`` shuffles, one after the other, and the
+    smaller ones in fewer, which bounds the disk in use.
     """
 
     def __init__(self, steps: Steps, symbols: int, range_size: int, passes: int):
+        partitions = int(steps.spark.conf.get("spark.sql.shuffle.partitions"))
+        cores = steps.spark.sparkContext.defaultParallelism
+        per_pass = symbols // passes + range_size
+        size = max(min(range_size, per_pass // partitions), _SAMPLES_PER_RANGE)
         self._steps = steps
-        self._share = min(_SAMPLES_PER_RANGE / range_size, 1)
-        self._stride = _RANGE_SLACK * max(range_size, _SAMPLES_PER_RANGE)
-        self._ranges_per_pass = ceil(symbols / range_size / passes) + 1
-        self._tasks = max(self._ranges_per_pass // _RANGES_PER_TASK, steps.cores)
+        self._share = _SAMPLES_PER_RANGE / size
+        self._stride = _RANGE_SLACK * size
+        self._ranges_per_pass = ceil(per_pass / size)
+        self._tasks = max(per_pass // range_size // _RANGES_PER_TASK, cores)
 
     def read_sorted(self, strings: DataFrame, depth: int, reader: Reader) -> DataFrame:
         """The packets that ``reader`` makes of the suffixes, sorted by their first ``depth`` bytes.
@@ -360,9 +370,10 @@ class SuffixSorter:
         make: Callable[[String], Iterable[pa.RecordBatch]],
         schema: str = PACKETS,
     ) -> DataFrame:
-        return strings.coalesce(self._tasks).mapInArrow(
-            lambda batches: (made for string in _strings(batches) for made in make(string)), schema
-        )
+        def each(batches: Batches) -> Batches:
+            return (made for string in _strings(batches) for made in make(string))
+
+        return map_batches(strings.coalesce(self._tasks), each, schema)
 
     def _passes(self, drawn: Columns, order: np.ndarray, first_symbol: int) -> Iterator[_Pass]:
         splitters = [column[order[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]] for column in drawn]
