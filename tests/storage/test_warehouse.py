@@ -93,6 +93,14 @@ def test_of_two_rewrites_from_the_same_state_only_the_first_commits(warehouse):
     assert ids(warehouse.read(FACTS)) == "f"
 
 
+def test_a_rewrite_cannot_bring_back_a_row_that_was_retired_meanwhile(warehouse):
+    append(warehouse, FACTS, sale("a"), sale("b"))
+    with pytest.raises(ConcurrentChange), warehouse.draft() as slow, warehouse.draft() as fast:
+        slow.replace(FACTS, slow.read(FACTS))
+        fast.amend(FACTS, sales(warehouse, sale("a")).withColumn("action", F.lit("removed")))
+    assert ids(warehouse.read(FACTS)) == "b"
+
+
 def test_of_two_jobs_that_move_the_same_mark_only_the_first_commits(warehouse):
     with pytest.raises(ConcurrentChange), warehouse.draft() as slow, warehouse.draft() as fast:
         slow.set_mark("progress", 1)
