@@ -227,5 +227,6 @@ def remove_repeated_lines(
         removed = later_copies.union(_near_earlier(suspects, max_edits))
         numbers = F.collect_set(F.col("number").cast("int")).alias("removed")
         per_text = checkpoint(steps.save(removed.groupBy("document", "text_hash").agg(numbers)))
-    marked = rows.join(per_text, ["document", "text_hash"], "left")
+    # Lists of line numbers compress too well for their stored size to justify a broadcast.
+    marked = rows.join(per_text.hint("merge"), ["document", "text_hash"], "left")
     return unwrapped(marked, {text_column: _without_lines(text, F.col("removed"))})
