@@ -28,6 +28,10 @@ class Files:
         """Whether there is a file or a folder at the path."""
         return self._system.exists(self._path(path))
 
+    def bytes_under(self, path: str) -> int:
+        """The size of a file, or of all files in a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
     def modified_at(self, pattern: str) -> dict[str, float]:
         """The paths that match a glob pattern, each with its last change in epoch seconds."""
         found = self._system.globStatus(self._path(pattern)) or []

@@ -20,6 +20,9 @@ APPENDED = "appended"
 REWRITTEN = "rewritten"
 RETIRED = "retired"
 
+# A partition of more rows is cut into files by ranges of its cluster columns.
+ROWS_PER_FILE = 1_000_000
+
 _VERSION_DIGITS = 12
 
 
@@ -96,24 +99,31 @@ def _folders(table: Table, segment: Segment, partitions: Collection[str] | None)
 
 
 def _read_folders(spark: SparkSession, base: str, table: Table, folders: list[str]) -> DataFrame:
-    """The rows of the folders, with their partition ``_day`` and their write's ``_version``."""
+    """The rows of the folders, each with the ``_version`` that its write built on."""
     schema = f"{table.ddl}, segment string"
     if table.partition and table.partition not in table.columns:
         schema += f", {table.partition} date"
     with file_tuning(spark):
         reader = spark.read.schema(schema).option("basePath", base)
         rows = reader.parquet(*(f"{base}/{name}" for name in folders))
-    day, version = table.partition or "NULL", f"left(segment, {_VERSION_DIGITS})"
-    return rows.selectExpr(*table.columns, f"{day} AS _day", f"{version} AS _version")
+    return rows.selectExpr(*table.columns, f"left(segment, {_VERSION_DIGITS}) AS _version")
 
 
-def _without_retired(table: Table, rows: DataFrame, retired: DataFrame, on: set[str]) -> DataFrame:
-    """Leave out the rows that a later write retired; other partitions are spared the join."""
-    later = F.col("retired._version") > F.col("stored._version")
+def _without_retired(table: Table, rows: DataFrame, retired: DataFrame) -> DataFrame:
+    """Leave out the rows that a later write retired; attached ones have no version."""
+    later = F.col("retired._version") > F.coalesce("stored._version", F.lit(""))
     same = [F.col(f"stored.{name}").eqNullSafe(F.col(f"retired.{name}")) for name in table.identity]
-    concerned = falls_in("_day", on)
-    stored, retired = rows.where(concerned).alias("stored"), retired.alias("retired")
-    return rows.where(~concerned).union(stored.join(retired, [*same, later], "left_anti"))
+    return rows.alias("stored").join(retired.alias("retired"), [*same, later], "left_anti")
+
+
+def _read_attached(
+    spark: SparkSession, table: Table, path: str, partitions: Collection[str] | None
+) -> DataFrame:
+    rows = table.read_parquet(spark, path).withColumn("_version", F.lit(None).cast("string"))
+    if partitions is None:
+        return rows
+    dated = rows.withColumn("_day", table.partition_date())
+    return dated.where(falls_in("_day", partitions)).drop("_day")
 
 
 def read_segments(
@@ -123,24 +133,24 @@ def read_segments(
     segments: Sequence[Segment],
     partitions: Collection[str] | None = None,
 ) -> DataFrame:
-    """The rows of these segments; with ``partitions``, no other folder is even listed."""
-    base, frames, folders, retired, amended = f"{root}/{table.name}", [], [], [], set()
-    for segment in segments:
-        if segment.origin == ATTACHED:
-            rows = table.read_parquet(spark, segment.folder).withColumn("_version", F.lit(""))
-            rows = rows.withColumn("_day", table.partition_date()) if table.partition else rows
-            frames.append(rows if partitions is None else rows.where(falls_in("_day", partitions)))
-        elif segment.origin != RETIRED:
-            folders += _folders(table, segment, partitions)
-        elif names := {n for n in segment.partitions if partitions is None or n in partitions}:
-            retired.append(segment.folder)
-            amended |= names
-    if folders:
-        frames.append(_read_folders(spark, base, table, folders))
-    if not frames:
-        return no_rows(spark, table.columns)
-    rows = union_all(frames)
-    if retired:
-        identities = _read_folders(spark, base, table.identities(), retired)
-        rows = _without_retired(table, rows, identities, amended)
-    return rows.drop("_day", "_version")
+    """The rows of these segments; with ``partitions``, no other folder is even listed.
+
+    Only attached data and the partitions that have retired rows go through a join.
+    """
+    retired = [s for s in segments if s.origin == RETIRED and _folders(table, s, partitions)]
+    amended = {name for segment in retired for name in segment.partitions}
+    own = [segment for segment in segments if segment.origin in (APPENDED, REWRITTEN)]
+    folders = {folder for segment in own for folder in _folders(table, segment, partitions)}
+    concerned = {folder for segment in own for folder in _folders(table, segment, amended)}
+
+    def scans(names: Collection[str], form: Table = table) -> list[DataFrame]:
+        return [_read_folders(spark, f"{root}/{table.name}", form, sorted(names))] if names else []
+
+    attached = (segment.folder for segment in segments if segment.origin == ATTACHED)
+    frames = [_read_attached(spark, table, path, partitions) for path in attached]
+    frames += scans(folders & concerned)
+    if frames and retired:
+        (identities,) = scans([segment.folder for segment in retired], table.identities())
+        frames = [_without_retired(table, union_all(frames), identities)]
+    frames += scans(folders - concerned)
+    return union_all(frames).drop("_version") if frames else no_rows(spark, table.columns)

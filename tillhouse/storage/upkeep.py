@@ -11,12 +11,11 @@ from datetime import timedelta
 
 from pyspark.sql import functions as F
 
-from tillhouse.storage.segments import ATTACHED, RETIRED
+from tillhouse.storage.segments import ATTACHED, RETIRED, ROWS_PER_FILE
 from tillhouse.storage.table import Table, falls_in
 from tillhouse.storage.warehouse import ConcurrentChange, Snapshot, Warehouse
 
 MOST_SEGMENTS = 16
-ROWS_PER_FILE = 1_000_000
 
 
 def lay_out(warehouse: Warehouse, table: Table) -> None:
