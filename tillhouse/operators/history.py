@@ -36,21 +36,25 @@ def classify_updates(history: DataFrame, updates: DataFrame, key: str) -> DataFr
     """Add ``action``: ``new``, ``stale``, ``unchanged`` or ``changed`` against the current rows.
 
     ``held_since`` is the latest start among the current rows that store the update's hash.
+    ``updates`` is read twice; store it if it is costly.
     """
-    current = current_rows(history)
-    newest = current.groupBy(key).agg(F.max(START).alias("_newest"))
-    held = current.groupBy(key, HASH).agg(F.max(START).alias("held_since"))
+    current = current_rows(history).select(
+        key, F.col(START).alias("_start"), F.col(HASH).alias("_held")
+    )
+    holds = F.when(F.col("_held") == F.col(HASH), F.col("_start"))
+    standing = (
+        lookup_join(current, updates.select(key, HASH), [key], "inner")
+        .groupBy(key, HASH)
+        .agg(F.max("_start").alias("_newest"), F.max(holds).alias("held_since"))
+    )
     action = (
         F.when(F.col("_newest").isNull(), "new")
         .when(F.col("_newest") > F.col(START), "stale")
         .when(F.col("held_since").isNotNull(), "unchanged")
         .otherwise("changed")
     )
-    return (
-        updates.join(newest, key, "left")
-        .join(held, [key, HASH], "left")
-        .select(*updates.columns, "held_since", action.alias("action"))
-    )
+    judged = updates.join(standing, [key, HASH], "left")
+    return judged.select(*updates.columns, "held_since", action.alias("action"))
 
 
 def _accept(chain: Column, update: Column) -> Column:

@@ -47,7 +47,7 @@ NEWEST_EXPORTS = Table(
 
 def change_feed(staged: DataFrame, history: DataFrame) -> DataFrame:
     """Each exported customer's newest row, classed as new, stale, unchanged or changed."""
-    newest = (
+    newest = checkpoint(
         profile_updates(staged)
         .groupBy(KEY)
         .agg(F.max(F.struct(*_NEWEST)).alias("row"), F.count("*").alias("staged_rows"))
@@ -60,7 +60,7 @@ def change_feed(staged: DataFrame, history: DataFrame) -> DataFrame:
 
 def pending_versions(staged: DataFrame, history: DataFrame) -> DataFrame:
     """The history rows that applying the exports would close or open, as they would then read."""
-    newest = latest_by(profile_updates(staged), [KEY], _NEWEST)
+    newest = checkpoint(latest_by(profile_updates(staged), [KEY], _NEWEST))
     changes = plan_changes(history, checkpoint(plan_updates(history, newest, KEY)), KEY)
     action = F.when(F.col("action") == UPDATED, "closed").otherwise("opened")
     return changes.where(F.col("action") != REMOVED).withColumn("action", action)
@@ -100,7 +100,7 @@ def replay_history_backlog(warehouse: Warehouse) -> None:
     with scratch_tables(warehouse.spark) as save:
         ingested, history = utc_date(VERSION).cast("string"), state.read(CUSTOMER_HISTORY)
         updates = profile_updates(stage_customers(backlog.where(ingested > finished)))
-        daily = latest_by(updates.withColumn("day", ingested), [KEY, "day"], _NEWEST)
+        daily = save(latest_by(updates.withColumn("day", ingested), [KEY, "day"], _NEWEST))
         plan = save(plan_updates(history, daily, KEY, step="day"))
         changes = save(plan_changes(history, plan, KEY, step="day"))
         for (day,) in sorted(changes.select("day").distinct().collect()):
