@@ -7,7 +7,6 @@ operator rewrites texts, the report holds a digest of each in place of the text.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.frames import spread
 from tillhouse.llm.columns import or_empty, words_of
 from tillhouse.llm.license_texts import BASE_PHRASES
 from tillhouse.llm.licenses import scan_licenses
@@ -20,6 +19,7 @@ from tillhouse.llm.substrings import remove_repeated_passages
 from tillhouse.llm.suffix_dedup import remove_repeated_bytes
 from tillhouse.llm.top_k import exact_top_k, quantized
 from tillhouse.llm.urls import ALLOW, BLOCK, UrlRule, judge_urls
+from tillhouse.storage.files import Files
 
 NEAR_DUPLICATES = SimHash(radius=2, shingle_words=3)
 URL_RULES = (
@@ -29,12 +29,21 @@ URL_RULES = (
     UrlRule(ALLOW, "org", "/fr/"),
 )
 
+_BYTES_PER_CORE = 4 * 2**20
+
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """One table of the folder."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
 
 
+def read_for_all_cores(spark: SparkSession, folder: str, table: str = "documents") -> DataFrame:
+    """A table for work that is costly per row; one too small for Spark to split is dealt out."""
+    rows, cores = read(spark, folder, table), spark.sparkContext.defaultParallelism
+    size = Files(spark, folder).bytes_under(f"{folder}/{table}.parquet")
+    return rows.repartition(cores) if size < cores * _BYTES_PER_CORE else rows
+
+
 def training_mixture(docs: DataFrame) -> Mixture:
     """Half as many words again as the corpus, by weights 3, 1, 2 in turn, two epochs at most."""
     return Mixture(cyclic_weights(docs, (3, 1, 2)), budget_share=1.5, max_epochs=2)
@@ -47,14 +56,14 @@ def _covered(spans: str) -> Column:
 
 def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint, and the least id among its near copies."""
-    groups = NEAR_DUPLICATES.components(spread(read(spark, folder, "documents")))
+    groups = NEAR_DUPLICATES.components(read_for_all_cores(spark, folder))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
 def sampled_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """One sampled segmentation of each document, and whether it decodes to the text again."""
     vocabulary = load_vocabulary()
-    docs = spread(read(spark, folder, "documents").select("doc_id", "text"))
+    docs = read_for_all_cores(spark, folder).select("doc_id", "text")
     decoded = decode(encode_sampled(docs, vocabulary), vocabulary, output_column="decoded")
     return decoded.select(
         "doc_id",
@@ -82,7 +91,7 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def license_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's licences, with the places of the three audited phrases counted apart."""
     base = F.filter("mentions", lambda mention: mention["phrase"].isin(*BASE_PHRASES))
-    return scan_licenses(spread(read(spark, folder, "documents"))).select(
+    return scan_licenses(read_for_all_cores(spark, folder)).select(
         "doc_id",
         "n_words",
         F.size(base).cast("long").alias("n_base"),
@@ -131,6 +140,6 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's counts, and whether the base limits and the learned rules keep it."""
-    docs = read(spark, folder, "documents")
+    docs = read_for_all_cores(spark, folder)
     judged = judge_quality(docs, learn_quality_rules(docs, read(spark, folder, "labels")))
     return judged.select("doc_id", *COUNTS, "base_failed", "kept", "rejected_by")
