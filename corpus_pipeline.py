@@ -11,7 +11,7 @@ from tillhouse.llm.columns import WORD
 from tillhouse.llm.lines import remove_repeated_lines
 from tillhouse.llm.pieces import encode_sampled, load_vocabulary
 from tillhouse.llm.quality import keep_quality, learn_quality_rules
-from tillhouse.llm.queries import NEAR_DUPLICATES, read, training_mixture
+from tillhouse.llm.queries import NEAR_DUPLICATES, read, read_for_all_cores, training_mixture
 from tillhouse.storage.scratch import new_folder
 
 
@@ -58,8 +58,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     sources pass, other columns are carried along, and no documents give no rows.
     """
     folder = new_folder(spark, "corpus")
-    docs = read(spark, sf_dir, "documents")
+    source = (sf_dir, "documents")
     for name, stage in STAGES:
+        docs = read_for_all_cores(spark, *source)
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}.parquet")
-        docs = read(spark, folder, name)
-    return docs
+        source = (folder, name)
+    return read(spark, *source)
