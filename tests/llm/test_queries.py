@@ -14,6 +14,7 @@ from tests.support.comparing import assert_matches_sql, assert_same_rows, rows_o
 from tillhouse.definitions import sql_definitions
 from tillhouse.llm import queries
 from tillhouse.llm.license_texts import BASE_PHRASES
+from tillhouse.session import temporary_defaults
 
 QUERIES = [
     query
@@ -119,3 +120,19 @@ def test_quality_verdicts(spark, corpus, texts):
         (n, *brute_force.quality_counts(t)) for n, t in texts.items()
     ]
     assert {row[6:8] for row in found} == {(True, False), (False, False), (False, True)}
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.simhash_components,
+        queries.deduplicated_lines,
+        queries.source_mix,
+        queries.url_verdicts,
+    ],
+)
+def test_lookups_too_large_to_broadcast_give_the_same_rows(spark, corpus, query, monkeypatch):
+    expected = rows_of(query(spark, corpus))
+    monkeypatch.setattr("tillhouse.operators.lookup.F.broadcast", lambda lookup: lookup)
+    with temporary_defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_same_rows(query(spark, corpus), expected)
