@@ -4,8 +4,8 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tillhouse.llm.arrays import count_below, merged_spans, rolling_hashes, sort_key
-from tillhouse.llm.packets import bundle, receive, send
+from tillhouse.llm.arrays import count_below, dense_ranks, merged_spans, rolling_hashes, sort_order
+from tillhouse.llm.packets import bundle, receive, receive_narrow, send
 
 LONGS = st.integers(-(2**63), 2**63 - 1) | st.integers(0, 3) | st.integers(0, 2**40)
 RECORDS = st.lists(st.tuples(LONGS, LONGS, LONGS), max_size=20)
@@ -29,8 +29,19 @@ def test_records_of_any_width_arrive_unchanged(first, second):
 
 @quick
 @given(RECORDS)
-def test_a_sort_key_compares_like_its_columns(records):
-    keyed = list(zip(sort_key(columns_of(records)), records))
+def test_rows_are_ordered_by_their_columns_and_ties_keep_their_order(records):
+    expected = sorted(range(len(records)), key=records.__getitem__)
+    sent = send(0, np.zeros(len(records), int), columns_of(records))
+    _, narrow = receive_narrow(bundle([sent]), 3)
+    assert sort_order(*columns_of(records)).tolist() == expected
+    assert sort_order(*narrow).tolist() == expected
+
+
+@quick
+@given(RECORDS)
+def test_dense_ranks_compare_like_their_columns(records):
+    keyed = list(zip(dense_ranks(*columns_of(records)), records))
+    assert {rank for rank, _ in keyed} == set(range(len(set(records))))
     assert all((a < b) == (left < right) for a, left in keyed for b, right in keyed)
 
 

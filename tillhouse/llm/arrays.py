@@ -1,6 +1,6 @@
 """Steps on numpy arrays that the tasks of several operators share."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +8,17 @@ import pyarrow as pa
 GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 NO_INTEGERS = np.zeros(0, np.int64)
 
+_REUSED_BLOCK = 31 * 2**20
+
+
+def reuse_freed_memory() -> None:
+    """Spare this process a page fault for every page of every temporary array.
+
+    The GNU allocator hands large blocks straight back to the system, until it has seen a still
+    larger one freed. From then on it holds up to twice that size for reuse.
+    """
+    np.empty(_REUSED_BLOCK, np.uint8)
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble integers one to one into unsigned 64-bit hashes (the SplitMix64 finaliser)."""
@@ -20,13 +31,24 @@ def mix(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def rolling_hasher(width: int, longest: int) -> Callable[[np.ndarray], np.ndarray]:
+    """``rolling_hashes`` for many arrays of ``longest`` values at most, which share the powers."""
+    inverse = np.uint64(pow(int(GOLDEN_RATIO), -1, 2**64))
+    powers = np.full(longest, GOLDEN_RATIO).cumprod()
+    inverse_powers = np.full(longest, inverse).cumprod() * GOLDEN_RATIO
+
+    def hashes(values: np.ndarray) -> np.ndarray:
+        windows = max(len(values) - width + 1, 0)
+        sums = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(powers[: len(values)] * values, out=sums[1:])
+        return (sums[width:] - sums[:windows]) * inverse_powers[:windows]
+
+    return hashes
+
+
 def rolling_hashes(values: np.ndarray, width: int) -> np.ndarray:
     """A polynomial hash of every ``width`` consecutive values; its high bits are the good ones."""
-    windows = max(len(values) - width + 1, 0)
-    sums = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(np.full(len(values), GOLDEN_RATIO).cumprod() * values, out=sums[1:])
-    inverse = np.uint64(pow(int(GOLDEN_RATIO), -1, 2**64))
-    return (sums[width:] - sums[:windows]) * np.full(windows, inverse).cumprod() * GOLDEN_RATIO
+    return rolling_hasher(width, len(values))(values)
 
 
 def offsets(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
@@ -40,14 +62,18 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     return np.arange(borders[-1]) + np.repeat(starts - borders[:-1], lengths)
 
 
-def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The start and the length of each run of rows that are equal in all the columns."""
+def _opens_run(*columns: np.ndarray) -> np.ndarray:
     opens = np.zeros(len(columns[0]), bool)
     opens[:1] = True
     for column in columns:
         opens[1:] |= column[1:] != column[:-1]
-    starts = np.flatnonzero(opens)
-    return starts, np.diff(starts, append=len(opens))
+    return opens
+
+
+def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The start and the length of each run of rows that are equal in all the columns."""
+    borders = np.flatnonzero(np.append(_opens_run(*columns), True))
+    return borders[:-1], borders[1:] - borders[:-1]
 
 
 def merged_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -70,30 +96,52 @@ def count_below(marks: np.ndarray, values: np.ndarray) -> np.ndarray:
     return below
 
 
-def dense_ranks(values: np.ndarray) -> np.ndarray:
-    """For each value, the number of distinct values below it."""
-    return np.unique(values, return_inverse=True)[1]
-
-
-def sort_key(columns: Sequence[np.ndarray]) -> np.ndarray:
-    """One integer per row that compares as the row's 64-bit integers do, first column first."""
-    key = np.zeros(len(columns[0]), np.int64)
-    for column in columns if len(key) else ():
-        width = (int(column.max()) - int(column.min())).bit_length()
-        if key.any() and int(key.max()).bit_length() + width > 63:
-            key = dense_ranks(key)
-        if int(key.max()).bit_length() + width > 63:
-            column = dense_ranks(column)
-            width = int(column.max()).bit_length()
-        key = key << width | column - column.min()
-    return key
+def _digits(columns: Sequence[np.ndarray], spare_bits: int) -> Iterator[np.ndarray]:
+    """Each row's bits, last column first, cut into words whose ``spare_bits`` low bits are zero."""
+    digit, used = np.uint64(0), spare_bits
+    for column in reversed(columns):
+        least = column.min()
+        width = (int(column.max()) - int(least)).bit_length()
+        rest = (column - least).view(f"u{column.itemsize}").astype(np.uint64, copy=False)
+        while used + width > 64:
+            yield rest << used | digit
+            rest >>= 64 - used
+            digit, used, width = np.uint64(0), spare_bits, used + width - 64
+        rest <<= used
+        rest |= digit
+        digit, used = rest, used + width
+    yield digit
+
+
+def sort_order(*columns: np.ndarray) -> np.ndarray:
+    """The row numbers in the order of the integer columns, first column first; ties keep theirs.
+
+    Numpy sorts values several times faster than it sorts indices. This is therefore a radix sort
+    with very wide digits, each of which carries its row's place so far in its low bits.
+    """
+    order = places = np.arange(len(columns[0]))
+    place_bits = len(places).bit_length()
+    for digit in _digits(columns, place_bits) if len(places) else ():
+        tagged = digit if order is places else digit.take(order)
+        tagged |= places.view(np.uint64)
+        tagged.sort()
+        tagged &= 2**place_bits - 1
+        order = tagged.view(np.int64) if order is places else order.take(tagged.view(np.int64))
+    return order
+
+
+def dense_ranks(*columns: np.ndarray) -> np.ndarray:
+    """For each row of the integer columns, the number of distinct rows below it."""
+    order = sort_order(*columns)
+    ranks = np.empty_like(order)
+    ranks[order] = np.cumsum(_opens_run(*(column.take(order) for column in columns))) - 1
+    return ranks
 
 
 def groups(*columns: np.ndarray) -> Iterator[np.ndarray]:
     """The row numbers of each set of rows that are equal in all the columns."""
-    key = sort_key(columns)
-    order = np.argsort(key, kind="stable")
-    for start, length in zip(*runs(key[order])):
+    order = sort_order(*columns)
+    for start, length in zip(*runs(*(column.take(order) for column in columns))):
         yield order[start : start + length]
 
 

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillhouse.llm.arrays import runs, sort_key
+from tillhouse.llm.arrays import runs, sort_order
 from tillhouse.llm.packets import Columns, answered, receive, send, send_past
 
 
@@ -38,11 +38,10 @@ class Claims(NamedTuple):
     owners: int
 
     def _failed(self, records: Columns) -> np.ndarray:
-        key = sort_key(records[: self.keys])
-        order = np.argsort(key)
-        places = [column[order] for column in records[self.keys : self.keys + self.places]]
-        failed = np.zeros(len(key), bool)
-        failed[order] = after_earliest([key[order]], places)
+        order = sort_order(*records[: self.keys])
+        ordered = [column.take(order) for column in records[: self.keys + self.places]]
+        failed = np.zeros(len(order), bool)
+        failed[order] = after_earliest(ordered[: self.keys], ordered[self.keys :])
         return failed
 
     def submit(self, source: int, records: Columns) -> Iterator[pa.RecordBatch]:

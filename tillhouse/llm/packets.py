@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillhouse.llm.arrays import offsets, ranges, runs
+from tillhouse.llm.arrays import offsets, ranges, reuse_freed_memory, runs
 
 PACKETS = "target long, source long, payload binary"
 _SCHEMA = pa.schema({"target": pa.int64(), "source": pa.int64(), "payload": pa.binary()})
@@ -23,17 +23,43 @@ GROUP_RECORDS = 2**19
 Columns = Sequence[np.ndarray]
 
 
+def bytes_needed(column: np.ndarray) -> int:
+    """The bytes that the greatest of the integers takes, or all eight if one is negative."""
+    return 8 if column.min(initial=0) < 0 else (int(column.max(initial=0)).bit_length() + 7) // 8
+
+
+def narrow_type(width: int) -> np.dtype:
+    """The smallest type for integers of ``width`` bytes. Only the widest is signed."""
+    return np.dtype("<i8" if width > 4 else "<u4" if width > 2 else "<u2" if width > 1 else "u1")
+
+
 def _planes(columns: Columns) -> tuple[bytes, np.ndarray]:
     """Each column's width in bytes, and a matrix with a row for each of those bytes."""
-    unsigned = [np.ascontiguousarray(column, "<i8").view("<u8") for column in columns]
-    widths = [(int(column.max(initial=0)).bit_length() + 7) // 8 for column in unsigned]
+    widths = [bytes_needed(column) for column in columns]
     widths[0] = max(widths[0], 1)
-    planes = [
-        column.view(np.uint8)[byte::8]
-        for column, width in zip(unsigned, widths)
-        for byte in range(width)
-    ]
-    return bytes(widths), np.stack(planes)
+    planes = np.empty((sum(widths), len(columns[0])), np.uint8)
+    for column, first, width in zip(columns, offsets(widths), widths):
+        narrow = column.astype(narrow_type(width), copy=False)
+        for byte, plane in enumerate(planes[first : first + width]):
+            np.copyto(plane, narrow >> 8 * byte if byte else narrow, casting="unsafe")
+    return bytes(widths), planes
+
+
+def _column(planes: np.ndarray) -> np.ndarray:
+    """The integers that have these bytes, lowest first."""
+    if len(planes) > 4:
+        return _column(planes[4:]).astype(np.int64) << 32 | _column(planes[:4])
+    if len(planes) == 0:
+        return np.zeros(planes.shape[1], np.uint8)
+    values = planes[-1].astype(narrow_type(len(planes)))
+    for plane in planes[-2::-1]:
+        values <<= 8
+        values |= plane
+    return values
+
+
+def _widened(columns: Columns) -> list[np.ndarray]:
+    return [column.astype(np.int64, copy=False) for column in columns]
 
 
 def pack(*columns: np.ndarray) -> bytes:
@@ -54,29 +80,27 @@ def _unpack_all(payloads: Sequence[bytes], columns: int) -> tuple[list[int], lis
         own = planes_of[payload[:columns]]
         cells = np.frombuffer(payload, np.uint8, offset=columns)
         planes[own, start : start + count] = cells.reshape(len(own), count)
-    values = [np.zeros(sum(counts), "<i8") for _ in range(columns)]
-    for column, first, width in zip(values, first_plane, widths):
-        for byte in range(width):
-            column.view(np.uint8)[byte::8] = planes[first + byte]
-    return counts, values
+    return counts, [_column(own) for own in np.split(planes, first_plane[1:-1])]
 
 
 def unpack(payload: bytes, columns: int) -> list[np.ndarray]:
     """The columns that ``pack`` was given, as signed 64-bit integers."""
-    return _unpack_all([payload], columns)[1]
+    return _widened(_unpack_all([payload], columns)[1])
 
 
 def send(
     source: int, targets: np.ndarray, columns: Columns, only: np.ndarray | None = None
 ) -> pa.RecordBatch:
     """One packet per distinct target with its records in order, or ``only`` the marked ones."""
-    narrow = targets - targets.min(initial=0)
-    order = np.argsort(narrow.astype(np.min_scalar_type(narrow.max(initial=0))), kind="stable")
-    order = order if only is None else order[only[order]]
-    widths, planes = _planes([column[order] for column in columns])
-    starts, counts = runs(targets[order])
+    narrow = targets - (targets.min() if len(targets) else 0)
+    narrow = narrow.astype(narrow_type(bytes_needed(narrow)))
+    order = np.argsort(narrow, kind="stable")
+    order = order if only is None else order[only.take(order)]
+    widths, planes = _planes([column.take(order) for column in columns])
+    starts, counts = runs(narrow.take(order))
+    # Without the copy, ``tobytes`` would walk the slice a byte at a time.
     payloads = [
-        widths + planes[:, start : start + count].tobytes()
+        widths + planes[:, start : start + count].copy().tobytes()
         for start, count in zip(starts.tolist(), counts.tolist())
     ]
     return pa.record_batch([targets[order[starts]], [source] * len(starts), payloads], _SCHEMA)
@@ -87,12 +111,18 @@ def send_past(target: int, columns: Columns) -> pa.RecordBatch:
     return send(target, np.full(len(columns[0]), ~target), columns)
 
 
-def receive(packets: pa.Table, columns: int) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The source of each record in the packets, and the records' columns."""
+def receive_narrow(packets: pa.Table, columns: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Like ``receive``, with each column in its ``narrow_type``: for sorting, not for sums."""
     counts, values = _unpack_all(packets["payload"].to_pylist(), columns)
     return np.repeat(packets["source"].to_numpy(), counts), values
 
 
+def receive(packets: pa.Table, columns: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The source of each record in the packets, and the records' columns."""
+    sources, values = receive_narrow(packets, columns)
+    return sources, _widened(values)
+
+
 def bundle(batches: Iterable[pa.RecordBatch]) -> pa.Table:
     """Any number of batches of packets as one table."""
     return pa.Table.from_batches(list(batches), _SCHEMA)
@@ -107,6 +137,7 @@ def answered(
         target = received["target"][0].as_py()
         if target < 0:
             return received.set_column(0, "target", pa.array([~target] * len(received)))
+        reuse_freed_memory()
         return bundle(answer(target, received))
 
     return packets.groupBy("target").applyInArrow(at_target, PACKETS)

@@ -24,21 +24,22 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 
-from tillhouse.llm.arrays import count_below, dense_ranks, mix, sort_key
+from tillhouse.llm.arrays import count_below, dense_ranks, mix, reuse_freed_memory, sort_order
 from tillhouse.llm.batches import Batches, map_batches
 from tillhouse.llm.packets import (
     PACKETS,
     Columns,
     answered,
-    pack,
+    bytes_needed,
+    narrow_type,
     receive,
+    receive_narrow,
     send,
     send_past,
-    unpack,
 )
 from tillhouse.llm.steps import Steps
 
-# ``symbols`` are packed and above 0, ``notes`` are the caller's, ``ranks`` those of the sample.
+# ``symbols`` are above 0, ``notes`` are the caller's, ``ranks`` those of the sample.
 STRINGS = "string long, symbols binary, notes binary, ranks binary"
 
 _BYTE_SYMBOLS = 257
@@ -77,7 +78,8 @@ class Reader(NamedTuple):
 
     ``describe(string, starts)`` returns those of the starts that are wanted, and ``columns``
     columns to go with them. ``visit(range, strings, places, columns)`` gets the suffixes of one
-    range of the suffix array, with their places in that range, and returns packets.
+    range of the suffix array, with their places in that range and their columns in narrow types,
+    and returns packets.
     """
 
     columns: int
@@ -91,36 +93,42 @@ def _rows(*strings: tuple[int, bytes, bytes | None, bytes | None]) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(names, string)) for string in strings], schema)
 
 
+def _stored(values: np.ndarray) -> bytes:
+    """Integers as every pass can use them without decoding: their array, zeros, and their width."""
+    kind = narrow_type(bytes_needed(values))
+    zeros = bytes(_DIRECT_DEPTH * kind.itemsize)
+    return b"".join([values.astype(kind), zeros, bytes([kind.itemsize])])
+
+
+def _loaded(stored: bytes) -> np.ndarray:
+    return np.frombuffer(memoryview(stored)[:-1], narrow_type(stored[-1]))
+
+
 def byte_strings(strings: Iterable[tuple[int, np.ndarray, bytes]]) -> pa.Table:
     """Rows of ``STRINGS`` from each string's number, bytes and notes."""
-    return _rows(*((n, pack(text.astype(np.int64) + 1), notes, None) for n, text, notes in strings))
+    return _rows(*((n, _stored(text + np.uint16(1)), notes, None) for n, text, notes in strings))
 
 
-def _slots(starts: np.ndarray, length: int) -> np.ndarray:
+def _slots(starts: np.ndarray, kind: int, length: int) -> np.ndarray:
     """Where sample suffixes stand in the string of names: class 1, a zero, then class 2."""
-    return starts // 3 + (starts % 3 - 1) * ((length + 1) // 3 + 1)
-
-
-def _sample(length: int) -> np.ndarray:
-    """The start that each place in the string of names stands for; the zero's is ``length``."""
-    return np.concatenate([np.arange(1, length, 3), [length], np.arange(2, length, 3)])
+    return starts // 3 + (kind - 1) * ((length + 1) // 3 + 1)
 
 
 def _strings(batches: Iterable[pa.RecordBatch]) -> Iterator[String]:
     for batch in batches:
         for row in range(len(batch)):
-            number, packed, notes, sample_ranks = (column[row].as_py() for column in batch.columns)
-            symbols = np.pad(unpack(packed, 1)[0], (0, _DIRECT_DEPTH))
+            number, stored, notes, sample_ranks = (column[row].as_py() for column in batch.columns)
+            symbols = _loaded(stored)
             length, ranks = len(symbols) - _DIRECT_DEPTH, None
             if sample_ranks is not None:
-                ranks = np.zeros_like(symbols)
-                (stored,), zero = unpack(sample_ranks, 1), (length + 1) // 3
-                ranks[1:length:3], ranks[2:length:3] = stored[:zero], stored[zero + 1 :]
+                in_slots, zero = _loaded(sample_ranks)[:-_DIRECT_DEPTH], (length + 1) // 3
+                ranks = np.zeros(len(symbols), in_slots.dtype)
+                ranks[1:length:3], ranks[2:length:3] = in_slots[:zero], in_slots[zero + 1 :]
             yield String(number, length, symbols, notes, ranks)
 
 
 def _prefixes(string: String, starts: np.ndarray, length: int) -> Columns:
-    return [string.symbols[step:][starts] for step in range(length)]
+    return [string.symbols[step:].take(starts) for step in range(length)]
 
 
 def _suffixes(string: String, starts: np.ndarray, kind: int) -> Columns:
@@ -128,7 +136,8 @@ def _suffixes(string: String, starts: np.ndarray, kind: int) -> Columns:
     needed = {field for pair, fields in _COMPARED_BY.items() if kind in pair for field in fields}
     symbols, ranks, unused = string.symbols, string.ranks, np.zeros(len(starts), np.int8)
     sources = enumerate((symbols, symbols[1:], ranks, ranks[1:], ranks[2:]), start=_FIRST)
-    return [unused + kind, *(at[starts] if field in needed else unused for field, at in sources)]
+    fields = (values.take(starts) if field in needed else unused for field, values in sources)
+    return [unused + kind, *fields]
 
 
 def _merged(suffixes: Columns) -> np.ndarray:
@@ -136,30 +145,38 @@ def _merged(suffixes: Columns) -> np.ndarray:
 
     A pair's sort places its first class among both, and its second class among the first.
     """
-    places = np.zeros(len(suffixes[_CLASS]), np.int64)
     members = [np.flatnonzero(suffixes[_CLASS] == kind) for kind in range(3)]
+    before = [np.zeros(len(own), np.int32) for own in members]
     for (first, second), fields in _COMPARED_BY.items():
-        both = np.concatenate([members[first], members[second]])
-        order = np.argsort(sort_key([suffixes[field][both] for field in fields]))
-        of_first = order < len(members[first])
-        places[both[order]] += np.where(of_first, np.arange(len(both)), np.cumsum(of_first))
+        both, border = np.concatenate([members[first], members[second]]), len(members[first])
+        order = sort_order(*(suffixes[field].take(both) for field in fields))
+        firsts, seconds = np.flatnonzero(order < border), np.flatnonzero(order >= border)
+        counts = np.empty(len(both), np.int32)
+        counts[order.take(firsts)] = firsts.astype(np.int32)
+        counts[order.take(seconds)] = (seconds - np.arange(len(seconds))).astype(np.int32)
+        before[first] += counts[:border]
+        before[second] += counts[border:]
+    places = np.empty(len(suffixes[_CLASS]), np.int64)
+    places[np.concatenate(members)] = np.concatenate(before, dtype=np.int64)
     return places
 
 
 def _among(rows: Columns, splitters: Columns) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The number of splitters below each row; then the rows that equal any, and how many."""
     # The leading 63 bits decide for almost every row.
-    coarse_rows, coarse_splitters, room = 0, 0, 63
+    coarse_rows, coarse_splitters = (np.zeros(len(c[0]), np.int64) for c in (rows, splitters))
+    room = 63
     for own, other in zip(rows, splitters):
         width = int(max(own.max(initial=0), other.max(initial=0))).bit_length()
         taken = min(width, room)
-        coarse_rows = coarse_rows << taken | own >> width - taken
-        coarse_splitters = coarse_splitters << taken | other >> width - taken
+        for coarse, column in ((coarse_rows, own), (coarse_splitters, other)) if taken else ():
+            coarse <<= taken
+            coarse |= column >> width - taken
         room -= taken
     coarse_splitters.sort()
     below = count_below(coarse_splitters, coarse_rows)
     close = np.flatnonzero(np.append(coarse_splitters, -1)[below] == coarse_rows)
-    key = sort_key([np.concatenate([own[close], other]) for own, other in zip(rows, splitters)])
+    key = dense_ranks(*(np.concatenate([own[close], other]) for own, other in zip(rows, splitters)))
     exact = np.sort(key[len(close) :])
     below[close] = np.searchsorted(exact, key[: len(close)])
     equal = np.searchsorted(exact, key[: len(close)], "right") - below[close]
@@ -174,10 +191,11 @@ class _Pass(NamedTuple):
     least_symbol: int
     greatest_symbol: int
 
-    def candidates(self, string: String) -> np.ndarray:
-        """The starts whose first symbol does not rule them out."""
+    def candidates(self, string: String, kinds: Sequence[int]) -> dict[int, np.ndarray]:
+        """The starts of each of these classes whose first symbol does not rule them out."""
         firsts = string.symbols[: string.length]
-        return np.flatnonzero((firsts >= self.least_symbol) & (firsts <= self.greatest_symbol))
+        possible = (firsts >= self.least_symbol) & (firsts <= self.greatest_symbol)
+        return {kind: np.flatnonzero(possible[kind::3]) * 3 + kind for kind in kinds}
 
     def holds(self, targets: np.ndarray) -> np.ndarray:
         """Whether each range is one of this pass."""
@@ -187,10 +205,11 @@ class _Pass(NamedTuple):
 def _send_prefixes(
     kinds: Sequence[int], length: int, stride: int, turn: _Pass, string: String
 ) -> Iterator[pa.RecordBatch]:
-    starts = turn.candidates(string)
-    starts = starts[np.isin(range(3), kinds)[starts % 3]]
+    classes = turn.candidates(string, kinds)
+    slots = starts = np.concatenate(list(classes.values()))
+    if kinds == _SAMPLE:
+        slots = np.concatenate([_slots(own, kind, string.length) for kind, own in classes.items()])
     prefixes = _prefixes(string, starts, length)
-    slots = _slots(starts, string.length) if kinds == _SAMPLE else starts
     targets, frequent, _ = _among(prefixes, turn.splitters)
     due = turn.holds(targets)
     # A prefix that is a splitter is the last of its range. It is named here, so that a very
@@ -215,16 +234,13 @@ def _numbered(
 def _name_prefixes(
     length: int, stride: int, number: int, packets: pa.Table
 ) -> Iterator[pa.RecordBatch]:
-    strings, (*prefixes, slots) = receive(packets, length + 1)
-    return _numbered(stride, number, strings, dense_ranks(sort_key(prefixes)), [slots])
+    strings, (*prefixes, slots) = receive_narrow(packets, length + 1)
+    return _numbered(stride, number, strings, dense_ranks(*prefixes), [slots])
 
 
 def _send_suffixes(reader: Reader, turn: _Pass, string: String) -> Iterator[pa.RecordBatch]:
-    wanted, descriptions = reader.describe(string, turn.candidates(string))
-    kinds = wanted % 3
-    for kind in range(3):
-        own = np.flatnonzero(kinds == kind)
-        starts, described = wanted[own], [column[own] for column in descriptions]
+    for kind, candidates in turn.candidates(string, range(3)).items():
+        starts, described = reader.describe(string, candidates)
         suffixes, targets = _suffixes(string, starts, kind), np.zeros(len(starts), np.int64)
         for pair, fields in _COMPARED_BY.items():
             if kind in pair:
@@ -241,7 +257,7 @@ def _send_suffixes(reader: Reader, turn: _Pass, string: String) -> Iterator[pa.R
 
 
 def _merge_range(reader: Reader, number: int, packets: pa.Table) -> Iterable[pa.RecordBatch]:
-    strings, columns = receive(packets, len(_FIELDS) + reader.columns)
+    strings, columns = receive_narrow(packets, len(_FIELDS) + reader.columns)
     places = _merged(columns)
     del columns[: len(_FIELDS)]
     return reader.visit(number, strings, places, columns)
@@ -268,17 +284,18 @@ def _draw_suffixes(share: float, string: String) -> Iterator[pa.RecordBatch]:
 
 def _byte_names(string: String) -> list[pa.RecordBatch]:
     """Three bytes read as a number are their own name, so they need no sort."""
-    first, second, third = _prefixes(string, _sample(string.length), 3)
-    names = (first * _BYTE_SYMBOLS + second) * _BYTE_SYMBOLS + third
-    names[(string.length + 1) // 3] = 0
-    return _rows((string.number, pack(names), None, None)).to_batches()
+    wide = string.symbols.astype(np.uint32)
+    first, second, third = (wide[step : step + string.length] for step in range(3))
+    triples = (first * _BYTE_SYMBOLS + second) * _BYTE_SYMBOLS + third
+    names = np.concatenate([triples[1::3], np.zeros(1, np.uint32), triples[2::3]])
+    return _rows((string.number, _stored(names), None, None)).to_batches()
 
 
 def _in_slots(numbers: pa.Table) -> bytes:
-    _, (slots, values) = receive(numbers, 2)
+    _, (slots, values) = receive_narrow(numbers, 2)
     ordered = np.empty_like(values)
-    ordered[slots] = values
-    return pack(ordered)
+    ordered[slots.astype(np.intp)] = values
+    return _stored(ordered)
 
 
 def _string_of_names(names: pa.Table) -> pa.Table:
@@ -335,7 +352,7 @@ class SuffixSorter:
         _, drawn = receive(draws.toArrow(), length)
         return self._sorted(
             strings,
-            self._passes(drawn, np.argsort(sort_key(drawn)), first_symbol=0),
+            self._passes(drawn, sort_order(*drawn), first_symbol=0),
             partial(_send_prefixes, kinds, length, self._stride),
             partial(_name_prefixes, length, self._stride),
         )
@@ -371,6 +388,7 @@ class SuffixSorter:
         schema: str = PACKETS,
     ) -> DataFrame:
         def each(batches: Batches) -> Batches:
+            reuse_freed_memory()
             return (made for string in _strings(batches) for made in make(string))
 
         return map_batches(strings.coalesce(self._tasks), each, schema)

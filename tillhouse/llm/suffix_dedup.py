@@ -14,6 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
@@ -25,8 +26,9 @@ from tillhouse.llm.arrays import (
     mix,
     offsets,
     ranges,
-    rolling_hashes,
+    rolling_hasher,
     runs,
+    sort_order,
 )
 from tillhouse.llm.corpus import PART_BYTES, Corpus, Part
 from tillhouse.llm.earliest import Claims, after_earliest
@@ -38,6 +40,7 @@ from tillhouse.llm.packets import (
     bundle,
     pack,
     receive,
+    receive_narrow,
     send,
     send_past,
     unpack,
@@ -51,6 +54,7 @@ _ANCHOR_CHOICES = 16
 _BYTES_PER_ANCHOR = _ANCHOR_CHOICES // 2
 _SLICE_BITS = 16
 _PROBE_BITS = 32
+_DIGESTS_AT_ONCE = 2**13
 # A string's number is its part's number followed by this many bits.
 _STRING_BITS = 16
 
@@ -73,9 +77,10 @@ def _anchor_runs(text: np.ndarray, width: int) -> Iterator[Columns]:
     """The anchor, first window and length of the runs of windows that share an anchor."""
     choices = min(_ANCHOR_CHOICES, (width + 1) // 2)
     at_once = (1 << _SLICE_BITS) - choices
+    hashes_of = rolling_hasher(width - choices + 1, at_once + width - 1)
     for base in range(0, len(text) - width + 1, at_once):
         piece = text[base : base + at_once + width - 1]
-        hashes = rolling_hashes(piece, width - choices + 1) >> _SLICE_BITS << _SLICE_BITS
+        hashes = hashes_of(piece) >> _SLICE_BITS << _SLICE_BITS
         # The place in the low bits keeps apart equal anchors that stand close together.
         least, covered = hashes | np.arange(len(hashes), dtype=np.uint64), 1
         while covered < choices:
@@ -102,27 +107,29 @@ def _send_anchors(width: int, owners: int, part: Part, copies: pa.Table) -> pa.T
     spans = [starts[real], (ends - starts)[real]]
     keys = (anchors[real] % (owners << _PROBE_BITS)).astype(np.int64)
     repeated, leading = _repeats(keys)
-    targets, probes = np.divmod(keys[leading], 1 << _PROBE_BITS)
+    targets, probes = keys >> _PROBE_BITS, keys & 2**_PROBE_BITS - 1
     return bundle(
         [
             send_past(part.number, [column[repeated] for column in spans]),
-            send(part.number, targets, [probes, *(column[leading] for column in spans)]),
+            send(part.number, targets, [probes, *spans], only=leading),
         ]
     )
 
 
 def _repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Whether each key occurs more than once, and a mark on one occurrence of each."""
-    order = np.argsort(keys)
-    starts, counts = runs(keys[order])
-    repeated, leading = np.zeros((2, len(keys)), bool)
-    repeated[order[np.repeat(counts > 1, counts)]] = True
-    leading[order[starts]] = True
+    order = sort_order(keys)
+    ordered = keys.take(order)
+    twins = np.flatnonzero(ordered[1:] == ordered[:-1])
+    leading = np.ones(len(keys), bool)
+    leading[order[twins + 1]] = False
+    repeated = ~leading
+    repeated[order[twins]] = True
     return repeated, leading
 
 
 def _shared_anchors(owner: int, anchors: pa.Table) -> Iterator[pa.RecordBatch]:
-    parts, (probes, *spans) = receive(anchors, 3)
+    parts, (probes, *spans) = receive_narrow(anchors, 3)
     repeated, _ = _repeats(probes)
     yield send(owner, parts[repeated], [column[repeated] for column in spans])
 
@@ -149,14 +156,18 @@ def _suspect_strings(width: int, size: int, part: Part, suspects: pa.Table) -> p
 
 
 def _prefix_digests(string: String, starts: np.ndarray, width: int) -> np.ndarray:
-    text = (string.symbols[: string.length] - 1).astype(np.uint8).tobytes() + bytes(8)
-    eights = np.ndarray(string.length, "<u8", text, strides=1).copy()
+    text = np.concatenate([string.symbols.astype(np.uint8), np.zeros(width + 8, np.uint8)])
+    windows = sliding_window_view(text, width + -width % 8)
     digests = np.zeros(len(starts), np.uint64)
-    for step in range(0, width, 8):
-        digests ^= eights[step:].take(starts) << 8 * max(step + 8 - width, 0)
-        digests *= GOLDEN_RATIO
-        digests ^= digests >> 29
-        digests *= GOLDEN_RATIO
+    for first in range(0, len(starts), _DIGESTS_AT_ONCE):
+        own = digests[first : first + _DIGESTS_AT_ONCE]
+        words = windows[starts[first : first + _DIGESTS_AT_ONCE]].view("<u8")
+        words[:, -1] <<= 8 * (-width % 8)
+        for word in words.T:
+            own ^= word
+            own *= GOLDEN_RATIO
+            own ^= own >> 29
+            own *= GOLDEN_RATIO
     return digests.view(np.int64)
 
 
@@ -164,11 +175,11 @@ def _describe_windows(width: int, string: String, starts: np.ndarray) -> tuple[n
     """The suffixes that open a whole window, each with its digest, place, start and row."""
     lengths, places, rows, origins = unpack(string.notes, 4)
     borders = offsets(lengths)
-    spans = np.repeat(np.arange(len(lengths)), np.diff(np.searchsorted(starts, borders)))
-    whole = starts + width <= borders[1:][spans]
-    starts, spans = starts[whole], spans[whole]
-    in_document = starts + (origins - borders[:-1])[spans]
-    return starts, [_prefix_digests(string, starts, width), places[spans], in_document, rows[spans]]
+    firsts = np.searchsorted(starts, borders[:-1])
+    counts = np.searchsorted(starts, borders[1:] - width, "right") - firsts
+    starts = starts.take(ranges(firsts, counts))
+    places, shifts, rows = (np.repeat(c, counts) for c in (places, origins - borders[:-1], rows))
+    return starts, [_prefix_digests(string, starts, width), places, starts + shifts, rows]
 
 
 def _compare_neighbours(
@@ -178,12 +189,16 @@ def _compare_neighbours(
 
     The first and last run may go on in other ranges, so their earliest is only a claim.
     """
-    order = np.argsort(places)
-    digests, documents, starts, rows = (column[order] for column in windows)
-    parts, labels = strings[order] >> _STRING_BITS, [rows, starts, np.zeros_like(rows)]
-    later = after_earliest([digests], [documents, starts])
-    yield send(number, ~parts[later], [label[later] for label in labels])
-    at_border = np.flatnonzero(~later & ((digests == digests[0]) | (digests == digests[-1])))
+    order, (digests, documents, starts, rows) = sort_order(places), windows
+    parts, labels = strings >> _STRING_BITS, [rows, starts, np.zeros_like(rows)]
+    origins = [column.take(order).astype(np.int64) for column in (documents, starts)]
+    later = np.empty(len(order), bool)
+    later[order] = after_earliest([digests.take(order)], origins)
+    repeats = np.flatnonzero(later)
+    yield send(number, ~parts.take(repeats), [label.take(repeats) for label in labels])
+    digests = digests.astype(np.int64, copy=False)
+    first, last = digests[order[[0, -1]]]
+    at_border = np.flatnonzero(~later & ((digests == first) | (digests == last)))
     for own in groups(parts[at_border]):
         claims = [column[at_border[own]] for column in (digests, documents, starts, *labels)]
         yield send(parts[at_border[own[0]]], claims[0] % owners, claims)
