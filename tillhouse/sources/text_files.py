@@ -11,6 +11,7 @@ from itertools import product
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +25,9 @@ HIDDEN_NAMES = ("_*", ".*", "*._COPYING_")
 _MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _GLOB_CHARACTER = re.compile(r"[\\{}\[\]*?]")
 _EXTENSION = re.compile(r"(\.[a-z0-9]+)?\Z")
+# The extensions by which Spark decompresses a text file.
+_COMPRESSED = (".bz2", ".deflate", ".gz", ".gzip", ".lz4", ".snappy", ".zst", ".zstd")
+_READ_FAILURE = "FAILED_READ_FILE"
 
 
 def name_of(path: str) -> str:
@@ -37,15 +41,34 @@ def is_hidden(path: str) -> bool:
 
 
 class TextFile(NamedTuple):
-    """A file, whether it starts with a byte-order mark, and why it cannot be opened, if so."""
+    """A file, whether it starts with a byte-order mark, and why it cannot be read, if so."""
 
     path: str
     marked: bool = False
     problem: str | None = None
 
 
-def inspect_files(files: Files, paths: Sequence[str]) -> list[TextFile]:
-    """Open each file for its first three bytes."""
+def _breaking_off(spark: SparkSession, paths: Sequence[str]) -> set[str]:
+    """The files that cannot be read to their end, found by halving a scan for as long as it fails.
+
+    A failure of the cluster says nothing about the files, and is raised.
+    """
+    try:
+        read_lines(spark, [TextFile(path) for path in paths]).write.save(None, "noop", "append")
+    except (Py4JJavaError, PySparkException) as error:
+        if _READ_FAILURE not in str(error):
+            raise
+        if len(paths) == 1:
+            return set(paths)
+        return _breaking_off(spark, paths[::2]) | _breaking_off(spark, paths[1::2])
+    return set()
+
+
+def inspect_files(spark: SparkSession, files: Files, paths: Sequence[str]) -> list[TextFile]:
+    """Open each file for its first three bytes, and have the executors read compressed ones out.
+
+    Damage to a compressed file shows only where it lies. Plain text has none that stops a reader.
+    """
 
     def inspect(path: str) -> TextFile:
         try:
@@ -54,7 +77,10 @@ def inspect_files(files: Files, paths: Sequence[str]) -> list[TextFile]:
             return TextFile(path, problem=error.java_exception.toString())
 
     with ThreadPoolExecutor() as pool:
-        return list(pool.map(inspect, paths))
+        opened = list(pool.map(inspect, paths))
+    compressed = [f.path for f in opened if f.path.endswith(_COMPRESSED) and not f.problem]
+    broken = _breaking_off(spark, compressed) if compressed else set()
+    return [f._replace(problem="cut off or damaged") if f.path in broken else f for f in opened]
 
 
 def _scan(spark: SparkSession, paths: list[str], hidden: bool) -> tuple[DataFrame, Column]:

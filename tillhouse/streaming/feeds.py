@@ -128,7 +128,7 @@ def _text_feed(
         paths = {path for (path,) in listed.collect() if path and not is_hidden(path)}
         paths |= unseen_hidden(job, draft)
         complete = [p for p in paths if not (unfinished and fnmatchcase(name_of(p), unfinished))]
-        found = inspect_files(files, sorted(complete))
+        found = inspect_files(spark, files, sorted(complete))
         if notes := [(job, f.path, f.problem) for f in found if f.problem or is_hidden(f.path)]:
             draft.append(NOTED_FILES, spark.createDataFrame(notes, NOTED_FILES.ddl))
         for _, path, problem in notes:
@@ -160,7 +160,9 @@ class LandingFolder:
     """A folder into which complete UTF-8 text files are delivered under names of their own.
 
     Every file lands, unless its name matches ``unfinished``, a glob pattern such as ``*.part``. One
-    that cannot be opened is logged and noted in ``NOTED_FILES``, and does not hold up the others.
+    that cannot be read to its end lands no line, is logged and noted in ``NOTED_FILES``, and does
+    not hold up the others.
+
     A file counts as arrived when it was last modified. Where the transfer service keeps a
     ``delivery_log``, a Parquet table of ``file_name`` and ``arrived_at``, its latest entry counts.
     """
