@@ -1,26 +1,27 @@
 """Stretches in which a store's tills delivered nothing.
 
-The state is not the stamps but each store's spells of activity, of which there is just one more
-than there are silences. A late stamp starts a spell or joins two, and so splits or removes a
-silence that was reported before.
+The state is not the stamps but the silences themselves, and each store's first and last stamp. A
+late stamp splits or removes the silence that it falls in. A batch therefore reads only the silences
+that end after its earliest stamp, and writes only those that change.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.utc import SECOND, period_index, shifted, whole_periods
+from tillhouse.frames import union_all
+from tillhouse.functions.utc import SECOND, month_of, period_index, shifted, utc_date, whole_periods
 from tillhouse.functions.values import filled
 from tillhouse.operators.latest import VERSION
 from tillhouse.storage.scratch import scratch_tables
-from tillhouse.storage.table import Table
+from tillhouse.storage.table import INSERTED, REMOVED, Table
 from tillhouse.storage.warehouse import Draft, Warehouse
 from tillhouse.streaming.feeds import Feed
 from tillhouse.streaming.job import StreamJob, clearing
 
-ACTIVE_SPELLS = Table(
-    "active_spells", {"store_id": "bigint", "first_stamp": "timestamp", "last_stamp": "timestamp"}
+HEARD_SPANS = Table(
+    "heard_spans", {"store_id": "bigint", "first_stamp": "timestamp", "last_stamp": "timestamp"}
 )
 
 STORE_SILENCES = Table(
@@ -31,9 +32,18 @@ STORE_SILENCES = Table(
         "silent_until": "timestamp",
         "silent_seconds": "bigint",
     },
+    partition="month",
+    derive=lambda: month_of(utc_date("silent_until")),
+    cluster=("silent_until",),
+    identity=("store_id", "silent_from", "silent_until"),
 )
 
 
+def _spanning(spells: GroupedData) -> DataFrame:
+    first, last = F.min("first_stamp").alias("first_stamp"), F.max("last_stamp").alias("last_stamp")
+    return spells.agg(first, last)
+
+
 def _spells_in(batch: DataFrame, longer_than: timedelta) -> DataFrame:
     """One spell per store and period; a period is too short to hide a silence."""
     return (
@@ -44,15 +54,25 @@ def _spells_in(batch: DataFrame, longer_than: timedelta) -> DataFrame:
     )
 
 
+def _known_spells(spans: DataFrame, silences: DataFrame) -> DataFrame:
+    """Each store's span from its first stamp to its last, cut at these silences."""
+    never = F.lit(None).cast("timestamp")
+    before = spans.select("store_id", never, "first_stamp")
+    between = silences.select("store_id", "silent_from", "silent_until")
+    after = spans.select("store_id", "last_stamp", never)
+    gaps = union_all([rows.toDF("store_id", "start", "end") for rows in (before, between, after)])
+    next_gap = F.lead("start").over(Window.partitionBy("store_id").orderBy("start"))
+    return gaps.select("store_id", "end", next_gap).toDF(*spans.columns).dropna()
+
+
 def _join_spells(spells: DataFrame, longer_than: timedelta) -> DataFrame:
     """Merge a store's spells that overlap or have no silence between them."""
     store = Window.partitionBy("store_id").orderBy("first_stamp", "last_stamp")
     heard_until = F.max("last_stamp").over(store.rowsBetween(Window.unboundedPreceding, -1))
-    return (
+    return _spanning(
         spells.withColumn("after_silence", F.col("first_stamp") > shifted(heard_until, longer_than))
         .withColumn("spell", F.count_if("after_silence").over(store))
         .groupBy("store_id", "spell")
-        .agg(F.min("first_stamp").alias("first_stamp"), F.max("last_stamp").alias("last_stamp"))
     )
 
 
@@ -65,17 +85,32 @@ def _silences_between(spells: DataFrame) -> DataFrame:
     )
 
 
+def _within_reach(silences: DataFrame, spells: DataFrame) -> DataFrame:
+    """The silences that end after the earliest spell starts, as a filter that a scan can apply."""
+    (earliest,) = spells.agg(F.unix_micros(F.min("first_stamp"))).first()
+    return silences.where(F.col("silent_until") > F.timestamp_micros(F.lit(earliest).cast("long")))
+
+
+def _changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The rows that only one of the two holds, each with its ``action``."""
+    removed = old.withColumn("action", F.lit(REMOVED))
+    inserted = new.select(*old.columns).withColumn("action", F.lit(INSERTED))
+    alone = F.when(F.count("*") == 1, F.max("action")).alias("action")
+    return removed.union(inserted).groupBy(*old.columns).agg(alone).where(filled("action"))
+
+
 def store_silences(
     warehouse: Warehouse, sales: Feed, longer_than: timedelta = timedelta(hours=12)
 ) -> StreamJob:
     """Keep in ``STORE_SILENCES`` every gap between a store's deliveries that exceeds the limit."""
 
     def update(draft: Draft, batch: DataFrame) -> None:
-        known = draft.read(ACTIVE_SPELLS).unionByName(_spells_in(batch, longer_than))
         with scratch_tables(warehouse.spark) as save:
-            spells = save(_join_spells(known, longer_than))
-            draft.replace(ACTIVE_SPELLS, spells)
-            draft.replace(STORE_SILENCES, _silences_between(spells))
+            heard, spans = save(_spells_in(batch, longer_than)), draft.read(HEARD_SPANS)
+            old = _within_reach(draft.read(STORE_SILENCES), heard)
+            spells = _join_spells(_known_spells(spans, old).unionByName(heard), longer_than)
+            draft.amend(STORE_SILENCES, save(_changes(old, _silences_between(spells))))
+            draft.replace(HEARD_SPANS, _spanning(spans.unionByName(heard).groupBy("store_id")))
 
-    start_over = clearing(ACTIVE_SPELLS, STORE_SILENCES)
+    start_over = clearing(HEARD_SPANS, STORE_SILENCES)
     return StreamJob("store_silences", sales, warehouse, update, start_over)
