@@ -43,11 +43,13 @@ def _own_rows(job: str, draft: Draft, batch: DataFrame) -> News:
 class Feed:
     """A streaming DataFrame, and how a job gets the news of a micro-batch, if there is any.
 
-    A feed that has to remember something does so in the job's draft.
+    A feed that has to remember something does so in the job's draft. ``mode`` is the output mode
+    that the stream needs.
     """
 
     stream: DataFrame
     news: Callable[[str, Draft, DataFrame], News | None] = _own_rows
+    mode: str = "append"
 
     def row_stream(self) -> DataFrame:
         """The stream, for a job that keeps state and so needs the rows to pass through it."""

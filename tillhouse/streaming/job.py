@@ -4,8 +4,9 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.session import STATE_ON_DISK, temporary_defaults
 from tillhouse.storage.table import Table
 from tillhouse.storage.upkeep import keep_few_segments
 from tillhouse.storage.warehouse import Draft, Warehouse
@@ -76,18 +77,20 @@ class StreamJob:
     def _process(self, batch: DataFrame, number: int) -> None:
         self.supervise(f"batch {number}", lambda: self._apply_once(batch, number))
 
-    def _writer(self) -> DataStreamWriter:
+    def _start(self, **trigger: bool | str) -> StreamingQuery:
         checkpoint = f"{self.warehouse.root}/checkpoints/{self.name}"
         writer = self.feed.stream.writeStream.option("checkpointLocation", checkpoint)
-        return writer.foreachBatch(self._process)
+        writer = writer.outputMode(self.feed.mode).foreachBatch(self._process).trigger(**trigger)
+        with temporary_defaults(self.feed.stream.sparkSession, STATE_ON_DISK):
+            return writer.start()
 
     def drain(self) -> None:
         """Process everything that has arrived so far, then stop."""
-        self._writer().trigger(availableNow=True).start().awaitTermination()
+        self._start(availableNow=True).awaitTermination()
 
     def start(self, every: str = TRIGGER) -> StreamingQuery:
         """Keep processing in the background until the returned query is stopped."""
-        return self._writer().trigger(processingTime=every).start()
+        return self._start(processingTime=every)
 
     def follow(self, every: str = TRIGGER) -> None:
         """Keep processing until the stream is stopped or fails."""

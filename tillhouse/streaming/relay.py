@@ -58,7 +58,7 @@ class RelayedJob:
 
         spooled = self.warehouse.spark.readStream.schema(self.table.ddl)
         job = self.build(self.warehouse, Feed(spooled.parquet(self._spool(generation))))
-        feed = Feed(job.feed.stream, news)
+        feed = replace(job.feed, news=news)
         return replace(job, name=f"{job.name}-{generation}", feed=feed, supervise=self.supervise)
 
     def drain(self) -> None:

@@ -68,7 +68,7 @@ def settled_sales(warehouse: Warehouse, sales: Feed, wait: timedelta = LOOKBACK)
         draft.append(SALES_ADJUSTMENTS, booked.withColumns(reverse))
         draft.clear(OPEN_SALES)
 
-    feed = Feed(version_changes(sales.row_stream(), SILVER_TRANSACTIONS, SALE_ID))
+    feed = Feed(version_changes(sales.row_stream(), SILVER_TRANSACTIONS, SALE_ID), mode="update")
     return StreamJob("settled_sales", feed, warehouse, book, take_all_back)
 
 

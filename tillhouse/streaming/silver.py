@@ -54,5 +54,6 @@ def latest_till_sales(warehouse: Warehouse, raw: Feed) -> StreamJob:
         with scratch_tables(warehouse.spark) as save:
             draft.amend(LATEST_TILL_SALES, save(changes))
 
-    feed = Feed(version_changes(TILLS.standardise(raw.row_stream()), LATEST_TILL_SALES, SALE_ID))
+    sales = TILLS.standardise(raw.row_stream())
+    feed = Feed(version_changes(sales, LATEST_TILL_SALES, SALE_ID), mode="update")
     return StreamJob("latest_till_sales", feed, warehouse, upsert, clearing(LATEST_TILL_SALES))

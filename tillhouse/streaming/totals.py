@@ -124,7 +124,7 @@ def corrected_totals(warehouse: Warehouse, sales: Feed) -> StreamJob:
     def update(draft: Draft, changes: DataFrame) -> None:
         add_to(draft, CORRECTED_TOTALS, STORE_DAY, effects(changes), _without_emptied)
 
-    feed = Feed(version_changes(sales.row_stream(), SILVER_TRANSACTIONS, SALE_ID))
+    feed = Feed(version_changes(sales.row_stream(), SILVER_TRANSACTIONS, SALE_ID), mode="update")
     return StreamJob("corrected_totals", feed, warehouse, update, clearing(CORRECTED_TOTALS))
 
 
