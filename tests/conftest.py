@@ -29,6 +29,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.local.dir": str(tmp_path_factory.mktemp("local")),
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*,2]", settings)

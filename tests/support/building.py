@@ -51,6 +51,15 @@ def sale(sale_id: str | None, sold: int = 1, landed: int = 30, amount: int = 10,
     } | others
 
 
+def many_sales(spark: SparkSession, count: int) -> DataFrame:
+    """Sound sales with ids and customers numbered from 0, and 24 bytes that do not compress."""
+    constant = {name: F.lit(value) for name, value in sale(None).items()}
+    numbered = {"transaction_id": F.col("id").cast("string"), "customer_id": F.col("id")}
+    varied = ("product_id", "store_id", "quantity")
+    noise = {name: F.abs(F.xxhash64("id", F.lit(name))) for name in varied}
+    return spark.range(count).withColumns(constant | numbered | noise).drop("id")
+
+
 def raw(landed: int, exported: int = 1, **fields) -> dict:
     """A raw row with these fields as its payload."""
     return {

@@ -4,7 +4,7 @@ import io
 import math
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import redirect_stdout
+from contextlib import redirect_stdout, suppress
 from datetime import UTC, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -13,6 +13,8 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.session import temporary_defaults
+
 
 def duck(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """A DuckDB session with a view over each Parquet table of a folder."""
@@ -95,3 +97,19 @@ def plan_of(result: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         result.explain()
     return printed.getvalue()
+
+
+def shuffled_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
+    """The size of the shuffle files that the work leaves when nothing is broadcast unasked."""
+
+    def sizes() -> dict[Path, int]:
+        found = {}
+        for path in Path(spark.conf.get("spark.local.dir")).glob("blockmgr-*/*/shuffle_*.data"):
+            with suppress(FileNotFoundError):
+                found[path] = path.stat().st_size
+        return found
+
+    known = sizes()
+    with temporary_defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        work()
+    return sum(size for path, size in sizes().items() if path not in known)

@@ -12,6 +12,7 @@ from tillhouse.functions.utc import as_utc
 from tillhouse.operators.latest import VERSION
 from tillhouse.operators.lookup import lookup_join, measured
 from tillhouse.operators.merge import effect, matching_rows, merge_changes
+from tillhouse.operators.sieve import sieve
 from tillhouse.plans.progress import mark_reloaded
 from tillhouse.policies import LOOKBACK
 from tillhouse.sources.sales import SALES_FEEDS, latest_versions
@@ -55,7 +56,8 @@ def _merge_newer(draft: Draft, source: DataFrame) -> None:
     with scratch_tables(draft.spark) as save:
         source = save(source)
         stamps = merged_facts(draft.before).select(SALE_ID, VERSION, "sale_date")
-        matched = save(matching_rows(stamps, source, SALE_ID))
+        candidates, _ = sieve(stamps, source, [SALE_ID], source.count())
+        matched = save(matching_rows(candidates, source, SALE_ID))
         amend_facts(draft, save(merge_changes(matched, source, SALE_ID)))
 
 

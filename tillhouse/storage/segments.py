@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.frames import no_rows, union_all
+from tillhouse.operators.sieve import sieve
 from tillhouse.session import PRUNABLE_STAMPS, temporary_defaults
 from tillhouse.storage.files import NO_CHECKSUM_FILES
 from tillhouse.storage.table import Table, falls_in
@@ -135,7 +136,8 @@ def read_segments(
 ) -> DataFrame:
     """The rows of these segments; with ``partitions``, no other folder is even listed.
 
-    Only attached data and the partitions that have retired rows go through a join.
+    Only attached data and the partitions that have retired rows go through a join, and where many
+    rows are retired, only what a sieve lets through.
     """
     retired = [s for s in segments if s.origin == RETIRED and _folders(table, s, partitions)]
     amended = {name for segment in retired for name in segment.partitions}
@@ -151,6 +153,8 @@ def read_segments(
     frames += scans(folders & concerned)
     if frames and retired:
         (identities,) = scans([segment.folder for segment in retired], table.identities())
-        frames = [_without_retired(table, union_all(frames), identities)]
+        count = sum(segment.rows for segment in retired)
+        candidates, others = sieve(union_all(frames), identities, table.identity, count)
+        frames = [_without_retired(table, candidates, identities), others]
     frames += scans(folders - concerned)
     return union_all(frames).drop("_version") if frames else no_rows(spark, table.columns)
