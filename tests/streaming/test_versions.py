@@ -2,13 +2,14 @@
 
 from pathlib import Path
 
-from tests.support.building import append, sale
+from tests.support.building import append, raw, sale
 from tests.support.comparing import assert_same_rows, rows_of
 from tillhouse.operators.latest import latest_by
 from tillhouse.session import STATE_ON_DISK
 from tillhouse.storage.warehouse import Warehouse
-from tillhouse.streaming import totals, versions
+from tillhouse.streaming import silver, totals, versions
 from tillhouse.streaming.relay import RelayedJob
+from tillhouse.tables import POS_RAW
 from tillhouse.tables import SILVER_TRANSACTIONS as SILVER
 
 AGGREGATION = [("stateStoreSave",)]
@@ -40,3 +41,13 @@ def test_a_hot_key_has_one_contender_per_task_and_no_winner_is_lost(spark):
     kept = versions.contenders(rows, "key", order)
     assert kept.where("key = 'hot' OR key IS NULL").count() == 4
     assert_same_rows(latest_by(kept, ["key"], order), latest_by(rows, ["key"], order))
+
+
+def test_the_upsert_aggregates_and_writes_nothing_for_a_resent_or_older_version(warehouse):
+    table = silver.LATEST_TILL_SALES
+    for stamps in ([5], [5, 3], [6, 7]):
+        append(warehouse, POS_RAW, *(raw(day, transaction_id="a", amount=day) for day in stamps))
+        RelayedJob(warehouse, POS_RAW, silver.latest_till_sales).drain()
+    assert state_operators(warehouse) == AGGREGATION
+    assert rows_of(warehouse.read(table), "sale_amount") == [(7,)]
+    assert warehouse.snapshot().tallies[table.name] == {"inserted": 1, "removed": 1, "updated": 1}
