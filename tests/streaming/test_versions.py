@@ -7,7 +7,7 @@ from tests.support.comparing import assert_same_rows, rows_of
 from tillhouse.operators.latest import latest_by
 from tillhouse.session import STATE_ON_DISK
 from tillhouse.storage.warehouse import Warehouse
-from tillhouse.streaming import silver, totals, versions
+from tillhouse.streaming import settled, silver, totals, versions
 from tillhouse.streaming.relay import RelayedJob
 from tillhouse.tables import POS_RAW
 from tillhouse.tables import SILVER_TRANSACTIONS as SILVER
@@ -51,3 +51,12 @@ def test_the_upsert_aggregates_and_writes_nothing_for_a_resent_or_older_version(
     assert state_operators(warehouse) == AGGREGATION
     assert rows_of(warehouse.read(table), "sale_amount") == [(7,)]
     assert warehouse.snapshot().tallies[table.name] == {"inserted": 1, "removed": 1, "updated": 1}
+
+
+def test_the_ledger_aggregates_and_books_only_the_last_correction_of_a_batch(warehouse):
+    for stamps in ([9], [10, 11]):
+        append(warehouse, SILVER, *(sale("a", landed=day, store_id=day) for day in stamps))
+        RelayedJob(warehouse, SILVER, settled.settled_sales).drain()
+    assert state_operators(warehouse) == AGGREGATION
+    adjustments = rows_of(warehouse.read(settled.SALES_ADJUSTMENTS), "store_id", "transactions")
+    assert adjustments == rows_of([(9, -1), (11, 1)])
