@@ -2,12 +2,13 @@
 
 from pathlib import Path
 
-from tests.support.building import append, raw, sale
+from tests.support.building import append, frame, raw, sale
 from tests.support.comparing import assert_same_rows, rows_of
 from tillhouse.operators.latest import latest_by
 from tillhouse.session import STATE_ON_DISK
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming import settled, silver, totals, versions
+from tillhouse.streaming.feeds import parquet_feed
 from tillhouse.streaming.relay import RelayedJob
 from tillhouse.tables import POS_RAW
 from tillhouse.tables import SILVER_TRANSACTIONS as SILVER
@@ -60,3 +61,15 @@ def test_the_ledger_aggregates_and_books_only_the_last_correction_of_a_batch(war
     assert state_operators(warehouse) == AGGREGATION
     adjustments = rows_of(warehouse.read(settled.SALES_ADJUSTMENTS), "store_id", "transactions")
     assert adjustments == rows_of([(9, -1), (11, 1)])
+
+
+def test_the_totals_aggregate_versions_that_come_from_several_tasks(spark, warehouse, tmp_path):
+    inbox = str(tmp_path / "inbox")
+    for stamps in ([3, 2], [5, 1, 4]):
+        for day in stamps:
+            version = frame(spark, SILVER.ddl, [sale("a", landed=day, store_id=day)])
+            version.write.parquet(inbox, mode="append")
+        totals.corrected_totals(warehouse, parquet_feed(spark, inbox, SILVER)).drain()
+        found = rows_of(warehouse.read(totals.CORRECTED_TOTALS), "store_id", "transactions")
+        assert found == [(max(stamps), 1)]
+    assert state_operators(warehouse) == AGGREGATION
