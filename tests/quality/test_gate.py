@@ -2,8 +2,8 @@
 
 import pytest
 
-from tests.support.building import append, december, frame, sale
-from tests.support.comparing import rows_of
+from tests.support.building import append, december, frame, many_sales, sale
+from tests.support.comparing import assert_same_rows, rows_of, shuffled_bytes
 from tillhouse.plans.facts import merge_facts
 from tillhouse.quality import checks
 from tillhouse.quality.cleanup import clean_up_facts, clean_up_profiles
@@ -98,3 +98,29 @@ def test_merges_bring_back_no_failed_or_outdated_version_but_do_bring_a_mended_o
     clean_up_facts(warehouse)
     assert deliver(28, 5) == [[], [(-1,)]]
     assert deliver(30, 6) == [[(6,)], []]
+
+
+def test_a_cleanup_shuffles_only_the_ids_of_sound_facts(spark, warehouse):
+    stored = 200_000
+    with warehouse.draft() as draft:
+        draft.append(GOLD_TRANSACTIONS, many_sales(spark, stored))
+    append(warehouse, GOLD_TRANSACTIONS, sale("7", landed=1), sale("minus", amount=-1))
+    assert shuffled_bytes(spark, lambda: clean_up_facts(warehouse)) < 20 * stored
+    assert rows_of(warehouse.read(GOLD_QUARANTINE), "transaction_id") == [("7",), ("minus",)]
+    assert warehouse.read(GOLD_TRANSACTIONS).count() == stored
+
+
+def test_a_withheld_row_that_no_longer_fails_is_released(warehouse):
+    append(warehouse, GOLD_QUARANTINE, sale("a", failed_checks=[checks.ID_UNIQUE]))
+    clean_up_facts(warehouse)
+    assert rows_of(warehouse.read(GOLD_TRANSACTIONS), "transaction_id") == [("a",)]
+    assert warehouse.read(GOLD_QUARANTINE).isEmpty()
+
+
+def test_many_repeated_ids_are_judged_like_a_few(spark, monkeypatch):
+    repeats = [*[sale(None), sale("twice")] * 2, sale("minus", amount=-1)]
+    facts = frame(spark, GOLD_TRANSACTIONS.ddl, [*SOUND_SALES, *repeats])
+    as_few = checks.TRANSACTION_CHECKS.split(facts)
+    monkeypatch.setattr(checks, "FEW_REPEATS", 1)
+    for found, wanted in zip(checks.TRANSACTION_CHECKS.split(facts), as_few, strict=True):
+        assert_same_rows(found, wanted)

@@ -35,10 +35,17 @@ def merge_source(silver: DataFrame, as_of: datetime, lookback: timedelta = LOOKB
     return GOLD_TRANSACTIONS.conform(latest_versions(recent))
 
 
-def merged_facts(state: Snapshot) -> DataFrame:
-    """All facts, those in quarantine too, so that no merge brings back a version they outdate."""
+def merged_facts(state: Snapshot, flag: str | None = None) -> DataFrame:
+    """All facts, those in quarantine too, so that no merge brings back a version they outdate.
+
+    ``flag`` names a further column, which tells whether a row is in quarantine.
+    """
+    shown = state.read(GOLD_TRANSACTIONS)
     withheld = state.read(GOLD_QUARANTINE).select(*GOLD_TRANSACTIONS.columns)
-    return state.read(GOLD_TRANSACTIONS).unionByName(withheld)
+    if flag:
+        shown = shown.withColumn(flag, F.lit(False))
+        withheld = withheld.withColumn(flag, F.lit(True))
+    return shown.unionByName(withheld)
 
 
 def amend_facts(draft: Draft, changes: DataFrame) -> None:

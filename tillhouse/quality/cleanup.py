@@ -28,6 +28,13 @@ from tillhouse.tables import (
 )
 
 
+def _unbalanced(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The distinct rows that one side holds more often than the other."""
+    signed = left.withColumn("sign", F.lit(1)).unionByName(right.withColumn("sign", F.lit(-1)))
+    balances = signed.groupBy(*left.columns).agg(F.sum("sign").alias("balance"))
+    return balances.where("balance != 0").drop("balance")
+
+
 def clean_up_facts(warehouse: Warehouse) -> None:
     """Move the fact rows that fail a check to a quarantine, with the checks that they fail.
 
@@ -36,16 +43,22 @@ def clean_up_facts(warehouse: Warehouse) -> None:
     outdates, and a newer version takes the withheld row's place.
     """
     with warehouse.draft() as draft, scratch_tables(warehouse.spark) as save:
-        passing, failing = TRANSACTION_CHECKS.split(merged_facts(draft.before))
+        passing, failing = TRANSACTION_CHECKS.split(merged_facts(draft.before, flag="withheld"))
         failing = save(failing)
-        rescued, _ = TRANSACTION_CHECKS.split(latest_versions(failing.drop("failed_checks")))
-        due = save(failing.exceptAll(rescued.withColumn("failed_checks", F.lit([ID_UNIQUE]))))
-        held = draft.read(GOLD_QUARANTINE)
+        faulty, is_repeat = failing.drop("withheld"), F.array_contains("failed_checks", ID_UNIQUE)
+        repeats = faulty.where(is_repeat)
+        rescued, _ = TRANSACTION_CHECKS.split(save(latest_versions(repeats.drop("failed_checks"))))
+        surplus = repeats.exceptAll(rescued.withColumn("failed_checks", F.lit([ID_UNIQUE])))
+        due, held = faulty.where(~is_repeat).union(save(surplus)), draft.read(GOLD_QUARANTINE)
         # Inside a struct, null equals null.
         version = F.struct(*GOLD_TRANSACTIONS.identity).alias("version")
-        misplaced = save(due.exceptAll(held).union(held.exceptAll(due)).select(version).distinct())
-        for table, wanted in ((GOLD_TRANSACTIONS, passing.union(rescued)), (GOLD_QUARANTINE, due)):
-            sides = {REMOVED: draft.read(table), INSERTED: wanted}
+        misplaced = save(_unbalanced(due, held).select(version).distinct())
+        # A passing row shares its id with no other, so outside the quarantine it never moves.
+        leaving = GOLD_TRANSACTIONS.conform(failing.where("NOT withheld"))
+        staying = passing.where("withheld").drop("withheld").union(rescued)
+        moves = {GOLD_TRANSACTIONS: (leaving, staying), GOLD_QUARANTINE: (held, due)}
+        for table, (stored, wanted) in moves.items():
+            sides = {REMOVED: stored, INSERTED: wanted}
             both = union_all(
                 rows.select("*", version, F.lit(action).alias("action"))
                 for action, rows in sides.items()
