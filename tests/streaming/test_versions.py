@@ -1,7 +1,10 @@
 """Latest versions are found by Spark's own aggregation, and a hot key adds little to its state."""
 
+from dataclasses import replace
 from pathlib import Path
 
+import pytest
+
 from tests.support.building import append, frame, raw, sale
 from tests.support.comparing import assert_same_rows, rows_of
 from tillhouse.operators.latest import latest_by
@@ -14,6 +17,7 @@ from tillhouse.tables import POS_RAW
 from tillhouse.tables import SILVER_TRANSACTIONS as SILVER
 
 AGGREGATION = [("stateStoreSave",)]
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def state_operators(warehouse):
@@ -73,3 +77,21 @@ def test_the_totals_aggregate_versions_that_come_from_several_tasks(spark, wareh
         found = rows_of(warehouse.read(totals.CORRECTED_TOTALS), "store_id", "transactions")
         assert found == [(max(stamps), 1)]
     assert state_operators(warehouse) == AGGREGATION
+
+
+@pytest.mark.parametrize("chosen, expected", [(None, str(2**31 - 1)), ("4096", "4096")])
+def test_the_upsert_cuts_arrow_batches_by_rows_alone_unless_the_session_limits_their_bytes(
+    spark, tmp_path, chosen, expected
+):
+    def note(draft, changes):
+        seen.append((changes.sparkSession.conf.get(BATCH_BYTES), changes.count()))
+
+    session, inbox, seen = spark.newSession(), str(tmp_path / "inbox"), []
+    if chosen:
+        session.conf.set(BATCH_BYTES, chosen)
+    frame(spark, POS_RAW.ddl, [raw(5, transaction_id="a")]).write.parquet(inbox)
+    warehouse = Warehouse(session, str(tmp_path / "warehouse"))
+    job = silver.latest_till_sales(warehouse, parquet_feed(session, inbox, POS_RAW))
+    replace(job, apply=note).drain()
+    assert seen == [(expected, 1)]
+    assert session.conf.get(BATCH_BYTES, None) == chosen

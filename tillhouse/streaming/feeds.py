@@ -1,8 +1,8 @@
 """The streams that the jobs can follow: any Spark stream, files, or a warehouse table."""
 
 import logging
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 from fnmatch import fnmatchcase
 from typing import NamedTuple
 
@@ -44,12 +44,13 @@ class Feed:
     """A streaming DataFrame, and how a job gets the news of a micro-batch, if there is any.
 
     A feed that has to remember something does so in the job's draft. ``mode`` is the output mode
-    that the stream needs.
+    that the stream needs, and ``tuning`` its settings where the session has chosen none.
     """
 
     stream: DataFrame
     news: Callable[[str, Draft, DataFrame], News | None] = _own_rows
     mode: str = "append"
+    tuning: Mapping[str, str] = field(default_factory=dict, hash=False)
 
     def row_stream(self) -> DataFrame:
         """The stream, for a job that keeps state and so needs the rows to pass through it."""

@@ -81,7 +81,8 @@ class StreamJob:
         checkpoint = f"{self.warehouse.root}/checkpoints/{self.name}"
         writer = self.feed.stream.writeStream.option("checkpointLocation", checkpoint)
         writer = writer.outputMode(self.feed.mode).foreachBatch(self._process).trigger(**trigger)
-        with temporary_defaults(self.feed.stream.sparkSession, STATE_ON_DISK):
+        tuning = {**STATE_ON_DISK, **self.feed.tuning}
+        with temporary_defaults(self.feed.stream.sparkSession, tuning):
             return writer.start()
 
     def drain(self) -> None:

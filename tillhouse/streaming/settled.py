@@ -22,7 +22,7 @@ from tillhouse.streaming.feeds import Feed
 from tillhouse.streaming.job import StreamJob
 from tillhouse.streaming.sums import sum_by
 from tillhouse.streaming.totals import CORRECTED_TOTALS, STORE_DAY, effects
-from tillhouse.streaming.versions import version_changes
+from tillhouse.streaming.versions import version_feed
 from tillhouse.tables import SILVER_TRANSACTIONS
 
 OPEN_SALES = replace(CORRECTED_TOTALS, name="open_sales", partition=None, derive=None)
@@ -68,7 +68,7 @@ def settled_sales(warehouse: Warehouse, sales: Feed, wait: timedelta = LOOKBACK)
         draft.append(SALES_ADJUSTMENTS, booked.withColumns(reverse))
         draft.clear(OPEN_SALES)
 
-    feed = Feed(version_changes(sales.row_stream(), SILVER_TRANSACTIONS, SALE_ID), mode="update")
+    feed = version_feed(sales.row_stream(), SILVER_TRANSACTIONS, SALE_ID)
     return StreamJob("settled_sales", feed, warehouse, book, take_all_back)
 
 

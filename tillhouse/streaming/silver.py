@@ -12,7 +12,7 @@ from tillhouse.storage.warehouse import Draft, Warehouse
 from tillhouse.streaming.feeds import Feed, LandingFolder
 from tillhouse.streaming.job import StreamJob, clearing
 from tillhouse.streaming.landing import order_landing, till_landing
-from tillhouse.streaming.versions import version_changes
+from tillhouse.streaming.versions import version_feed
 from tillhouse.tables import SILVER_TRANSACTIONS
 
 LATEST_TILL_SALES = replace(SILVER_TRANSACTIONS, name="latest_till_sales")
@@ -55,5 +55,5 @@ def latest_till_sales(warehouse: Warehouse, raw: Feed) -> StreamJob:
             draft.amend(LATEST_TILL_SALES, save(changes))
 
     sales = TILLS.standardise(raw.row_stream())
-    feed = Feed(version_changes(sales, LATEST_TILL_SALES, SALE_ID), mode="update")
+    feed = version_feed(sales, LATEST_TILL_SALES, SALE_ID)
     return StreamJob("latest_till_sales", feed, warehouse, upsert, clearing(LATEST_TILL_SALES))

@@ -20,7 +20,7 @@ from tillhouse.storage.warehouse import Draft, Warehouse
 from tillhouse.streaming.feeds import Feed
 from tillhouse.streaming.job import StreamJob, clearing
 from tillhouse.streaming.sums import add_to
-from tillhouse.streaming.versions import version_changes
+from tillhouse.streaming.versions import version_feed
 from tillhouse.tables import CUSTOMER_HISTORY, SILVER_TRANSACTIONS
 
 STORE_DAY = ("sale_date", "store_id")
@@ -124,7 +124,7 @@ def corrected_totals(warehouse: Warehouse, sales: Feed) -> StreamJob:
     def update(draft: Draft, changes: DataFrame) -> None:
         add_to(draft, CORRECTED_TOTALS, STORE_DAY, effects(changes), _without_emptied)
 
-    feed = Feed(version_changes(sales.row_stream(), SILVER_TRANSACTIONS, SALE_ID), mode="update")
+    feed = version_feed(sales.row_stream(), SILVER_TRANSACTIONS, SALE_ID)
     return StreamJob("corrected_totals", feed, warehouse, update, clearing(CORRECTED_TOTALS))
 
 
