@@ -1,5 +1,6 @@
 """Latest versions are found by Spark's own aggregation, and a hot key adds little to its state."""
 
+from contextlib import contextmanager
 from dataclasses import replace
 from pathlib import Path
 
@@ -9,6 +10,7 @@ from tests.support.building import append, frame, raw, sale
 from tests.support.comparing import assert_same_rows, rows_of
 from tillhouse.operators.latest import latest_by
 from tillhouse.session import STATE_ON_DISK
+from tillhouse.storage.scratch import scratch_tables
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming import settled, silver, totals, versions
 from tillhouse.streaming.feeds import parquet_feed
@@ -95,3 +97,23 @@ def test_the_upsert_cuts_arrow_batches_by_rows_alone_unless_the_session_limits_t
     replace(job, apply=note).drain()
     assert seen == [(expected, 1)]
     assert session.conf.get(BATCH_BYTES, None) == chosen
+
+
+def test_the_ledger_stores_a_batch_as_sums_and_never_sale_by_sale(warehouse, monkeypatch):
+    @contextmanager
+    def counted_tables(spark):
+        def save_and_count(rows):
+            saved = save(rows)
+            sizes.append(saved.count())
+            return saved
+
+        with scratch_tables(spark) as save:
+            yield save_and_count
+
+    sizes = []
+    monkeypatch.setattr(settled, "scratch_tables", counted_tables)
+    append(warehouse, SILVER, *(sale(str(n), 1, landed=n, store_id=n % 2) for n in range(1, 21)))
+    RelayedJob(warehouse, SILVER, settled.settled_sales).drain()
+    assert max(sizes) == 2
+    found = rows_of(settled.ledger(warehouse.snapshot()), "transactions", "net_amount", "settled")
+    assert found == [(10, 100, True)] * 2

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.frames import union_all
+from tillhouse.functions.money import total
 from tillhouse.functions.sales import SALE_ID
 from tillhouse.functions.utc import shifted, utc_date
 from tillhouse.operators.latest import VERSION
@@ -30,6 +31,7 @@ SETTLED_SALES = replace(CORRECTED_TOTALS, name="settled_sales")
 SALES_ADJUSTMENTS = replace(CORRECTED_TOTALS, name="sales_adjustments")
 
 _FIRST_OPEN = "settled_sales:first_open_day"
+_FIGURES = ("transactions", "net_amount")
 
 
 def _first_open_day(state: Snapshot) -> date:
@@ -40,6 +42,12 @@ def _is_closed(first_open_day: date) -> Column:
     return F.expr(f"(sale_date < DATE '{first_open_day.isoformat()}') IS TRUE")
 
 
+def _store_days(changes: DataFrame) -> DataFrame:
+    """What the changes add to each day and store, and their newest stamp, in one pass."""
+    sums = (total(name).alias(name) for name in _FIGURES)
+    return effects(changes, VERSION).groupBy(*STORE_DAY).agg(*sums, F.max(VERSION).alias(VERSION))
+
+
 def settled_sales(warehouse: Warehouse, sales: Feed, wait: timedelta = LOOKBACK) -> StreamJob:
     """Settle a day once a row has been ingested ``wait`` after its end.
 
@@ -47,11 +55,11 @@ def settled_sales(warehouse: Warehouse, sales: Feed, wait: timedelta = LOOKBACK)
     close by the ingestion stamp, which no till's clock can disturb. Undated sales stay open.
     """
 
-    def book(draft: Draft, batch: DataFrame) -> None:
+    def book(draft: Draft, changes: DataFrame) -> None:
         with scratch_tables(warehouse.spark) as save:
-            changes = save(batch)
-            amounts = save(sum_by(effects(changes), STORE_DAY))
-            (reached,) = changes.agg(F.max(utc_date(shifted(VERSION, -wait)))).first()
+            days = save(_store_days(changes))
+            amounts = days.drop(VERSION)
+            (reached,) = days.agg(F.max(utc_date(shifted(VERSION, -wait)))).first()
             before = _first_open_day(draft.before)
             after = max(before, reached or before)
             late = amounts.where(_is_closed(before)).where("transactions != 0 OR net_amount != 0")
@@ -64,7 +72,7 @@ def settled_sales(warehouse: Warehouse, sales: Feed, wait: timedelta = LOOKBACK)
 
     def take_all_back(draft: Draft) -> None:
         booked = ledger(draft.before).where("settled")
-        reverse = {name: -F.col(name) for name in ("transactions", "net_amount")}
+        reverse = {name: -F.col(name) for name in _FIGURES}
         draft.append(SALES_ADJUSTMENTS, booked.withColumns(reverse))
         draft.clear(OPEN_SALES)
 

@@ -112,10 +112,10 @@ def _without_emptied(totals: DataFrame) -> DataFrame:
     return totals.where(F.col("transactions") > 0)
 
 
-def effects(changes: DataFrame) -> DataFrame:
+def effects(changes: DataFrame, *carried: str) -> DataFrame:
     """What each change of a latest version adds to the totals of its day and store."""
     count, amount = effect(F.lit(1)).alias("transactions"), effect(net_amount()).alias("net_amount")
-    return changes.select(*STORE_DAY, count, amount)
+    return changes.select(*STORE_DAY, count, amount, *carried)
 
 
 def corrected_totals(warehouse: Warehouse, sales: Feed) -> StreamJob:
